@@ -1,8 +1,9 @@
 """Simple models that can be read at a glance. Both work on ln(1 + value), which tames the long tails."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopsignal.errors import MissingLabelError
@@ -14,6 +15,8 @@ from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import literal_rows, materialize
 
 _TERM_SCHEMA = "term string, coefficient double, row_count bigint, mean_log_loss double"
+_MAX_NEWTON_STEPS = 10
+_SETTLED_STEP = 1e-9
 
 
 def _log_features(features: DataFrame) -> DataFrame:
@@ -28,15 +31,38 @@ def logistic_terms(features: DataFrame, penalty: float = 0.005) -> DataFrame:
         raise MissingLabelError("a logistic regression needs sessions of both labels")
 
     # MLlib halves its penalty, and would otherwise apply it to standardised weights.
-    estimator = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
-    model = fit_pipeline(estimator, rows).stages[-1]
-    weights = dict(zip(FEATURE_COLUMNS, model.coefficients.toArray().tolist()))
-
-    margin = model.intercept + sum(F.col(name) * weight for name, weight in weights.items())
-    loss = F.greatest(margin, F.lit(0.0)) - F.col("label") * margin + F.log1p(F.exp(-F.abs(margin)))
-    fit = rows.agg(F.count("*"), F.avg(loss)).first()
-    terms = [(term, value, *fit) for term, value in {"intercept": model.intercept, **weights}.items()]
-    return literal_rows(features.sparkSession, terms, _TERM_SCHEMA)
+    model = fit_pipeline(LogisticRegression(regParam=2 * penalty, standardization=False), rows).stages[-1]
+    terms = np.array([model.intercept, *model.coefficients])
+
+    # L-BFGS stalls a few digits short of the minimum. Newton steps double the digits with each pass.
+    ridge = np.diag([0.0, *[2 * penalty] * len(FEATURE_COLUMNS)])
+    for _ in range(_MAX_NEWTON_STEPS):
+        fit = _loss_and_derivatives(rows, terms.tolist())
+        step = np.linalg.solve(np.array(fit.hessian) + ridge, np.array(fit.gradient) + ridge @ terms)
+        terms -= step
+        if np.abs(step).max() < _SETTLED_STEP:
+            break
+    names = ("intercept", *FEATURE_COLUMNS)
+    results = [(name, value, fit.row_count, fit.loss) for name, value in zip(names, terms.tolist())]
+    return literal_rows(features.sparkSession, results, _TERM_SCHEMA)
+
+
+def _loss_and_derivatives(rows: DataFrame, terms: list[float]) -> Row:
+    """The `row_count`, and the mean log `loss` with its `gradient` and `hessian`, from one pass."""
+    inputs = [F.lit(1.0), *map(F.col, FEATURE_COLUMNS)]
+    margin, chance, label = F.col("margin"), F.col("chance"), F.col("label")
+    scored = rows.withColumn("margin", sum(x * term for x, term in zip(inputs, terms)))
+    curvature = chance * (1 - chance)
+    return (
+        scored.withColumn("chance", 1 / (1 + F.exp(-margin)))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))).alias("loss"),
+            F.array(*(F.avg((chance - label) * x) for x in inputs)).alias("gradient"),
+            F.array(*(F.array(*(F.avg(curvature * x * y) for y in inputs)) for x in inputs)).alias("hessian"),
+        )
+        .first()
+    )
 
 
 def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 3) -> DataFrame:
