@@ -14,6 +14,7 @@ from shopsignal.functions.times import utc_date, utc_monday
 from shopsignal.functions.totals import finished_features, has_finite_features
 from shopsignal.operators.ranks import holds_quantile, label_counts, ranked_values, roc_areas
 from shopsignal.schemas import FEATURE_COLUMNS
+from shopsignal.sources.workspace import materialize
 
 # Scores are kept this far from 0 and 1, so that one sure and wrong answer has a finite loss.
 _LOWEST_CHANCE, _HIGHEST_CHANCE = 0.000001, 0.999999
@@ -87,7 +88,7 @@ def _bin_shares(running_counts: Sequence) -> list:
 
 def serving_skew(requests: DataFrame, events: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per day and feature, how often callers sent more or less than the stored events give."""
-    sent = (
+    sent = materialize(
         requests.where(has_session() & has_finite_features())
         .select("request_id", "user_session", F.unix_seconds("received_at").alias(SECOND), *FEATURE_COLUMNS)
         .distinct()

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.evaluation.calibration import calibration_map, reliability
 from shopsignal.evaluation.comparison import bootstrap_auc, head_to_head
 from shopsignal.evaluation.monitoring import daily_performance, serving_skew, weekly_drift
+from shopsignal.evaluation.outcomes import served_accuracy, warning_times
 from shopsignal.evaluation.ranking import binned_auc, confusion_by_threshold, curve_points, decile_lift, exact_auc
 from shopsignal.model.registry import Registry
+from shopsignal.model.scoring import Scorer
 from shopsignal.sources.tables import DataFolder
 
 
@@ -71,3 +73,14 @@ def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the features that callers sent against the events stored up to that moment."""
     data = DataFolder(spark, data_dir)
     return serving_skew(data.requests.read(), data.events.read())
+
+
+def served_accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the answers that each model version gave against the purchases of the hour after."""
+    data = DataFolder(spark, data_dir)
+    return served_accuracy(data.requests.read(), data.events.read(), Registry(spark, data_dir))
+
+
+def purchase_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, day by day, the buyers that the latest model would have spotted before they bought."""
+    return warning_times(DataFolder(spark, data_dir).events.read(), Scorer.latest(Registry(spark, data_dir)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsignal.functions.columns import bin_no
 from shopsignal.operators.blocks import BLOCK, number_rows, range_blocks
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.ranks import merge_stretches, roc_areas, score_counts, with_roc_auc, with_tied_wins
@@ -84,9 +85,7 @@ def curve_points(scored: DataFrame) -> DataFrame:
 def confusion_by_threshold(scored: DataFrame) -> DataFrame:
     """Each run's confusion matrix, precision, recall and F1 when scores above 5%, 10%, ... predict a purchase."""
     # Rows are counted by the highest threshold they pass; only these counts are repeated per threshold.
-    passed = F.coalesce(
-        *(F.when(F.col("score") > percent / 100, percent) for percent in reversed(_THRESHOLD_PERCENTS)), F.lit(0)
-    )
+    passed = bin_no("score", [percent / 100 for percent in _THRESHOLD_PERCENTS]) * _THRESHOLD_PERCENTS.step
     counts = score_counts(with_known_outcome(scored), RUN, passed)
     predicted = F.col("score") >= F.col("threshold_pct")
     cells = {

@@ -9,26 +9,36 @@ from pyspark.sql import functions as F
 
 from shopsignal.features.sessions import labelled_features
 from shopsignal.functions.columns import or_zero
-from shopsignal.functions.events import PURCHASE, SECOND, VIEW, is_type, revenue, second_of
+from shopsignal.functions.events import (
+    PURCHASE,
+    SECOND,
+    VIEW,
+    amount_paid,
+    has_session,
+    is_type,
+    one_if_type,
+    second_of,
+)
 from shopsignal.functions.times import WEEK
-from shopsignal.functions.totals import TOTAL_MERGERS, event_totals, finished_features
-from shopsignal.operators.events import timed_session_events
+from shopsignal.functions.totals import TOTAL_MERGERS, event_totals, finished_features, single_event_totals
+from shopsignal.operators.events import timed_events, timed_session_events
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.scan import Scan, Span, scan_at, scan_timeline
 from shopsignal.sources.workspace import materialize
 
-_RUNNING_TOTALS = {name: Scan(merge, name) for name, merge in TOTAL_MERGERS.items()}
-
 
 def _feature_inputs(events: DataFrame) -> DataFrame:
     return timed_session_events(events).select("user_session", SECOND, "event_type", "price")
 
 
+def _running_totals() -> dict[str, Scan]:
+    return {name: Scan(TOTAL_MERGERS[name], value) for name, value in single_event_totals().items()}
+
+
 def running_features(events: DataFrame) -> DataFrame:
     """Each session's features as of every second in which it had an event."""
-    per_second = _feature_inputs(events).groupBy("user_session", SECOND).agg(*event_totals())
-    last_purchase = Scan(F.max, F.when(F.col("label") == 1, F.col(SECOND)), Span.WHOLE)
-    return scan_timeline(per_second, "user_session", **_RUNNING_TOTALS, last_purchase=last_purchase).select(
+    scans = {**_running_totals(), "last_purchase": Scan(F.max, second_of(PURCHASE), Span.WHOLE)}
+    return scan_timeline(timed_session_events(events), "user_session", **scans).select(
         "user_session",
         F.timestamp_seconds(SECOND).alias("as_of"),
         *finished_features(),
@@ -40,10 +50,11 @@ def running_features(events: DataFrame) -> DataFrame:
 def totals_as_of(moments: DataFrame, events: DataFrame) -> DataFrame:
     """A session's totals up to each distinct `user_session` and `event_time_sec` of `moments`.
 
-    `first_second` is null where the session had no event yet.
+    `first_second` is null where the session had no event yet. `moments` is read several times.
     """
-    facts = _feature_inputs(events).withColumn("happened_at", F.col(SECOND))
-    return scan_at(moments, facts, "user_session", event_totals("happened_at"), **_RUNNING_TOTALS)
+    inputs = events.where(has_session()).select("user_session", "event_time", "event_type", "price")
+    asked_about = lookup_join(inputs, moments.select("user_session").distinct(), ["user_session"], "left_semi")
+    return scan_at(moments, timed_events(asked_about), "user_session", **_running_totals())
 
 
 def features_before_purchase(events: DataFrame) -> DataFrame:
@@ -83,27 +94,23 @@ def user_history(events: DataFrame) -> DataFrame:
     """For each user and session, what the user had done strictly before joining the session."""
     activity = timed_session_events(events.where(F.isnotnull("user_id")))
     starts = materialize(activity.groupBy("user_id", "user_session").agg(F.min(SECOND).alias(SECOND)))
-    facts = activity.select("user_id", SECOND, "event_type", "price", F.col(SECOND).alias("active_at")).unionByName(
-        starts.select("user_id", SECOND, F.lit(1).alias("sessions")), allowMissingColumns=True
-    )
+    session_marks = starts.select("user_id", SECOND, F.lit(1).alias("sessions"))
+    facts = activity.withColumn("active_at", F.col(SECOND)).unionByName(session_marks, allowMissingColumns=True)
 
     # The views of a week are the running count at its end less the one at its beginning.
     week_earlier = starts.withColumn(SECOND, F.col(SECOND) - WEEK)
-    history = scan_at(
-        starts.union(week_earlier),
-        facts,
-        "user_id",
-        [
-            F.sum("sessions").alias("sessions"),
-            F.count_if(is_type(PURCHASE)).alias("purchases"),
-            revenue().alias("spend"),
-            F.count_if(is_type(VIEW)).alias("views"),
-            F.max("active_at").alias("active_at"),
-        ],
-        **{name: Scan(F.sum, name, Span.BEFORE) for name in ("sessions", "purchases", "spend", "views")},
-        active_at=Scan(F.max, "active_at", Span.BEFORE),
+    history = materialize(
+        scan_at(
+            starts.union(week_earlier),
+            facts,
+            "user_id",
+            sessions=Scan(F.sum, "sessions", Span.BEFORE),
+            purchases=Scan(F.sum, one_if_type(PURCHASE), Span.BEFORE),
+            spend=Scan(F.sum, amount_paid(), Span.BEFORE),
+            views=Scan(F.sum, one_if_type(VIEW), Span.BEFORE),
+            active_at=Scan(F.max, "active_at", Span.BEFORE),
+        )
     )
-    history = materialize(history)
     old_views = history.select("user_id", (F.col(SECOND) + WEEK).alias(SECOND), F.col("views").alias("old_views"))
     moment = ["user_id", SECOND]
     return (

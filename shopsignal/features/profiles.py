@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import is_finite, or_zero
+from shopsignal.functions.columns import bin_no, is_finite, or_zero
 from shopsignal.functions.totals import is_training_row
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.ranks import quantile, ranked_values, roc_areas, score_counts
@@ -54,6 +54,15 @@ def bin_edges(features: DataFrame, bins: int = 32) -> DataFrame:
     )
 
 
+def feature_bins(features: DataFrame, bins: int = 32) -> dict[str, Column]:
+    """For each feature, the number of the bin that holds a row's value, with edges learnt from `features`."""
+    edges = bin_edges(features, bins).collect()
+    return {
+        name: bin_no(name, sorted({edge.cut_value for edge in edges if edge.feature == name}))
+        for name in FEATURE_COLUMNS
+    }
+
+
 def separation_by_feature(features: DataFrame) -> DataFrame:
     """The exact ROC area that each feature reaches when it is itself the score."""
     counts = score_counts(feature_values(features.where(is_training_row()), "label"), ["feature"], "value")

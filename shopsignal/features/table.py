@@ -37,11 +37,13 @@ def require_rows(features: Table) -> DataFrame:
 
 
 def validate_features(features: Table) -> DataFrame:
-    """The label histogram, with the table's `row_count`, from one scan. Fails if the table is empty."""
-    histogram = materialize(require_rows(features).groupBy("label").agg(F.count("*").alias("label_count")))
-    row_count = histogram.agg(F.sum("label_count")).first()[0]
+    """The label histogram, with the table's `row_count`. Fails if the table is empty."""
+    rows = require_rows(features)
+    row_count = rows.count()
     log.info("Validation passed: %s holds %d rows", features.path, row_count)
-    return histogram.withColumn("row_count", F.lit(row_count).cast("bigint"))
+    return rows.groupBy("label").agg(
+        F.count("*").alias("label_count"), F.lit(row_count).cast("bigint").alias("row_count")
+    )
 
 
 def merge_events(table: BatchTable, events: DataFrame, batch_no: int) -> None:

@@ -2,13 +2,17 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
     return F.isnotnull(value) & (F.abs(value) < math.inf)
@@ -29,3 +33,20 @@ def evaluated_once(value: Column) -> Column:
     row twice. It does not push a filter through a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def double_sql(value: float) -> str:
+    """The SQL for exactly this double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def bin_no(name: str, cuts: Sequence[float]) -> Column:
+    """How many of the ascending `cuts` lie strictly below the value of a column, by binary search."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(`{name}` <= {double_sql(cuts[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(cuts)))

@@ -35,6 +35,10 @@ def is_type(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
+def one_if_type(event_type: str) -> Column:
+    return F.when(is_type(event_type), 1).otherwise(0)
+
+
 def second_of(event_type: str) -> Column:
     """The parsed time of an event of this type, and null for other events."""
     return F.when(is_type(event_type), F.col(SECOND))
@@ -49,6 +53,10 @@ def type_counts() -> list[Column]:
     return [F.count_if(is_type(name)).alias(f"{name}_count") for name in FUNNEL_TYPES]
 
 
+def amount_paid() -> Column:
+    """The finite price of a purchase. Views and carts carry prices too, but earn nothing."""
+    return F.when(is_type(PURCHASE), finite_price())
+
+
 def revenue() -> Column:
-    """The sum of the finite prices of purchases. Views and carts carry prices too, but earn nothing."""
-    return or_zero(F.sum(F.when(is_type(PURCHASE), finite_price())))
+    return or_zero(F.sum(amount_paid()))

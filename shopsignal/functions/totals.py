@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import all_of, is_finite, or_zero
-from shopsignal.functions.events import CART, PURCHASE, SECOND, VIEW, is_type
+from shopsignal.functions.events import CART, PURCHASE, SECOND, VIEW, one_if_type
 from shopsignal.schemas import FEATURE_COLUMNS
 
 # How each total of a whole is made from those of its parts.
@@ -23,24 +23,26 @@ TOTAL_MERGERS = {
 }
 
 
-def event_totals(second: str = SECOND) -> list[Column]:
-    """Aggregates that reduce events, whose parsed time is in the column `second`, to totals."""
-    return [
-        F.count_if(is_type(VIEW)).alias("view_count"),
-        F.count_if(is_type(CART)).alias("cart_count"),
-        F.sum("price").alias("price_sum"),
-        F.min(second).alias("first_second"),
-        F.max(second).alias("last_second"),
-        (F.count_if(is_type(PURCHASE)) > 0).cast("int").alias("label"),
-    ]
+def single_event_totals() -> dict[str, Column]:
+    """The totals of one event on its own."""
+    return {
+        "view_count": one_if_type(VIEW),
+        "cart_count": one_if_type(CART),
+        "price_sum": F.col("price"),
+        "first_second": F.col(SECOND),
+        "last_second": F.col(SECOND),
+        "label": one_if_type(PURCHASE),
+    }
 
 
-def merged_totals(only: Column | None = None) -> list[Column]:
-    """Aggregates that merge rows of totals, or just the rows for which `only` holds."""
-    return [
-        merge(name if only is None else F.when(only, F.col(name))).alias(name)
-        for name, merge in TOTAL_MERGERS.items()
-    ]
+def event_totals() -> list[Column]:
+    """Aggregates that reduce events to totals."""
+    return [TOTAL_MERGERS[name](value).alias(name) for name, value in single_event_totals().items()]
+
+
+def merged_totals() -> list[Column]:
+    """Aggregates that merge rows of totals."""
+    return [merge(name).alias(name) for name, merge in TOTAL_MERGERS.items()]
 
 
 def finished_features() -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopsignal.errors import MissingLabelError
 from shopsignal.functions.totals import is_training_row
 from shopsignal.model.splits import SEED
-from shopsignal.model.training import fit_pipeline
+from shopsignal.model.training import fit_pipeline, side_by_side
 from shopsignal.operators.ranks import label_counts
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import literal_rows, materialize
@@ -74,7 +74,8 @@ def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 3)
     if points.isEmpty():
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
-        fits = [fit_pipeline(KMeans(k=segments, tol=0.01, seed=SEED + start), points) for start in range(restarts)]
+        starts = [KMeans(k=segments, tol=0.01, seed=SEED + start) for start in range(restarts)]
+        fits = side_by_side(points.sparkSession, lambda start: fit_pipeline(start, points), starts)
         best = min(fits, key=lambda fit: fit.stages[-1].summary.trainingCost)
         assigned = best.transform(points).select(*points.columns, F.col("prediction").alias("segment_no"))
 

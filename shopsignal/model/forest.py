@@ -5,7 +5,7 @@ once, and explanations would take too long to compile, and are walked in Arrow b
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopsignal.functions.columns import double_sql
 from shopsignal.schemas import FEATURE_COLUMNS
 
 _MAX_COMPILED_NODES = 3_000
@@ -32,6 +33,7 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame) -> "Forest":
         """Build a forest from its rows of the node table, in any order."""
+        nodes = nodes.sort_values(["tree_no", "node_no"])
         index = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         children = np.column_stack(
             [index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")]
@@ -59,6 +61,20 @@ class Forest:
             nodes = self.children[splits].ravel()
         return levels
 
+    def cut_back(self, num_trees: int, max_depth: int, keep_all_leaves: bool) -> "Forest":
+        """The first `num_trees` trees as they would be had their growth stopped at `max_depth`.
+
+        Unless all leaves are kept, sibling leaves that predict the same class merge, as they do in MLlib.
+        """
+        feature, children = self.feature.copy(), self.children.copy()
+        buys = self.purchase_rate > 0.5
+        for depth, splits in reversed(list(enumerate(self.levels()))):
+            left, right = children[splits].T
+            leaves_agree = (feature[left] < 0) & (feature[right] < 0) & (buys[left] == buys[right])
+            new_leaves = splits[(depth >= max_depth) | (leaves_agree & (not keep_all_leaves))]
+            feature[new_leaves], children[new_leaves] = -1, new_leaves[:, None]
+        return replace(self, roots=self.roots[:num_trees], feature=feature, children=children)
+
     def credits(self) -> np.ndarray:
         """For each node, how much the splits on each feature have moved the rate since the root."""
         credits = np.zeros((len(self.feature), len(FEATURE_COLUMNS)))
@@ -113,15 +129,11 @@ def contributions(forest: Forest) -> Column:
     return _array_column(_walk(forest, np.column_stack([forest.credits(), forest.purchase_rate])))
 
 
-def _double_sql(value: float) -> str:
-    return f"{float(value)!r}D" if np.isfinite(value) else f"double('{value}')"
-
-
 def _tree_sql(forest: Forest, node: int) -> str:
     if forest.feature[node] < 0:
-        return _double_sql(forest.purchase_rate[node])
+        return double_sql(forest.purchase_rate[node])
     left, right = (_tree_sql(forest, child) for child in forest.children[node])
-    return f"if({FEATURE_COLUMNS[forest.feature[node]]} <= {_double_sql(forest.threshold[node])}, {left}, {right})"
+    return f"if({FEATURE_COLUMNS[forest.feature[node]]} <= {double_sql(forest.threshold[node])}, {left}, {right})"
 
 
 def _sum_sql(terms: Sequence[str]) -> str:

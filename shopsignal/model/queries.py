@@ -10,7 +10,7 @@ from shopsignal.model.diagnostics import feature_importance, score_later_session
 from shopsignal.model.registry import Registry, latest_versions
 from shopsignal.model.scoring import Scorer, answer_as_of_arrival, answer_requests, backtest, explain_requests
 from shopsignal.model.selection import challenge_with_boosting, cross_validate
-from shopsignal.model.splits import hash_split, random_split
+from shopsignal.model.splits import hash_split, random_split, shopper_split
 from shopsignal.model.training import train_and_register
 from shopsignal.sources.tables import DataFolder
 from shopsignal.sources.workspace import new_folder, new_table
@@ -36,6 +36,11 @@ def hash_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_split(_labeled(spark, data_dir))
 
 
+def shopper_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the stored sessions 80/20 by shopper, so that a model is tested on people it has never seen."""
+    return shopper_split(DataFolder(spark, data_dir).events.read())
+
+
 def train_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, measure and register the purchase forest, and return its answer for every session."""
     return train_and_register(_labeled(spark, data_dir), _new_registry(spark)).scored_sessions()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from shopsignal.model.forest import Forest
 from shopsignal.schemas import NODE_SCHEMA, RUN_SCHEMA, TRIAL_SCHEMA
 from shopsignal.sources import files
 from shopsignal.sources.tables import Table
-from shopsignal.sources.workspace import literal_rows
+from shopsignal.sources.workspace import literal_rows, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ class Registry:
         nodes = wanted.limit(_MAX_LOADED_NODES + 1).toArrow().to_pandas()
         if len(nodes) > _MAX_LOADED_NODES:
             raise JobError(f"the forests of runs {run_ids} have more than {_MAX_LOADED_NODES} nodes")
-        by_run = dict(iter(nodes.sort_values(["tree_no", "node_no"]).groupby("run_id")))
+        by_run = dict(iter(nodes.groupby("run_id")))
         if missing := set(run_ids) - set(by_run):
             raise NoModelError(f"{self.path} holds no forest for runs {sorted(missing)}")
         return [Forest.from_nodes(by_run[run_id]) for run_id in run_ids]
@@ -94,7 +94,8 @@ class Registry:
         path = self._pipeline_path(name, version, run_id)
         model.pipeline.save(path)
         forest = model.pipeline.stages[-1]
-        self._nodes().append(_node_rows(self.spark.read.parquet(f"{path}/stages/*{forest.uid}/data"), forest, run_id))
+        nodes = _saved_nodes(self.spark, forest, f"{path}/stages/*{forest.uid}")
+        self._nodes().append(nodes.select(F.lit(run_id).cast("bigint").alias("run_id"), "*"))
 
         settings = (forest.getOrDefault("numTrees"), forest.getOrDefault("maxDepth"))
         run = (run_id, name, version, model.started_at, datetime.now(timezone.utc), *settings, model.roc_auc)
@@ -102,6 +103,11 @@ class Registry:
         log.info("Registered version %d of %s, with ROC-AUC %s", version, name, model.roc_auc)
         return version
 
+    def record_failure(self, name: str, started_at: datetime, num_trees: int, max_depth: int) -> None:
+        """Record a run that produced no model. It gets no version."""
+        run = (time.time_ns(), name, None, started_at, None, num_trees, max_depth, None)
+        self._runs().append(literal_rows(self.spark, [run], RUN_SCHEMA))
+
     def record_trials(self, experiment: str, trials: Sequence[tuple[str, int, int, float | None]]) -> None:
         """Record (model kind, trees, depth, ROC area) of models that were fitted only to be compared."""
         now = datetime.now(timezone.utc)
@@ -145,14 +151,20 @@ def latest_versions(runs: DataFrame) -> DataFrame:
     )
 
 
-def _node_rows(saved: DataFrame, forest, run_id: int) -> DataFrame:
-    """The rows of the node table, from the table in which MLlib saves a forest."""
+def unregistered_forest(spark: SparkSession, pipeline: PipelineModel) -> Forest:
+    """The trees of a fitted pipeline. MLlib shows their nodes only in its saved form."""
+    forest, path = pipeline.stages[-1], new_folder(spark, "forest")
+    forest.save(path)
+    return Forest.from_nodes(_saved_nodes(spark, forest, path).toArrow().to_pandas())
+
+
+def _saved_nodes(spark: SparkSession, forest: Model, path: str) -> DataFrame:
+    """The rows of the node table, without their run, for a forest that MLlib has saved at `path`."""
     node = F.col("nodeData")
     stats = node.impurityStats
     # A classifier keeps a weight per label; a regressor keeps the total weight and the label's sum.
     weight_0 = stats[0] if isinstance(forest, RandomForestClassificationModel) else stats[0] - stats[1]
-    return saved.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
+    return spark.read.parquet(f"{path}/data").select(
         F.col("treeID").alias("tree_no"),
         node.id.alias("node_no"),
         node.split.featureIndex.alias("feature_index"),

@@ -1,7 +1,7 @@
 """Answering prediction requests and scoring sessions with registered models."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import or_zero
@@ -23,7 +23,7 @@ from shopsignal.schemas import FEATURE_COLUMNS
 _CONTRIBUTION_COLUMNS = ("from_views", "from_carts", "from_value", "from_duration")
 
 # Scores that differ only by the order in which trees were added up should tie.
-_BACKTEST_DECIMALS = 9
+_COMPARED_DECIMALS = 9
 
 
 class Scorer:
@@ -46,7 +46,7 @@ class Scorer:
         answered = self._with_answer(requests, F.when(has_finite_features(), self._probability))
         return answered.select(*kept, "model_version", "probability", "predicted_purchase")
 
-    def _with_answer(self, rows: DataFrame, chance) -> DataFrame:
+    def _with_answer(self, rows: DataFrame, chance: Column) -> DataFrame:
         scored = rows.withColumns({"model_version": F.lit(self.run.model_version), "probability": chance})
         return scored.select("*", predicted_purchase(F.col("probability")))
 
@@ -63,22 +63,22 @@ def answer_requests(requests: DataFrame, registry: Registry, name: str = PURCHAS
 
 def answer_as_of_arrival(requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
     """Answer each distinct request with the version that was the latest when it was received."""
+    answered = with_answer_of_its_time(distinct_requests(requests, "received_at"), registry, name)
+    return answered.select("request_id", "model_version", "probability", predicted_purchase(F.col("probability")))
+
+
+def with_answer_of_its_time(requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
+    """Add the `model_version` in service at `received_at`, and its `probability` for finite features."""
     reigns = _reigns(registry.versions(name))
-    position = F.coalesce(
-        *(F.when(F.unix_micros("received_at") >= run.since, at) for at, run in reversed(list(enumerate(reigns)))),
-        F.lit(None).cast("int"),
-    )
+    received = F.unix_micros("received_at")
+    reigns_begun = F.filter(F.lit([run.since for run in reigns]).cast("array<bigint>"), lambda since: since <= received)
+    position = F.nullif(F.size(reigns_begun) - 1, F.lit(-1))
     versions = F.lit([run.model_version for run in reigns]).cast("array<int>")
     forests = registry.forests([run.run_id for run in reigns])
-    return (
-        distinct_requests(requests, "received_at")
-        .withColumn("position", position)
-        .select(
-            "request_id",
-            F.get(versions, F.col("position")).alias("model_version"),
-            chosen_probability(forests, F.when(has_finite_features(), F.col("position"))).alias("probability"),
-        )
-        .select("*", predicted_purchase(F.col("probability")))
+    return requests.withColumn("position", position).select(
+        *requests.columns,
+        F.get(versions, F.col("position")).alias("model_version"),
+        chosen_probability(forests, F.when(has_finite_features(), F.col("position"))).alias("probability"),
     )
 
 
@@ -117,26 +117,38 @@ def answer_with_pipelines(requests: DataFrame, pipelines: dict[str, PipelineMode
     return rows.select("request_id", is_valid, *(F.when(is_valid, F.col(f"_{name}")).alias(name) for name in pipelines))
 
 
+def accuracy(scored: DataFrame, key: str) -> DataFrame:
+    """Per `key`, how well `probability` predicts `label`: hits, false alarms, Brier score and ROC area."""
+    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    return roc_areas(
+        score_counts(scored, [key], F.round("probability", _COMPARED_DECIMALS)),
+        [key],
+        true_positives=positives * predicted_purchase(score),
+        false_positives=negatives * predicted_purchase(score),
+        squared_error=positives * (1 - score) ** 2 + negatives * score**2,
+    ).select(
+        key,
+        (positives + negatives).alias("scored_count"),
+        positives.alias("purchases"),
+        "true_positives",
+        "false_positives",
+        (F.col("squared_error") / (positives + negatives)).alias("brier_score"),
+        "roc_auc",
+    )
+
+
 def backtest(features: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
     """How every registered version does on a labelled feature table, from a single scan of it."""
     versions = registry.versions(name).select("run_id", "model_version")
     run_ids = [run.run_id for run in versions.collect()]
     scores = probabilities(registry.forests(run_ids)) if run_ids else F.array().cast("array<double>")
-    scored = features.where(is_training_row()).select("label", F.posexplode(scores).alias("position", "score"))
-
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    results = roc_areas(
-        score_counts(scored, ["position"], F.round(score, _BACKTEST_DECIMALS)),
-        ["position"],
-        true_positives=positives * predicted_purchase(score),
-        false_positives=negatives * predicted_purchase(score),
-        squared_error=positives * (1 - score) ** 2 + negatives * score**2,
-    ).withColumn("run_id", F.get(F.lit(run_ids).cast("array<bigint>"), F.col("position")))
-    return versions.join(results, "run_id", "left").select(
+    scored = features.where(is_training_row()).select("label", F.posexplode(scores).alias("position", "probability"))
+    run_id = F.get(F.lit(run_ids).cast("array<bigint>"), F.col("position"))
+    return versions.join(accuracy(scored, "position").withColumn("run_id", run_id), "run_id", "left").select(
         "run_id",
         "model_version",
-        or_zero(positives + negatives).alias("session_count"),
+        or_zero("scored_count").alias("session_count"),
         *(or_zero(count).alias(count) for count in ("true_positives", "false_positives")),
-        (F.col("squared_error") / (positives + negatives)).alias("brier_score"),
+        "brier_score",
         "roc_auc",
     )

@@ -1,24 +1,31 @@
 """Choosing a model: forest settings by cross-validation, and boosted trees as a challenger."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
+from shopsignal.features.profiles import feature_bins
 from shopsignal.functions.totals import is_training_row
-from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry
-from shopsignal.model.splits import hash_split, session_bucket, sides
-from shopsignal.model.training import ForestSettings, fit_pipeline, require_both_labels, roc_auc_by, with_probability
+from shopsignal.model.forest import probabilities
+from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry, unregistered_forest
+from shopsignal.model.splits import hash_split, md5_bucket, sides
+from shopsignal.model.training import (
+    ForestSettings,
+    fit_pipeline,
+    require_both_labels,
+    roc_auc_by,
+    side_by_side,
+    with_probability,
+)
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import literal_rows, materialize
 
-DEFAULT_GRID = tuple(ForestSettings(trees, depth) for trees, depth in product((10, 20), (3, 5, 7)))
-
 _FOLD_RESULT_SCHEMA = (
     "num_trees int, max_depth int, fold_no int, train_rows bigint, test_rows bigint, "
     "roc_auc double, mean_auc double, is_best boolean"
@@ -28,59 +35,77 @@ _FOLD_RESULT_SCHEMA = (
 def cross_validate(
     features: DataFrame,
     registry: Registry,
-    grid: tuple[ForestSettings, ...] = DEFAULT_GRID,
+    tree_counts: Sequence[int] = (10, 20),
+    depths: Sequence[int] = (3, 5, 7),
     folds: int = 3,
-    parallelism: int = 6,
     name: str = PURCHASE_MODEL,
 ) -> DataFrame:
-    """Try each setting on each fold, record the trials, and register the best one refitted on all rows.
+    """Try each tree count and depth on each fold, record the trials, and register the best, refitted.
 
-    The best has the highest mean ROC area; ties go to the smaller forest. One row per setting and fold.
+    The best has the highest mean ROC area; ties go to the smaller forest. One row per size and fold.
     """
-    spark, started_at = features.sparkSession, datetime.now(timezone.utc)
-    fold_no = F.col("fold_no")
-    rows = materialize(
-        features.where(is_training_row()).select(*FEATURE_COLUMNS, "label", session_bucket(folds).alias("fold_no"))
-    )
-    sizes = require_both_labels(rows, "fold_no", range(folds))
-
-    @inheritable_thread_target(spark)
-    def held_out_area(trial: tuple[ForestSettings, int]) -> float:
-        settings, fold = trial
-        pipeline = fit_pipeline(settings.estimator(), rows.where(fold_no != fold))
-        return roc_auc_by(with_probability(pipeline, rows.where(fold_no == fold)))[()]
-
-    trials = list(product(grid, range(folds)))
-    with ThreadPoolExecutor(parallelism) as pool:
-        areas = dict(zip(trials, pool.map(held_out_area, trials)))
-    means = {settings: fmean(areas[settings, fold] for fold in range(folds)) for settings in grid}
-    best = min(grid, key=lambda settings: (-means[settings], settings.num_trees, settings.max_depth))
-
-    registry.record_trials("cross_validation", [("forest", s.num_trees, s.max_depth, means[s]) for s in grid])
-    registry.register(FittedModel(fit_pipeline(best.estimator(), rows), means[best], started_at), name)
-    total = sum(sizes.values())
+    started_at = datetime.now(timezone.utc)
+    fold_no = md5_bucket("user_session", folds).alias("fold_no")
+    rows = materialize(features.where(is_training_row()).select(*FEATURE_COLUMNS, "label", fold_no))
+    fold_rows = require_both_labels(rows, "fold_no", range(folds))
+
+    sizes = sorted(product(tree_counts, depths))
+    areas = _held_out_areas(rows, sizes, folds)
+    means = {size: fmean(areas[size, fold] for fold in range(folds)) for size in sizes}
+    best = max(sizes, key=means.get)
+
+    registry.record_trials("cross_validation", [("forest", *size, mean) for size, mean in means.items()])
+    refitted = fit_pipeline(ForestSettings(*best).estimator(), rows)
+    registry.register(FittedModel(refitted, means[best], started_at), name)
+    total = sum(fold_rows.values())
     results = [
-        (s.num_trees, s.max_depth, fold, total - sizes[fold], sizes[fold], area, means[s], s == best)
-        for (s, fold), area in areas.items()
+        (*size, fold, total - fold_rows[fold], fold_rows[fold], area, means[size], size == best)
+        for (size, fold), area in sorted(areas.items())
     ]
-    return literal_rows(spark, results, _FOLD_RESULT_SCHEMA)
+    return literal_rows(features.sparkSession, results, _FOLD_RESULT_SCHEMA)
+
+
+def _held_out_areas(rows: DataFrame, sizes: Sequence[tuple[int, int]], folds: int) -> dict:
+    """The ROC area of each (trees, depth) on each fold, when fitted on the other folds.
+
+    Trees grow independently and level by level, so the largest forest contains every smaller one.
+    A fold therefore costs one fit and one scoring pass, however many sizes are tried.
+    """
+    spark, largest = rows.sparkSession, ForestSettings(*max(sizes))
+
+    def score_fold(fold: int) -> DataFrame:
+        is_held_out = F.col("fold_no") == fold
+        forest = unregistered_forest(spark, fit_pipeline(largest.estimator(), rows.where(~is_held_out)))
+        scores = probabilities([forest.cut_back(*size, largest.keep_all_leaves) for size in sizes])
+        return rows.where(is_held_out).select("fold_no", "label", F.posexplode(scores).alias("size_no", "probability"))
+
+    scored = reduce(DataFrame.union, side_by_side(spark, score_fold, range(folds)))
+    return {(sizes[size_no], fold): area for (size_no, fold), area in roc_auc_by(scored, "size_no", "fold_no").items()}
 
 
 def challenge_with_boosting(
     features: DataFrame, registry: Registry, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Fit a forest and as many boosted trees on one split, record both, and return their test scores."""
+    """Fit a forest and as many boosted trees on one split, record both, and return their test scores.
+
+    Boosting passes over its input once per level of every tree. Trees only ever see 32 bins of each
+    feature, so it is given one weighted row per combination of bins instead of one per session.
+    """
     train, test = sides(hash_split(features.where(is_training_row())))
-    estimators = {
-        "forest": settings.estimator(),
-        "boosted": GBTClassifier(maxIter=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed),
-    }
-    for kind, estimator in estimators.items():
-        test = with_probability(fit_pipeline(estimator, train), test, kind)
-    scored = materialize(test.unpivot(["user_session", "label"], list(estimators), "model_kind", "probability"))
+    bins = feature_bins(train)
+    cells = materialize(train.withColumns(bins).groupBy(*FEATURE_COLUMNS, "label").count())
+    booster = GBTClassifier(
+        maxIter=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed, weightCol="count"
+    )
+    forest, boosted = side_by_side(
+        features.sparkSession, lambda job: fit_pipeline(*job), [(settings.estimator(), train), (booster, cells)]
+    )
 
+    kinds = ["forest", "boosted"]
+    both = with_probability(boosted, with_probability(forest, test, "forest").withColumns(bins), "boosted")
+    scored = materialize(both.unpivot(["user_session", "label"], kinds, "model_kind", "probability"))
     by_kind = roc_auc_by(scored, "model_kind")
-    areas = {kind: by_kind.get((kind,)) for kind in estimators}
+    areas = {kind: by_kind.get((kind,)) for kind in kinds}
     registry.record_trials(
         "challenger", [(kind, settings.num_trees, settings.max_depth, area) for kind, area in areas.items()]
     )

@@ -1,6 +1,7 @@
 """Fitting the purchase forest and measuring it on held-out sessions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -9,10 +10,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from shopsignal.errors import MissingLabelError
+from shopsignal.functions.columns import or_zero
 from shopsignal.functions.totals import is_training_row
 from shopsignal.model.forest import predicted_purchase
 from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry
@@ -67,11 +70,19 @@ def fit_pipeline(estimator: Estimator, rows: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, estimator]).fit(rows)
 
 
+def side_by_side(spark: SparkSession, fit: Callable, arguments: Sequence) -> list:
+    """`fit` of each of a few arguments, all at once, so that one fit's pauses leave no executor idle."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), argument) for argument in arguments]
+        return [started.result() for started in fits]
+
+
 def with_probability(pipeline: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add the pipeline's probability of a purchase. A null or NaN feature fails the job."""
     scored = pipeline.transform(rows)
     is_classifier = pipeline.stages[-1].hasParam("probabilityCol")
-    chance = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+    # A classifier that has seen no purchase knows only one class.
+    chance = or_zero(F.get(vector_to_array(F.col("probability")), 1)) if is_classifier else F.col("prediction")
     return scored.select(*rows.columns, chance.alias(name))
 
 
@@ -104,7 +115,12 @@ def train_forest(features: DataFrame, settings: ForestSettings = ForestSettings(
 def train_and_register(
     features: DataFrame, registry: Registry, settings: ForestSettings = ForestSettings(), name: str = PURCHASE_MODEL
 ) -> Training:
-    """Train a forest and register it as the next version of `name`."""
-    training = train_forest(features, settings)
+    """Train a forest and register it as the next version of `name`. A failed run is recorded too."""
+    started_at = datetime.now(timezone.utc)
+    try:
+        training = train_forest(features, settings)
+    except Exception:
+        registry.record_failure(name, started_at, settings.num_trees, settings.max_depth)
+        raise
     registry.register(training.model, name)
     return training

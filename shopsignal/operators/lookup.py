@@ -39,12 +39,15 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # The summary holds at most 1 / _HOT_SHARE keys. Salting by input partition spreads even identical
-    # rows, and gives a row the same salt when its task is run again.
+    # The summary holds at most 1 / _HOT_SHARE keys.
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+
+    # Adding the input partition spreads even identical rows. Nothing is random, so a row gets the same
+    # salt when its task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsignal.functions.columns import as_column
 from shopsignal.operators.blocks import BLOCK, range_blocks
 from shopsignal.operators.scan import Scan, Span, scan_groups
 from shopsignal.sources.workspace import materialize
@@ -52,8 +53,7 @@ def label_counts() -> list[Column]:
 
 def score_counts(rows: DataFrame, keys: Sequence[str], score: Column | str = "score") -> DataFrame:
     """`positives` and `negatives` per group and distinct `score`."""
-    score = F.col(score) if isinstance(score, str) else score
-    return rows.groupBy(*keys, score.alias("score")).agg(*label_counts())
+    return rows.groupBy(*keys, as_column(score).alias("score")).agg(*label_counts())
 
 
 def roc_areas(counts: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:

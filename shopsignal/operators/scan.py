@@ -6,12 +6,13 @@ from a table with one row per block.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopsignal.functions.columns import as_column
 from shopsignal.functions.events import SECOND
 from shopsignal.functions.times import DAY, period_no
 
@@ -28,10 +29,11 @@ _COMBINERS = {
 
 
 class Span(Enum):
-    """Which rows of its group a row's aggregate covers."""
+    """Which rows of its group a row's aggregate covers. `HERE`, its own second, is for timelines only."""
 
     BEFORE = auto()
     THROUGH = auto()
+    HERE = auto()
     ONWARD = auto()
     AFTER = auto()
     WHOLE = auto()
@@ -49,57 +51,49 @@ class Scan:
     span: Span = Span.THROUGH
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: str, block: Column, **scans: Scan) -> DataFrame:
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, source: DataFrame | None = None, **scans: Scan
+) -> DataFrame:
     """Add or replace one column per scan.
 
     Keys must not be null, `order` must be unique within a group, and `block` must never fall as
-    `order` rises (unless all scans cover the whole group).
+    `order` rises (unless all scans cover the whole group). Where `rows` is an aggregate, pass its input
+    as `source`: a block's rows still lie together there, so its totals are formed before any shuffle.
     """
     block_keys = [*keys, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, block)
-    per_block = blocked.groupBy(*block_keys).agg(
-        *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
-    )
-    from_other_blocks = [
-        scan.aggregate(name)
-        .over(_window(keys, _BLOCK, _OTHER_BLOCKS.get(scan.span, scan.span)))
-        .alias(f"_carried_{name}")
-        for name, scan in scans.items()
-    ]
-    carried = (
-        per_block.select(*block_keys, *from_other_blocks, F.count("*").over(Window.partitionBy(*keys)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
     within_block = {
         f"_within_{name}": scan.aggregate(scan.value).over(_window(block_keys, order, scan.span))
         for name, scan in scans.items()
     }
-    parts = blocked.join(carried, block_keys, "left").withColumns(within_block)
+    carried = _from_other_blocks((rows if source is None else source).withColumn(_BLOCK, block), keys, scans)
+    parts = rows.withColumn(_BLOCK, block).withColumns(within_block).join(carried, block_keys, "left")
     kept = [name for name in rows.columns if name not in scans]
     return parts.select(*kept, *(_combined(name, scan).alias(name) for name, scan in scans.items()))
 
 
-def scan_timeline(rows: DataFrame, key: str, **scans: Scan) -> DataFrame:
-    """`scan_groups` over one row per key and second, in blocks of a day: 86,400 rows at most."""
-    return scan_groups(rows, [key], SECOND, period_no(F.col(SECOND), DAY), **scans)
+def scan_timeline(events: DataFrame, key: str, **scans: Scan) -> DataFrame:
+    """One row per key and second of `events`, with the scans. A block is a day: 86,400 rows at most."""
+    values = events.select(key, SECOND, period_no(F.col(SECOND), DAY).alias(_BLOCK), *_values(scans))
+
+    # Session windows this short each hold one second. Like any group they are combined on the map side,
+    # but they are shuffled by the other keys alone, so the scan needs no second shuffle.
+    instant = F.session_window(F.timestamp_seconds(SECOND), "1 microsecond")
+    seconds = values.groupBy(key, _BLOCK, instant).agg(
+        F.min(SECOND).alias(SECOND), *(scan.aggregate(name).alias(name) for name, scan in scans.items())
+    )
+    spanning = {name: scan for name, scan in _by_name(scans).items() if scan.span is not Span.HERE}
+    return scan_groups(seconds, [key], SECOND, F.col(_BLOCK), values, **spanning).select(key, SECOND, *scans)
 
 
-def scan_at(
-    probes: DataFrame, facts: DataFrame, key: str, per_second: Sequence[Column], **scans: Scan
-) -> DataFrame:
-    """An as-of join: one row per distinct key and second of `probes`, with scans over `facts`.
+def scan_at(probes: DataFrame, events: DataFrame, key: str, **scans: Scan) -> DataFrame:
+    """An as-of join: one row per distinct key and second of `probes`, with scans over `events`.
 
-    Facts are reduced by the aggregates `per_second`, and probes join them on one timeline, so no probe
-    is ever paired with single facts.
+    Probes join the events on one timeline, so no probe is ever paired with single events.
     """
     marks = probes.select(key, SECOND, F.lit(True).alias(_IS_PROBE))
-    timeline = (
-        facts.unionByName(marks, allowMissingColumns=True)
-        .groupBy(key, SECOND)
-        .agg(*per_second, F.max(_IS_PROBE).alias(_IS_PROBE))
-    )
-    return scan_timeline(timeline, key, **scans).where(_IS_PROBE).select(key, SECOND, *scans)
+    both = events.select(key, SECOND, *_values(scans)).unionByName(marks, allowMissingColumns=True)
+    marked = {**_by_name(scans), _IS_PROBE: Scan(F.max, _IS_PROBE, Span.HERE)}
+    return scan_timeline(both, key, **marked).where(_IS_PROBE).drop(_IS_PROBE)
 
 
 def with_group_total(
@@ -110,6 +104,33 @@ def with_group_total(
     return scan_groups(rows, [key], spread, block, **{name: Scan(aggregate, value, Span.WHOLE)})
 
 
+def _values(scans: dict[str, Scan]) -> list[Column]:
+    """What each scan aggregates, under the scan's name."""
+    return [as_column(scan.value).alias(name) for name, scan in scans.items()]
+
+
+def _by_name(scans: dict[str, Scan]) -> dict[str, Scan]:
+    """The same scans over the columns of `_values`."""
+    return {name: replace(scan, value=name) for name, scan in scans.items()}
+
+
+def _from_other_blocks(blocked: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """What each block takes over from the rest of its group. Groups of one block need no row."""
+    blocks = (
+        blocked.groupBy(*keys, _BLOCK)
+        .agg(*(scan.aggregate(scan.value).alias(name) for name, scan in scans.items()))
+        .withColumn("_blocks", F.count("*").over(Window.partitionBy(*keys)))
+        .where(F.col("_blocks") > 1)
+    )
+    carried = [
+        scan.aggregate(name)
+        .over(_window(keys, _BLOCK, _OTHER_BLOCKS.get(scan.span, scan.span)))
+        .alias(f"_carried_{name}")
+        for name, scan in scans.items()
+    ]
+    return blocks.select(*keys, _BLOCK, *carried)
+
+
 def _window(partition: Sequence[str], order: str, span: Span) -> WindowSpec:
     window = Window.partitionBy(*partition)
     if span is Span.WHOLE:

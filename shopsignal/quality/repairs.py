@@ -24,11 +24,18 @@ def deduplicate(events: Table, repaired: Table) -> DataFrame:
 def backfill(lines: DataFrame, events: Table, rejects: Table) -> DataFrame:
     """Append, once each, the exported events that the table lacks, and return them.
 
-    Stored rows are never touched, and a second run finds nothing to add.
+    Stored rows are never touched, and a second run finds nothing to add. In a table that
+    `compact_by_day` wrote, new rows go to the folder of their day.
     """
-    copies = copies_on_each_side(sort_out_lines(lines, rejects), events.read())
+    rejects.require_apart_from(events)
+    stored = events.read()
+    copies = copies_on_each_side(sort_out_lines(lines, rejects), stored)
     missing = materialize(copies.where(F.col("stored") == 0).select(*EVENT_COLUMNS))
-    if not missing.isEmpty():
+    if missing.isEmpty():
+        return missing
+    if "event_date" in stored.columns:
+        events.append(missing.withColumn("event_date", event_date()), partition_by="event_date")
+    else:
         events.append(missing)
     return missing
 

@@ -17,7 +17,8 @@ from shopsignal.functions.events import (
 from shopsignal.functions.times import DAY, period_no, utc_date
 from shopsignal.operators.absorption import success_chances
 from shopsignal.operators.events import timed_session_events
-from shopsignal.operators.scan import Scan, Span, scan_groups, scan_timeline
+from shopsignal.operators.scan import Scan, Span, scan_groups
+from shopsignal.sources.workspace import materialize
 
 
 def _category() -> Column:
@@ -29,15 +30,16 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     # Of the other events only the earliest matter, so they shrink to one row per session and day.
     is_step = is_type(CART) | is_type(PURCHASE)
     moment = F.when(is_step, F.col(SECOND)).otherwise(period_no(F.col(SECOND), DAY) * DAY)
-    moments = (
+    moments = materialize(
         timed_session_events(events)
         .groupBy("user_session", moment.alias("moment"))
         .agg(F.min(SECOND).alias("began"), *(F.min(second_of(name)).alias(name) for name in FUNNEL_TYPES))
-        .withColumnRenamed("moment", SECOND)
     )
-    scanned = scan_timeline(
+    scanned = scan_groups(
         moments,
-        "user_session",
+        ["user_session"],
+        "moment",
+        period_no(F.col("moment"), DAY),
         began=Scan(F.min, "began", Span.WHOLE),
         first_view=Scan(F.min, VIEW, Span.WHOLE),
         next_purchase=Scan(F.min, PURCHASE, Span.ONWARD),
@@ -101,19 +103,24 @@ def purchase_reach(events: DataFrame) -> DataFrame:
 
 def _observed_steps(events: DataFrame) -> DataFrame:
     """How often each state, named `type:category`, is followed by each other state or ends a walk."""
-    stage = F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type")).alias("stage")
-    stops = (
-        timed_session_events(events.where(F.col("event_type").isin(*FUNNEL_TYPES)))
-        .withColumn("state", F.when(~is_type(PURCHASE), F.concat_ws(":", "event_type", _category())))
-        .groupBy("user_session", SECOND, stage, "state")
-        .agg(F.count("*").alias("copies"))
-        .select("user_session", "copies", F.struct(SECOND, "stage", "state").alias("stop"))
+    stage = F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type"))
+    own_state = F.when(~is_type(PURCHASE), F.concat_ws(":", "event_type", _category()))
+    visits = timed_session_events(events.where(F.col("event_type").isin(*FUNNEL_TYPES))).select(
+        "user_session", SECOND, stage.alias("stage"), own_state.alias("state")
+    )
+    stops = visits.groupBy(*visits.columns).agg(F.count("*").alias("copies"))
+    stop = F.struct(SECOND, "stage", "state")
+    walks = scan_groups(
+        stops.withColumn("stop", stop),
+        ["user_session"],
+        "stop",
+        period_no(F.col(SECOND), DAY),
+        source=visits,
+        next_stop=Scan(F.min, stop, Span.AFTER),
     )
-    day = period_no(F.col("stop")[SECOND], DAY)
-    walks = scan_groups(stops, ["user_session"], "stop", day, next_stop=Scan(F.min, "stop", Span.AFTER))
 
     # A purchase has no state. Of equal events, all but the last are followed by the same state again.
-    state, next_state = F.col("stop.state"), F.col("next_stop.state")
+    state, next_state = F.col("state"), F.col("next_stop.state")
     reaches_purchase = F.isnotnull("next_stop") & next_state.isNull()
     onward = F.struct(next_state.alias("next_state"), F.lit(1).alias("moves"), reaches_purchase.alias("won"))
     again = F.struct(state.alias("next_state"), (F.col("copies") - 1).alias("moves"), F.lit(False).alias("won"))

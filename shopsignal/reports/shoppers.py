@@ -65,21 +65,30 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def user_groups(events: DataFrame) -> DataFrame:
-    """The groups of users that shared sessions connect, through chains of any length.
-
-    Each user of a session is linked only to the session's smallest user, its owner, which connects
-    the same groups as linking every two of them.
-    """
+def session_users(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct visits of users to sessions, and each session's `users` and smallest user, its `owner`."""
     visits = materialize(
         events.where(has_session() & F.isnotnull("user_id")).select("user_session", "user_id").distinct()
     )
-    sessions = materialize(
-        visits.groupBy("user_session").agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
-    )
+    sessions = visits.groupBy("user_session").agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
+    return visits, materialize(sessions)
+
+
+def group_roots(visits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each `user_id` that shared sessions link to a smaller one, with the smallest of those, its `root`.
+
+    Each user of a session is linked only to its owner, which connects the same groups as linking every
+    two of them.
+    """
     shared = sessions.where(F.col("users") > 1).drop("users")
     links = lookup_join(visits, shared, ["user_session"]).where(F.col("user_id") != F.col("owner"))
     roots = component_roots(links.select(F.col("user_id").alias("high"), F.col("owner").alias("low")))
+    return roots.withColumnRenamed("node", "user_id")
+
+
+def user_groups(events: DataFrame) -> DataFrame:
+    """The groups of users that shared sessions connect, through chains of any length."""
+    visits, sessions = session_users(events)
 
     # Every session counts for its owner alone, so a group's sessions add up without a distinct count.
     users = (
@@ -89,7 +98,7 @@ def user_groups(events: DataFrame) -> DataFrame:
         .agg(F.sum("owned").alias("owned"))
     )
     members = materialize(
-        users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left").select(
+        users.join(group_roots(visits, sessions), "user_id", "left").select(
             "user_id", F.coalesce("root", "user_id").alias("group_id"), "owned"
         )
     )

@@ -10,34 +10,45 @@ from shopsignal.errors import MissingSourceError
 from shopsignal.sources import files
 
 BATCH_NO = "batch_no"
-_BATCHES = "batches"
-_SNAPSHOTS = "snapshots"
+
+_COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table with one folder per numbered batch.
 
-    Writing a batch again replaces it, and a batch that was cut short stays invisible, which is what
-    `foreachBatch` needs to be exactly-once. With a `key`, a row replaces earlier rows of the same key,
-    so an upsert costs as much as its changed rows however large the table is.
+    Writing the last batch again replaces it, and a batch that was cut short stays invisible, which is
+    what `foreachBatch` needs to be exactly-once. With a `key`, a row replaces earlier rows of the same
+    key, so an upsert costs as much as its changed rows however large the table is.
+
+    After `max_batches` batches, the rows from before batch N are saved in `snapshots/N`, and later
+    batches go to `batches/N`. Readers need only these two, so older folders can be left to expire.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    max_batches: int = 200
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store one batch. Within it, keys must be unique."""
-        self._save(rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint")), _BATCHES, batch_no)
+        """Store one batch. Within it, keys must be unique and not null."""
+        start, earlier = self._folders(batch_no)
+        if len(earlier) > self.max_batches:
+            start = batch_no
+            self._save(self._current(earlier), f"snapshots/{start}")
+        self._save(rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint")), f"batches/{start}/{batch_no}")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._current(self._folders(None)).drop(BATCH_NO)
+        _, folders = self._folders()
+        if not folders:
+            raise MissingSourceError(f"no batch has been written to {self.path}")
+        return self._current(folders).drop(BATCH_NO)
 
     def history(self, before: int | None = None) -> DataFrame | None:
-        """The rows of the batches numbered below `before`, replaced ones too; None if there are none."""
-        folders = self._folders(before)
+        """The rows from before a batch, some replaced ones among them; None if nothing was written."""
+        _, folders = self._folders(before)
         return self.spark.read.parquet(*folders) if folders else None
 
     def newest(self, history: DataFrame) -> DataFrame:
@@ -48,33 +59,30 @@ class BatchTable:
 
     def batch_numbers(self) -> list[int]:
         """The batches that are completely stored, in order."""
-        return sorted({*self._complete(_BATCHES), *self._complete(_SNAPSHOTS)})
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which readers skip the batches that it covers."""
-        batches = self._complete(_BATCHES)
-        if batches and max(batches) not in self._complete(_SNAPSHOTS):
-            self._save(self._current(self._folders(max(batches) + 1)), _SNAPSHOTS, max(batches))
+        return self._complete("batches/*")
 
     def _current(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise MissingSourceError(f"no batch has been written to {self.path}")
-        rows = self.spark.read.parquet(*folders)
-        return self.newest(rows) if self.key and len(folders) > 1 else rows
-
-    def _save(self, rows: DataFrame, kind: str, batch_no: int) -> None:
+        if not self.key or len(folders) == 1:
+            return self.spark.read.parquet(*folders)
+        # The first folder holds most rows. While the changes are few, it is not shuffled at all.
+        base = self.spark.read.parquet(folders[0])
+        changes = self.spark.read.schema(base.schema).parquet(*folders[1:])
+        return self.newest(changes).unionByName(base.join(changes, list(self.key), "left_anti"))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}/{batch_no}", mode="overwrite")
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _folders(self, before: int | None) -> list[str]:
-        snapshot = self._complete(_SNAPSHOTS, before)[-1:]
-        later = [number for number in self._complete(_BATCHES, before) if number > max(snapshot, default=-1)]
-        return [
-            *(f"{self.path}/{_SNAPSHOTS}/{number}" for number in snapshot),
-            *(f"{self.path}/{_BATCHES}/{number}" for number in later),
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+    def _complete(self, parent: str) -> list[int]:
+        markers = files.matching(self.spark, f"{self.path}/{parent}/*/{_COMPLETE}")
+        return sorted(int(marker.split("/")[-2]) for marker in markers)
+
+    def _folders(self, before: int | None = None) -> tuple[int, list[str]]:
+        """The number of the last snapshot (0 without one), and the folders that a reader needs."""
+        snapshots = self._complete("snapshots")[-1:]
+        start = max(snapshots, default=0)
+        batches = [number for number in self._complete(f"batches/{start}") if before is None or number < before]
+        return start, [
+            *(f"{self.path}/snapshots/{number}" for number in snapshots),
+            *(f"{self.path}/batches/{start}/{number}" for number in batches),
         ]

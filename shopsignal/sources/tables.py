@@ -41,17 +41,24 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, and return them as stored."""
+        self._require_no_stream_log()
         rows.write.save(self.path, self.format, mode="overwrite")
         return Table(self.spark, self.path, rows.schema.toDDL(), self.format).read()
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.save(self.path, self.format, mode="append")
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._require_no_stream_log()
+        rows.write.save(self.path, self.format, mode="append", partitionBy=partition_by)
 
     def require_apart_from(self, source: "Table") -> None:
         """Fail if writing this table would disturb `source`, which the same job reads."""
         mine, theirs = (f"{files.qualified(self.spark, table.path)}/" for table in (self, source))
         if mine.startswith(theirs) or theirs.startswith(mine):
-            raise JobError(f"the output {self.path} overlaps the input {source.path}")
+            raise JobError(f"the locations {self.path} and {source.path} overlap")
+
+    def _require_no_stream_log(self) -> None:
+        # Readers of a folder that a stream fills see only the files in that stream's own log.
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise JobError(f"only the stream that fills {self.path} can write to it; work on a copy")
 
     def _prepared(self, reader):
         if not self.exists():

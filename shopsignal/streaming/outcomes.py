@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignal.functions.events import PURCHASE, SECOND, has_session, is_type
+from shopsignal.evaluation.outcomes import timed_purchases, timed_requests, with_outcome
+from shopsignal.functions.events import SECOND
 from shopsignal.functions.times import HOUR, period_no
-from shopsignal.operators.events import timed_session_events
 from shopsignal.operators.lookup import lookup_join
-from shopsignal.operators.scan import Scan, Span, scan_at
 from shopsignal.sources.batch_tables import BATCH_NO, BatchTable
 from shopsignal.streaming.runner import Schedule, for_each_batch
 
@@ -26,18 +25,16 @@ def start_outcome_matching(
     to a table beside the checkpoint, not held as state, and each batch re-judges only its own requests
     and those that its purchases could answer.
     """
-    asked = requests.where(has_session()).select(
-        "request_id", "user_session", "received_at", F.unix_seconds("received_at").alias(SECOND)
-    )
-    bought = timed_session_events(events.where(is_type(PURCHASE))).select("user_session", SECOND)
-    both = asked.unionByName(bought, allowMissingColumns=True).withColumn("slot", period_no(F.col(SECOND), horizon))
+    asked = timed_requests(requests.select("request_id", "user_session", "received_at"))
+    both = asked.unionByName(timed_purchases(events), allowMissingColumns=True)
     seen = BatchTable(outcomes.spark, f"{schedule.checkpoint}/seen")
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        seen.write(batch.distinct().sortWithinPartitions("slot"), batch_no)
+        slotted = batch.distinct().withColumn("slot", period_no(F.col(SECOND), horizon))
+        seen.write(slotted.sortWithinPartitions("slot"), batch_no)
         history = seen.history(before=batch_no + 1)
         open_requests, purchases = _affected(history, batch_no) if batch_no else _by_kind(history)
-        outcomes.write(_judge(open_requests, purchases, horizon), batch_no)
+        outcomes.write(with_outcome(open_requests, purchases, horizon).drop(SECOND, "slot", BATCH_NO), batch_no)
 
     return [for_each_batch(both, match, schedule.part("matching"))]
 
@@ -62,22 +59,3 @@ def _affected(history: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
         return lookup_join(rows, slots.distinct(), _SESSION_SLOT, "left_semi")
 
     return near_fresh(requests, 0).drop(BATCH_NO).distinct(), near_fresh(purchases, 1)
-
-
-def _judge(requests: DataFrame, purchases: DataFrame, horizon: int) -> DataFrame:
-    # Purchases fall on whole seconds, so a request's fraction of a second never changes its outcome.
-    next_purchases = scan_at(
-        requests,
-        purchases.select("user_session", SECOND, F.col(SECOND).alias("bought_at")),
-        "user_session",
-        [F.min("bought_at").alias("bought_at")],
-        bought_at=Scan(F.min, "bought_at", Span.AFTER),
-    )
-    in_time = F.when(F.col("bought_at") <= F.col(SECOND) + horizon, F.col("bought_at"))
-    return requests.join(next_purchases, ["user_session", SECOND]).select(
-        "request_id",
-        "user_session",
-        "received_at",
-        in_time.isNotNull().cast("int").alias("outcome"),
-        F.timestamp_seconds(in_time).alias("first_purchase_time"),
-    )
