@@ -42,8 +42,8 @@ def served_accuracy(
     The area logged in training is measured on finished sessions. This one is what callers really got.
     """
     valid = timed_requests(requests.where(has_finite_features())).distinct()
-    judged = with_outcome(valid, timed_purchases(events), horizon).withColumnRenamed("outcome", "label")
-    answered = with_answer_of_its_time(judged, registry, name).where(F.isnotnull("model_version"))
+    labelled = with_outcome(valid, timed_purchases(events), horizon).withColumnRenamed("outcome", "label")
+    answered = with_answer_of_its_time(labelled, registry, name).where(F.isnotnull("model_version"))
     return accuracy(answered, "model_version")
 
 

@@ -37,8 +37,8 @@ def feature_importance(features: DataFrame, settings: ForestSettings = ForestSet
         )
         for shuffled in (_NO_FEATURE, *FEATURE_COLUMNS)
     ]
-    rows = with_donors(test, test_rows // _ROWS_PER_RING + 1, settings.seed).select("label", F.inline(F.array(*variants)))
-    areas = roc_auc_by(with_probability(pipeline, rows), "shuffled")
+    paired = with_donors(test, test_rows // _ROWS_PER_RING + 1, settings.seed)
+    areas = roc_auc_by(with_probability(pipeline, paired.select("label", F.inline(F.array(*variants)))), "shuffled")
 
     base = areas.get((_NO_FEATURE,))
     results = [

@@ -68,6 +68,8 @@ class Registry:
 
     def forests(self, run_ids: Sequence[int]) -> list[Forest]:
         """The forests of these runs, in the same order."""
+        if not run_ids:
+            return []
         wanted = self._nodes().read().where(F.col("run_id").isin(list(run_ids)))
         nodes = wanted.limit(_MAX_LOADED_NODES + 1).toArrow().to_pandas()
         if len(nodes) > _MAX_LOADED_NODES:

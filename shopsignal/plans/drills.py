@@ -45,7 +45,9 @@ def rehearse_restart(messages: DataFrame, folder: str) -> DataFrame:
     return events.read()
 
 
-def rehearse_model_swap(topic: Topic, history: Table, requests: DataFrame, registry: Registry, folder: str) -> DataFrame:
+def rehearse_model_swap(
+    topic: Topic, history: Table, requests: DataFrame, registry: Registry, folder: str
+) -> DataFrame:
     """Retrain while one scoring query keeps running, and return its answers with their `model_version`.
 
     The earlier half of the requests arrives first. Then the topic's sessions close and a model trained

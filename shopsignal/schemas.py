@@ -5,6 +5,7 @@ EVENT_SCHEMA = (
     "user_id bigint, user_session string, price double"
 )
 MESSAGE_SCHEMA = "msg_partition bigint, msg_offset bigint, broker_time timestamp, payload binary"
+LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, user_session string, view_count double, "
     "cart_count double, total_session_value double, session_duration_seconds double"
@@ -13,6 +14,7 @@ FEATURE_SCHEMA = (
     "user_session string, view_count bigint, cart_count bigint, total_session_value double, "
     "session_duration_seconds bigint, label int"
 )
+SCORE_SCHEMA = "user_session string, run_id bigint, scored_at timestamp, score double, label int"
 RUN_SCHEMA = (
     "run_id bigint, model_name string, model_version int, started_at timestamp, "
     "registered_at timestamp, num_trees int, max_depth int, logged_auc double"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.errors import JobError, MissingSourceError
-from shopsignal.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from shopsignal.schemas import EVENT_SCHEMA, FEATURE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA, SCORE_SCHEMA
 from shopsignal.sources import files
 
 
@@ -75,6 +75,6 @@ class DataFolder:
         self.events = Table(spark, f"{path}/events_raw.parquet", EVENT_SCHEMA)
         self.messages = Table(spark, f"{path}/topic_messages.parquet", MESSAGE_SCHEMA)
         self.requests = Table(spark, f"{path}/scoring_requests.parquet", REQUEST_SCHEMA)
-        self.export_lines = Table(spark, f"{path}/export_lines.parquet")
-        self.labeled_sessions = Table(spark, f"{path}/labeled_sessions.parquet")
-        self.scored_sessions = Table(spark, f"{path}/scored_sessions.parquet")
+        self.export_lines = Table(spark, f"{path}/export_lines.parquet", LINE_SCHEMA)
+        self.labeled_sessions = Table(spark, f"{path}/labeled_sessions.parquet", FEATURE_SCHEMA)
+        self.scored_sessions = Table(spark, f"{path}/scored_sessions.parquet", SCORE_SCHEMA)

@@ -22,7 +22,7 @@ def start_outcome_matching(
     """Keep, for each request, the first purchase of its session within `horizon` seconds after it.
 
     Either stream may be late without limit, so nothing can ever be forgotten. Both are therefore logged
-    to a table beside the checkpoint, not held as state, and each batch re-judges only its own requests
+    to a table beside the checkpoint, not held as state, and each batch settles only its own requests
     and those that its purchases could answer.
     """
     asked = timed_requests(requests.select("request_id", "user_session", "received_at"))
@@ -44,7 +44,7 @@ def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _affected(history: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
-    """The requests whose outcome a batch can change, and the purchases needed to judge them.
+    """The requests whose outcome a batch can change, and the purchases needed to settle them.
 
     A request is answered from its own slot of time or the next. The range of slots is pushed into the
     scan, which then skips the rest of the history.

@@ -15,7 +15,9 @@ from shopsignal.streaming.runner import Schedule, append_stream, for_each_batch
 
 log = logging.getLogger(__name__)
 
-ANSWER_SCHEMA = "request_id bigint, received_at timestamp, model_version int, probability double, predicted_purchase int"
+ANSWER_SCHEMA = (
+    "request_id bigint, received_at timestamp, model_version int, probability double, predicted_purchase int"
+)
 
 
 def start_answering(requests: DataFrame, scorer: Scorer, answers: Table, schedule: Schedule) -> list[StreamingQuery]:

@@ -39,19 +39,19 @@ def _untimely_reason() -> Column:
     )
 
 
-def _judged(topic: Topic) -> DataFrame:
+def _with_reason(topic: Topic) -> DataFrame:
     timed = decode_messages(topic.stream()).withColumn(SECOND, evaluated_once(event_second()))
     return timed.withColumn("reason", _untimely_reason())
 
 
 def on_time_events(topic: Topic) -> DataFrame:
     """The stream of events that reached the broker at most two hours late and five minutes early."""
-    return _judged(topic).where(F.isnull("reason"))
+    return _with_reason(topic).where(F.isnull("reason"))
 
 
 def start_setting_aside(topic: Topic, untimely: Table, schedule: Schedule) -> StreamingQuery:
     """Append all other messages to a side table, unchanged and with the `reason`."""
-    messages = _judged(topic).where(F.isnotnull("reason"))
+    messages = _with_reason(topic).where(F.isnotnull("reason"))
     kept = messages.select("msg_partition", "msg_offset", "broker_time", "reason", "payload")
     return append_stream(kept, untimely, schedule.part("untimely"))
 

@@ -62,5 +62,5 @@ def start_trending(events: DataFrame, rankings: BatchTable, schedule: Schedule,
 
 def _leaders(counts: DataFrame, top: int) -> DataFrame:
     ranking = Window.partitionBy("window_start").orderBy(F.desc("view_count"), "product_id")
-    ranked = counts.select("window_start", F.row_number().over(ranking).alias("product_rank"), "product_id", "view_count")
-    return ranked.where(F.col("product_rank") <= top)
+    ranked = counts.withColumn("product_rank", F.row_number().over(ranking))
+    return ranked.where(F.col("product_rank") <= top).select(*RANK_KEY, "product_id", "view_count")

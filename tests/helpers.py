@@ -1,22 +1,75 @@
-"""Comparing results, and stating expected ones with DuckDB."""
+"""Building small tables, comparing results, and stating expected ones with DuckDB."""
 
+import io
 import math
 import os
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from shopsignal import schemas
 from shopsignal.sqltext import load_sql
 
+# 2019-11-01 00:00:00 UTC
+NOVEMBER = 1_572_566_400
+
+_TABLE_SCHEMAS = {
+    "events_raw": schemas.EVENT_SCHEMA,
+    "topic_messages": schemas.MESSAGE_SCHEMA,
+    "export_lines": schemas.LINE_SCHEMA,
+    "labeled_sessions": schemas.FEATURE_SCHEMA,
+    "scoring_requests": schemas.REQUEST_SCHEMA,
+    "scored_sessions": schemas.SCORE_SCHEMA,
+    "model_runs": schemas.RUN_SCHEMA,
+    "forest_nodes": schemas.NODE_SCHEMA,
+}
+_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
+
 
 def data_set(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows in the layout of a standard table. Missing values are null."""
+    fields = (field.split() for field in _TABLE_SCHEMAS[name].split(","))
+    return pa.Table.from_pylist(rows, pa.schema((column, _ARROW_TYPES.get(kind, kind)) for column, kind in fields))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Fill a data folder with these standard tables, and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
+def event(second: int = 0, event_type: str | None = "view", **values) -> dict:
+    """An ordinary event, `second` seconds into November, apart from `values`."""
+    ordinary = (time_text(NOVEMBER + second), event_type, 1, "c", 1, "s", 1.0)
+    return dict(zip(schemas.EVENT_COLUMNS, ordinary)) | values
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list) -> list:
+    """An expression's result for each of the values."""
+    rows = spark.createDataFrame(pa.table({"value": values}))
+    return [row[0] for row in rows.select(expression(rows.value)).collect()]
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What the library's SQL statement `name` gives over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -49,6 +102,21 @@ def pairwise_auc(scores, labels) -> float:
     return float((np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2)
 
 
+def isotonic_fit(positives, negatives) -> list[float]:
+    """The isotonic rates of counts in score order, by the max-min formula over all stretches."""
+    hits, rows = np.cumsum([0, *positives]), np.cumsum([0, *np.add(positives, negatives)])
+    return [
+        max(((hits[at + 1 :] - hits[start]) / (rows[at + 1 :] - rows[start])).min() for start in range(at + 1))
+        for at in range(len(positives))
+    ]
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def utc(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, timezone.utc)
 
