@@ -17,6 +17,7 @@ from shopsignal.functions.events import (
 from shopsignal.functions.times import DAY, period_no, utc_date
 from shopsignal.operators.absorption import success_chances
 from shopsignal.operators.events import timed_session_events
+from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.scan import Scan, Span, scan_groups
 from shopsignal.sources.workspace import materialize
 
@@ -27,38 +28,43 @@ def _category() -> Column:
 
 def daily_funnel(events: DataFrame) -> DataFrame:
     """Per day on which sessions began, how many viewed, then carted, then purchased."""
-    # Of the other events only the earliest matter, so they shrink to one row per session and day.
-    is_step = is_type(CART) | is_type(PURCHASE)
-    moment = F.when(is_step, F.col(SECOND)).otherwise(period_no(F.col(SECOND), DAY) * DAY)
-    moments = materialize(
+    sessions = materialize(
         timed_session_events(events)
-        .groupBy("user_session", moment.alias("moment"))
-        .agg(F.min(SECOND).alias("began"), *(F.min(second_of(name)).alias(name) for name in FUNNEL_TYPES))
-    )
-    scanned = scan_groups(
-        moments,
-        ["user_session"],
-        "moment",
-        period_no(F.col("moment"), DAY),
-        began=Scan(F.min, "began", Span.WHOLE),
-        first_view=Scan(F.min, VIEW, Span.WHOLE),
-        next_purchase=Scan(F.min, PURCHASE, Span.ONWARD),
+        .groupBy("user_session")
+        .agg(
+            utc_date(F.min(SECOND)).alias("session_date"),
+            F.min(second_of(VIEW)).alias("viewed_at"),
+            (F.max(second_of(CART)) >= F.min(second_of(VIEW))).alias("carted"),
+            F.bool_or(is_type(PURCHASE)).alias("bought"),
+        )
     )
-    follows_view = F.col(CART) >= F.col("first_view")
-    sessions = scanned.groupBy("user_session").agg(
-        F.min("began").alias("began"),
-        F.min("first_view").alias("step_1"),
-        F.min(F.when(follows_view, F.col(CART))).alias("step_2"),
-        F.min(F.when(follows_view, F.col("next_purchase"))).alias("step_3"),
-        F.min(PURCHASE).alias("first_purchase"),
+    # Only the few sessions that both carted and bought need the order of their steps looked at.
+    finishers = _seconds_to_purchase(events, sessions.where("carted and bought").drop("carted", "bought"))
+    return (
+        sessions.unionByName(finishers, allowMissingColumns=True)
+        .groupBy("session_date")
+        .agg(
+            F.count_if(F.isnull("seconds")).alias("session_count"),
+            F.count("viewed_at").alias("viewed"),
+            F.count_if("carted").alias("carted"),
+            F.count("seconds").alias("purchased"),
+            F.count_if("bought").alias("any_purchase"),
+            F.avg("seconds").alias("mean_seconds_to_purchase"),
+        )
     )
-    return sessions.groupBy(utc_date(F.col("began")).alias("session_date")).agg(
-        F.count("*").alias("session_count"),
-        F.count("step_1").alias("viewed"),
-        F.count("step_2").alias("carted"),
-        F.count("step_3").alias("purchased"),
-        F.count("first_purchase").alias("any_purchase"),
-        F.avg(F.col("step_3") - F.col("step_1")).alias("mean_seconds_to_purchase"),
+
+
+def _seconds_to_purchase(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For the sessions that get there, the `seconds` from the first view over the next cart to a purchase."""
+    steps = timed_session_events(events.where(is_type(CART) | is_type(PURCHASE)))
+    steps = lookup_join(steps.select("user_session", SECOND, "event_type"), sessions, ["user_session"])
+    steps = materialize(steps.where(F.col(SECOND) >= F.col("viewed_at")))
+    carts = steps.where(is_type(CART)).groupBy("user_session").agg(F.min(SECOND).alias("carted_at"))
+    return (
+        lookup_join(steps.where(is_type(PURCHASE)), carts, ["user_session"])
+        .where(F.col(SECOND) >= F.col("carted_at"))
+        .groupBy("user_session", "session_date")
+        .agg(F.min(F.col(SECOND) - F.col("viewed_at")).alias("seconds"))
     )
 
 
@@ -103,24 +109,19 @@ def purchase_reach(events: DataFrame) -> DataFrame:
 
 def _observed_steps(events: DataFrame) -> DataFrame:
     """How often each state, named `type:category`, is followed by each other state or ends a walk."""
-    stage = F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type"))
-    own_state = F.when(~is_type(PURCHASE), F.concat_ws(":", "event_type", _category()))
-    visits = timed_session_events(events.where(F.col("event_type").isin(*FUNNEL_TYPES))).select(
-        "user_session", SECOND, stage.alias("stage"), own_state.alias("state")
-    )
-    stops = visits.groupBy(*visits.columns).agg(F.count("*").alias("copies"))
-    stop = F.struct(SECOND, "stage", "state")
-    walks = scan_groups(
-        stops.withColumn("stop", stop),
-        ["user_session"],
-        "stop",
-        period_no(F.col(SECOND), DAY),
-        source=visits,
-        next_stop=Scan(F.min, stop, Span.AFTER),
+    stage = F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type")).alias("stage")
+    stops = (
+        timed_session_events(events.where(F.col("event_type").isin(*FUNNEL_TYPES)))
+        .withColumn("state", F.when(~is_type(PURCHASE), F.concat_ws(":", "event_type", _category())))
+        .groupBy("user_session", SECOND, stage, "state")
+        .agg(F.count("*").alias("copies"))
+        .select("user_session", "copies", F.struct(SECOND, "stage", "state").alias("stop"))
     )
+    day = period_no(F.col("stop")[SECOND], DAY)
+    walks = scan_groups(stops, ["user_session"], "stop", day, next_stop=Scan(F.min, "stop", Span.AFTER))
 
     # A purchase has no state. Of equal events, all but the last are followed by the same state again.
-    state, next_state = F.col("state"), F.col("next_stop.state")
+    state, next_state = F.col("stop.state"), F.col("next_stop.state")
     reaches_purchase = F.isnotnull("next_stop") & next_state.isNull()
     onward = F.struct(next_state.alias("next_state"), F.lit(1).alias("moves"), reaches_purchase.alias("won"))
     again = F.struct(state.alias("next_state"), (F.col("copies") - 1).alias("moves"), F.lit(False).alias("won"))
