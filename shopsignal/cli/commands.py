@@ -187,17 +187,17 @@ def live_scores(job: Job) -> None:
     await_all(start_live_scores(job.topic(), job.scorer(), job.batch_output(*SESSION_KEY), job.schedule()))
 
 
-@_command(*_TOPIC_STREAM, "closed", "untimely", "disorder")
+@_command(*_TOPIC_STREAM, "closed", "untimely", "disorder", "final")
 def close_sessions(job: Job) -> None:
     """Append a labelled feature row for each session that has been idle for half an hour."""
     tables = job.table("closed"), job.table("untimely")
-    await_all(start_closing_sessions(job.topic(), *tables, job.schedule(), job.options.disorder))
+    await_all(start_closing_sessions(job.topic(), *tables, job.closing_schedule(), job.options.disorder))
 
 
-@_command(*_TOPIC_STREAM, "output", "disorder")
+@_command(*_TOPIC_STREAM, "output", "disorder", "final")
 def cart_alerts(job: Job) -> None:
     """Append an alert for each carted product that is not bought within half an hour."""
-    await_all(start_cart_alerts(job.topic(), job.batch_output(), job.schedule(), disorder=job.options.disorder))
+    await_all(start_cart_alerts(job.topic(), job.batch_output(), job.closing_schedule(), disorder=job.options.disorder))
 
 
 @_command(*_TOPIC_STREAM, "output", "untimely")

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.catalog import all_queries
+from shopsignal.errors import JobError
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
 from shopsignal.model.scoring import Scorer
 from shopsignal.model.training import ForestSettings
@@ -17,7 +18,7 @@ from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import ArchivedTopic, KafkaTopic, MessageFolder, Topic
 from shopsignal.streaming.runner import Schedule
 from shopsignal.streaming.sessions import CLOSED_SESSION_SCHEMA
-from shopsignal.streaming.timeliness import DEFAULT_DISORDER
+from shopsignal.streaming.timeliness import DEFAULT_DISORDER, mark_end
 
 # Options that name a local or object-store path. A command needs all that it lists.
 LOCATIONS = {
@@ -43,6 +44,7 @@ OPTIONS = {
     "interval": {"help": 'run until stopped, with a batch this often, e.g. "10 seconds"; default: end when done'},
     "max_per_batch": {"type": int, "help": "most Kafka records, or files, that one batch takes"},
     "disorder": {"type": int, "default": DEFAULT_DISORDER, "help": "seconds that partitions may be read apart"},
+    "final": {"action": "store_true", "help": "the topic is complete: take the rest and close what is open"},
     "strict": {"action": "store_true", "help": "fail on a bad number instead of only setting its line aside"},
     "model_name": {"default": PURCHASE_MODEL, "help": "name in the registry (default: %(default)s)"},
     "num_trees": {"type": int, "default": ForestSettings.num_trees, "help": "default: %(default)s"},
@@ -95,9 +97,21 @@ class Job:
     def schedule(self) -> Schedule:
         return Schedule(self.options.checkpoint, self.options.interval)
 
+    def closing_schedule(self) -> Schedule:
+        """The schedule of a job with a watermark, marked as ending if this is its final run."""
+        if self.options.final:
+            if self.options.interval or self.options.max_per_batch:
+                raise JobError("a final run is a single batch, so it takes neither --interval nor --max-per-batch")
+            mark_end(self.spark, self.schedule())
+        return self.schedule()
+
     def require_separate_locations(self) -> None:
         """Fail if one location lies in another, where replacing an output would take an input with it."""
         given = vars(self.options)
-        paths = [name for name in given if name in LOCATIONS or (name == "topic" and not given["brokers"])]
+        paths = [path for name, path in given.items() if name in LOCATIONS and name != "registry"]
+        if "topic" in given and not given["brokers"]:
+            paths.append(given["topic"])
+        if "registry" in given:
+            paths += self.registry().own_paths()
         for one, other in combinations(paths, 2):
-            self.table(one).require_apart_from(self.table(other))
+            Table(self.spark, one).require_apart_from(Table(self.spark, other))

@@ -1,6 +1,7 @@
 """Watching a model in service: its accuracy, and the features that callers send it."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from shopsignal.evaluation.ranking import has_valid_score
 from shopsignal.features.point_in_time import totals_as_of
 from shopsignal.features.profiles import feature_values
-from shopsignal.functions.columns import is_finite
+from shopsignal.functions.columns import bin_no, is_finite
 from shopsignal.functions.events import SECOND, has_session
 from shopsignal.functions.times import utc_date, utc_monday
 from shopsignal.functions.totals import finished_features, has_finite_features
+from shopsignal.model.scoring import distinct_requests
 from shopsignal.operators.ranks import holds_quantile, label_counts, ranked_values, roc_areas
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import materialize
@@ -48,42 +50,48 @@ def daily_performance(scored: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def weekly_drift(requests: DataFrame, training: DataFrame) -> DataFrame:
+def weekly_drift(requests: DataFrame, training: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of each feature in each week's requests, over training deciles."""
-    is_decile = F.greatest(*(holds_quantile(tenths, 10) for tenths in range(1, 10)))
-    # At most nine rows per feature.
-    cuts = ranked_values(feature_values(training), ["feature"], "value").where(is_decile).collect()
-    indices = [
-        _stability_index(name, sorted((cut for cut in cuts if cut.feature == name), key=lambda cut: cut.value))
+    is_cut = F.greatest(*(holds_quantile(cut_no, bins) for cut_no in range(1, bins)))
+    # Fewer than `bins` rows per feature.
+    cuts = ranked_values(feature_values(training), ["feature"], "value").where(is_cut).collect()
+    placed = [
+        _placed(name, sorted((cut for cut in cuts if cut.feature == name), key=lambda cut: cut.value))
         for name in FEATURE_COLUMNS
     ]
-    return (
-        requests.select("request_id", "received_at", *FEATURE_COLUMNS)
-        .distinct()
-        .groupBy(utc_monday(F.unix_seconds("received_at")).alias("week_start"))
-        .agg(F.array(*indices).alias("features"))
-        .select("week_start", F.inline("features"))
-        .where(F.col("value_count") > 0)
+    weeks = (
+        distinct_requests(requests, "received_at")
+        .select(utc_monday(F.unix_seconds("received_at")).alias("week_start"), F.inline(F.array(*placed)))
+        .where("is_finite")
+        .groupBy("week_start", "feature", "trained")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.array(*(F.count_if(F.col("bin") == number) for number in range(bins))).alias("seen"),
+        )
     )
+    shares = _smoothed_shares(F.slice("seen", 1, F.size("trained"))), _smoothed_shares(F.col("trained"))
+    psi = _total(F.zip_with(*shares, lambda actual, expected: (actual - expected) * F.ln(actual / expected)))
+    return weeks.select("week_start", "feature", "value_count", psi.alias("psi"))
 
 
-def _stability_index(feature: str, cuts: Sequence[Row]) -> Column:
-    """The aggregate (`feature`, `value_count`, `psi`), given the feature's ranked training cut points."""
-    usable = is_finite(feature)
-    value_count = F.count_if(usable)
-    seen = [*(F.count_if(usable & (F.col(feature) <= cut.value)) for cut in cuts), value_count]
-    trained = [*(cut.last_rank for cut in cuts), cuts[0].ranked_rows if cuts else 0]
-    psi = sum(
-        (actual - expected) * F.ln(actual / expected)
-        for actual, expected in zip(_bin_shares(seen), _bin_shares(trained))
+def _placed(feature: str, cuts: Sequence[Row]) -> Column:
+    """The `bin` of a request's feature among its ranked training cuts, and each bin's `trained` rows."""
+    ranks = [0, *(cut.last_rank for cut in cuts), cuts[0].ranked_rows if cuts else 0]
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        is_finite(feature).alias("is_finite"),
+        bin_no(feature, [cut.value for cut in cuts]).alias("bin"),
+        F.lit([upto - below for below, upto in pairwise(ranks)]).cast("array<bigint>").alias("trained"),
     )
-    return F.struct(F.lit(feature).alias("feature"), value_count.alias("value_count"), psi.alias("psi"))
 
 
-def _bin_shares(running_counts: Sequence) -> list:
-    """Each bin's smoothed share, from counts (numbers or columns) up to and including each bin."""
-    total = running_counts[-1] + _BIN_PRIOR * len(running_counts)
-    return [(upto - below + _BIN_PRIOR) / total for below, upto in zip([0, *running_counts], running_counts)]
+def _smoothed_shares(counts: Column) -> Column:
+    smoothed = F.transform(counts, lambda count: count + _BIN_PRIOR)
+    return F.transform(smoothed, lambda count: count / _total(smoothed))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def serving_skew(requests: DataFrame, events: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import bin_no
+from shopsignal.functions.columns import bin_no, double_array
 from shopsignal.operators.blocks import BLOCK, number_rows, range_blocks
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.ranks import merge_stretches, roc_areas, score_counts, with_roc_auc, with_tied_wins
@@ -38,7 +38,7 @@ def binned_auc(scored: DataFrame, bins: int = 1_000) -> DataFrame:
     """
     rows = with_known_outcome(scored).select(*RUN, "score", "label")
     steps = (bins // 2).bit_length()
-    shares = F.lit([edge_no / 2**steps for edge_no in range(1, 2**steps)])
+    shares = double_array(edge_no / 2**steps for edge_no in range(1, 2**steps))
     edges = rows.groupBy(*RUN).agg(F.percentile_approx("score", shares, 10 * bins).alias("edges"))
 
     # A binary search for the number of edges below each score.
@@ -47,8 +47,8 @@ def binned_auc(scored: DataFrame, bins: int = 1_000) -> DataFrame:
     for step in reversed(range(steps)):
         is_above = score > F.get("edges", below + (2**step - 1))
         placed = placed.withColumn("below", F.when(is_above, below + 2**step).otherwise(below))
-    bin_no = 2 * below + F.get("edges", below).eqNullSafe(score).cast("int")
-    return with_roc_auc(merge_stretches(with_tied_wins(score_counts(placed, RUN, bin_no)), RUN, "score"))
+    score_bin = 2 * below + F.get("edges", below).eqNullSafe(score).cast("int")
+    return with_roc_auc(merge_stretches(with_tied_wins(score_counts(placed, RUN, score_bin)), RUN, "score"))
 
 
 def curve_points(scored: DataFrame) -> DataFrame:

@@ -103,5 +103,5 @@ def correlations(features: DataFrame) -> DataFrame:
 
 def _correlation(one: str, other: str) -> Column:
     """Like `F.corr`, but null for a constant column, where that would fail in ANSI mode."""
-    both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
-    return F.when(both_vary, F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other)))
+    both_vary = F.expr(f"min({one}) < max({one}) and min({other}) < max({other})")
+    return F.when(both_vary, F.expr(f"try_divide(covar_pop({one}, {other}), stddev_pop({one}) * stddev_pop({other}))"))

@@ -40,6 +40,11 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array, built in one call to the JVM where `F.lit` would make one per element."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
 def bin_no(name: str, cuts: Sequence[float]) -> Column:
     """How many of the ascending `cuts` lie strictly below the value of a column, by binary search."""
 

@@ -39,8 +39,8 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(spoiled)
 
 
-def field_types(text: Column) -> Column:
-    """An array of (`field_name`, `json_type`) for the top-level keys of a JSON object.
+def object_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object, as an array of items for `field_name` and `json_type`.
 
     It is null unless `text` is exactly one object. A repeated key counts once, with its last value.
     """
@@ -49,25 +49,26 @@ def field_types(text: Column) -> Column:
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":null}]'))
     objects = F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS)
-    return F.transform(F.array(objects), _types_of_first_object)[0]
+    return F.transform(F.array(objects), _fields_of_lone_object)[0]
 
 
-def _types_of_first_object(objects: Column) -> Column:
+def field_name(field: Column) -> Column:
+    return F.substr(field.key, F.lit(len(_STRING_MARK) + 1))
+
+
+def json_type(field: Column) -> Column:
+    """One of null, boolean, number, string, array and object."""
+    kind = F.when(field.value.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        kind = kind.when(field.value.startswith(character), name)
+    return kind.otherwise("number")
+
+
+def _fields_of_lone_object(objects: Column) -> Column:
     fields = F.get(objects, 0)
     keys = F.map_keys(fields)
     entries = F.map_entries(fields)
     last_entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
         F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
     )
-    stands_alone = F.map_contains_key(F.get(objects, 1), "end")
-    return F.when(stands_alone, F.transform(last_entries, _name_and_type))
-
-
-def _name_and_type(entry: Column) -> Column:
-    json_type = F.when(entry.value.isNull(), "null")
-    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(entry.value.startswith(character), name)
-    return F.struct(
-        F.substr(entry.key, F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
-        json_type.otherwise("number").alias("json_type"),
-    )
+    return F.when(F.map_contains_key(F.get(objects, 1), "end"), last_entries)

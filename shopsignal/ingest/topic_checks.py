@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import or_zero
 from shopsignal.functions.events import event_second, has_session
-from shopsignal.functions.json_text import field_types, payload_text
+from shopsignal.functions.json_text import field_name, json_type, object_fields, payload_text
 from shopsignal.functions.times import HOUR, MINUTE, utc_hour
 from shopsignal.ingest.messages import decode_messages
 from shopsignal.operators.ranks import quantile, ranked_values
@@ -35,15 +35,15 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types senders use, since when, and whether the schema expects them."""
-    name, json_type = F.col("field_name"), F.col("json_type")
+    field, name, kind = F.col("field"), F.col("field_name"), F.col("json_type")
     is_expected = (
-        ((json_type == "number") & name.isin(*NUMBER_COLUMNS))
-        | ((json_type == "string") & name.isin(*TEXT_COLUMNS))
-        | ((json_type == "null") & name.isin(*EVENT_COLUMNS))
+        ((kind == "number") & name.isin(*NUMBER_COLUMNS))
+        | ((kind == "string") & name.isin(*TEXT_COLUMNS))
+        | ((kind == "null") & name.isin(*EVENT_COLUMNS))
     )
     return (
-        messages.select("broker_time", F.inline(field_types(payload_text(F.col("payload")))))
-        .groupBy(name, json_type)
+        messages.select("broker_time", F.explode(object_fields(payload_text(F.col("payload")))).alias("field"))
+        .groupBy(field_name(field).alias("field_name"), json_type(field).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),

@@ -12,7 +12,7 @@ from shopsignal.functions.totals import event_totals, is_training_row
 from shopsignal.model.forest import predicted_purchase
 from shopsignal.model.registry import FittedModel, Registry
 from shopsignal.model.splits import TEST, TRAIN, hash_split, sides
-from shopsignal.model.training import ForestSettings, fit_pipeline, roc_auc_by, with_probability
+from shopsignal.model.training import ForestSettings, fit_pipeline, held_out_auc, roc_auc_by, with_probability
 from shopsignal.operators.events import timed_session_events
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import literal_rows, materialize
@@ -84,6 +84,6 @@ def train_on_openings(
     openings = materialize(opening_features(events, opening_seconds).where(is_training_row()))
     train, test = sides(hash_split(openings))
     pipeline = fit_pipeline(settings.estimator(), train)
-    scored = with_probability(pipeline, test.select(*openings.columns))
-    registry.register(FittedModel(pipeline, roc_auc_by(scored)[()], started_at), EARLY_INTENT_MODEL)
-    return scored
+    scored = with_probability(pipeline, test)
+    registry.register(FittedModel(pipeline, held_out_auc(scored), started_at), EARLY_INTENT_MODEL)
+    return scored.select(*openings.columns, "probability")

@@ -26,6 +26,8 @@ PURCHASE_MODEL = "PurchasePredictionModel"
 # Forests travel to every executor. This many nodes take about 80 MB.
 _MAX_LOADED_NODES = 2_000_000
 
+_PIPELINES = "pipelines"
+
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -126,6 +128,10 @@ class Registry:
                 target.append(source.read())
         return fork
 
+    def own_paths(self) -> list[str]:
+        """What belongs to the registry. Its folder may hold other tables besides."""
+        return [self._runs().path, self._nodes().path, self._trials().path, f"{self.path}/{_PIPELINES}"]
+
     def _runs(self) -> Table:
         return Table(self.spark, f"{self.path}/model_runs.parquet", RUN_SCHEMA)
 
@@ -136,7 +142,7 @@ class Registry:
         return Table(self.spark, f"{self.path}/model_trials.parquet", TRIAL_SCHEMA)
 
     def _pipeline_path(self, name: str, version: int, run_id: int) -> str:
-        return f"{self.path}/pipelines/{name}/{version}/{run_id}"
+        return f"{self.path}/{_PIPELINES}/{name}/{version}/{run_id}"
 
 
 def latest_versions(runs: DataFrame) -> DataFrame:

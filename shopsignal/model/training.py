@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from shopsignal.errors import MissingLabelError
-from shopsignal.functions.columns import or_zero
 from shopsignal.functions.totals import is_training_row
 from shopsignal.model.forest import predicted_purchase
 from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry
@@ -23,6 +22,9 @@ from shopsignal.model.splits import SEED, TEST, TRAIN, random_split, sides
 from shopsignal.operators.ranks import label_counts, roc_areas, score_counts
 from shopsignal.schemas import FEATURE_COLUMNS
 
+# Spares MLlib a pass to count the classes, which would also find just one among rows without a purchase.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -67,7 +69,7 @@ class Training:
 def fit_pipeline(estimator: Estimator, rows: DataFrame) -> PipelineModel:
     """Fit `estimator` behind an assembler, so that the result takes the four plain feature columns."""
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(rows)
+    return Pipeline(stages=[assembler, estimator]).fit(rows.withMetadata("label", _TWO_CLASSES))
 
 
 def side_by_side(spark: SparkSession, fit: Callable, arguments: Sequence) -> list:
@@ -81,8 +83,7 @@ def with_probability(pipeline: PipelineModel, rows: DataFrame, name: str = "prob
     """Add the pipeline's probability of a purchase. A null or NaN feature fails the job."""
     scored = pipeline.transform(rows)
     is_classifier = pipeline.stages[-1].hasParam("probabilityCol")
-    # A classifier that has seen no purchase knows only one class.
-    chance = or_zero(F.get(vector_to_array(F.col("probability")), 1)) if is_classifier else F.col("prediction")
+    chance = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
     return scored.select(*rows.columns, chance.alias(name))
 
 
@@ -92,6 +93,10 @@ def roc_auc_by(scored: DataFrame, *keys: str) -> dict[tuple, float | None]:
     return {tuple(row[key] for key in keys): row.roc_auc for row in areas.collect()}
 
 
+def held_out_auc(scored_test: DataFrame) -> float | None:
+    return roc_auc_by(scored_test, "split_name").get((TEST,))
+
+
 def require_both_labels(rows: DataFrame, column: str, parts: Sequence) -> dict:
     """The number of rows in each of `parts`, the values of `column`; fails if one lacks a label."""
     counts = {row[column]: row for row in rows.groupBy(column).agg(*label_counts()).collect()}
@@ -108,7 +113,7 @@ def train_forest(features: DataFrame, settings: ForestSettings = ForestSettings(
     sizes = require_both_labels(split, "split_name", (TRAIN, TEST))
     train, test = sides(split)
     pipeline = fit_pipeline(settings.estimator(), train)
-    roc_auc = roc_auc_by(with_probability(pipeline, test))[()]
+    roc_auc = held_out_auc(with_probability(pipeline, test))
     return Training(FittedModel(pipeline, roc_auc, started_at), split, sizes[TRAIN], sizes[TEST])
 
 

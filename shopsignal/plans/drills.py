@@ -4,7 +4,6 @@ They run the production jobs unchanged and write everything under one new `folde
 """
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from shopsignal.streaming.ingest import TRACED_EVENT_SCHEMA, start_ingest
 from shopsignal.streaming.runner import Schedule, await_all
 from shopsignal.streaming.serving import start_answering_with_latest, start_retraining
 from shopsignal.streaming.sessions import CLOSED_SESSION_SCHEMA, start_closing_sessions
-from shopsignal.streaming.timeliness import run_to_end
+from shopsignal.streaming.timeliness import mark_end
 
 # A query runs its first batch at once; with this interval it never gets to a second one.
 _NEVER_AGAIN = "100000 days"
@@ -58,14 +57,16 @@ def rehearse_model_swap(
     inbox = Table(spark, f"{folder}/requests", REQUEST_SCHEMA)
     answers = BatchTable(spark, f"{folder}/answers")
     closed = Table(spark, f"{folder}/closed_sessions", CLOSED_SESSION_SCHEMA)
-    close_sessions = partial(start_closing_sessions, topic, closed, Table(spark, f"{folder}/untimely_messages"))
+    closing = Schedule(f"{folder}/checkpoints/closing")
     is_earlier = _earlier_half(requests, F.unix_micros("received_at"), F.col("request_id"))
 
     inbox.append(requests.where(is_earlier))
     serving = Schedule(f"{folder}/checkpoints/serving", interval="200 milliseconds")
     (scoring,) = start_answering_with_latest(inbox.stream(), registry, answers, serving)
     try:
-        run_to_end(spark, close_sessions, f"{folder}/checkpoints/closing")
+        mark_end(spark, closing)
+        whole_topic = replace(topic, max_per_batch=None)
+        await_all(start_closing_sessions(whole_topic, closed, Table(spark, f"{folder}/untimely_messages"), closing))
         _catch_up(scoring)
         await_all(start_retraining(closed, history, registry, Schedule(f"{folder}/checkpoints/training")))
         inbox.append(requests.where(~is_earlier))

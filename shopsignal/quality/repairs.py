@@ -43,18 +43,20 @@ def backfill(lines: DataFrame, events: Table, rejects: Table) -> DataFrame:
 def compact_by_day(events: Table, compacted: Table, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite the events as one folder per day, check the copy, and describe each folder written.
 
-    A day gets as many files as it can fill with `rows_per_file` rows, each from its own task, so a
-    busy day is no slower than a quiet one. Days that `events` does not hold are left as they are.
+    A day gets at most as many files as it can fill with `rows_per_file` rows, and a busy day is
+    written by many tasks at once. Days that `events` does not hold are left as they are.
     """
     compacted.require_apart_from(events)
     dated = events.read().select(*EVENT_COLUMNS, event_date().alias("event_date")).withColumn("day", _day_key())
     expected = materialize(dated.groupBy("day").agg(F.count("*").alias("event_count"), _checksum()))
 
-    file_count = F.greatest(F.floor(F.col("event_count") / rows_per_file), F.lit(1))
+    days = expected.select("day", F.greatest(F.floor(F.col("event_count") / rows_per_file), F.lit(1)).alias("files"))
+    tasks = days.agg(F.sum("files")).first()[0] or 1
+    # Rows are numbered as they are read, so a task that is run again deals them out in the same way.
     numbered = dated.withColumn("row_id", F.monotonically_increasing_id())
     (
-        lookup_join(numbered, expected.select("day", file_count.alias("files")), ["day"])
-        .repartition("day", F.col("row_id") % F.col("files"))
+        lookup_join(numbered, days, ["day"])
+        .repartition(tasks, "day", F.col("row_id") % F.col("files"))
         .select(*EVENT_COLUMNS, "event_date")
         .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .save(compacted.path, compacted.format, mode="overwrite", partitionBy="event_date")
@@ -79,15 +81,13 @@ def _checksum() -> Column:
 
 
 def _describe_days(stored: DataFrame) -> DataFrame:
-    parts = stored.groupBy("day", "event_date", F.xxhash64("file").alias("file"), session_or_null().alias("session"))
-    return (
-        parts.agg(F.count("*").alias("rows"), F.sum(finite_price()).alias("prices"), _checksum())
-        .groupBy("day", "event_date")
-        .agg(
-            F.sum("rows").alias("event_count"),
-            F.count_distinct("session").alias("session_count"),
-            or_zero(F.sum("prices")).alias("price_sum"),
-            F.count_distinct("file").alias("file_count"),
-            F.sum("checksum").alias("checksum"),
-        )
+    files = stored.groupBy("day", "event_date", "file").agg(
+        F.count("*").alias("rows"), F.sum(finite_price()).alias("prices"), _checksum()
     )
+    days = files.groupBy("day", "event_date").agg(
+        F.sum("rows").alias("event_count"),
+        or_zero(F.sum("prices")).alias("price_sum"),
+        F.count("*").alias("file_count"),
+        F.sum("checksum").alias("checksum"),
+    )
+    return days.join(stored.groupBy("day").agg(F.count_distinct(session_or_null()).alias("session_count")), "day")

@@ -1,7 +1,5 @@
 """The streaming jobs, run over a data folder until its tables are consumed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.model.registry import Registry
@@ -23,7 +21,7 @@ from shopsignal.streaming.sessions import (
     start_live_features,
     start_live_scores,
 )
-from shopsignal.streaming.timeliness import run_to_end
+from shopsignal.streaming.timeliness import mark_end
 from shopsignal.streaming.traffic import HOUR_KEY, RANK_KEY, start_hourly_traffic, start_trending
 
 
@@ -35,6 +33,13 @@ def _new_schedule(spark: SparkSession) -> Schedule:
     return Schedule(new_folder(spark, "checkpoint"))
 
 
+def _final_schedule(spark: SparkSession) -> Schedule:
+    """A schedule for a topic that is complete, so that its end closes all windows."""
+    schedule = _new_schedule(spark)
+    mark_end(spark, schedule)
+    return schedule
+
+
 def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new event table, one row per message."""
     events = new_table(spark, "events", EVENT_SCHEMA)
@@ -67,15 +72,15 @@ def stream_live_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each session on the topic into a training row once it has been idle for half an hour."""
     closed = new_table(spark, "closed-sessions", CLOSED_SESSION_SCHEMA)
-    start = partial(start_closing_sessions, _topic(spark, data_dir), closed, new_table(spark, "untimely-messages"))
-    run_to_end(spark, start, new_folder(spark, "checkpoint"))
+    untimely = new_table(spark, "untimely-messages")
+    await_all(start_closing_sessions(_topic(spark, data_dir), closed, untimely, _final_schedule(spark)))
     return closed.read()
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every carted product that is still unbought half an hour later."""
     alerts = BatchTable(spark, new_folder(spark, "cart-alerts"))
-    run_to_end(spark, partial(start_cart_alerts, _topic(spark, data_dir), alerts), new_folder(spark, "checkpoint"))
+    await_all(start_cart_alerts(_topic(spark, data_dir), alerts, _final_schedule(spark)))
     return alerts.read()
 
 

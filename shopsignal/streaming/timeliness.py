@@ -4,8 +4,6 @@ Whether a message is on time depends only on the message, never on the batch tha
 watermark merely frees state: it trails far enough that no on-time message can come after it.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,7 @@ from shopsignal.sources import files
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import Topic
 from shopsignal.sources.workspace import literal_rows
-from shopsignal.streaming.runner import Schedule, append_stream, await_all
+from shopsignal.streaming.runner import Schedule, append_stream
 
 # How far, in broker time, the reading of one partition or file may lag behind that of another.
 DEFAULT_DISORDER = 15 * MINUTE
@@ -57,7 +55,7 @@ def start_setting_aside(topic: Topic, untimely: Table, schedule: Schedule) -> St
 
 
 def with_watermark(events: DataFrame, schedule: Schedule, disorder: int) -> DataFrame:
-    """Add `event_at` to on-time events, with a watermark that `run_to_end` can push past all of them."""
+    """Add `event_at` to on-time events, with a watermark that `mark_end` can push past all of them."""
     markers = _end_markers(events.sparkSession, schedule)
     files.make_folder(markers.spark, markers.path)
     return (
@@ -67,18 +65,14 @@ def with_watermark(events: DataFrame, schedule: Schedule, disorder: int) -> Data
     )
 
 
-def run_to_end(
-    spark: SparkSession, start: Callable[[Schedule], Sequence[StreamingQuery]], checkpoint: str
-) -> None:
-    """Work off a topic that will get no more messages, then close everything that is still open.
+def mark_end(spark: SparkSession, schedule: Schedule) -> None:
+    """Declare the job's next batch its last, after which everything that is still open closes.
 
-    The job's checkpoint cannot take further messages after this.
+    That batch must take all remaining messages, so work off a backlog of bounded batches first. The
+    checkpoint cannot take further messages afterwards.
     """
-    schedule = Schedule(checkpoint)
-    await_all(start(schedule))
     markers = _end_markers(spark, schedule)
     markers.append(literal_rows(spark, [(_END_OF_TIME,)], markers.schema))
-    await_all(start(schedule))
 
 
 def _end_markers(spark: SparkSession, schedule: Schedule) -> Table:

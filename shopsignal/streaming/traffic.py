@@ -13,7 +13,6 @@ from shopsignal.operators.events import timed_events
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import Topic
-from shopsignal.sources.workspace import materialize
 from shopsignal.streaming.runner import Schedule, for_each_batch
 from shopsignal.streaming.timeliness import on_time_events, start_setting_aside
 
@@ -48,18 +47,25 @@ def start_trending(events: DataFrame, rankings: BatchTable, schedule: Schedule,
     )
 
     def refresh(changed: DataFrame, batch_no: int) -> None:
-        leaders = _leaders(changed, top)
-        earlier = rankings.history(before=batch_no)
+        leaders, earlier = _leaders(changed, top), rankings.history(before=batch_no)
         if earlier is not None:
-            leaders = materialize(leaders)
-            contenders = earlier.join(leaders, "window_start", "left_semi").select(*leaders.columns).union(leaders)
-            newest = contenders.groupBy("window_start", "product_id").agg(F.max("view_count").alias("view_count"))
-            leaders = _leaders(newest, top)
+            leaders = _leaders(_with_earlier_leaders(leaders, earlier), top)
         rankings.write(leaders, batch_no)
 
     return [for_each_batch(counts, refresh, schedule, "update")]
 
 
+def _with_earlier_leaders(leaders: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The newest count of every new and earlier leader, in just the windows that have new ones."""
+    return (
+        earlier.unionByName(leaders.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .withColumn("has_changed", F.max("is_new").over(Window.partitionBy("window_start")))
+        .where("has_changed")
+        .groupBy("window_start", "product_id")
+        .agg(F.max("view_count").alias("view_count"))
+    )
+
+
 def _leaders(counts: DataFrame, top: int) -> DataFrame:
     ranking = Window.partitionBy("window_start").orderBy(F.desc("view_count"), "product_id")
     ranked = counts.withColumn("product_rank", F.row_number().over(ranking))

@@ -9,8 +9,12 @@ from pathlib import Path
 import pytest
 
 from shopsignal.catalog import all_queries
+from shopsignal.cli import commands
+from shopsignal.cli.commands import COMMANDS
 from shopsignal.cli.main import main
+from shopsignal.cli.options import LOCATIONS
 from shopsignal.model.registry import Registry
+from shopsignal.sources.batch_tables import BatchTable
 from tests.helpers import assert_same_table, sql_result, stored_table
 
 
@@ -50,6 +54,53 @@ def test_from_csv_files_to_a_prediction(spark, shop_dir, export_dir, tmp_path, c
     assert shopsignal(f"predict {registry} {request} nan") == 1
 
 
+@pytest.fixture
+def run_on_rough_shop(spark, rough_dir, tmp_path):
+    """Run a command on the rough shop's tables, with every other location named after its option."""
+    inputs = {"events": "events_raw", "requests": "scoring_requests", "topic": "topic_messages"}
+    paths = {name: f"{tmp_path}/{name}" for name in LOCATIONS} | {"registry": rough_dir}
+    paths |= {name: f"{rough_dir}/{table}.parquet" for name, table in inputs.items()}
+
+    def run(command: str) -> None:
+        options = COMMANDS[getattr(commands, command.split()[0].replace("-", "_"))]
+        assert shopsignal(command + "".join(f" --{name} {paths[name]}" for name in options if name in paths)) == 0
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "statement"),
+    [
+        ("score", "output", "score_requests_latest_model"),
+        ("score-sessions", "output", "score_sessions_latest_model"),
+        ("score-stream", "output", "score_request_stream"),
+        ("deduplicate", "output", "deduplicate_replayed_events"),
+        ("close-sessions --archived --final", "closed", "stream_closed_sessions"),
+    ],
+)
+def test_commands_that_write_a_table(spark, run_on_rough_shop, rough_dir, tmp_path, command, table, statement):
+    run_on_rough_shop(command)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/{table}"), sql_result(statement, rough_dir))
+
+
+@pytest.mark.parametrize(
+    ("command", "key", "statement"),
+    [
+        ("score-stream-latest", [], "score_request_stream"),
+        ("ingest-distinct --archived", [], "stream_deduplicate_events"),
+        ("live-features --archived", ["user_session"], "stream_session_features"),
+        ("live-scores --archived", ["user_session"], "stream_live_session_scores"),
+        ("cart-alerts --archived --final", [], "stream_cart_abandonment"),
+        ("hourly-traffic --archived", ["window_start"], "stream_traffic_windows"),
+        ("trending", ["window_start", "product_rank"], "stream_trending_products"),
+        ("match-outcomes", ["request_id"], "stream_request_outcomes"),
+    ],
+)
+def test_commands_that_write_batches(spark, run_on_rough_shop, rough_dir, tmp_path, command, key, statement):
+    run_on_rough_shop(command)
+    assert_same_table(BatchTable(spark, f"{tmp_path}/output", key).read(), sql_result(statement, rough_dir))
+
+
 def test_a_query_result_is_saved_to_a_new_table(spark, rough_dir, tmp_path):
     assert shopsignal(f"run --query score_calibration --data {rough_dir} --save-to {tmp_path}/result") == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/result"), sql_result("score_calibration", rough_dir))

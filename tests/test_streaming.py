@@ -20,7 +20,7 @@ from shopsignal.streaming.outcomes import OUTCOME_KEY, start_outcome_matching
 from shopsignal.streaming.runner import Schedule, await_all
 from shopsignal.streaming.serving import start_answering
 from shopsignal.streaming.sessions import SESSION_KEY, start_closing_sessions, start_live_features, start_live_scores
-from shopsignal.streaming.timeliness import run_to_end
+from shopsignal.streaming.timeliness import mark_end
 from shopsignal.streaming.traffic import HOUR_KEY, RANK_KEY, start_hourly_traffic, start_trending
 from tests.helpers import (
     NOVEMBER,
@@ -123,7 +123,8 @@ def test_closed_sessions(stage):
     start = partial(start_closing_sessions, stage.topic, stage.table, stage.untimely)
     stage.run_with_crashes(start, "topic_messages")
     closed_while_running = stage.table.read().count()
-    run_to_end(stage.spark, start, stage.schedule.checkpoint)
+    mark_end(stage.spark, stage.schedule)
+    await_all(start(stage.schedule))
     stage.assert_gives(stage.table, "stream_closed_sessions")
     stage.assert_untimely_set_aside()
     assert 0 < closed_while_running < stage.table.read().count()
@@ -132,7 +133,8 @@ def test_closed_sessions(stage):
 def test_cart_alerts(stage):
     start = partial(start_cart_alerts, stage.topic, stage.batch_table())
     stage.run_with_crashes(start, "topic_messages")
-    run_to_end(stage.spark, start, stage.schedule.checkpoint)
+    mark_end(stage.spark, stage.schedule)
+    await_all(start(stage.schedule))
     stage.assert_gives(stage.batch_table(), "stream_cart_abandonment")
 
 
