@@ -1,6 +1,7 @@
 """Parsing the command line and running its command."""
 
 import logging
+import signal
 import sys
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
@@ -30,6 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except JobError as error:
         print(f"shopsignal {options.command}: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        print(f"shopsignal {options.command}: stopped", file=sys.stderr)
+        return 128 + signal.SIGINT
     return 0
 
 

@@ -98,7 +98,8 @@ class Registry:
         path = self._pipeline_path(name, version, run_id)
         model.pipeline.save(path)
         forest = model.pipeline.stages[-1]
-        nodes = _saved_nodes(self.spark, forest, f"{path}/stages/*{forest.uid}")
+        (forest_path,) = files.matching(self.spark, f"{path}/stages/*{forest.uid}")
+        nodes = _saved_nodes(self.spark, forest, forest_path)
         self._nodes().append(nodes.select(F.lit(run_id).cast("bigint").alias("run_id"), "*"))
 
         settings = (forest.getOrDefault("numTrees"), forest.getOrDefault("maxDepth"))

@@ -21,7 +21,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join `table` to `rows` (`inner`, `left` or `left_semi`) without loading a task with a hot key.
 
     The table is measured, and broadcast if it fits the limit. Otherwise the frequent keys of `rows`
-    are salted. Since measuring reads the table once more, pass one that is stored or cheap.
+    are salted, and Spark's adaptive skew join splits whatever is still large. Since measuring reads the
+    table once more, pass one that is stored or cheap.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     size = table.agg(or_zero(F.sum(sum(_field_bytes(field) for field in table.schema)))).first()[0]

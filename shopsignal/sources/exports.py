@@ -13,9 +13,10 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A large file is read by many tasks at once; each numbers its own stretch of the file.
     """
-    if not files.matching(spark, path):
+    matches = files.matching(spark, path)
+    if not matches:
         raise MissingSourceError(f"there is no export at {path}")
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(matches).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.col("value").alias("line_text"),

@@ -18,6 +18,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with anything in it besides markers and logs."""
+    file_system, visible = _locate(spark, f"{path}/[!_.]*")
+    return is_file(spark, path) or bool(file_system.globStatus(visible))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     file_system, location = _locate(spark, path)

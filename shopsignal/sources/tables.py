@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.errors import JobError, MissingSourceError
@@ -34,14 +36,15 @@ class Table:
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         if files.is_file(self.spark, self.path):
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            folder, _, name = files.qualified(self.spark, self.path).rpartition("/")
-            return reader.load(f"{folder}/{{{name}}}")
+            # This turns off the search for partition folders, which fails on a lone file.
+            reader = reader.option("recursiveFileLookup", True)
         return reader.load(self.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows, and return them as stored."""
+        """Replace the table's rows, and return them as stored. A mistyped path never costs other data."""
         self._require_no_stream_log()
+        if files.holds_data(self.spark, self.path) and self._stored_columns() != rows.columns:
+            raise JobError(f"{self.path} holds something other than an earlier version of this table")
         rows.write.save(self.path, self.format, mode="overwrite")
         return Table(self.spark, self.path, rows.schema.toDDL(), self.format).read()
 
@@ -55,6 +58,12 @@ class Table:
         if mine.startswith(theirs) or theirs.startswith(mine):
             raise JobError(f"the locations {self.path} and {source.path} overlap")
 
+    def _stored_columns(self) -> list[str] | None:
+        try:
+            return self.spark.read.load(self.path, self.format).columns
+        except (PySparkException, Py4JJavaError):
+            return None
+
     def _require_no_stream_log(self) -> None:
         # Readers of a folder that a stream fills see only the files in that stream's own log.
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):

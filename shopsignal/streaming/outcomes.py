@@ -1,6 +1,9 @@
 """Learning what became of each prediction request."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +17,8 @@ from shopsignal.streaming.runner import Schedule, for_each_batch
 OUTCOME_KEY = ("request_id",)
 
 _SESSION_SLOT = ["user_session", "slot"]
+_SLOTS_PER_RANGE = 168
+_MAX_RANGES = 30
 
 
 def start_outcome_matching(
@@ -46,16 +51,26 @@ def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _affected(history: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
     """The requests whose outcome a batch can change, and the purchases needed to settle them.
 
-    A request is answered from its own slot of time or the next. The range of slots is pushed into the
-    scan, which then skips the rest of the history.
+    A request is answered from its own slot of time or the next.
     """
     slot = F.col("slot")
     fresh = history.where(F.col(BATCH_NO) == batch_no)
-    first, last = fresh.agg(F.min(slot) - 1, F.max(slot) + 1).first()
-    requests, purchases = _by_kind(history.where(slot.between(F.lit(first), F.lit(last))))
+    requests, purchases = _by_kind(history.where(_around(fresh)))
 
     def near_fresh(rows: DataFrame, slots_ahead: int) -> DataFrame:
         slots = fresh.select("user_session", F.explode(F.sequence(slot - 1, slot + slots_ahead)).alias("slot"))
         return lookup_join(rows, slots.distinct(), _SESSION_SLOT, "left_semi")
 
     return near_fresh(requests, 0).drop(BATCH_NO).distinct(), near_fresh(purchases, 1)
+
+
+def _around(fresh: DataFrame) -> Column:
+    """A condition on `slot` that lets the scan skip the history far from all fresh rows.
+
+    Several ranges are needed, since one row from a wrong clock would stretch a single range over everything.
+    """
+    slot = F.col("slot")
+    ranges = fresh.groupBy(period_no(slot, _SLOTS_PER_RANGE)).agg(F.min(slot), F.max(slot)).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return F.lit(True)
+    return reduce(operator.or_, (slot.between(first - 1, last + 1) for _, first, last in ranges), F.lit(False))

@@ -1,7 +1,9 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,7 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.1
+_POLLS_PER_CHECK = 50
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, or loses rows to its watermark, stop the rest."""
     running = list(queries)
     try:
-        while running:
-            query = running.pop(0)
-            if not query.awaitTermination(_POLL_SECONDS):
-                running.append(query)
-            _require_nothing_dropped(query)
+        for poll_no in count():
+            for query in list(running):
+                if not query.isActive:
+                    running.remove(query)
+                    query.awaitTermination()
+                if query not in running or poll_no % _POLLS_PER_CHECK == 0:
+                    _require_nothing_dropped(query)
+            if not running:
+                return
+            # Waiting here, and not inside the JVM, lets an interrupt stop the queries in good order.
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()

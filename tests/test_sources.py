@@ -29,6 +29,20 @@ def test_overwriting_a_table_leaves_no_old_rows(spark, tmp_path, table_format):
     assert list(tmp_path.glob(f"table/*.{table_format}"))
 
 
+def test_only_an_earlier_version_of_the_same_table_is_overwritten(spark, tmp_path):
+    notes, other = tmp_path / "papers" / "notes.txt", Table(spark, f"{tmp_path}/other")
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    other.overwrite(spark.range(3))
+    for path in (notes, notes.parent, other.path, tmp_path):
+        with pytest.raises(JobError, match="something other"):
+            Table(spark, str(path)).overwrite(pairs(spark, ("new", 2)))
+    assert notes.read_text() == "keep" and other.read().count() == 3
+
+    (tmp_path / "failed_run" / "_temporary").mkdir(parents=True)
+    assert_same_rows(Table(spark, f"{tmp_path}/failed_run").overwrite(pairs(spark, ("new", 2))), [("new", 2)])
+
+
 def test_locations_that_overlap_are_refused(spark, tmp_path):
     events = Table(spark, f"{tmp_path}/events")
     Table(spark, f"{tmp_path}/events_2").require_apart_from(events)
