@@ -7,8 +7,9 @@ from shopsignal.features.point_in_time import running_features
 from shopsignal.functions.events import PURCHASE, SECOND, has_session, is_type
 from shopsignal.functions.times import HOUR, utc_date
 from shopsignal.functions.totals import has_finite_features
+from shopsignal.model.past_versions import accuracy, with_answer_of_its_time
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
-from shopsignal.model.scoring import Scorer, accuracy, with_answer_of_its_time
+from shopsignal.model.scoring import Scorer
 from shopsignal.operators.events import timed_session_events
 from shopsignal.operators.scan import Scan, Span, scan_at
 

@@ -21,16 +21,12 @@ from shopsignal.functions.events import (
 )
 from shopsignal.functions.times import WEEK
 from shopsignal.functions.totals import TOTAL_MERGERS, event_totals, finished_features, single_event_totals
-from shopsignal.operators.events import timed_events, timed_session_events
+from shopsignal.operators.events import session_events, timed_events, timed_session_events
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.operators.scan import Scan, Span, scan_at, scan_timeline
 from shopsignal.sources.workspace import materialize
 
 
-def _feature_inputs(events: DataFrame) -> DataFrame:
-    return timed_session_events(events).select("user_session", SECOND, "event_type", "price")
-
-
 def _running_totals() -> dict[str, Scan]:
     return {name: Scan(TOTAL_MERGERS[name], value) for name, value in single_event_totals().items()}
 
@@ -59,16 +55,12 @@ def totals_as_of(moments: DataFrame, events: DataFrame) -> DataFrame:
 
 def features_before_purchase(events: DataFrame) -> DataFrame:
     """Features over the events strictly before a session's first purchase, or all if it has none."""
-    inputs = _feature_inputs(events)
-    purchases = inputs.where(is_type(PURCHASE)).groupBy("user_session").agg(F.min(SECOND).alias("bought_at"))
-    is_covered = F.isnull("bought_at") | (F.col(SECOND) < F.col("bought_at"))
-    totals = (
-        lookup_join(inputs, materialize(purchases), ["user_session"], "left")
-        .withColumns({name: F.when(is_covered, F.col(name)) for name in (SECOND, "event_type", "price")})
-        .groupBy("user_session", "bought_at")
-        .agg(*event_totals())
+    buyers = materialize(
+        timed_session_events(events.where(is_type(PURCHASE)))
+        .groupBy("user_session")
+        .agg((F.min(SECOND) - 1).alias("cutoff"))
     )
-    return labelled_features(totals.withColumn("label", F.isnotnull("bought_at").cast("int")))
+    return labelled_features(_totals_until(events, buyers).withColumn("label", F.isnotnull("cutoff").cast("int")))
 
 
 def opening_features(events: DataFrame, opening_seconds: int) -> DataFrame:
@@ -76,18 +68,27 @@ def opening_features(events: DataFrame, opening_seconds: int) -> DataFrame:
 
     Sessions that buy within their opening leave nothing to predict, and get no row.
     """
-    inputs = _feature_inputs(events)
-    sessions = inputs.groupBy("user_session").agg(
-        (F.min(SECOND) + opening_seconds).alias("opening_end"), F.min(second_of(PURCHASE)).alias("bought_at")
-    )
-    undecided = sessions.where(F.isnull("bought_at") | (F.col("bought_at") > F.col("opening_end")))
-    totals = (
-        lookup_join(inputs, materialize(undecided), ["user_session"])
-        .where(F.col(SECOND) <= F.col("opening_end"))
-        .groupBy("user_session", "bought_at")
-        .agg(*event_totals())
+    sessions = materialize(timed_session_events(events).groupBy("user_session").agg(*event_totals()))
+    cutoff = F.col("first_second") + opening_seconds
+    goes_on, has_not_bought = F.col("last_second") > cutoff, F.col("label") == 0
+
+    # Most sessions are over within their opening, and their events need no second look.
+    longer = sessions.where(goes_on).select("user_session", cutoff.alias("cutoff"), F.col("label").alias("buys"))
+    openings = _totals_until(events, longer, "inner").where(has_not_bought).withColumn("label", F.col("buys"))
+    return labelled_features(sessions.where(~goes_on & has_not_bought)).union(labelled_features(openings))
+
+
+def _totals_until(events: DataFrame, cutoffs: DataFrame, how: str = "left") -> DataFrame:
+    """The columns of `cutoffs`, and the totals of a session's timed events up to its `cutoff`, if it has one."""
+    # Untimed events are masked, not filtered, so that a search for hot sessions need not parse any time.
+    inputs = session_events(events).select("user_session", SECOND, "event_type", "price")
+    is_covered = F.col(SECOND) <= F.coalesce("cutoff", SECOND)
+    return (
+        lookup_join(inputs, cutoffs, ["user_session"], how)
+        .groupBy(*cutoffs.columns)
+        .agg(*event_totals(only=is_covered), F.count(SECOND).alias("timed_events"))
+        .where(F.col("timed_events") > 0)
     )
-    return labelled_features(totals.withColumn("label", F.isnotnull("bought_at").cast("int")))
 
 
 def user_history(events: DataFrame) -> DataFrame:

@@ -35,9 +35,12 @@ def single_event_totals() -> dict[str, Column]:
     }
 
 
-def event_totals() -> list[Column]:
-    """Aggregates that reduce events to totals."""
-    return [TOTAL_MERGERS[name](value).alias(name) for name, value in single_event_totals().items()]
+def event_totals(only: Column | None = None) -> list[Column]:
+    """Aggregates that reduce events, or just those for which `only` holds, to totals."""
+    return [
+        TOTAL_MERGERS[name](value if only is None else F.when(only, value)).alias(name)
+        for name, value in single_event_totals().items()
+    ]
 
 
 def merged_totals() -> list[Column]:

@@ -1,5 +1,7 @@
 """Publishing a CSV export to the event topic."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import WritableTopic
 from shopsignal.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def sort_out_lines(lines: DataFrame, rejects: Table, strict: bool = False) -> DataFrame:
     """Parse an export once, write its rejected lines to `rejects` and return the accepted ones.
@@ -19,6 +23,8 @@ def sort_out_lines(lines: DataFrame, rejects: Table, strict: bool = False) -> Da
     text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     parsed = materialize(parse_export(lines).withColumn("line_text", text_if_rejected))
     rejected = rejects.overwrite(rejected_lines(parsed))
+    if rejected_count := rejected.count():
+        log.warning("Set %d unreadable lines aside in %s", rejected_count, rejects.path)
     if strict:
         bad = rejected.where(F.col("reason").isin(*BAD_NUMBER_REASONS.values())).first()
         if bad is not None:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.features.sessions import features_by_session
 from shopsignal.model.baselines import logistic_terms, segment_sessions
 from shopsignal.model.diagnostics import feature_importance, score_later_sessions, train_on_openings
+from shopsignal.model.past_versions import answer_as_of_arrival, backtest
 from shopsignal.model.registry import Registry, latest_versions
-from shopsignal.model.scoring import Scorer, answer_as_of_arrival, answer_requests, backtest, explain_requests
+from shopsignal.model.scoring import Scorer, answer_requests, explain_requests
 from shopsignal.model.selection import challenge_with_boosting, cross_validate
 from shopsignal.model.splits import hash_split, random_split, shopper_split
 from shopsignal.model.training import train_and_register

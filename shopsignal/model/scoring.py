@@ -4,27 +4,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopsignal.functions.columns import or_zero
-from shopsignal.functions.totals import has_finite_features, is_training_row
-from shopsignal.model.forest import (
-    Forest,
-    chosen_probability,
-    contributions,
-    predicted_purchase,
-    probabilities,
-    probability,
-)
+from shopsignal.functions.totals import has_finite_features
+from shopsignal.model.forest import Forest, contributions, predicted_purchase, probability
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
 from shopsignal.model.training import with_probability
-from shopsignal.operators.ranks import roc_areas, score_counts
 from shopsignal.schemas import FEATURE_COLUMNS
 
 # The names of the features' contributions, in the order of the features.
 _CONTRIBUTION_COLUMNS = ("from_views", "from_carts", "from_value", "from_duration")
 
-# Scores that differ only by the order in which trees were added up should tie.
-_COMPARED_DECIMALS = 9
-
 
 class Scorer:
     """One registered version, loaded and ready to score tables or streams."""
@@ -61,37 +49,6 @@ def answer_requests(requests: DataFrame, registry: Registry, name: str = PURCHAS
     return Scorer.latest(registry, name).answer(distinct_requests(requests), "request_id")
 
 
-def answer_as_of_arrival(requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
-    """Answer each distinct request with the version that was the latest when it was received."""
-    answered = with_answer_of_its_time(distinct_requests(requests, "received_at"), registry, name)
-    return answered.select("request_id", "model_version", "probability", predicted_purchase(F.col("probability")))
-
-
-def with_answer_of_its_time(requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
-    """Add the `model_version` in service at `received_at`, and its `probability` for finite features."""
-    reigns = _reigns(registry.versions(name))
-    received = F.unix_micros("received_at")
-    reigns_begun = F.filter(F.lit([run.since for run in reigns]).cast("array<bigint>"), lambda since: since <= received)
-    position = F.nullif(F.size(reigns_begun) - 1, F.lit(-1))
-    versions = F.lit([run.model_version for run in reigns]).cast("array<int>")
-    forests = registry.forests([run.run_id for run in reigns])
-    return requests.withColumn("position", position).select(
-        *requests.columns,
-        F.get(versions, F.col("position")).alias("model_version"),
-        chosen_probability(forests, F.when(has_finite_features(), F.col("position"))).alias("probability"),
-    )
-
-
-def _reigns(versions: DataFrame) -> list[Row]:
-    """The runs that were ever the latest version, in order, each with the microsecond `since` when."""
-    registered = versions.select(F.unix_micros("registered_at").alias("since"), "model_version", "run_id")
-    reigns = []
-    for run in sorted(registered.where(F.isnotnull("since")).collect()):
-        if not reigns or (run.model_version, run.run_id) > (reigns[-1].model_version, reigns[-1].run_id):
-            reigns.append(run)
-    return reigns
-
-
 def explain_requests(requests: DataFrame, forest: Forest) -> DataFrame:
     """Split the probability of each valid request into the base rate and what each feature added."""
     parts = F.col("parts")
@@ -115,40 +72,3 @@ def answer_with_pipelines(requests: DataFrame, pipelines: dict[str, PipelineMode
     for name, pipeline in pipelines.items():
         rows = with_probability(pipeline, rows, f"_{name}")
     return rows.select("request_id", is_valid, *(F.when(is_valid, F.col(f"_{name}")).alias(name) for name in pipelines))
-
-
-def accuracy(scored: DataFrame, key: str) -> DataFrame:
-    """Per `key`, how well `probability` predicts `label`: hits, false alarms, Brier score and ROC area."""
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    return roc_areas(
-        score_counts(scored, [key], F.round("probability", _COMPARED_DECIMALS)),
-        [key],
-        true_positives=positives * predicted_purchase(score),
-        false_positives=negatives * predicted_purchase(score),
-        squared_error=positives * (1 - score) ** 2 + negatives * score**2,
-    ).select(
-        key,
-        (positives + negatives).alias("scored_count"),
-        positives.alias("purchases"),
-        "true_positives",
-        "false_positives",
-        (F.col("squared_error") / (positives + negatives)).alias("brier_score"),
-        "roc_auc",
-    )
-
-
-def backtest(features: DataFrame, registry: Registry, name: str = PURCHASE_MODEL) -> DataFrame:
-    """How every registered version does on a labelled feature table, from a single scan of it."""
-    versions = registry.versions(name).select("run_id", "model_version")
-    run_ids = [run.run_id for run in versions.collect()]
-    scores = probabilities(registry.forests(run_ids)) if run_ids else F.array().cast("array<double>")
-    scored = features.where(is_training_row()).select("label", F.posexplode(scores).alias("position", "probability"))
-    run_id = F.get(F.lit(run_ids).cast("array<bigint>"), F.col("position"))
-    return versions.join(accuracy(scored, "position").withColumn("run_id", run_id), "run_id", "left").select(
-        "run_id",
-        "model_version",
-        or_zero("scored_count").alias("session_count"),
-        *(or_zero(count).alias(count) for count in ("true_positives", "false_positives")),
-        "brier_score",
-        "roc_auc",
-    )

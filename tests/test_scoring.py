@@ -7,11 +7,12 @@ import pytest
 
 from shopsignal.errors import NoModelError
 from shopsignal.model.forest import contributions, probabilities
+from shopsignal.model.past_versions import answer_as_of_arrival, backtest
 from shopsignal.model.registry import FittedModel, Registry, unregistered_forest
-from shopsignal.model.scoring import Scorer, answer_as_of_arrival, answer_requests, backtest
+from shopsignal.model.scoring import Scorer, answer_requests
 from shopsignal.model.training import ForestSettings, fit_pipeline, with_probability
 from shopsignal.sources.tables import DataFolder
-from tests.helpers import assert_same_rows, frame, utc
+from tests.helpers import assert_same_rows, assert_same_table, frame, sql_result, utc
 
 
 @pytest.fixture
@@ -47,6 +48,14 @@ def test_a_forest_cut_back_equals_one_grown_less_deep(spark, sessions, keep_all_
     np.testing.assert_allclose(rows["cut"], rows["probability"], atol=1e-12)
 
 
+def test_versions_may_be_loaded_a_few_at_a_time(spark, rough_dir):
+    data, registry = DataFolder(spark, rough_dir), Registry(spark, rough_dir)
+    answers = answer_as_of_arrival(data.requests.read(), registry, per_pass=2)
+    assert_same_table(answers, sql_result("score_requests_as_of_version", rough_dir))
+    results = backtest(data.labeled_sessions.read(), registry, per_pass=2)
+    assert_same_table(results, sql_result("backtest_registered_versions", rough_dir))
+
+
 def test_an_empty_registry_fails_scoring_but_not_a_look_back(spark, sessions, tmp_path):
     registry = Registry(spark, str(tmp_path))
     requests = frame(spark, "scoring_requests", [{"request_id": 1, "received_at": utc(0), "view_count": math.nan}])
