@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.errors import MissingSourceError
+from shopsignal.errors import JobError, MissingSourceError
 from shopsignal.sources import files
 
 BATCH_NO = "batch_no"
@@ -32,8 +32,11 @@ class BatchTable:
     max_batches: int = 200
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store one batch. Within it, keys must be unique and not null."""
-        start, earlier = self._folders(batch_no)
+        """Store the next batch, or the last one again. Within it, keys must be unique and not null."""
+        start, stored = self._folders()
+        if stored and _number(stored[-1]) > batch_no:
+            raise JobError(f"batch {batch_no} comes too late: {self.path} already holds batch {_number(stored[-1])}")
+        earlier = [folder for folder in stored if folder != f"{self.path}/batches/{start}/{batch_no}"]
         if len(earlier) > self.max_batches:
             start = batch_no
             self._save(self._current(earlier), f"snapshots/{start}")
@@ -75,7 +78,7 @@ class BatchTable:
 
     def _complete(self, parent: str) -> list[int]:
         markers = files.matching(self.spark, f"{self.path}/{parent}/*/{_COMPLETE}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+        return sorted(_number(marker.rpartition("/")[0]) for marker in markers)
 
     def _folders(self, before: int | None = None) -> tuple[int, list[str]]:
         """The number of the last snapshot (0 without one), and the folders that a reader needs."""
@@ -86,3 +89,7 @@ class BatchTable:
             *(f"{self.path}/snapshots/{number}" for number in snapshots),
             *(f"{self.path}/batches/{start}/{number}" for number in batches),
         ]
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2])

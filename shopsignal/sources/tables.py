@@ -1,15 +1,19 @@
 """Tables addressed by path, and the folder in which a shop keeps its standard ones."""
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shopsignal.errors import JobError, MissingSourceError
 from shopsignal.schemas import EVENT_SCHEMA, FEATURE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA, SCORE_SCHEMA
 from shopsignal.sources import files
 
+_Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +31,10 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_plain_folder(self) -> bool:
+        """Whether the table is just its files, with no transaction log to hold a schema or admit several writers."""
+        return self.format != "delta"
+
     def read(self) -> DataFrame:
         return self._prepared(self.spark.read).load(self.path)
 
@@ -69,10 +77,10 @@ class Table:
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise JobError(f"only the stream that fills {self.path} can write to it; work on a copy")
 
-    def _prepared(self, reader):
+    def _prepared(self, reader: _Reader) -> _Reader:
         if not self.exists():
             raise MissingSourceError(f"there is no table at {self.path}")
-        if self.schema and self.format != "delta":
+        if self.schema and self.is_plain_folder():
             reader = reader.schema(self.schema)
         return reader.format(self.format)
 

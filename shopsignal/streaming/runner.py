@@ -3,13 +3,13 @@
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.errors import DataLossError
+from shopsignal.errors import DataLossError, JobError
 from shopsignal.session import is_single_machine, overridden
+from shopsignal.sources import files
 from shopsignal.sources.tables import Table
 
 # Used unless the session says otherwise. State lives on disk, since it can outgrow the heap, and a busy
@@ -22,8 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_POLL_SECONDS = 0.1
-_POLLS_PER_CHECK = 50
+_POLL_SECONDS = 0.05
+_CHECK_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,10 @@ class Schedule:
 
 def append_stream(rows: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append a stream to a table, exactly once. Only this query may write to the table."""
+    # A new query would skip the batch numbers that a folder of files has seen, or hide the rows in it.
+    is_new = not files.exists(table.spark, f"{schedule.checkpoint}/offsets")
+    if is_new and table.is_plain_folder() and files.holds_data(table.spark, table.path):
+        raise JobError(f"{table.path} holds rows that were not written from the checkpoint {schedule.checkpoint}")
     writer = rows.writeStream.format(table.format).option("path", table.path).outputMode("append")
     return _start(rows.sparkSession, writer, schedule)
 
@@ -59,17 +63,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, or loses rows to its watermark, stop the rest."""
     running = list(queries)
     try:
-        for poll_no in count():
-            for query in list(running):
-                if not query.isActive:
-                    running.remove(query)
-                    query.awaitTermination()
-                if query not in running or poll_no % _POLLS_PER_CHECK == 0:
-                    _require_nothing_dropped(query)
-            if not running:
-                return
-            # Waiting here, and not inside the JVM, lets an interrupt stop the queries in good order.
-            time.sleep(_POLL_SECONDS)
+        while running:
+            _pause_while_active(running)
+            ended = [query for query in running if not query.isActive]
+            for query in ended:
+                query.awaitTermination()
+            for query in running:
+                _require_nothing_dropped(query)
+            running = [query for query in running if query not in ended]
     finally:
         for query in queries:
             query.stop()
@@ -88,10 +89,17 @@ def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) ->
         return writer.option("checkpointLocation", schedule.checkpoint).trigger(**trigger).start()
 
 
+def _pause_while_active(queries: Sequence[StreamingQuery]) -> None:
+    """Wait in Python, not inside the JVM, so that an interrupt can stop the queries in good order."""
+    deadline = time.monotonic() + _CHECK_SECONDS
+    while time.monotonic() < deadline and all(query.isActive for query in queries):
+        time.sleep(_POLL_SECONDS)
+
+
 def _require_nothing_dropped(query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
             raise DataLossError(
                 f"batch {progress.batchId} read on-time messages whose windows had already closed; "
-                "rerun from a new checkpoint, allowing more disorder between partitions"
+                "rerun with a new checkpoint and output, allowing more disorder between partitions"
             )

@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from shopsignal.errors import DataLossError
+from shopsignal.errors import DataLossError, JobError
 from shopsignal.model.registry import Registry
 from shopsignal.model.scoring import Scorer
 from shopsignal.sources.batch_tables import BatchTable
@@ -17,7 +18,7 @@ from shopsignal.sources.topics import ArchivedTopic
 from shopsignal.streaming.carts import start_cart_alerts
 from shopsignal.streaming.ingest import start_deduplicating_ingest, start_ingest
 from shopsignal.streaming.outcomes import OUTCOME_KEY, start_outcome_matching
-from shopsignal.streaming.runner import Schedule, await_all
+from shopsignal.streaming.runner import Schedule, await_all, for_each_batch
 from shopsignal.streaming.serving import start_answering
 from shopsignal.streaming.sessions import SESSION_KEY, start_closing_sessions, start_live_features, start_live_scores
 from shopsignal.streaming.timeliness import mark_end
@@ -187,6 +188,25 @@ def test_a_continuous_ingest_takes_bounded_batches_until_stopped(stage):
     assert_same_rows(stage.table.read(), [tuple(event(second).values()) for second in (1, 2)])
 
 
+def test_a_new_checkpoint_cannot_take_over_a_filled_table(stage):
+    stage.deliver("topic_messages", sent((0, event())))
+    await_all(start_ingest(stage.topic, stage.table, stage.schedule))
+    with pytest.raises(JobError, match="not written from the checkpoint"):
+        start_ingest(stage.topic, stage.table, Schedule(f"{stage.folder}/other_checkpoint"))
+
+
+def test_a_failing_query_stops_the_others_of_its_job(stage):
+    def fail(_batch, _batch_no):
+        raise OSError("the disk is full")
+
+    stage.deliver("topic_messages", sent((0, event())))
+    schedule = Schedule(stage.schedule.checkpoint, "1 second")
+    (healthy,) = start_ingest(stage.topic, stage.table, schedule.part("healthy"))
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
+        await_all([healthy, for_each_batch(stage.topic.stream(), fail, schedule.part("failing"))])
+    assert not healthy.isActive
+
+
 def test_an_on_time_message_behind_the_watermark_fails_the_job(stage):
     start = partial(start_closing_sessions, stage.topic, stage.table, stage.untimely, stage.schedule)
     stage.deliver("topic_messages", sent((86_400, event(86_400))))
