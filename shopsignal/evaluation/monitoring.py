@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopsignal.evaluation.ranking import has_valid_score
 from shopsignal.features.point_in_time import totals_as_of
 from shopsignal.features.profiles import feature_values
-from shopsignal.functions.columns import bin_no, is_finite
+from shopsignal.functions.columns import any_of, bin_no, is_finite
 from shopsignal.functions.events import SECOND, has_session
 from shopsignal.functions.times import utc_date, utc_monday
 from shopsignal.functions.totals import finished_features, has_finite_features
@@ -50,9 +50,29 @@ def daily_performance(scored: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def daily_request_quality(requests: DataFrame) -> DataFrame:
+    """Per day, how many requests got no answer and why, and how many claimed values that no session can have.
+
+    Each request counts once, and may have several defects.
+    """
+    whole_numbers = [F.col(name) for name in FEATURE_COLUMNS if name != "total_session_value"]
+    defects = {
+        "unanswered": ~has_finite_features(),
+        "null_feature": any_of(F.isnull(name) for name in FEATURE_COLUMNS),
+        "non_finite_feature": any_of(F.isnotnull(name) & ~is_finite(name) for name in FEATURE_COLUMNS),
+        "impossible_feature": any_of(is_finite(value) & ((value < 0) | (value % 1 != 0)) for value in whole_numbers),
+        "no_session": ~has_session(),
+    }
+    return (
+        distinct_requests(requests, "received_at", "user_session")
+        .groupBy(utc_date(F.unix_seconds("received_at")).alias("request_date"))
+        .agg(F.count("*").alias("request_count"), *(F.count_if(defect).alias(name) for name, defect in defects.items()))
+    )
+
+
 def weekly_drift(requests: DataFrame, training: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of each feature in each week's requests, over training deciles."""
-    is_cut = F.greatest(*(holds_quantile(cut_no, bins) for cut_no in range(1, bins)))
+    is_cut = any_of(holds_quantile(cut_no, bins) for cut_no in range(1, bins))
     # Fewer than `bins` rows per feature.
     cuts = ranked_values(feature_values(training), ["feature"], "value").where(is_cut).collect()
     placed = [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.evaluation.calibration import calibration_map, reliability
 from shopsignal.evaluation.comparison import bootstrap_auc, head_to_head
-from shopsignal.evaluation.monitoring import daily_performance, serving_skew, weekly_drift
+from shopsignal.evaluation.monitoring import daily_performance, daily_request_quality, serving_skew, weekly_drift
 from shopsignal.evaluation.outcomes import served_accuracy, warning_times
 from shopsignal.evaluation.ranking import binned_auc, confusion_by_threshold, curve_points, decile_lift, exact_auc
 from shopsignal.model.registry import Registry
@@ -63,6 +63,11 @@ def daily_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_performance(scored, Registry(spark, data_dir).runs())
 
 
+def request_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, day by day, the requests that go unanswered or claim impossible values."""
+    return daily_request_quality(DataFolder(spark, data_dir).requests.read())
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each week's requests have moved away from the training table."""
     data = DataFolder(spark, data_dir)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import or_zero
@@ -63,6 +63,32 @@ def backtest(
     )
 
 
+def changed_answers(
+    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, per_pass: int = VERSIONS_PER_PASS
+) -> DataFrame:
+    """For each version, how its answers to the same valid requests differ from its predecessor's.
+
+    This needs no outcomes, so it shows what callers will notice as soon as a version is registered.
+    """
+    versions = registry.versions(name).groupBy("model_version").agg(F.max("run_id").alias("run_id"))
+    steps = list(pairwise(sorted(versions.collect())))
+    valid = distinct_requests(requests.where(has_finite_features()))
+    parts = (_before_and_after(valid, some_steps, registry) for some_steps in _in_passes(steps, per_pass))
+
+    before, after = F.col("before"), F.col("after")
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("model_version", "previous_version")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(predicted_purchase(after) > predicted_purchase(before)).alias("newly_predicted"),
+            F.count_if(predicted_purchase(after) < predicted_purchase(before)).alias("no_longer_predicted"),
+            F.avg(after - before).alias("mean_change"),
+            F.avg(F.abs(after - before)).alias("mean_absolute_change"),
+        )
+    )
+
+
 def accuracy(scored: DataFrame, key: str) -> DataFrame:
     """Per `key`, how well `probability` predicts `label`: hits, false alarms, Brier score and ROC area."""
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
@@ -89,9 +115,9 @@ def accuracy(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _in_passes(runs: list[Row], per_pass: int) -> list[list[Row]]:
-    """The runs in consecutive groups; always at least one group."""
-    return [runs[start : start + per_pass] for start in range(0, len(runs), per_pass)] or [[]]
+def _in_passes(items: list, per_pass: int) -> list[list]:
+    """The items in consecutive groups; always at least one group."""
+    return [items[start : start + per_pass] for start in range(0, len(items), per_pass)] or [[]]
 
 
 def _reigns(versions: DataFrame) -> list[Row]:
@@ -106,20 +132,41 @@ def _reigns(versions: DataFrame) -> list[Row]:
 
 def _answered(requests: DataFrame, reigns: Sequence[Row], registry: Registry) -> DataFrame:
     starts = F.lit([run.since for run in reigns]).cast("array<bigint>")
-    versions = F.lit([run.model_version for run in reigns]).cast("array<int>")
     forests = registry.forests([run.run_id for run in reigns])
     begun = F.size(F.filter(starts, lambda since: since <= F.unix_micros("received_at")))
     position = F.col("position")
     return requests.withColumn("position", begun - 1).select(
         *requests.columns,
-        F.get(versions, position).alias("model_version"),
+        _at_position([run.model_version for run in reigns], "int").alias("model_version"),
         chosen_probability(forests, F.when(has_finite_features() & (position >= 0), position)).alias("probability"),
     )
 
 
 def _scored_by_each(sessions: DataFrame, runs: Sequence[Row], registry: Registry) -> DataFrame:
     """One row per session and run: the `label`, the `run_id` and that run's `probability`."""
-    run_ids = [run.run_id for run in runs]
-    scores = probabilities(registry.forests(run_ids)) if runs else F.array().cast("array<double>")
-    run_id = F.get(F.lit(run_ids).cast("array<bigint>"), F.col("position"))
-    return sessions.select("label", F.posexplode(scores).alias("position", "probability")).withColumn("run_id", run_id)
+    scored = sessions.select("label", F.posexplode(_scores(runs, registry)).alias("position", "probability"))
+    return scored.withColumn("run_id", _at_position([run.run_id for run in runs], "bigint"))
+
+
+def _before_and_after(requests: DataFrame, steps: Sequence[tuple[Row, Row]], registry: Registry) -> DataFrame:
+    """One row per request and step from one version to the next, with both versions' probability."""
+    runs = [*(earlier for earlier, _ in steps[:1]), *(later for _, later in steps)]
+    return (
+        requests.select(_scores(runs, registry).alias("scores"))
+        .select("scores", F.posexplode(F.slice("scores", 2, len(steps))).alias("position", "after"))
+        .select(
+            _at_position([later.model_version for _, later in steps], "int").alias("model_version"),
+            _at_position([earlier.model_version for earlier, _ in steps], "int").alias("previous_version"),
+            F.get("scores", F.col("position")).alias("before"),
+            "after",
+        )
+    )
+
+
+def _scores(runs: Sequence[Row], registry: Registry) -> Column:
+    return probabilities(registry.forests([run.run_id for run in runs])) if runs else F.array().cast("array<double>")
+
+
+def _at_position(values: list[int], kind: str) -> Column:
+    """The one of `values` that the column `position` points to."""
+    return F.get(F.lit(values).cast(f"array<{kind}>"), F.col("position"))

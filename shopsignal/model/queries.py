@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.features.sessions import features_by_session
 from shopsignal.model.baselines import logistic_terms, segment_sessions
 from shopsignal.model.diagnostics import feature_importance, score_later_sessions, train_on_openings
-from shopsignal.model.past_versions import answer_as_of_arrival, backtest
+from shopsignal.model.past_versions import answer_as_of_arrival, backtest, changed_answers
 from shopsignal.model.registry import Registry, latest_versions
 from shopsignal.model.scoring import Scorer, answer_requests, explain_requests
 from shopsignal.model.selection import challenge_with_boosting, cross_validate
@@ -81,6 +81,11 @@ def backtest_registered_versions(spark: SparkSession, data_dir: str) -> DataFram
     return backtest(_labeled(spark, data_dir), Registry(spark, data_dir))
 
 
+def answer_changes_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged requests that each version answers differently from the one before it."""
+    return changed_answers(DataFolder(spark, data_dir).requests.read(), Registry(spark, data_dir))
+
+
 def tune_forest_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the forest's size and depth on three folds, and register the winner."""
     return cross_validate(_labeled(spark, data_dir), _new_registry(spark))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from shopsignal.errors import JobError
 from shopsignal.functions.columns import or_zero
-from shopsignal.operators.lookup import lookup_join
 from shopsignal.sources.workspace import materialize
 
 MAX_DENSE_STATES = 2_000
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 10_000
+_SWEEPS_PER_CHECK = 5
 
 
 def success_chances(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -55,15 +55,20 @@ def _sweep(steps: DataFrame) -> DataFrame:
     # Staying in a state only delays the outcome, so such moves can be left out.
     leaving = steps.where(~F.col("next_state").eqNullSafe(F.col("state")))
     values = steps.select("state", F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided")).distinct()
-    moves = F.col("moves")
-    for _ in range(_MAX_SWEEPS):
-        followed = lookup_join(leaving, values.withColumnRenamed("state", "next_state"), ["next_state"], "left")
-        values = materialize(
-            followed.groupBy("state").agg(
-                (F.sum(F.col("successes") + moves * or_zero("chance")) / F.sum(moves)).alias("chance"),
-                (F.sum(moves * or_zero("undecided")) / F.sum(moves)).alias("undecided"),
-            )
-        )
+    for _ in range(_MAX_SWEEPS // _SWEEPS_PER_CHECK):
+        for _ in range(_SWEEPS_PER_CHECK):
+            values = _one_move_further(leaving, values)
+        values = materialize(values)
         if values.where(F.col("undecided") > _TOLERANCE).isEmpty():
             return values.select("state", "chance")
     raise JobError(f"the chain has not settled after {_MAX_SWEEPS} sweeps")
+
+
+def _one_move_further(steps: DataFrame, values: DataFrame) -> DataFrame:
+    # However busy a state is, at most one row per other state leads to it.
+    followed = steps.join(values.withColumnRenamed("state", "next_state"), "next_state", "left")
+    moves = F.col("moves")
+    return followed.groupBy("state").agg(
+        (F.sum(F.col("successes") + moves * or_zero("chance")) / F.sum(moves)).alias("chance"),
+        (F.sum(moves * or_zero("undecided")) / F.sum(moves)).alias("undecided"),
+    )

@@ -37,7 +37,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send the `message` column. Records have no key, so a busy session spreads over partitions."""
         values = messages.select(F.col("message").alias("value"))
-        values.write.save(format="kafka", topic=self.name, **self._connection())
+        values.write.save(format="kafka", mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -1,13 +1,11 @@
 """Learning what became of each prediction request."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.evaluation.outcomes import timed_purchases, timed_requests, with_outcome
+from shopsignal.functions.columns import any_of
 from shopsignal.functions.events import SECOND
 from shopsignal.functions.times import HOUR, period_no
 from shopsignal.operators.lookup import lookup_join
@@ -73,4 +71,4 @@ def _around(fresh: DataFrame) -> Column:
     ranges = fresh.groupBy(period_no(slot, _SLOTS_PER_RANGE)).agg(F.min(slot), F.max(slot)).take(_MAX_RANGES + 1)
     if len(ranges) > _MAX_RANGES:
         return F.lit(True)
-    return reduce(operator.or_, (slot.between(first - 1, last + 1) for _, first, last in ranges), F.lit(False))
+    return any_of(slot.between(first - 1, last + 1) for _, first, last in ranges)

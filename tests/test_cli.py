@@ -126,3 +126,8 @@ def test_every_query_is_listed_with_its_purpose():
     listing = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True)
     purposes = dict(line.split(maxsplit=1) for line in listing.stdout.splitlines())
     assert purposes == {name: query.__doc__ for name, query in all_queries().items()}
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []

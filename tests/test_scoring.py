@@ -7,7 +7,7 @@ import pytest
 
 from shopsignal.errors import NoModelError
 from shopsignal.model.forest import contributions, probabilities
-from shopsignal.model.past_versions import answer_as_of_arrival, backtest
+from shopsignal.model.past_versions import answer_as_of_arrival, backtest, changed_answers
 from shopsignal.model.registry import FittedModel, Registry, unregistered_forest
 from shopsignal.model.scoring import Scorer, answer_requests
 from shopsignal.model.training import ForestSettings, fit_pipeline, with_probability
@@ -54,6 +54,8 @@ def test_versions_may_be_loaded_a_few_at_a_time(spark, rough_dir):
     assert_same_table(answers, sql_result("score_requests_as_of_version", rough_dir))
     results = backtest(data.labeled_sessions.read(), registry, per_pass=2)
     assert_same_table(results, sql_result("backtest_registered_versions", rough_dir))
+    changes = changed_answers(data.requests.read(), registry, per_pass=2)
+    assert_same_table(changes, sql_result("answer_changes_by_version", rough_dir))
 
 
 def test_an_empty_registry_fails_scoring_but_not_a_look_back(spark, sessions, tmp_path):
@@ -62,4 +64,4 @@ def test_an_empty_registry_fails_scoring_but_not_a_look_back(spark, sessions, tm
     with pytest.raises(NoModelError, match="PurchasePredictionModel"):
         answer_requests(requests, registry)
     assert_same_rows(answer_as_of_arrival(requests, registry), [(1, None, None, None)])
-    assert backtest(sessions, registry).isEmpty()
+    assert backtest(sessions, registry).isEmpty() and changed_answers(requests, registry).isEmpty()

@@ -1,9 +1,10 @@
 """Tables, batch tables, topics and the shared work folder."""
 
 from types import SimpleNamespace
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopsignal.errors import JobError, MissingSourceError
 from shopsignal.session import overridden, session_settings
@@ -116,3 +117,10 @@ def test_a_kafka_topic_is_read_from_its_start_in_bounded_batches(spark):
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500",
     }
+
+
+def test_messages_are_appended_to_the_named_kafka_topic(spark):
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        KafkaTopic(spark, "broker.example:9092", "clicks").publish(literal_rows(spark, [("{}",)], "message string"))
+    destination = {"kafka.bootstrap.servers": "broker.example:9092", "topic": "clicks"}
+    assert save.call_args.kwargs == {"format": "kafka", "mode": "append", **destination}
