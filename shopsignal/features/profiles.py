@@ -83,22 +83,25 @@ def correlations(features: DataFrame) -> DataFrame:
     )
 
     # The label has two values, so its ranks are a linear function of it and correlate just as it does.
-    ranked = rows.withColumn("label_rank", F.col("label"))
+    ranked = rows
     for name in FEATURE_COLUMNS:
-        own = ranks.where(F.col("feature") == name).drop("feature").toDF(name, f"{name}_rank")
-        ranked = lookup_join(ranked, own, [name])
+        own = ranks.where(F.col("feature") == name).select(F.col("value").alias(name), "rank")
+        ranked = lookup_join(ranked, own, [name]).drop(name).withColumnRenamed("rank", name)
+    spearman = _pair_correlations(ranked.select(*columns), "spearman").drop("row_count")
+    return _pair_correlations(rows, "pearson").join(spearman, ["column_a", "column_b"])
 
+
+def _pair_correlations(rows: DataFrame, name: str) -> DataFrame:
     pairs = [
         F.struct(
             F.lit(one).alias("column_a"),
             F.lit(other).alias("column_b"),
             F.count("*").alias("row_count"),
-            _correlation(one, other).alias("pearson"),
-            _correlation(f"{one}_rank", f"{other}_rank").alias("spearman"),
+            _correlation(one, other).alias(name),
         )
-        for one, other in combinations(columns, 2)
+        for one, other in combinations(rows.columns, 2)
     ]
-    return ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
 def _correlation(one: str, other: str) -> Column:

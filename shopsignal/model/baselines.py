@@ -18,6 +18,10 @@ _TERM_SCHEMA = "term string, coefficient double, row_count bigint, mean_log_loss
 _MAX_NEWTON_STEPS = 10
 _SETTLED_STEP = 1e-9
 
+# In standard deviations.
+_CELL_WIDTH = 0.1
+_SEEDING_ROWS = 50_000
+
 
 def _log_features(features: DataFrame) -> DataFrame:
     logs = {name: F.log1p(F.greatest(F.col(name), F.lit(0))) for name in FEATURE_COLUMNS}
@@ -65,17 +69,19 @@ def _loss_and_derivatives(rows: DataFrame, terms: list[float]) -> Row:
     )
 
 
-def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 3) -> DataFrame:
+def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 4) -> DataFrame:
     """Cluster sessions on their standardised features, and give each its segment's size and purchase rate.
 
     k-means can settle in a poor division, so it starts `restarts` times and the tightest result is kept.
     """
-    points = materialize(_standardised(_log_features(features)))
-    if points.isEmpty():
+    points = _standardised(_log_features(features))
+    session_count = points.count()
+    if not session_count:
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
-        starts = [KMeans(k=segments, tol=0.01, seed=SEED + start) for start in range(restarts)]
-        fits = side_by_side(points.sparkSession, lambda start: fit_pipeline(start, points), starts)
+        cells = materialize(_grid_cells(points, session_count))
+        starts = [KMeans(k=segments, tol=0.01, weightCol="weight", seed=SEED + start) for start in range(restarts)]
+        fits = side_by_side(points.sparkSession, lambda start: fit_pipeline(start, cells), starts)
         best = min(fits, key=lambda fit: fit.stages[-1].summary.trainingCost)
         assigned = best.transform(points).select(*points.columns, F.col("prediction").alias("segment_no"))
 
@@ -91,6 +97,19 @@ def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 3)
     )
 
 
+def _grid_cells(points: DataFrame, session_count: int) -> DataFrame:
+    """The mean point of each cell of a fine grid, with a `weight` that stands for all of its sessions.
+
+    k-means passes over its input many times, and the number of cells hardly grows with the sessions.
+    Its seeding ignores weights, so a crowded cell shares its weight among several equal rows.
+    """
+    cell = F.array(*(F.floor(F.col(name) / _CELL_WIDTH) for name in FEATURE_COLUMNS))
+    cells = points.groupBy(cell).agg(*(F.avg(name).alias(name) for name in FEATURE_COLUMNS), F.count("*").alias("size"))
+    copies = F.ceil(F.col("size") * min(1, _SEEDING_ROWS / session_count))
+    weights = F.array_repeat(F.col("size") / copies, copies.cast("int"))
+    return cells.select(*FEATURE_COLUMNS, F.explode(weights).alias("weight"))
+
+
 def _standardised(rows: DataFrame) -> DataFrame:
     """Scale each feature to mean 0 and standard deviation 1; a constant feature becomes 0."""
     moments = rows.agg(

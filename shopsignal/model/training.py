@@ -69,7 +69,9 @@ class Training:
 def fit_pipeline(estimator: Estimator, rows: DataFrame) -> PipelineModel:
     """Fit `estimator` behind an assembler, so that the result takes the four plain feature columns."""
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(rows.withMetadata("label", _TWO_CLASSES))
+    if estimator.hasParam("labelCol"):
+        rows = rows.withMetadata("label", _TWO_CLASSES)
+    return Pipeline(stages=[assembler, estimator]).fit(rows)
 
 
 def side_by_side(spark: SparkSession, fit: Callable, arguments: Sequence) -> list:
