@@ -95,7 +95,7 @@ def probability(forest: Forest) -> Column:
     if len(forest.feature) > _MAX_COMPILED_NODES or len(forest.levels()) > _MAX_COMPILED_DEPTH:
         mean_rate = probabilities([forest])[0]
     else:
-        mean_rate = F.expr(_sum_sql([_tree_sql(forest, root) for root in forest.roots])) / len(forest.roots)
+        mean_rate = compiled_mean_rate(forest, FEATURE_COLUMNS)
 
     # The lambda also keeps this projection out of whole-stage code generation. That would put all
     # trees in one method too long for the JIT compiler, which runs about eight times slower.
@@ -103,6 +103,11 @@ def probability(forest: Forest) -> Column:
     return F.when(F.forall(features, lambda value: value.isNotNull() & ~F.isnan(value)), mean_rate)
 
 
+def compiled_mean_rate(forest: Forest, features: Sequence[str]) -> Column:
+    """The mean rate of the leaves that a row reaches, as nested conditions on the columns `features`."""
+    return F.expr(_sum_sql([_tree_sql(forest, root, features) for root in forest.roots])) / len(forest.roots)
+
+
 def probabilities(forests: Sequence[Forest]) -> Column:
     """An array with each forest's probability, for rows without null or NaN features."""
     walks = [_walk(forest, forest.purchase_rate) for forest in forests]
@@ -129,11 +134,11 @@ def contributions(forest: Forest) -> Column:
     return _array_column(_walk(forest, np.column_stack([forest.credits(), forest.purchase_rate])))
 
 
-def _tree_sql(forest: Forest, node: int) -> str:
+def _tree_sql(forest: Forest, node: int, features: Sequence[str]) -> str:
     if forest.feature[node] < 0:
         return double_sql(forest.purchase_rate[node])
-    left, right = (_tree_sql(forest, child) for child in forest.children[node])
-    return f"if({FEATURE_COLUMNS[forest.feature[node]]} <= {double_sql(forest.threshold[node])}, {left}, {right})"
+    left, right = (_tree_sql(forest, child, features) for child in forest.children[node])
+    return f"if({features[forest.feature[node]]} <= {double_sql(forest.threshold[node])}, {left}, {right})"
 
 
 def _sum_sql(terms: Sequence[str]) -> str:

@@ -4,11 +4,13 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Edges
 chain of n nodes takes about log n passes.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.scan import with_group_total
-from shopsignal.sources.workspace import materialize
+from shopsignal.sources.workspace import Scratch
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,10 +18,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `high` and `low`, with `high` above `low`.
     """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(edges.distinct())
+        steps = cycle((_large_star, _small_star))
+        while not _are_stars(edges):
+            edges = scratch.replace(edges, next(steps)(edges))
+        return scratch.keep(edges).select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joining many rows, of which one key may hold a large share, to a table with one row per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _WORD_BYTES = 8
 
 _HOT_SHARE = 0.002
-_SALTS = 1_024
+_LEAST_ROWS_PER_SALT = 128
 _SALT = "_salt"
 
 
@@ -28,7 +29,35 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     size = table.agg(or_zero(F.sum(sum(_field_bytes(field) for field in table.schema)))).first()[0]
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The same join for a table that grows with the data, and so is never broadcast.
+
+    A frequent key is spread over as many tasks as its share of `rows` calls for. Finding such keys takes
+    two scans of the key columns, so `rows` should be stored or cheap.
+    """
+    key_hash = F.xxhash64(*keys)
+    salts = F.coalesce(F.try_element_at(_salts_by_hash(rows.select(key_hash.alias("key"))), key_hash), F.lit(1))
+
+    # Adding the input partition spreads even identical rows. Nothing is random, so a row gets the same
+    # salt when its task is run again.
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(_SALT, salt).join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _salts_by_hash(hashes: DataFrame) -> Column:
+    """A map from each hot key to its number of salts. It has at most 1 / _HOT_SHARE entries."""
+    suspects = hashes.freqItems(["key"], _HOT_SHARE).first()[0]
+    is_suspect = F.expr(f"key IN ({', '.join(f'{key}L' for key in suspects) or 'NULL'})")
+    counts = dict(hashes.groupBy(F.when(is_suspect, F.col("key"))).count().collect())
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = max(_LEAST_ROWS_PER_SALT, sum(counts.values()) / (8 * tasks))
+    hot = {key: count for key, count in counts.items() if key is not None and count > 2 * per_salt}
+    entries = ", ".join(f"{key}L, {math.ceil(count / per_salt)}" for key, count in hot.items())
+    return F.expr(f"map({entries})").cast("map<bigint, int>")
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -37,18 +66,3 @@ def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType):
         return (or_zero(F.array_size(field.name)) + 3) * _WORD_BYTES
     return F.lit(_WORD_BYTES)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # The summary holds at most 1 / _HOT_SHARE keys.
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-
-    # Adding the input partition spreads even identical rows. Nothing is random, so a row gets the same
-    # salt when its task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -39,3 +39,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a work folder that the running job has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

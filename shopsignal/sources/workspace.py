@@ -1,7 +1,8 @@
 """Work folders under `spark.checkpoint.dir`, which every executor can reach.
 
-Intermediate results are written there as tables, so they outlive a lost executor. Nothing is ever
-deleted here; the folder's own retention policy clears the folders of finished applications.
+Intermediate results are written there as tables, so they outlive a lost executor. A `Scratch` removes
+the tables that it wrote itself. Those that a returned DataFrame still reads stay until the folder's own
+retention policy clears the folders of finished applications.
 """
 
 import tempfile
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shopsignal.errors import JobError
-from shopsignal.session import is_single_machine
+from shopsignal.session import is_single_machine, overridden
+from shopsignal.sources import files
 from shopsignal.sources.tables import Table
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session falls back to a temporary one."""
@@ -44,6 +48,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     return new_table(rows.sparkSession, "intermediate").overwrite(rows)
 
 
+class Scratch:
+    """The intermediate tables of one computation, which last until its `with` block ends.
+
+    The shuffle files behind a table go as soon as it is written, so a computation of many steps needs
+    only the disk of its largest one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for a table that is needed only inside the block."""
+        table = new_table(self._spark, "scratch")
+        with overridden(self._spark, _DROP_FINISHED_SHUFFLES):
+            stored = table.overwrite(rows)
+        self._folders[stored] = table.path
+        return stored
+
+    def replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and remove the state that it was computed from."""
+        following = self.store(rows)
+        self.release(stored)
+        return following
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored table outlast the block, because the computation's result reads it."""
+        del self._folders[stored]
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for stored in tables:
+            files.remove_folder(self._spark, self._folders.pop(stored))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a job's summary, as one partition that needs no Python worker."""
     fields = StructType.fromDDL(schema)
