@@ -13,7 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.shopsignal.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _WORD_BYTES = 8
 
-_HOT_SHARE = 0.002
+_MAX_HOT_KEYS = 500
 _LEAST_ROWS_PER_SALT = 128
 _SALT = "_salt"
 
@@ -36,7 +36,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """The same join for a table that grows with the data, and so is never broadcast.
 
     A frequent key is spread over as many tasks as its share of `rows` calls for. Finding such keys takes
-    two scans of the key columns, so `rows` should be stored or cheap.
+    a scan of the key columns, so `rows` should be stored or cheap.
     """
     key_hash = F.xxhash64(*keys)
     salts = F.coalesce(F.try_element_at(_salts_by_hash(rows.select(key_hash.alias("key"))), key_hash), F.lit(1))
@@ -49,20 +49,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def _salts_by_hash(hashes: DataFrame) -> Column:
-    """A map from each hot key to its number of salts. It has at most 1 / _HOT_SHARE entries."""
-    suspects = hashes.freqItems(["key"], _HOT_SHARE).first()[0]
-    is_suspect = F.expr(f"key IN ({', '.join(f'{key}L' for key in suspects) or 'NULL'})")
-    counts = dict(hashes.groupBy(F.when(is_suspect, F.col("key"))).count().collect())
+    """A map from each hot key to its number of salts, by a sketch of fixed size."""
+    frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})")
+    total, counts = hashes.agg(F.count("*"), frequent).collect()[0]
     tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_salt = max(_LEAST_ROWS_PER_SALT, sum(counts.values()) / (8 * tasks))
-    hot = {key: count for key, count in counts.items() if key is not None and count > 2 * per_salt}
-    entries = ", ".join(f"{key}L, {math.ceil(count / per_salt)}" for key, count in hot.items())
+    per_salt = max(_LEAST_ROWS_PER_SALT, total / (8 * tasks))
+    entries = ", ".join(f"{key}L, {math.ceil(count / per_salt)}" for key, count in counts if count > 2 * per_salt)
     return F.expr(f"map({entries})").cast("map<bigint, int>")
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return or_zero(F.octet_length(field.name)) + 2 * _WORD_BYTES
-    if isinstance(field.dataType, ArrayType):
-        return (or_zero(F.array_size(field.name)) + 3) * _WORD_BYTES
-    return F.lit(_WORD_BYTES)
