@@ -35,9 +35,10 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of `batches` in runs with about `size` bytes of `column`. No text is ever cut."""
+    """The rows of `batches` in runs with about `size` bytes or items of `column`. No value is ever cut."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        starts = offsets_of(measure(batch[column]).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(first, end - first)
