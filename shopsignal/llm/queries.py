@@ -1,16 +1,69 @@
 """Each operator applied to a whole table of a corpus folder, which holds its tables as `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from shopsignal.llm.byte_pairs import BytePairs, encode_documents
+from shopsignal.llm.licenses import scan_licenses
+from shopsignal.llm.main_text import extract_main_text
 from shopsignal.llm.near_duplicates import near_duplicate_classes
+from shopsignal.llm.neighbour_descent import embedding_classes
+from shopsignal.llm.packing import pack_documents
+from shopsignal.llm.personal_data import find_personal_data
+from shopsignal.llm.personal_spans import BASE_KINDS
+from shopsignal.llm.quality_rules import judge_quality
 from shopsignal.llm.repeats import repeated_spans
+from shopsignal.llm.vocabulary import vocabulary_path
+
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def packing_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(PACKING_TOKENIZER))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with digests of its ids and of the bytes that came back."""
+    vocabulary = BytePairs.load(vocabulary_path(BYTE_RANKS))
+    return encode_documents(read_table(spark, sf_dir, "documents"), vocabulary, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens that each mirror the corpus's mix of sources."""
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), packing_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's e-mail addresses, IP addresses, cards and phones, and list all its personal data."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every byte under a 400-byte string that occurs twice, and describe what each document keeps."""
     return repeated_spans(read_table(spark, sf_dir, "documents")).select(
@@ -22,6 +75,35 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of at least 0.95, and keep the first of each linked group."""
+    return embedding_classes(read_table(spark, sf_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce every web page to the text of its article."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the licenses in each document, with the coverage and place of the longest wording."""
+    longest_first = F.array_sort("findings", lambda one, other: other["matched_words"] - one["matched_words"])
+    longest, names = F.get(longest_first, 0), F.sort_array(F.array_distinct("findings.license"))
+    return scan_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(longest[name].alias(name) for name in ("license", "coverage", "start", "end")),
+        F.size("findings").cast("bigint").alias("n_findings"),
+        F.array_join(names, ",").alias("licenses"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put documents in one class if their five-word shingles are at least three quarters the same."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document by rules that reject at most 5% of the good ones in each language."""
+    verdicts = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "level")
