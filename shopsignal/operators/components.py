@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.scan import with_group_total
+from shopsignal.operators.lookup import salted_join
 from shopsignal.sources.workspace import Scratch
 
 
@@ -38,13 +38,17 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows, itself included."""
-    seen = with_group_total(_both_ways(edges), "node", "neighbour", "least", F.min, "neighbour")
+    seen = _with_least(_both_ways(edges), "node", "neighbour")
     larger = seen.where(F.col("neighbour") > F.col("node"))
     return larger.select(F.col("neighbour").alias("high"), F.least("least", "node").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    seen = with_group_total(edges, "high", "low", "least", F.min, "low")
+    seen = _with_least(edges, "high", "low")
     linked = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return seen.select(linked.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _with_least(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
+    return salted_join(edges, edges.groupBy(node).agg(F.min(neighbour).alias("least")), [node])

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators.blocks import BLOCK, sized_blocks
 from shopsignal.operators.scan import Scan, scan_groups
-from shopsignal.sources.workspace import materialize
+from shopsignal.sources.workspace import Scratch
 
 
 def isotonic_rates(counts: DataFrame, key: str, block_rows: int = 250_000, fan_in: int = 64) -> DataFrame:
     """Add `fitted_rate` to `score_counts`: the non-decreasing least-squares fit of the label."""
     blocked = sized_blocks(counts, [key], "score", block_rows)
-    pools = _pool_blocks(blocked.select(key, BLOCK, "score", "positives", "negatives"), key)
-    while not pools.where(F.col(BLOCK) > 0).isEmpty():
-        pools = _pool_blocks(pools.withColumn(BLOCK, F.floor(F.col(BLOCK) / fan_in)), key)
+    with Scratch(counts.sparkSession) as scratch:
+        pools = scratch.store(_pool_blocks(blocked.select(key, BLOCK, "score", "positives", "negatives"), key))
+        while not pools.where(F.col(BLOCK) > 0).isEmpty():
+            pools = scratch.replace(pools, _pool_blocks(pools.withColumn(BLOCK, F.floor(F.col(BLOCK) / fan_in)), key))
+        scratch.keep(pools)
 
     # A pool is known by its lowest score. Rates never fall, so a running maximum spreads them upward.
     rate = F.col("positives") / (F.col("positives") + F.col("negatives"))
@@ -39,4 +41,4 @@ def _pool_blocks(pools: DataFrame, key: str) -> DataFrame:
         starts, positives, negatives = map(list, zip(*stack))
         return block.iloc[starts].assign(positives=positives, negatives=negatives)
 
-    return materialize(pools.groupBy(key, BLOCK).applyInPandas(pool_adjacent_violators, pools.schema))
+    return pools.groupBy(key, BLOCK).applyInPandas(pool_adjacent_violators, pools.schema)

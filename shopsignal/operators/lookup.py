@@ -13,12 +13,17 @@ BROADCAST_LIMIT_SETTING = "spark.shopsignal.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _WORD_BYTES = 8
 
+# A key is hot from this share of the rows that a task gets on average.
+_HOT_LOAD = 0.5
 _MAX_HOT_KEYS = 500
-_LEAST_ROWS_PER_SALT = 128
+_LEAST_HOT_ROWS = 256
+_SALTS_PER_TASK = 64
 _SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """Join `table` to `rows` (`inner`, `left` or `left_semi`) without loading a task with a hot key.
 
     The table is measured, and broadcast if it fits the limit. Otherwise the frequent keys of `rows`
@@ -29,17 +34,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     size = table.agg(or_zero(F.sum(sum(_field_bytes(field) for field in table.schema)))).first()[0]
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, key_source)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """The same join for a table that grows with the data, and so is never broadcast.
 
     A frequent key is spread over as many tasks as its share of `rows` calls for. Finding such keys takes
-    a scan of the key columns, so `rows` should be stored or cheap.
+    a scan of the key columns. Where `rows` is costly, pass a cheap `key_source` with the same keys as often.
     """
     key_hash = F.xxhash64(*keys)
-    salts = F.coalesce(F.try_element_at(_salts_by_hash(rows.select(key_hash.alias("key"))), key_hash), F.lit(1))
+    hashes = (rows if key_source is None else key_source).select(key_hash.alias("key"))
+    salts = F.coalesce(F.try_element_at(_salts_by_hash(hashes), key_hash), F.lit(1))
 
     # Adding the input partition spreads even identical rows. Nothing is random, so a row gets the same
     # salt when its task is run again.
@@ -48,13 +56,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.withColumn(_SALT, salt).join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def in_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose partition column has one of the whole numbers in `wanted`, which has just that column.
+
+    The numbers become a filter, so other partitions are not opened. They are few, as a table's folders are.
+    """
+    numbers = ", ".join(str(number) for (number,) in wanted.distinct().collect())
+    return rows.where(f"{wanted.columns[0]} IN ({numbers or 'NULL'})")
+
+
 def _salts_by_hash(hashes: DataFrame) -> Column:
     """A map from each hot key to its number of salts, by a sketch of fixed size."""
     frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})")
     total, counts = hashes.agg(F.count("*"), frequent).collect()[0]
     tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_salt = max(_LEAST_ROWS_PER_SALT, total / (8 * tasks))
-    entries = ", ".join(f"{key}L, {math.ceil(count / per_salt)}" for key, count in counts if count > 2 * per_salt)
+    loads = {key: count * tasks / total for key, count in counts if count >= _LEAST_HOT_ROWS}
+    salts = {key: math.ceil(load * _SALTS_PER_TASK) for key, load in loads.items() if load >= _HOT_LOAD}
+    entries = ", ".join(f"{key}L, {count}" for key, count in salts.items())
     return F.expr(f"map({entries})").cast("map<bigint, int>")
 
 

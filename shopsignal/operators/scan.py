@@ -18,7 +18,6 @@ from shopsignal.functions.times import DAY, period_no
 
 _BLOCK = "_scan_block"
 _IS_PROBE = "_is_probe"
-_SPREAD_BLOCKS = 1_024
 
 # How the results of an aggregate over two sets of rows combine; null stands for no rows.
 _COMBINERS = {
@@ -96,14 +95,6 @@ def scan_at(probes: DataFrame, events: DataFrame, key: str, **scans: Scan) -> Da
     return scan_timeline(both, key, **marked).where(_IS_PROBE).drop(_IS_PROBE)
 
 
-def with_group_total(
-    rows: DataFrame, key: str, spread: str, name: str, aggregate: Callable, value: Column | str
-) -> DataFrame:
-    """Give every row an aggregate over its whole group. `spread` must be unique within a group."""
-    block = F.pmod(F.xxhash64(spread), _SPREAD_BLOCKS)
-    return scan_groups(rows, [key], spread, block, **{name: Scan(aggregate, value, Span.WHOLE)})
-
-
 def _values(scans: dict[str, Scan]) -> list[Column]:
     """What each scan aggregates, under the scan's name."""
     return [as_column(scan.value).alias(name) for name, scan in scans.items()]

@@ -7,7 +7,7 @@ retention policy clears the folders of finished applications.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return new_table(rows.sparkSession, "intermediate").overwrite(rows)
 
 
+def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more parts. Each is stored before the next is asked for, and then let go."""
+    table = None
+    for part in parts:
+        table = table or new_table(part.sparkSession, "intermediate", part.schema.toDDL())
+        table.append(part)
+    return table.read()
+
+
 class Scratch:
     """The intermediate tables of one computation, which last until its `with` block ends.
 
