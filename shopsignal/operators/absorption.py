@@ -1,74 +1,120 @@
-"""The chance that a Markov chain ends in success, from each of its states."""
+"""The chance that a Markov chain ends in success, from each of its states.
+
+The chances solve a linear system. States are dealt to blocks, and a task solves its block exactly for
+given chances of all others. GMRES then settles what passes between the blocks (Saad and Schultz, 1986).
+Unlike following the chain move by move, it is not slowed by a cycle that walks hardly ever leave.
+"""
+
+import math
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.errors import JobError
-from shopsignal.functions.columns import or_zero
-from shopsignal.sources.workspace import materialize
+from shopsignal.functions.columns import double_array, or_zero
+from shopsignal.sources.workspace import Scratch
 
-MAX_DENSE_STATES = 2_000
-_TOLERANCE = 1e-12
-_MAX_SWEEPS = 10_000
-_SWEEPS_PER_CHECK = 5
+BLOCK_STATES = 500
 
+_TOLERANCE = 1e-13
+_GAIN_PER_CYCLE = 1e-13
+_FIRST_BASIS_SIZE = 32
 
-def success_chances(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+
+def success_chances(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """`state`, its number of `visits` and its `chance` of ending in success.
 
     `steps` has one row per `state` and `next_state`, with how many `moves` were seen. A null
     `next_state` ends the chain, and `successes` of those moves end it in success. Every state must be
-    able to reach an end. A chain of few states is solved as one linear system, a larger one by joins.
+    able to reach an end. A task holds about `block_states` states, which has no effect on the result.
     """
-    steps = materialize(steps)
-    states = steps.groupBy("state").agg(F.sum("moves").alias("visits"), F.sum("successes").alias("successes"))
-    few_states = states.limit(max_dense_states + 1).toArrow()
-    if few_states.num_rows > max_dense_states:
-        return states.select("state", "visits").join(_sweep(steps), "state")
-    chances = _solve(few_states, steps.where(F.col("next_state").isNotNull()).toArrow())
-    solved = few_states.select(["state", "visits"]).append_column("chance", pa.array(chances))
-    return steps.sparkSession.createDataFrame(solved)
-
-
-def _solve(states: pa.Table, steps: pa.Table) -> np.ndarray:
-    origins, targets = (pc.index_in(steps[end], states["state"]).to_numpy() for end in ("state", "next_state"))
-    moves = np.zeros((states.num_rows, states.num_rows))
-    moves[origins, targets] = steps["moves"].to_numpy()
-    successes = states["successes"].to_numpy()
-
-    # States with no way to success stay out of the system, so that they get exactly 0.
-    hopeful = frontier = successes > 0
-    while frontier.any():
-        frontier = moves[:, frontier].any(axis=1) & ~hopeful
-        hopeful = hopeful | frontier
-    system = np.diag(states["visits"].to_numpy()) - moves
-    chances = np.zeros(states.num_rows)
-    chances[hopeful] = np.linalg.solve(system[np.ix_(hopeful, hopeful)], successes[hopeful])
-    return chances.clip(0.0, 1.0)
-
-
-def _sweep(steps: DataFrame) -> DataFrame:
-    """Follow the chain one more move per sweep, until the `undecided` chance is negligible everywhere."""
-    # Staying in a state only delays the outcome, so such moves can be left out.
-    leaving = steps.where(~F.col("next_state").eqNullSafe(F.col("state")))
-    values = steps.select("state", F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided")).distinct()
-    for _ in range(_MAX_SWEEPS // _SWEEPS_PER_CHECK):
-        for _ in range(_SWEEPS_PER_CHECK):
-            values = _one_move_further(leaving, values)
-        values = materialize(values)
-        if values.where(F.col("undecided") > _TOLERANCE).isEmpty():
-            return values.select("state", "chance")
-    raise JobError(f"the chain has not settled after {_MAX_SWEEPS} sweeps")
-
-
-def _one_move_further(steps: DataFrame, values: DataFrame) -> DataFrame:
-    # However busy a state is, at most one row per other state leads to it.
-    followed = steps.join(values.withColumnRenamed("state", "next_state"), "next_state", "left")
-    moves = F.col("moves")
-    return followed.groupBy("state").agg(
-        (F.sum(F.col("successes") + moves * or_zero("chance")) / F.sum(moves)).alias("chance"),
-        (F.sum(moves * or_zero("undecided")) / F.sum(moves)).alias("undecided"),
-    )
+    with Scratch(steps.sparkSession) as scratch:
+        steps = scratch.store(steps)
+        states = steps.select("state").distinct().count()
+        chain = _Chain(steps, max(1, math.ceil(states / block_states)), scratch)
+        nothing_known = steps.select("state", F.lit(0.0).alias("value")).limit(0)
+        chances = scratch.store(chain.solve_blocks(nothing_known))
+        basis_size, earlier_norm = _FIRST_BASIS_SIZE, math.inf
+        while True:
+            gaps = chain.solve_blocks(chances).join(chances.select("state", F.col("value").alias("chance")), "state")
+            gaps = scratch.replace(chances, gaps.withColumn("residual", F.col("value") - F.col("chance")))
+            worst, norm = gaps.agg(or_zero(F.max(F.abs("residual"))), _norm(F.col("residual"))).first()
+            if worst <= _TOLERANCE:
+                chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
+                return scratch.keep(gaps).select("state", "visits", chance.alias("chance"))
+            if norm > earlier_norm / 2:
+                if basis_size >= states:
+                    raise JobError("the chain cannot be solved in double precision")
+                basis_size *= 2
+            chances, earlier_norm = chain.corrected(gaps, norm, basis_size), norm
+
+
+@dataclass(frozen=True)
+class _Chain:
+    steps: DataFrame
+    blocks: int
+    scratch: Scratch
+
+    def solve_blocks(self, outside: DataFrame, success_value: float = 1.0) -> DataFrame:
+        """Each state's `visits` and `value`, if moves out of its block are worth their `value` in `outside`."""
+
+        def solve(rows: pd.DataFrame) -> pd.DataFrame:
+            totals, inner = rows.groupby("state")[["moves", "gain"]].sum(), rows.dropna(subset="inner")
+            moves = np.zeros((len(totals), len(totals)))
+            moves[totals.index.get_indexer(inner["state"]), totals.index.get_indexer(inner["inner"])] = inner["moves"]
+            gains, values = totals["gain"].to_numpy(), np.zeros(len(totals))
+
+            # States with no way to any gain stay out of the system, so that they get exactly 0.
+            hopeful = frontier = gains != 0
+            while frontier.any():
+                frontier = moves[:, frontier].any(axis=1) & ~hopeful
+                hopeful = hopeful | frontier
+            system = np.diag(totals["moves"].to_numpy()) - moves
+            values[hopeful] = np.linalg.solve(system[np.ix_(hopeful, hopeful)], gains[hopeful])
+            return pd.DataFrame({"state": totals.index, "visits": totals["moves"].to_numpy(), "value": values})
+
+        block, next_block = (F.pmod(F.xxhash64(name), self.blocks) for name in ("state", "next_state"))
+        inner = F.when(block == next_block, F.col("next_state"))
+        gain = F.col("successes") * success_value + or_zero(F.when(inner.isNull(), F.col("moves") * F.col("value")))
+        # However busy a state is, at most one row per other state leads to it.
+        followed = self.steps.join(outside.select(F.col("state").alias("next_state"), "value"), "next_state", "left")
+        rows = followed.groupBy(block.alias("block"), "state", inner.alias("inner")).agg(
+            F.sum("moves").alias("moves"), F.sum(gain).alias("gain")
+        )
+        state_type = self.steps.schema["state"].dataType.simpleString()
+        return rows.groupBy("block").applyInPandas(solve, f"state {state_type}, visits bigint, value double")
+
+    def corrected(self, gaps: DataFrame, norm: float, basis_size: int) -> DataFrame:
+        """One cycle of GMRES. Each state's row holds its component of every vector of the basis."""
+        first = F.array(F.col("residual") / norm).alias("basis")
+        stored, rows = gaps, gaps.select("state", "chance", first)
+        hessenberg, target = np.zeros((basis_size + 1, basis_size)), np.append(norm, np.zeros(basis_size))
+        for size in range(1, basis_size + 1):
+            newest = F.col("basis")[size - 1]
+            moved = self.solve_blocks(rows.select("state", newest.alias("value")), success_value=0.0)
+            product = (newest - F.col("value")).alias("product")
+            stored = self.scratch.replace(stored, rows.join(moved, "state").select(*rows.columns, product))
+
+            dots = stored.agg(*(F.sum(F.col("product") * F.col("basis")[at]) for at in range(size))).first()
+            rest = F.col("product") - _combination(dots)
+            length = stored.agg(_norm(rest)).first()[0]
+            hessenberg[: size + 1, size - 1] = *dots, length
+            weights = np.linalg.lstsq(hessenberg[:, :size], target, rcond=None)[0]
+            left = np.linalg.norm(hessenberg[:, :size] @ weights - target)
+            if left <= max(_TOLERANCE / 10, norm * _GAIN_PER_CYCLE) or length <= _TOLERANCE:
+                break
+            rows = stored.select("state", "chance", F.array_append("basis", rest / length).alias("basis"))
+        improved = (F.col("chance") + _combination(weights)).alias("value")
+        return self.scratch.replace(stored, stored.select("state", improved))
+
+
+def _norm(component: Column) -> Column:
+    return F.sqrt(F.sum(component**2))
+
+
+def _combination(weights) -> Column:
+    terms = F.zip_with("basis", double_array(weights), lambda component, weight: component * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -14,7 +14,7 @@ from shopsignal.functions.events import (
     second_of,
     type_counts,
 )
-from shopsignal.functions.times import DAY, period_no, utc_date
+from shopsignal.functions.times import HOUR, period_no, utc_date
 from shopsignal.operators.absorption import success_chances
 from shopsignal.operators.events import timed_session_events
 from shopsignal.operators.lookup import lookup_join
@@ -117,8 +117,8 @@ def _observed_steps(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .select("user_session", "copies", F.struct(SECOND, "stage", "state").alias("stop"))
     )
-    day = period_no(F.col("stop")[SECOND], DAY)
-    walks = scan_groups(stops, ["user_session"], "stop", day, next_stop=Scan(F.min, "stop", Span.AFTER))
+    hour = period_no(F.col("stop")[SECOND], HOUR)
+    walks = scan_groups(stops, ["user_session"], "stop", hour, next_stop=Scan(F.min, "stop", Span.AFTER))
 
     # A purchase has no state. Of equal events, all but the last are followed by the same state again.
     state, next_state = F.col("stop.state"), F.col("next_stop.state")

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,12 +122,30 @@ def test_isotonic_pools_merge_across_blocks(spark):
     assert_same_rows(fitted.select(*counts.columns, "fitted_rate"), expected)
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_a_chain_is_solved_alike_as_a_system_and_by_joins(spark, max_dense_states):
+@pytest.mark.parametrize("block_states", [100, 1])
+def test_a_chain_is_solved_alike_in_one_block_and_in_many(spark, block_states):
     steps = [
         *(("a", "a", 50, 0), ("a", "b", 1, 0), ("a", None, 1, 0)),
         *(("b", None, 3, 2), ("b", "lost", 1, 0)),
         *(("lost", "lost", 4, 0), ("lost", None, 1, 0)),
     ]
-    chances = success_chances(table(spark, steps, "state", "next_state", "moves", "successes"), max_dense_states)
+    chances = success_chances(table(spark, steps, "state", "next_state", "moves", "successes"), block_states)
     assert_same_rows(chances, [("a", 52, 0.25), ("b", 4, 0.5), ("lost", 5, 0.0)])
+
+
+def test_a_large_chain_with_a_cycle_that_is_hardly_ever_left(spark):
+    random, states = Random(5), 2_100
+    moves, successes = np.zeros((states, states + 1), int), np.zeros(states, int)
+    for state in range(8, states):
+        moves[state, random.sample(range(states), 2)], moves[state, -1], successes[state] = 1, 98, random.randrange(9)
+    # Four pairs of states that a robot alternates between a thousand times before it leaves.
+    for state in range(8):
+        moves[state, state ^ 1], moves[state, -1], successes[state] = 1_000, 1, state % 2
+
+    steps = [
+        (f"s{one}", f"s{other}", count, 0) if other < states else (f"s{one}", None, count, int(successes[one]))
+        for one, other, count in zip(*np.nonzero(moves), moves[moves > 0].tolist())
+    ]
+    exact = np.linalg.solve(np.diag(moves.sum(axis=1)) - moves[:, :-1], successes)
+    chances = success_chances(table(spark, steps, "state", "next_state", "moves", "successes"))
+    assert_same_rows(chances.drop("visits"), [(f"s{state}", chance) for state, chance in enumerate(exact.tolist())])
