@@ -1,21 +1,27 @@
 """Writing events as JSON, and looking into JSON payloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import is_finite
 from shopsignal.schemas import EVENT_COLUMNS
 
-# Standard JSON, except that Spark's default of reading a bare NaN as a number stays on.
+# Standard JSON, except that Spark's default of reading a bare NaN or infinity as a number stays on.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
+STRING_MARK = "s"
+
 # Spark writes these doubles as strings, which a consumer would take for a value of the wrong type.
 _NUMBER_SPELLINGS = {'"NaN"': "NaN", '"Infinity"': "1e999", '"-Infinity"': "-1e999"}
 
+# More digits than a double can tell apart or reach. The parser gives up on a number with 1,000.
+_ENOUGH_DIGITS = 330
+
 _REPLACEMENT_CHARACTER = "\ufffd"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+")'
-_STRING_MARK = "s"
-_TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def event_json() -> Column:
@@ -39,21 +45,32 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(spoiled)
 
 
+def with_marked_strings(text: Column) -> Column:
+    """JSON with `STRING_MARK` at the start of every string and key, since 12 and "12" read alike as text."""
+    return F.regexp_replace(text, _JSON_STRING, f'"{STRING_MARK}$1')
+
+
+def with_short_numbers(text: Column, text_keys: Sequence[str] = ()) -> Column:
+    """JSON in which no number is too long to parse. One under `text_keys` keeps all its digits, as a string."""
+    long_number = rf"-?\d[-+.\deE]{{{_ENOUGH_DIGITS},}}+"
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(text_keys) or "(?!)"})"\s*+:\s*+)({long_number})', '$1"$2"')
+    shortened = F.regexp_replace(quoted, rf"({_JSON_STRING})|(\d{{{_ENOUGH_DIGITS}}})\d++", "$1$3")
+    return F.when(F.octet_length(text) > _ENOUGH_DIGITS, shortened).otherwise(text)
+
+
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object, as an array of items for `field_name` and `json_type`.
 
     It is null unless `text` is exactly one object. A repeated key counts once, with its last value.
     """
-    # Read as text, 12 and "12" look alike, so every string and key is marked first. The unmarked key
-    # that follows the object is only reached if nothing else comes between them.
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":null}]'))
+    # The unmarked key that follows the object is only reached if nothing else comes between them.
+    wrapped = F.concat(F.lit("["), with_marked_strings(with_short_numbers(text)), F.lit(',{"end":null}]'))
     objects = F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS)
     return F.transform(F.array(objects), _fields_of_lone_object)[0]
 
 
 def field_name(field: Column) -> Column:
-    return F.substr(field.key, F.lit(len(_STRING_MARK) + 1))
+    return F.substr(field.key, F.lit(len(STRING_MARK) + 1))
 
 
 def json_type(field: Column) -> Column:

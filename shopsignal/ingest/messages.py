@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import all_of, is_finite
-from shopsignal.functions.json_text import JSON_OPTIONS, payload_text
+from shopsignal.functions.json_text import (
+    JSON_OPTIONS,
+    STRING_MARK,
+    payload_text,
+    with_marked_strings,
+    with_short_numbers,
+)
 from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ID_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
 
 _UNREADABLE = "_unreadable"
-_LOOSE_SCHEMA = ", ".join(f"{name} {'string' if name in TEXT_COLUMNS else 'variant'}" for name in EVENT_COLUMNS)
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
+_MARKED_NUMBER_SCHEMA = ", ".join(f"{STRING_MARK}{name} string" for name in NUMBER_COLUMNS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -16,39 +23,41 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A payload that does not start with a well-formed UTF-8 JSON object gives seven nulls and the fault
     `not_an_object`. A number field with another kind of value becomes null, with the fault `wrong_type`.
+    A bare NaN or infinity is a price.
     """
     # The typed parser is fast, but it reports both faults alike and takes the string "NaN" for a
-    # number. The few payloads in doubt are parsed again, with number fields that keep their JSON type.
-    typed, loose = F.col("_typed"), F.col("_loose")
+    # number. The few payloads in doubt are parsed again, with every field taken as text.
+    typed, texts, doubtful = F.col("_typed"), F.col("_texts"), F.col("_doubtful")
+    text = payload_text(F.col("payload"))
     is_clean = typed.isNotNull() & typed[_UNREADABLE].isNull() & (typed.price.isNull() | is_finite(typed.price))
     event = (
         F.when(is_clean, _event({name: typed[name] for name in EVENT_COLUMNS}, F.lit(None)))
-        .when(loose.isNotNull() & loose[_UNREADABLE].isNull(), _checked_event(loose))
+        .when(texts.isNotNull() & texts[_UNREADABLE].isNull(), _checked_event(texts, F.col("_numbers")))
         .otherwise(_event(dict.fromkeys(EVENT_COLUMNS, F.lit(None)), F.lit("not_an_object")))
     )
     return (
-        messages.withColumn("_typed", _parse(EVENT_SCHEMA))
-        .withColumn("_loose", F.when(~is_clean, _parse(_LOOSE_SCHEMA)))
+        messages.withColumn("_typed", _parse(text, EVENT_SCHEMA))
+        .withColumn("_doubtful", F.when(~is_clean, with_short_numbers(text, TEXT_COLUMNS)))
+        .withColumn("_texts", _parse(doubtful, _TEXT_SCHEMA))
+        .withColumn("_numbers", _parse(with_marked_strings(doubtful), _MARKED_NUMBER_SCHEMA))
         .select(*messages.columns, F.inline(F.array(event)))
     )
 
 
-def _parse(schema: str) -> Column:
+def _parse(text: Column, schema: str) -> Column:
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": _UNREADABLE}
-    return F.from_json(payload_text(F.col("payload")), f"{schema}, {_UNREADABLE} string", options)
+    return F.from_json(text, f"{schema}, {_UNREADABLE} string", options)
 
 
 def _event(values: dict[str, Column], fault: Column) -> Column:
     return F.struct(*(values[name].alias(name) for name in EVENT_COLUMNS), fault.alias("fault"))
 
 
-def _checked_event(loose: Column) -> Column:
-    values = {name: loose[name] for name in TEXT_COLUMNS}
-    for name in ID_COLUMNS:
-        values[name] = F.when(F.schema_of_variant(loose[name]) == "BIGINT", loose[name].try_cast("bigint"))
-    is_number = F.schema_of_variant(loose.price).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    values["price"] = F.when(is_number, loose.price.try_cast("double"))
-    nothing_lost = all_of(
-        values[name].isNotNull() | loose[name].isNull() | F.is_variant_null(loose[name]) for name in NUMBER_COLUMNS
-    )
+def _checked_event(texts: Column, numbers: Column) -> Column:
+    written = {name: numbers[STRING_MARK + name] for name in NUMBER_COLUMNS}
+    values = {name: texts[name] for name in TEXT_COLUMNS}
+    values |= {name: written[name].try_cast("bigint") for name in ID_COLUMNS}
+    # The parser gives NaN and the infinities back in quotes. A real string has its mark, and is no number.
+    values["price"] = F.btrim(written["price"], F.lit('"')).try_cast("double")
+    nothing_lost = all_of(values[name].isNotNull() | written[name].isNull() for name in NUMBER_COLUMNS)
     return _event(values, F.when(~nothing_lost, "wrong_type"))

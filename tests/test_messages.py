@@ -7,6 +7,8 @@ from shopsignal.ingest.topic_checks import dead_letters, field_usage
 from shopsignal.schemas import EVENT_COLUMNS
 from tests.helpers import NOVEMBER, assert_same_rows, frame, utc
 
+LONG = b"7" * 1_200
+
 UNREADABLE = [
     *(None, b"", b"  ", b"not json", b"null", b"7", b'"text"', b"[]", b'[{"user_session": "a"}]'),
     *(b'{"user_session": "a"', b'{"user_session": "a", "price": 1.', b'{"user_session": "a",}'),
@@ -36,6 +38,12 @@ READABLE = [
     (b'{"product_id": {"user_id": 3}, "price": [1], "user_session": "s"}', {"user_session": "s"}, "wrong_type"),
     (b'{"price": "NaN", "user_session": "s"}', {"user_session": "s"}, "wrong_type"),
     (b'{"price": "", "user_id": true}', {}, "wrong_type"),
+    *((b'{"price": %s}' % word, {"price": math.inf}, None) for word in (b"Infinity", b"+Infinity", b"+INF")),
+    *((b'{"price": %s, "user_id": []}' % word, {"price": -math.inf}, "wrong_type") for word in (b"-Infinity", b"-INF")),
+    (b'{"price": "Infinity"}', {}, "wrong_type"),
+    (b'{"user_session":"s","price":1.5,"product_id":{"a":1,"a":2}}', {"user_session": "s", "price": 1.5}, "wrong_type"),
+    (b'{"user_id": %s, "event_type": "%s"}' % (LONG, LONG), {"event_type": LONG.decode()}, "wrong_type"),
+    (b'{"price": 0.%s, "category_id": %s}' % (LONG, LONG), {"price": 7 / 9, "category_id": LONG.decode()}, None),
 ]
 
 
