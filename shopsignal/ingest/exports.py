@@ -7,20 +7,20 @@ from shopsignal.functions.columns import evaluated_once
 from shopsignal.functions.csv_cells import parse_decimal, parse_integer, split_cells, unquote
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.schemas import EVENT_COLUMNS, ID_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS
+from shopsignal.sources.exports import Export
+from shopsignal.sources.workspace import materialize
 
 BAD_NUMBER_REASONS = {name: f"bad_{name}" for name in NUMBER_COLUMNS}
 
-_LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
+def parse_export(export: Export) -> DataFrame:
+    """One row per line: the export's own columns, the seven of an event, and the `reason` to reject it, if any.
 
-def parse_export(lines: DataFrame) -> DataFrame:
-    """One row per record: its line, the seven event columns, and the `reason` to reject it, if any.
-
-    Line 1 of a file is its header and empty lines are no records. Cells are found by header name, and
-    a missing cell is empty. Text stays as it is; an empty id is null and an empty price is 0.0.
+    Cells are found by header name, and a missing cell is empty. Text stays as it is; an empty id is null
+    and an empty price is 0.0. Only a rejected line keeps its `line_text`.
     """
-    records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    cut = lookup_join(records, _column_positions(lines), ["file_name"], "left").withColumn(
+    positions = materialize(_column_positions(export.headers()))
+    cut = lookup_join(export.lines, positions, ["file_name"], "left").withColumn(
         "cells", split_cells(F.col("line_text"))
     )
     texts = cut.withColumns({f"{name}_cell": _cell(name) for name in EVENT_COLUMNS})
@@ -31,21 +31,27 @@ def parse_export(lines: DataFrame) -> DataFrame:
             "price": F.when(F.col("price_cell") == "", 0.0).otherwise(parse_decimal(F.col("price_cell"))),
         }
     )
-    return typed.select(*_LINE_COLUMNS, *EVENT_COLUMNS, evaluated_once(_reason()).alias("reason"))
+    judged = typed.select(*export.lines.columns, *EVENT_COLUMNS, evaluated_once(_reason()).alias("reason"))
+    text = F.col("line_text")
+    return judged.withColumns({"is_blank": text == "", "line_text": F.when(F.isnotnull("reason"), text)})
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
+    return _records(parsed).where(F.isnull("reason")).select("file_name", "line_no", *EVENT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+    return _records(parsed).where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line_text")
+
+
+def _records(parsed: DataFrame) -> DataFrame:
+    """Line 1 of a file is its header, and empty lines are no records."""
+    return parsed.where((F.col("line_no") != 1) & ~F.col("is_blank"))
 
 
-def _column_positions(lines: DataFrame) -> DataFrame:
+def _column_positions(headers: DataFrame) -> DataFrame:
     """For each file with a header, where each event column stands in it: from 0, or -1 if nowhere."""
-    names = F.transform(split_cells(F.col("line_text")), unquote)
-    headers = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
+    headers = headers.select("file_name", F.transform(split_cells(F.col("line_text")), unquote).alias("names"))
     positions = [(F.array_position("names", name).cast("int") - 1).alias(f"{name}_at") for name in EVENT_COLUMNS]
     return headers.select("file_name", F.col("names").isNotNull().alias("header_is_readable"), *positions)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.ingest.exports import parse_export, rejected_lines
 from shopsignal.ingest.replay import replay_export
 from shopsignal.ingest.topic_checks import dead_letters, field_usage, hourly_delays, offset_gaps
+from shopsignal.sources.exports import LineTable
 from shopsignal.sources.tables import DataFolder
 from shopsignal.sources.topics import MessageFolder
 from shopsignal.sources.workspace import new_folder, new_table
@@ -13,14 +14,14 @@ from shopsignal.sources.workspace import new_folder, new_table
 def replay_export_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV export as typed JSON messages, and set aside the lines that cannot be read."""
     topic = MessageFolder(spark, new_folder(spark, "messages"))
-    lines = DataFolder(spark, data_dir).export_lines.read()
-    return replay_export(lines, topic, new_table(spark, "rejected-lines"))
+    export = LineTable(DataFolder(spark, data_dir).export_lines.read())
+    return replay_export(export, topic, new_table(spark, "rejected-lines"))
 
 
 def export_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the export lines that need repair before a replay, each with its reason."""
-    lines = DataFolder(spark, data_dir).export_lines.read()
-    return new_table(spark, "rejected-lines").overwrite(rejected_lines(parse_export(lines)))
+    export = LineTable(DataFolder(spark, data_dir).export_lines.read())
+    return new_table(spark, "rejected-lines").overwrite(rejected_lines(parse_export(export)))
 
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

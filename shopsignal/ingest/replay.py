@@ -1,6 +1,7 @@
 """Publishing a CSV export to the event topic."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from shopsignal.errors import BadExportError
 from shopsignal.functions.json_text import event_json
 from shopsignal.ingest.exports import BAD_NUMBER_REASONS, accepted_lines, parse_export, rejected_lines
+from shopsignal.sources import files
+from shopsignal.sources.exports import Export
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import WritableTopic
 from shopsignal.sources.workspace import materialize
@@ -15,14 +18,15 @@ from shopsignal.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def sort_out_lines(lines: DataFrame, rejects: Table, strict: bool = False) -> DataFrame:
+def sort_out_lines(export: Export, rejects: Table, strict: bool = False) -> DataFrame:
     """Parse an export once, write its rejected lines to `rejects` and return the accepted ones.
 
-    With `strict`, a bad number cell fails the job, after the rejects have been written for repair.
+    The rejects of the files that were read replace their earlier ones; those of other files stay. With
+    `strict`, a bad number cell fails the job, after the rejects have been written for repair.
     """
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = materialize(parse_export(lines).withColumn("line_text", text_if_rejected))
-    rejected = rejects.overwrite(rejected_lines(parsed))
+    parsed = export.store(parse_export(export))
+    rejected = rejected_lines(parsed)
+    _quarantine(rejected, parsed.select("file_name").distinct(), rejects)
     if rejected_count := rejected.count():
         log.warning("Set %d unreadable lines aside in %s", rejected_count, rejects.path)
     if strict:
@@ -32,11 +36,24 @@ def sort_out_lines(lines: DataFrame, rejects: Table, strict: bool = False) -> Da
     return accepted_lines(parsed)
 
 
-def replay_export(lines: DataFrame, topic: WritableTopic, rejects: Table, strict: bool = False) -> DataFrame:
+def replay_export(export: Export, topic: WritableTopic, rejects: Table, strict: bool = False) -> DataFrame:
     """Publish one JSON message per accepted line, and return those lines with their `message`.
 
     Publishing is at-least-once: replaying an export twice sends its events twice.
     """
-    messages = sort_out_lines(lines, rejects, strict).withColumn("message", event_json())
+    messages = sort_out_lines(export, rejects, strict).withColumn("message", event_json())
     topic.publish(messages)
     return messages
+
+
+def _quarantine(rejected: DataFrame, read_files: DataFrame, rejects: Table) -> None:
+    if not files.holds_data(rejects.spark, rejects.path):
+        rejects.overwrite(rejected)
+        return
+    replace(rejects, schema=rejected.schema.toDDL()).require_columns()
+    earlier = rejects.read()
+    if earlier.join(read_files, "file_name", "left_semi").isEmpty():
+        rejects.append(rejected)
+    else:
+        # The copy stays in the work folder, so a crash while the table is replaced loses nothing for good.
+        rejects.overwrite(materialize(earlier.join(read_files, "file_name", "left_anti").unionByName(rejected)))

@@ -12,7 +12,7 @@ from shopsignal.operators.lookup import lookup_join
 from shopsignal.sources.workspace import materialize
 
 BLOCK = "block_no"
-_POSITION = "_position"
+POSITION = "_position"
 
 
 def range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -27,16 +27,21 @@ def range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
 def number_rows(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Add `row_no` (from 1) and `group_rows` within each group. `order` must leave no ties."""
     ordered = range_blocks(rows, *keys, *order).sortWithinPartitions(*keys, *order)
-    return number_block_rows(ordered, keys)
+    return number_placed_rows(with_position(ordered), keys)
 
 
-def number_block_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `number_rows`, for rows whose blocks each lie unbroken and in order within one partition.
+def with_position(rows: DataFrame) -> DataFrame:
+    """Note the order of rows whose blocks each lie unbroken and in order within one partition."""
+    return rows.withColumn(POSITION, F.monotonically_increasing_id())
+
+
+def number_placed_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `number_rows`, in the order that `with_position` has noted.
 
     Only the blocks' sizes are shuffled; a row's number is its place in its block plus their sum so far.
     """
-    placed = materialize(rows.withColumn(_POSITION, F.monotonically_increasing_id()))
-    blocks = placed.groupBy(*keys, BLOCK).agg(F.max(_POSITION).alias("last"), F.count("*").alias("size"))
+    placed = materialize(rows)
+    blocks = placed.groupBy(*keys, BLOCK).agg(F.max(POSITION).alias("last"), F.count("*").alias("size"))
     group = Window.partitionBy(*keys)
     shifts = blocks.select(
         *keys,
@@ -45,9 +50,9 @@ def number_block_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("size").over(group).alias("group_rows"),
     )
     return (
-        lookup_join(placed, shifts, [*keys, BLOCK])
-        .withColumn("row_no", F.col(_POSITION) + F.col("_shift"))
-        .drop(BLOCK, _POSITION, "_shift")
+        lookup_join(placed, materialize(shifts), [*keys, BLOCK])
+        .withColumn("row_no", F.col(POSITION) + F.col("_shift"))
+        .drop(BLOCK, POSITION, "_shift")
     )
 
 

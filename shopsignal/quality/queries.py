@@ -6,6 +6,7 @@ from shopsignal.ingest.exports import accepted_lines, parse_export
 from shopsignal.quality.audits import daily_quality, reconcile, unlikely_sessions
 from shopsignal.quality.repairs import backfill, compact_by_day, deduplicate
 from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from shopsignal.sources.exports import LineTable
 from shopsignal.sources.tables import DataFolder
 from shopsignal.sources.workspace import materialize, new_table
 
@@ -23,7 +24,7 @@ def suspect_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_export_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the event table with the CSV export, day by day."""
     data = DataFolder(spark, data_dir)
-    exported = accepted_lines(parse_export(data.export_lines.read())).select(*EVENT_COLUMNS)
+    exported = accepted_lines(parse_export(LineTable(data.export_lines.read()))).select(*EVENT_COLUMNS)
     return reconcile(materialize(exported), data.events.read())
 
 
@@ -37,7 +38,7 @@ def backfill_events_from_export(spark: SparkSession, data_dir: str) -> DataFrame
     data = DataFolder(spark, data_dir)
     events = new_table(spark, "events", EVENT_SCHEMA)
     events.overwrite(data.events.read())
-    return backfill(data.export_lines.read(), events, new_table(spark, "rejected-lines"))
+    return backfill(LineTable(data.export_lines.read()), events, new_table(spark, "rejected-lines"))
 
 
 def compact_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shopsignal.operators.events import distinct_events
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.quality.audits import copies_on_each_side
 from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from shopsignal.sources.exports import Export
 from shopsignal.sources.tables import Table
 from shopsignal.sources.workspace import materialize
 
@@ -21,7 +22,7 @@ def deduplicate(events: Table, repaired: Table) -> DataFrame:
     return repaired.overwrite(distinct_events(events.read()))
 
 
-def backfill(lines: DataFrame, events: Table, rejects: Table) -> DataFrame:
+def backfill(export: Export, events: Table, rejects: Table) -> DataFrame:
     """Append, once each, the exported events that the table lacks, and return them.
 
     Stored rows are never touched, and a second run finds nothing to add. In a table that
@@ -29,7 +30,7 @@ def backfill(lines: DataFrame, events: Table, rejects: Table) -> DataFrame:
     """
     rejects.require_apart_from(events)
     stored = events.read()
-    copies = copies_on_each_side(sort_out_lines(lines, rejects), stored)
+    copies = copies_on_each_side(sort_out_lines(export, rejects), stored)
     missing = materialize(copies.where(F.col("stored") == 0).select(*EVENT_COLUMNS))
     if missing.isEmpty():
         return missing

@@ -1,28 +1,57 @@
-"""CSV export files as numbered lines."""
+"""A CSV export as lines: files of it, or a table that holds them numbered.
+
+Both give `lines` and `headers` with `file_name` and `line_text`. `store` writes rows that were derived one
+for one from `lines`, and returns them with their `line_no`, which starts from 1 in each file.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.errors import MissingSourceError
-from shopsignal.operators.blocks import BLOCK, number_block_rows
+from shopsignal.operators.blocks import BLOCK, POSITION, number_placed_rows, with_position
 from shopsignal.sources import files
+from shopsignal.sources.workspace import materialize
+
+
+@dataclass(frozen=True)
+class LineTable:
+    lines: DataFrame
+
+    def headers(self) -> DataFrame:
+        return self.lines.where(F.col("line_no") == 1)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_no` (from 1) and `line_text` of the files at a path, folder or glob pattern.
+class ExportFiles:
+    """The files at a path, folder or glob pattern.
 
-    A large file is read by many tasks at once; each numbers its own stretch of the file.
+    A large file is read by many tasks at once. Its lines get their numbers from the sizes of those tasks'
+    blocks once they are stored, so the raw text is never copied.
     """
-    matches = files.matching(spark, path)
-    if not matches:
-        raise MissingSourceError(f"there is no export at {path}")
-    lines = spark.read.text(matches).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.col("value").alias("line_text"),
-    )
-    if lines.isEmpty():
-        raise MissingSourceError(f"the export at {path} has no lines")
-    return number_block_rows(lines, ["file_name"]).select(
-        "file_name", F.col("row_no").alias("line_no"), "line_text"
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        matches = files.matching(spark, path)
+        if not matches:
+            raise MissingSourceError(f"there is no export at {path}")
+        self._blocks = spark.read.text(matches).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias(BLOCK),
+            F.col("value").alias("line_text"),
+        )
+        if self._blocks.isEmpty():
+            raise MissingSourceError(f"the export at {path} has no lines")
+        self.lines = with_position(self._blocks)
+
+    def headers(self) -> DataFrame:
+        first_blocks = with_position(self._blocks.where(F.col(BLOCK) == 0))
+        return first_blocks.groupBy("file_name").agg(F.min_by("line_text", POSITION).alias("line_text"))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return number_placed_rows(rows, ["file_name"]).withColumnRenamed("row_no", "line_no")
+
+
+Export = LineTable | ExportFiles

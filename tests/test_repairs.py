@@ -9,6 +9,7 @@ from shopsignal.quality.queries import compact_events_by_day
 from shopsignal.quality.repairs import backfill, compact_by_day
 from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from shopsignal.session import overridden
+from shopsignal.sources.exports import LineTable
 from shopsignal.sources.tables import DataFolder, Table
 from shopsignal.sources.topics import ArchivedTopic
 from shopsignal.streaming.ingest import start_ingest
@@ -45,8 +46,8 @@ def test_a_backfill_adds_to_daily_folders_and_a_second_run_adds_nothing(spark, r
     assert_same_table(copy.read().select(*EVENT_COLUMNS), stored_table(rough_dir, "events_raw"))
 
     missing, rejects = sql_result("backfill_events_from_export", rough_dir), Table(spark, f"{tmp_path}/rejects")
-    assert_same_table(backfill(data.export_lines.read(), copy, rejects), missing)
-    assert backfill(data.export_lines.read(), copy, rejects).isEmpty()
+    assert_same_table(backfill(LineTable(data.export_lines.read()), copy, rejects), missing)
+    assert backfill(LineTable(data.export_lines.read()), copy, rejects).isEmpty()
     assert copy.read().count() == data.events.read().count() + missing.num_rows
     assert_same_table(rejects.read(), sql_result("export_rejected_lines", rough_dir))
 
@@ -55,4 +56,4 @@ def test_a_backfill_refuses_a_table_that_a_stream_fills(spark, rough_dir, tmp_pa
     data, events = DataFolder(spark, rough_dir), Table(spark, f"{tmp_path}/events", EVENT_SCHEMA)
     await_all(start_ingest(ArchivedTopic(data.messages), events, Schedule(f"{tmp_path}/checkpoint")))
     with pytest.raises(JobError, match="work on a copy"):
-        backfill(data.export_lines.read(), events, Table(spark, f"{tmp_path}/rejects"))
+        backfill(LineTable(data.export_lines.read()), events, Table(spark, f"{tmp_path}/rejects"))

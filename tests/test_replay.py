@@ -5,6 +5,7 @@ import json
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from shopsignal.errors import BadExportError, MissingSourceError
 from shopsignal.functions.csv_cells import parse_decimal, parse_integer, split_cells, unquote
-from shopsignal.ingest.exports import accepted_lines, parse_export
 from shopsignal.ingest.messages import decode_messages
 from shopsignal.ingest.queries import replay_export_to_topic
-from shopsignal.ingest.replay import replay_export
+from shopsignal.ingest.replay import replay_export, sort_out_lines
 from shopsignal.schemas import EVENT_COLUMNS
 from shopsignal.session import overridden
-from shopsignal.sources.exports import read_export_lines
+from shopsignal.sources import workspace
+from shopsignal.sources.exports import ExportFiles, LineTable
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import MessageFolder
 from tests.helpers import assert_same_rows, assert_same_table, evaluate, frame, sql_result
@@ -29,9 +30,9 @@ def cells(line):
     return F.transform(split_cells(line), unquote)
 
 
-def export(spark, *texts):
-    rows = [{"file_name": "a.csv", "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
-    return frame(spark, "export_lines", rows)
+def export(spark, *texts, name="a.csv"):
+    rows = [{"file_name": name, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    return LineTable(frame(spark, "export_lines", rows))
 
 
 def published(folder: Path) -> list[dict]:
@@ -94,7 +95,7 @@ def test_files_are_read_under_their_own_headers_however_they_are_split(spark, tm
     (tmp_path / "large.csv").write_bytes("\r\n".join(large).encode())
     (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"price,user_id\n\n0.5,3\n"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        accepted = accepted_lines(parse_export(read_export_lines(spark, str(tmp_path))))
+        accepted = sort_out_lines(ExportFiles(spark, f"{tmp_path}/*.csv*"), Table(spark, f"{tmp_path}/rejects"))
         expected = [(number, number, 0.5) for number in (3, *range(2, 3_001))]
         assert_same_rows(accepted.select("line_no", "user_id", "price"), expected)
 
@@ -102,4 +103,23 @@ def test_files_are_read_under_their_own_headers_however_they_are_split(spark, tm
 def test_a_missing_or_empty_export_is_reported(spark, tmp_path):
     for path in (tmp_path / "absent.csv", tmp_path):
         with pytest.raises(MissingSourceError):
-            read_export_lines(spark, str(path))
+            ExportFiles(spark, str(path))
+
+
+def test_a_replay_replaces_only_the_rejects_of_its_own_files(spark, tmp_path):
+    rejects = Table(spark, f"{tmp_path}/rejects")
+    for name, cell in (("a.csv", "x"), ("b.csv", "y"), ("clean.csv", "1"), ("b.csv", "y")):
+        sort_out_lines(export(spark, "price", cell, name=name), rejects, strict=name == "clean.csv")
+    assert_same_rows(rejects.read().select("file_name", "line_text"), [("a.csv", "x"), ("b.csv", "y")])
+    sort_out_lines(export(spark, "price", "2", name="a.csv"), rejects)
+    assert_same_rows(rejects.read().select("file_name", "line_text"), [("b.csv", "y")])
+
+
+def test_a_replay_stores_one_copy_of_its_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/work")
+    (tmp_path / "a.csv").write_text("\n".join(["user_id", *map(str, range(999))]))
+    topic, rejects = MessageFolder(spark, f"{tmp_path}/topic"), Table(spark, f"{tmp_path}/rejects")
+    replay_export(ExportFiles(spark, f"{tmp_path}/a.csv"), topic, rejects)
+    assert len(published(tmp_path / "topic")) == 999
+    # Beside the lines there is one row for the file's header and one for its only block.
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("work/**/*.parquet")) == 1_002
