@@ -14,6 +14,7 @@ from shopsignal.functions.events import SECOND, has_session
 from shopsignal.functions.times import utc_date, utc_monday
 from shopsignal.functions.totals import finished_features, has_finite_features
 from shopsignal.model.scoring import distinct_requests
+from shopsignal.operators.lookup import salted_join
 from shopsignal.operators.ranks import holds_quantile, label_counts, ranked_values, roc_areas
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import materialize
@@ -124,7 +125,7 @@ def serving_skew(requests: DataFrame, events: DataFrame, tolerance: float = 0.00
     stored = totals_as_of(sent, events).select(
         "user_session", SECOND, F.isnull("first_second").alias("unseen"), F.struct(*finished_features()).alias("own")
     )
-    gaps = sent.join(stored, ["user_session", SECOND]).select(
+    gaps = salted_join(sent, stored, ["user_session", SECOND]).select(
         utc_date(F.col(SECOND)).alias("request_date"),
         "unseen",
         *((F.col(name) - F.col("own")[name]).alias(name) for name in FEATURE_COLUMNS),

@@ -1,5 +1,7 @@
 """What became of the predictions that were, or would have been, made while sessions were live."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from shopsignal.model.past_versions import accuracy, with_answer_of_its_time
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
 from shopsignal.model.scoring import Scorer
 from shopsignal.operators.events import timed_session_events
+from shopsignal.operators.lookup import salted_join
+from shopsignal.operators.ranks import score_counts
 from shopsignal.operators.scan import Scan, Span, scan_at
+from shopsignal.sources.workspace import materialize
 
 
 def timed_requests(requests: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def with_outcome(requests: DataFrame, purchases: DataFrame, horizon: int) -> Dat
     # Purchases fall on whole seconds, so a request's fraction of a second never changes its outcome.
     next_purchases = scan_at(requests, purchases, "user_session", bought_at=Scan(F.min, SECOND, Span.AFTER))
     in_time = F.when(F.col("bought_at") <= F.col(SECOND) + horizon, F.col("bought_at"))
-    return requests.join(next_purchases, ["user_session", SECOND]).select(
+    return salted_join(requests, next_purchases, ["user_session", SECOND]).select(
         *requests.columns,
         in_time.isNotNull().cast("int").alias("outcome"),
         F.timestamp_seconds(in_time).alias("first_purchase_time"),
@@ -36,16 +41,29 @@ def with_outcome(requests: DataFrame, purchases: DataFrame, horizon: int) -> Dat
 
 
 def served_accuracy(
-    requests: DataFrame, events: DataFrame, registry: Registry, horizon: int = HOUR, name: str = PURCHASE_MODEL
+    requests: DataFrame,
+    events: DataFrame,
+    registry: Registry,
+    horizon: int = HOUR,
+    name: str = PURCHASE_MODEL,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """How each version's answers held up against the purchases of the following `horizon` seconds.
 
     The area logged in training is measured on finished sessions. This one is what callers really got.
+    Events are taken as complete up to `as_of`, by default the time of the last request. A request whose
+    horizon runs past that has no outcome yet, and only adds to `pending_count`.
     """
+    known_until = requests.agg(F.unix_seconds(F.coalesce(F.lit(as_of), F.max("received_at")))).first()[0]
     valid = timed_requests(requests.where(has_finite_features())).distinct()
-    labelled = with_outcome(valid, timed_purchases(events), horizon).withColumnRenamed("outcome", "label")
-    answered = with_answer_of_its_time(labelled, registry, name).where(F.isnotnull("model_version"))
-    return accuracy(answered, "model_version")
+    answered = with_answer_of_its_time(valid, registry, name).where(F.isnotnull("model_version"))
+    label = F.when(F.col(SECOND) + horizon <= F.lit(known_until), F.col("outcome")).alias("label")
+    outcomes = with_outcome(answered, timed_purchases(events), horizon)
+    labelled = materialize(outcomes.select("model_version", "probability", label))
+
+    pending = labelled.groupBy("model_version").agg(F.count_if(F.isnull("label")).alias("pending_count"))
+    counts = score_counts(labelled, ["model_version"], "probability")
+    return accuracy(counts, "model_version").join(pending, "model_version")
 
 
 def warning_times(events: DataFrame, scorer: Scorer) -> DataFrame:

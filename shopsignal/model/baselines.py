@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopsignal.errors import MissingLabelError
+from shopsignal.errors import JobError, MissingLabelError
 from shopsignal.functions.totals import is_training_row
 from shopsignal.model.splits import SEED
 from shopsignal.model.training import fit_pipeline, side_by_side
@@ -15,21 +15,20 @@ from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.workspace import literal_rows, materialize
 
 _TERM_SCHEMA = "term string, coefficient double, row_count bigint, mean_log_loss double"
-_MAX_NEWTON_STEPS = 10
+MAX_NEWTON_STEPS = 50
 _SETTLED_STEP = 1e-9
 
-# In standard deviations.
-_CELL_WIDTH = 0.1
-_SEEDING_ROWS = 50_000
-
 
 def _log_features(features: DataFrame) -> DataFrame:
     logs = {name: F.log1p(F.greatest(F.col(name), F.lit(0))) for name in FEATURE_COLUMNS}
     return features.where(is_training_row()).withColumns(logs)
 
 
-def logistic_terms(features: DataFrame, penalty: float = 0.005) -> DataFrame:
-    """The intercept and weights that minimise mean log loss plus `penalty` times the squared weights."""
+def logistic_terms(features: DataFrame, penalty: float = 0.005, max_steps: int = MAX_NEWTON_STEPS) -> DataFrame:
+    """The intercept and weights that minimise mean log loss plus `penalty` times the squared weights.
+
+    Fails if they have not settled after `max_steps` steps of Newton's method.
+    """
     rows = _log_features(features)
     if not all(rows.agg(*label_counts()).first()):
         raise MissingLabelError("a logistic regression needs sessions of both labels")
@@ -40,12 +39,14 @@ def logistic_terms(features: DataFrame, penalty: float = 0.005) -> DataFrame:
 
     # L-BFGS stalls a few digits short of the minimum. Newton steps double the digits with each pass.
     ridge = np.diag([0.0, *[2 * penalty] * len(FEATURE_COLUMNS)])
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(max_steps):
         fit = _loss_and_derivatives(rows, terms.tolist())
         step = np.linalg.solve(np.array(fit.hessian) + ridge, np.array(fit.gradient) + ridge @ terms)
         terms -= step
         if np.abs(step).max() < _SETTLED_STEP:
             break
+    else:
+        raise JobError(f"the logistic regression has not settled after {max_steps} Newton steps")
     names = ("intercept", *FEATURE_COLUMNS)
     results = [(name, value, fit.row_count, fit.loss) for name, value in zip(names, terms.tolist())]
     return literal_rows(features.sparkSession, results, _TERM_SCHEMA)
@@ -75,13 +76,11 @@ def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 4)
     k-means can settle in a poor division, so it starts `restarts` times and the tightest result is kept.
     """
     points = _standardised(_log_features(features))
-    session_count = points.count()
-    if not session_count:
+    if points.isEmpty():
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
-        cells = materialize(_grid_cells(points, session_count))
-        starts = [KMeans(k=segments, tol=0.01, weightCol="weight", seed=SEED + start) for start in range(restarts)]
-        fits = side_by_side(points.sparkSession, lambda start: fit_pipeline(start, cells), starts)
+        starts = [KMeans(k=segments, tol=0.01, maxIter=100, seed=SEED + start) for start in range(restarts)]
+        fits = side_by_side(points.sparkSession, lambda start: fit_pipeline(start, points), starts)
         best = min(fits, key=lambda fit: fit.stages[-1].summary.trainingCost)
         assigned = best.transform(points).select(*points.columns, F.col("prediction").alias("segment_no"))
 
@@ -97,19 +96,6 @@ def segment_sessions(features: DataFrame, segments: int = 6, restarts: int = 4)
     )
 
 
-def _grid_cells(points: DataFrame, session_count: int) -> DataFrame:
-    """The mean point of each cell of a fine grid, with a `weight` that stands for all of its sessions.
-
-    k-means passes over its input many times, and the number of cells hardly grows with the sessions.
-    Its seeding ignores weights, so a crowded cell shares its weight among several equal rows.
-    """
-    cell = F.array(*(F.floor(F.col(name) / _CELL_WIDTH) for name in FEATURE_COLUMNS))
-    cells = points.groupBy(cell).agg(*(F.avg(name).alias(name) for name in FEATURE_COLUMNS), F.count("*").alias("size"))
-    copies = F.ceil(F.col("size") * min(1, _SEEDING_ROWS / session_count))
-    weights = F.array_repeat(F.col("size") / copies, copies.cast("int"))
-    return cells.select(*FEATURE_COLUMNS, F.explode(weights).alias("weight"))
-
-
 def _standardised(rows: DataFrame) -> DataFrame:
     """Scale each feature to mean 0 and standard deviation 1; a constant feature becomes 0."""
     moments = rows.agg(

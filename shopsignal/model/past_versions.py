@@ -1,11 +1,11 @@
 """Scoring with every version that a model has had.
 
-A registry that is retrained into all day grows without limit, so its forests are loaded a few at a time.
+A registry that is retrained into all day grows without limit. Its forests are therefore taken in passes of
+about `pass_nodes` tree nodes, and the result of a pass is stored before the next one is loaded.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,44 +16,52 @@ from shopsignal.model.forest import chosen_probability, predicted_purchase, prob
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
 from shopsignal.model.scoring import distinct_requests
 from shopsignal.operators.ranks import roc_areas, score_counts
+from shopsignal.sources.workspace import materialize_in_turn
 
-VERSIONS_PER_PASS = 100
+# Forests travel to every executor. This many nodes take about 20 MB.
+PASS_NODES = 500_000
 
 # Scores that differ only by the order in which trees were added up should tie.
-_COMPARED_DECIMALS = 9
+COMPARED_DECIMALS = 9
+
+# Each forest adds a score to every row of a batch, so even a tiny one counts as this many nodes.
+_LEAST_NODES = 2_000
 
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def answer_as_of_arrival(
-    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, per_pass: int = VERSIONS_PER_PASS
+    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, pass_nodes: int = PASS_NODES
 ) -> DataFrame:
     """Answer each distinct request with the version that was the latest when it was received."""
-    answered = with_answer_of_its_time(distinct_requests(requests, "received_at"), registry, name, per_pass)
+    answered = with_answer_of_its_time(distinct_requests(requests, "received_at"), registry, name, pass_nodes)
     return answered.select("request_id", "model_version", "probability", predicted_purchase(F.col("probability")))
 
 
 def with_answer_of_its_time(
-    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, per_pass: int = VERSIONS_PER_PASS
+    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, pass_nodes: int = PASS_NODES
 ) -> DataFrame:
     """Add the `model_version` in service at `received_at`, and its `probability` for finite features."""
-    received = F.unix_micros("received_at")
-    eras = _in_passes(_reigns(registry.versions(name)), per_pass)
-    limits = pairwise([_EARLIEST, *(reigns[0].since for reigns in eras[1:]), _LATEST])
-    parts = (
-        _answered(requests.where((start <= received) & (received < end)), reigns, registry)
-        for reigns, (start, end) in zip(eras, limits)
-    )
-    return reduce(DataFrame.union, parts)
+
+    def eras() -> Iterator[DataFrame]:
+        received, start = F.unix_micros("received_at"), _EARLIEST
+        for reigns, following in pairwise(chain(_in_passes(_reigns(registry, name), pass_nodes), [None])):
+            end = following[0].since if following else _LATEST
+            yield _answered(requests.where((start <= received) & (received < end)), reigns, registry)
+            start = end
+
+    return materialize_in_turn(eras())
 
 
 def backtest(
-    features: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, per_pass: int = VERSIONS_PER_PASS
+    features: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, pass_nodes: int = PASS_NODES
 ) -> DataFrame:
-    """How every registered version does on a labelled feature table, from one scan per `per_pass` versions."""
+    """How every registered version does on a labelled feature table, from one scan per pass."""
     versions, sessions = registry.versions(name).select("run_id", "model_version"), features.where(is_training_row())
-    parts = (_scored_by_each(sessions, runs, registry) for runs in _in_passes(versions.collect(), per_pass))
-    return versions.join(accuracy(reduce(DataFrame.union, parts), "run_id"), "run_id", "left").select(
+    passes = _in_passes(registry.with_sizes(versions, "run_id"), pass_nodes)
+    scored = (_scored_by_each(sessions, runs, registry) for runs in passes)
+    counts = materialize_in_turn(score_counts(part, ["run_id"], "probability") for part in scored)
+    return versions.join(accuracy(counts, "run_id"), "run_id", "left").select(
         "run_id",
         "model_version",
         or_zero("scored_count").alias("session_count"),
@@ -64,20 +72,18 @@ def backtest(
 
 
 def changed_answers(
-    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, per_pass: int = VERSIONS_PER_PASS
+    requests: DataFrame, registry: Registry, name: str = PURCHASE_MODEL, pass_nodes: int = PASS_NODES
 ) -> DataFrame:
     """For each version, how its answers to the same valid requests differ from its predecessor's.
 
     This needs no outcomes, so it shows what callers will notice as soon as a version is registered.
     """
     versions = registry.versions(name).groupBy("model_version").agg(F.max("run_id").alias("run_id"))
-    steps = list(pairwise(sorted(versions.collect())))
+    passes = _in_passes(registry.with_sizes(versions, "model_version"), pass_nodes)
     valid = distinct_requests(requests.where(has_finite_features()))
-    parts = (_before_and_after(valid, some_steps, registry) for some_steps in _in_passes(steps, per_pass))
-
     before, after = F.col("before"), F.col("after")
-    return (
-        reduce(DataFrame.union, parts)
+    return materialize_in_turn(
+        _before_and_after(valid, [*earlier[-1:], *runs], registry)
         .groupBy("model_version", "previous_version")
         .agg(
             F.count("*").alias("request_count"),
@@ -86,20 +92,18 @@ def changed_answers(
             F.avg(after - before).alias("mean_change"),
             F.avg(F.abs(after - before)).alias("mean_absolute_change"),
         )
+        for earlier, runs in pairwise(chain([[]], passes))
     )
 
 
-def accuracy(scored: DataFrame, key: str) -> DataFrame:
-    """Per `key`, how well `probability` predicts `label`: hits, false alarms, Brier score and ROC area."""
+def accuracy(counts: DataFrame, key: str) -> DataFrame:
+    """Per `key` of `score_counts`, how well the scores predict: hits, false alarms, Brier score and ROC area."""
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    # Rounding is slow, and a forest gives few distinct scores, so they are counted first.
-    counts = (
-        score_counts(scored, [key], "probability")
-        .groupBy(key, F.round(score, _COMPARED_DECIMALS).alias("score"))
-        .agg(F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives"))
+    rounded = counts.groupBy(key, F.round(score, COMPARED_DECIMALS).alias("score")).agg(
+        F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")
     )
     return roc_areas(
-        counts,
+        rounded,
         [key],
         true_positives=positives * predicted_purchase(score),
         false_positives=negatives * predicted_purchase(score),
@@ -110,24 +114,33 @@ def accuracy(scored: DataFrame, key: str) -> DataFrame:
         positives.alias("purchases"),
         "true_positives",
         "false_positives",
-        (F.col("squared_error") / (positives + negatives)).alias("brier_score"),
+        F.try_divide("squared_error", positives + negatives).alias("brier_score"),
         "roc_auc",
     )
 
 
-def _in_passes(items: list, per_pass: int) -> list[list]:
-    """The items in consecutive groups; always at least one group."""
-    return [items[start : start + per_pass] for start in range(0, len(items), per_pass)] or [[]]
+def _in_passes(runs: Iterable[Row], pass_nodes: int) -> Iterator[list[Row]]:
+    """The runs in consecutive groups, at least one. A forest larger than `pass_nodes` is a group by itself."""
+    group, nodes = [], 0
+    for run in runs:
+        size = max(run.node_count, _LEAST_NODES)
+        if group and nodes + size > pass_nodes:
+            yield group
+            group, nodes = [], 0
+        group.append(run)
+        nodes += size
+    yield group
 
 
-def _reigns(versions: DataFrame) -> list[Row]:
+def _reigns(registry: Registry, name: str) -> Iterator[Row]:
     """The runs that were ever the latest version, in order, each with the microsecond `since` when."""
-    registered = versions.select(F.unix_micros("registered_at").alias("since"), "model_version", "run_id")
-    reigns = []
-    for run in sorted(registered.where(F.isnotnull("since")).collect()):
-        if not reigns or (run.model_version, run.run_id) > (reigns[-1].model_version, reigns[-1].run_id):
-            reigns.append(run)
-    return reigns
+    since = F.unix_micros("registered_at").alias("since")
+    registered = registry.versions(name).select(since, "model_version", "run_id").where(F.isnotnull("since"))
+    latest = None
+    for run in registry.with_sizes(registered, *registered.columns):
+        if latest is None or (run.model_version, run.run_id) > (latest.model_version, latest.run_id):
+            latest = run
+            yield run
 
 
 def _answered(requests: DataFrame, reigns: Sequence[Row], registry: Registry) -> DataFrame:
@@ -148,15 +161,15 @@ def _scored_by_each(sessions: DataFrame, runs: Sequence[Row], registry: Registry
     return scored.withColumn("run_id", _at_position([run.run_id for run in runs], "bigint"))
 
 
-def _before_and_after(requests: DataFrame, steps: Sequence[tuple[Row, Row]], registry: Registry) -> DataFrame:
-    """One row per request and step from one version to the next, with both versions' probability."""
-    runs = [*(earlier for earlier, _ in steps[:1]), *(later for _, later in steps)]
+def _before_and_after(requests: DataFrame, runs: Sequence[Row], registry: Registry) -> DataFrame:
+    """One row per request and step from one of the runs to the next, with both versions' probability."""
+    versions = [run.model_version for run in runs]
     return (
         requests.select(_scores(runs, registry).alias("scores"))
-        .select("scores", F.posexplode(F.slice("scores", 2, len(steps))).alias("position", "after"))
+        .select("scores", F.posexplode(F.slice("scores", 2, len(runs))).alias("position", "after"))
         .select(
-            _at_position([later.model_version for _, later in steps], "int").alias("model_version"),
-            _at_position([earlier.model_version for earlier, _ in steps], "int").alias("previous_version"),
+            _at_position(versions[1:], "int").alias("model_version"),
+            _at_position(versions, "int").alias("previous_version"),
             F.get("scores", F.col("position")).alias("before"),
             "after",
         )

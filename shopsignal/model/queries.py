@@ -8,6 +8,7 @@ from shopsignal.features.sessions import features_by_session
 from shopsignal.model.baselines import logistic_terms, segment_sessions
 from shopsignal.model.diagnostics import feature_importance, score_later_sessions, train_on_openings
 from shopsignal.model.past_versions import answer_as_of_arrival, backtest, changed_answers
+from shopsignal.model.promotion import promote_if_better
 from shopsignal.model.registry import Registry, latest_versions
 from shopsignal.model.scoring import Scorer, answer_requests, explain_requests
 from shopsignal.model.selection import challenge_with_boosting, cross_validate
@@ -47,6 +48,12 @@ def train_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_register(_labeled(spark, data_dir), _new_registry(spark)).scored_sessions()
 
 
+def promote_model_if_better(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a candidate, and add it to a copy of the registry only if it beats the latest version."""
+    registry = Registry(spark, data_dir).fork(new_folder(spark, "registry"))
+    return promote_if_better(_labeled(spark, data_dir), registry)
+
+
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest version of every model name, with its settings and metric."""
     return latest_versions(Registry(spark, data_dir).runs())

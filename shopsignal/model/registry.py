@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.ml import Model, PipelineModel
@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 # The name under which the purchase model is registered and looked up.
 PURCHASE_MODEL = "PurchasePredictionModel"
 
-# Forests travel to every executor. This many nodes take about 80 MB.
-_MAX_LOADED_NODES = 2_000_000
+# The experiment that runs are recorded under unless they name another.
+DEFAULT_EXPERIMENT = "ecommerce_purchase_prediction"
 
 _PIPELINES = "pipelines"
 
@@ -43,14 +43,16 @@ class Registry:
     """A folder with the tables `model_runs`, `forest_nodes` and `model_trials`, and saved pipelines.
 
     Everything is only ever appended. A run's row is written last, so a run that dies halfway is never
-    seen. Should two trainings claim one version at once, the higher run id counts.
+    seen. Should two trainings claim one version at once, the higher run id counts. New runs are recorded
+    under `experiment`.
     """
 
     spark: SparkSession
     path: str
+    experiment: str = DEFAULT_EXPERIMENT
 
     def runs(self) -> DataFrame:
-        """All runs; a failed one has no version."""
+        """All runs; one that failed, or whose model was turned down, has no version."""
         table = self._runs()
         return table.read() if table.exists() else literal_rows(self.spark, [], RUN_SCHEMA)
 
@@ -68,14 +70,18 @@ class Registry:
             raise NoModelError(f"no version of {name} is registered in {self.path}")
         return run
 
+    def with_sizes(self, runs: DataFrame, *order: str) -> Iterator[Row]:
+        """Some of the runs, in order and a few at a time, each with the `node_count` of its forest."""
+        if not self._nodes().exists():
+            return runs.withColumn("node_count", F.lit(0)).orderBy(*order).toLocalIterator()
+        sizes = self._nodes().read().groupBy("run_id").agg(F.count("*").alias("node_count"))
+        return runs.join(sizes, "run_id", "left").fillna({"node_count": 0}).orderBy(*order).toLocalIterator()
+
     def forests(self, run_ids: Sequence[int]) -> list[Forest]:
-        """The forests of these runs, in the same order."""
+        """The forests of these runs, in the same order. They are held in memory; see `with_sizes`."""
         if not run_ids:
             return []
-        wanted = self._nodes().read().where(F.col("run_id").isin(list(run_ids)))
-        nodes = wanted.limit(_MAX_LOADED_NODES + 1).toArrow().to_pandas()
-        if len(nodes) > _MAX_LOADED_NODES:
-            raise JobError(f"the forests of runs {run_ids} have more than {_MAX_LOADED_NODES} nodes")
+        nodes = self._nodes().read().where(F.col("run_id").isin(list(run_ids))).toArrow().to_pandas()
         by_run = dict(iter(nodes.groupby("run_id")))
         if missing := set(run_ids) - set(by_run):
             raise NoModelError(f"{self.path} holds no forest for runs {sorted(missing)}")
@@ -104,14 +110,15 @@ class Registry:
 
         settings = (forest.getOrDefault("numTrees"), forest.getOrDefault("maxDepth"))
         run = (run_id, name, version, model.started_at, datetime.now(timezone.utc), *settings, model.roc_auc)
-        self._runs().append(literal_rows(self.spark, [run], RUN_SCHEMA))
+        self._record(run)
         log.info("Registered version %d of %s, with ROC-AUC %s", version, name, model.roc_auc)
         return version
 
-    def record_failure(self, name: str, started_at: datetime, num_trees: int, max_depth: int) -> None:
-        """Record a run that produced no model. It gets no version."""
-        run = (time.time_ns(), name, None, started_at, None, num_trees, max_depth, None)
-        self._runs().append(literal_rows(self.spark, [run], RUN_SCHEMA))
+    def record_unregistered(
+        self, name: str, started_at: datetime, num_trees: int, max_depth: int, roc_auc: float | None = None
+    ) -> None:
+        """Record a run that failed, or whose model is not to be served. It gets no version."""
+        self._record((time.time_ns(), name, None, started_at, None, num_trees, max_depth, roc_auc))
 
     def record_trials(self, experiment: str, trials: Sequence[tuple[str, int, int, float | None]]) -> None:
         """Record (model kind, trees, depth, ROC area) of models that were fitted only to be compared."""
@@ -123,7 +130,7 @@ class Registry:
         """A new registry that starts with this one's runs and forests."""
         if files.exists(self.spark, path):
             raise JobError(f"{path} already exists")
-        fork = Registry(self.spark, path)
+        fork = replace(self, path=path)
         for source, target in ((self._nodes(), fork._nodes()), (self._runs(), fork._runs())):
             if source.exists():
                 target.append(source.read())
@@ -133,6 +140,9 @@ class Registry:
         """What belongs to the registry. Its folder may hold other tables besides."""
         return [self._runs().path, self._nodes().path, self._trials().path, f"{self.path}/{_PIPELINES}"]
 
+    def _record(self, run: tuple) -> None:
+        self._runs().append(literal_rows(self.spark, [(*run, self.experiment)], RUN_SCHEMA))
+
     def _runs(self) -> Table:
         return Table(self.spark, f"{self.path}/model_runs.parquet", RUN_SCHEMA)
 

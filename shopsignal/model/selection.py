@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.features.profiles import feature_bins
 from shopsignal.functions.totals import is_training_row
-from shopsignal.model.forest import probabilities
-from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry, unregistered_forest
+from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry
 from shopsignal.model.splits import hash_split, md5_bucket, sides
 from shopsignal.model.training import (
     ForestSettings,
@@ -66,21 +65,17 @@ def cross_validate(
 
 
 def _held_out_areas(rows: DataFrame, sizes: Sequence[tuple[int, int]], folds: int) -> dict:
-    """The ROC area of each (trees, depth) on each fold, when fitted on the other folds.
+    """The ROC area of each (trees, depth) on each fold, from a fit of its own on the other folds."""
+    trials = list(product(sizes, range(folds)))
 
-    Trees grow independently and level by level, so the largest forest contains every smaller one.
-    A fold therefore costs one fit and one scoring pass, however many sizes are tried.
-    """
-    spark, largest = rows.sparkSession, ForestSettings(*max(sizes))
-
-    def score_fold(fold: int) -> DataFrame:
+    def score_trial(trial_no: int) -> DataFrame:
+        size, fold = trials[trial_no]
         is_held_out = F.col("fold_no") == fold
-        forest = unregistered_forest(spark, fit_pipeline(largest.estimator(), rows.where(~is_held_out)))
-        scores = probabilities([forest.cut_back(*size, largest.keep_all_leaves) for size in sizes])
-        return rows.where(is_held_out).select("fold_no", "label", F.posexplode(scores).alias("size_no", "probability"))
+        pipeline = fit_pipeline(ForestSettings(*size).estimator(), rows.where(~is_held_out))
+        return with_probability(pipeline, rows.where(is_held_out)).withColumn("trial_no", F.lit(trial_no))
 
-    scored = reduce(DataFrame.union, side_by_side(spark, score_fold, range(folds)))
-    return {(sizes[size_no], fold): area for (size_no, fold), area in roc_auc_by(scored, "size_no", "fold_no").items()}
+    scored = reduce(DataFrame.union, side_by_side(rows.sparkSession, score_trial, range(len(trials))))
+    return {trials[trial_no]: area for (trial_no,), area in roc_auc_by(scored, "trial_no").items()}
 
 
 def challenge_with_boosting(

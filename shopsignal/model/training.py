@@ -24,6 +24,7 @@ from shopsignal.schemas import FEATURE_COLUMNS
 
 # Spares MLlib a pass to count the classes, which would also find just one among rows without a purchase.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_CONCURRENT_FITS = 6
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,8 @@ def fit_pipeline(estimator: Estimator, rows: DataFrame) -> PipelineModel:
 
 
 def side_by_side(spark: SparkSession, fit: Callable, arguments: Sequence) -> list:
-    """`fit` of each of a few arguments, all at once, so that one fit's pauses leave no executor idle."""
-    with ThreadPoolExecutor(len(arguments)) as pool:
+    """`fit` of each argument, several at once, so that one fit's pauses leave no executor idle."""
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), argument) for argument in arguments]
         return [started.result() for started in fits]
 
@@ -112,10 +113,14 @@ def train_forest(features: DataFrame, settings: ForestSettings = ForestSettings(
     """Fit a forest on a random 80% of the usable sessions, and measure it on the other 20%."""
     started_at = datetime.now(timezone.utc)
     split = random_split(features.where(is_training_row()), seed=settings.seed)
-    sizes = require_both_labels(split, "split_name", (TRAIN, TEST))
-    train, test = sides(split)
-    pipeline = fit_pipeline(settings.estimator(), train)
-    roc_auc = held_out_auc(with_probability(pipeline, test))
+    narrow = split.select(*FEATURE_COLUMNS, "label", "split_name").persist()
+    try:
+        sizes = require_both_labels(narrow, "split_name", (TRAIN, TEST))
+        train, test = sides(narrow)
+        pipeline = fit_pipeline(settings.estimator(), train)
+        roc_auc = held_out_auc(with_probability(pipeline, test))
+    finally:
+        narrow.unpersist()
     return Training(FittedModel(pipeline, roc_auc, started_at), split, sizes[TRAIN], sizes[TEST])
 
 
@@ -127,7 +132,7 @@ def train_and_register(
     try:
         training = train_forest(features, settings)
     except Exception:
-        registry.record_failure(name, started_at, settings.num_trees, settings.max_depth)
+        registry.record_unregistered(name, started_at, settings.num_trees, settings.max_depth)
         raise
     registry.register(training.model, name)
     return training

@@ -17,7 +17,7 @@ FEATURE_SCHEMA = (
 SCORE_SCHEMA = "user_session string, run_id bigint, scored_at timestamp, score double, label int"
 RUN_SCHEMA = (
     "run_id bigint, model_name string, model_version int, started_at timestamp, "
-    "registered_at timestamp, num_trees int, max_depth int, logged_auc double"
+    "registered_at timestamp, num_trees int, max_depth int, logged_auc double, experiment_name string"
 )
 NODE_SCHEMA = (
     "run_id bigint, tree_no int, node_no int, feature_index int, threshold double, "

@@ -1,18 +1,24 @@
 """A registered forest answers exactly as the MLlib model that it was saved from."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shopsignal.errors import NoModelError
-from shopsignal.model.forest import contributions, probabilities
+from shopsignal.evaluation.outcomes import served_accuracy
+from shopsignal.model.forest import contributions
 from shopsignal.model.past_versions import answer_as_of_arrival, backtest, changed_answers
-from shopsignal.model.registry import FittedModel, Registry, unregistered_forest
+from shopsignal.model.registry import PURCHASE_MODEL, FittedModel, Registry
 from shopsignal.model.scoring import Scorer, answer_requests
 from shopsignal.model.training import ForestSettings, fit_pipeline, with_probability
+from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.tables import DataFolder
-from tests.helpers import assert_same_rows, assert_same_table, frame, sql_result, utc
+from tests.helpers import arrow_table, assert_same_rows, assert_same_table, frame, sql_result, utc, write_tables
 
 
 @pytest.fixture
@@ -37,24 +43,43 @@ def test_stored_nodes_score_like_the_fitted_model(spark, sessions, tmp_path, set
         np.testing.assert_allclose(probability, rows["fitted"], atol=1e-12)
 
 
-@pytest.mark.parametrize("keep_all_leaves", [False, True])
-def test_a_forest_cut_back_equals_one_grown_less_deep(spark, sessions, keep_all_leaves):
-    deep, shallow = (
-        fit_pipeline(ForestSettings(6, depth, keep_all_leaves=keep_all_leaves).estimator(), sessions)
-        for depth in (7, 3)
+def test_fifty_deep_forests_are_loaded_in_bounded_passes(spark, tmp_path):
+    # Twenty full trees of depth 10 per version. Version v answers v / 100 at every leaf.
+    nodes = pd.MultiIndex.from_product([range(1, 51), range(20), range(2_047)], names=["run_id", "tree_no", "node_no"])
+    nodes = nodes.to_frame(index=False)
+    splits = nodes["node_no"] < 1_023
+    nodes = nodes.assign(
+        feature_index=np.where(splits, 0, -1),
+        threshold=0.0,
+        left_no=np.where(splits, 2 * nodes["node_no"] + 1, -1),
+        right_no=np.where(splits, 2 * nodes["node_no"] + 2, -1),
+        weight_0=100.0 - nodes["run_id"],
+        weight_1=nodes["run_id"],
     )
-    cut = unregistered_forest(spark, deep).cut_back(6, 3, keep_all_leaves)
-    rows = with_probability(shallow, sessions).withColumn("cut", probabilities([cut])[0]).toPandas()
-    np.testing.assert_allclose(rows["cut"], rows["probability"], atol=1e-12)
+    pq.write_table(pa.table(nodes).cast(arrow_table("forest_nodes", []).schema), tmp_path / "forest_nodes.parquet")
+    versions, features = range(1, 51), {"user_session": "s", **dict.fromkeys(FEATURE_COLUMNS, 1)}
+    runs = [{"run_id": v, "model_name": PURCHASE_MODEL, "model_version": v, "registered_at": utc(v)} for v in versions]
+    registry = Registry(spark, write_tables(tmp_path, model_runs=runs))
+    requests = frame(spark, "scoring_requests", [features | {"request_id": v, "received_at": utc(v)} for v in versions])
+    errors = [(v, (v / 100) ** 2) for v in versions]
+
+    with patch.object(Registry, "forests", autospec=True, side_effect=Registry.forests) as loads:
+        tested = backtest(frame(spark, "labeled_sessions", [features | {"label": 0}]), registry)
+        assert_same_rows(tested.select("model_version", "brier_score"), errors)
+        served = served_accuracy(requests, frame(spark, "events_raw", []), registry, as_of=utc(10_000))
+        assert_same_rows(served.select("model_version", "brier_score"), errors)
+        assert_same_rows(answer_as_of_arrival(requests, registry), [(v, v, v / 100, 0) for v in versions])
+        assert_same_rows(changed_answers(requests, registry), [(v, v - 1, 50, 0, 0, 0.01, 0.01) for v in versions[1:]])
+    assert max(len(load.args[1]) for load in loads.call_args_list) == 13
 
 
 def test_versions_may_be_loaded_a_few_at_a_time(spark, rough_dir):
     data, registry = DataFolder(spark, rough_dir), Registry(spark, rough_dir)
-    answers = answer_as_of_arrival(data.requests.read(), registry, per_pass=2)
+    answers = answer_as_of_arrival(data.requests.read(), registry, pass_nodes=4_000)
     assert_same_table(answers, sql_result("score_requests_as_of_version", rough_dir))
-    results = backtest(data.labeled_sessions.read(), registry, per_pass=2)
+    results = backtest(data.labeled_sessions.read(), registry, pass_nodes=4_000)
     assert_same_table(results, sql_result("backtest_registered_versions", rough_dir))
-    changes = changed_answers(data.requests.read(), registry, per_pass=2)
+    changes = changed_answers(data.requests.read(), registry, pass_nodes=4_000)
     assert_same_table(changes, sql_result("answer_changes_by_version", rough_dir))
 
 

@@ -2,20 +2,22 @@
 
 import hashlib
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from shopsignal.errors import MissingLabelError, NoModelError
-from shopsignal.model import queries
+from shopsignal.errors import JobError, MissingLabelError, NoModelError
+from shopsignal.model import queries, selection
 from shopsignal.model.baselines import logistic_terms, segment_sessions
 from shopsignal.model.diagnostics import EARLY_INTENT_MODEL, score_later_sessions, train_on_openings, with_donors
-from shopsignal.model.registry import Registry
+from shopsignal.model.promotion import promote_if_better
+from shopsignal.model.registry import DEFAULT_EXPERIMENT, Registry
 from shopsignal.model.selection import challenge_with_boosting, cross_validate
 from shopsignal.model.splits import random_split, sides
-from shopsignal.model.training import train_and_register, train_forest
+from shopsignal.model.training import fit_pipeline, train_and_register, train_forest
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.tables import DataFolder
 from tests.helpers import (
@@ -105,7 +107,10 @@ def test_without_buyers_nothing_is_registered_but_the_failure_is_recorded(spark,
 
 
 def test_cross_validation_registers_the_best_size(spark, shop_dir, registry):
-    trials = cross_validate(labeled(spark, shop_dir), registry).toPandas()
+    with patch.object(selection, "fit_pipeline", side_effect=fit_pipeline) as fits:
+        trials = cross_validate(labeled(spark, shop_dir), registry).toPandas()
+    fitted = [(fit.args[0].getNumTrees(), fit.args[0].getMaxDepth()) for fit in fits.call_args_list[:-1]]
+    assert sorted(fitted) == [(trees, depth) for trees in (10, 20) for depth in (3, 5, 7) for _ in range(3)]
     sessions = usable_sessions(shop_dir)
     for fold_no, fold in sessions.groupby(sessions["user_session"].map(lambda session: md5_bucket(session, 3))):
         own = trials[trials["fold_no"] == fold_no]
@@ -190,6 +195,25 @@ def test_the_logistic_fit_is_at_the_minimum_of_the_penalised_loss(spark, rough_d
     assert set(terms["row_count"]) == {len(sessions)}
 
 
+def test_a_logistic_fit_that_has_not_settled_fails(spark, rough_dir):
+    with pytest.raises(JobError, match="not settled"):
+        logistic_terms(labeled(spark, rough_dir), max_steps=1)
+
+
+def test_only_a_strictly_better_candidate_is_promoted_but_each_is_recorded(spark, shop_dir, rough_dir, tmp_path):
+    # The rough shop's forests are random, so the first candidate wins. The second is the same as the first.
+    registry = Registry(spark, rough_dir).fork(f"{tmp_path}/registry")
+    first, second = (promote_if_better(labeled(spark, shop_dir), registry).toPandas() for _ in range(2))
+    held_out = sorted(name for name in usable_sessions(shop_dir)["user_session"] if md5_bucket(name, 10) >= 8)
+    for rows, promoted in ((first, True), (second, False)):
+        assert sorted(rows["user_session"]) == held_out
+        assert set(zip(rows["promoted"], rows["serving_version"])) == {(promoted, 11)}
+        for model in ("current", "candidate"):
+            assert np.allclose(rows[f"{model}_auc"], pairwise_auc(rows[f"{model}_probability"].round(9), rows["label"]))
+    recorded = registry.runs().where(f"experiment_name = '{DEFAULT_EXPERIMENT}'").select("model_version", "logged_auc")
+    assert_same_rows(recorded, [(version, float(first["candidate_auc"][0])) for version in (11, None)])
+
+
 def test_segments_are_tight_and_described_by_their_own_means(spark, shop_dir):
     rows = queries.session_segments(spark, shop_dir).toPandas().merge(usable_sessions(shop_dir), validate="1:1")
     logs = np.log1p(rows[FEATURES].clip(lower=0))
