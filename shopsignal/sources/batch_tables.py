@@ -1,7 +1,7 @@
 """Parquet tables that are written batch by batch, and that a repeated batch cannot corrupt."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,47 +12,64 @@ from shopsignal.sources import files
 BATCH_NO = "batch_no"
 
 _COMPLETE = "_SUCCESS"
+_KEY_NOTE = "_keyed_by"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one folder per numbered batch.
+    """A table partitioned by `batch_no`. Each row is written once.
 
-    Writing the last batch again replaces it, and a batch that was cut short stays invisible, which is
-    what `foreachBatch` needs to be exactly-once. With a `key`, a row replaces earlier rows of the same
-    key, so an upsert costs as much as its changed rows however large the table is.
-
-    After `max_batches` batches, the rows from before batch N are saved in `snapshots/N`, and later
-    batches go to `batches/N`. Readers need only these two, so older folders can be left to expire.
+    Writing a batch again replaces it, and a batch that was cut short stays invisible, which is what
+    `foreachBatch` needs to be exactly-once. With a `key`, a row replaces earlier rows of the same key, so
+    an upsert costs as much as its changed rows. The key is noted in the folder, for `Table.read` to find.
+    `schema` is needed only where batches have partitions of their own, since an empty one leaves no file.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    max_batches: int = 200
+    schema: str | None = None
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, schema: str | None = None) -> "BatchTable | None":
+        """The table at `path`, if that was written in batches."""
+        if not files.matching(spark, f"{path}/{BATCH_NO}=*"):
+            return None
+        notes = files.matching(spark, f"{path}/{_KEY_NOTE}/*")
+        return cls(spark, path, notes[0].rpartition("/")[2].split(",") if notes else (), schema)
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
+    def write(self, rows: DataFrame, batch_no: int, partition_by: str | None = None) -> None:
         """Store the next batch, or the last one again. Within it, keys must be unique and not null."""
-        start, stored = self._folders()
-        if stored and _number(stored[-1]) > batch_no:
-            raise JobError(f"batch {batch_no} comes too late: {self.path} already holds batch {_number(stored[-1])}")
-        earlier = [folder for folder in stored if folder != f"{self.path}/batches/{start}/{batch_no}"]
-        if len(earlier) > self.max_batches:
-            start = batch_no
-            self._save(self._current(earlier), f"snapshots/{start}")
-        self._save(rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint")), f"batches/{start}/{batch_no}")
+        # Listing all batches is left to the rare write that does not plainly continue them.
+        if not self._holds(batch_no - 1) or self._holds(batch_no + 1):
+            self.require_no_later_batch(batch_no)
+            if files.holds_data(self.spark, self.path) and not self.found_at(self.spark, self.path):
+                raise JobError(f"{self.path} holds something other than batches of this table")
+            if self.key:
+                files.make_folder(self.spark, f"{self.path}/{_KEY_NOTE}/{','.join(self.key)}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_no), "overwrite", partition_by)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        _, folders = self._folders()
-        if not folders:
+        numbers = self.batch_numbers()
+        if not numbers:
             raise MissingSourceError(f"no batch has been written to {self.path}")
-        return self._current(folders).drop(BATCH_NO)
+        if not self.key or len(numbers) == 1:
+            return self.batches(numbers).drop(BATCH_NO)
+        # The first batch holds most rows. While the changes are few, it is not shuffled at all.
+        base, changes = self.batches(numbers[:1]), self.batches(numbers[1:])
+        return self.newest(changes).unionByName(base.join(changes, list(self.key), "left_anti")).drop(BATCH_NO)
+
+    def batches(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some stored batches, with their `batch_no`."""
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.option("basePath", self.path).parquet(*map(self._folder, numbers))
 
     def history(self, before: int | None = None) -> DataFrame | None:
-        """The rows from before a batch, some replaced ones among them; None if nothing was written."""
-        _, folders = self._folders(before)
-        return self.spark.read.parquet(*folders) if folders else None
+        """The rows from before a batch, replaced ones among them; None if nothing was written."""
+        numbers = [number for number in self.batch_numbers() if before is None or number < before]
+        return self.batches(numbers) if numbers else None
 
     def newest(self, history: DataFrame) -> DataFrame:
         """The last row written for each key of `history`."""
@@ -62,34 +79,29 @@ class BatchTable:
 
     def batch_numbers(self) -> list[int]:
         """The batches that are completely stored, in order."""
-        return self._complete("batches/*")
-
-    def _current(self, folders: list[str]) -> DataFrame:
-        if not self.key or len(folders) == 1:
-            return self.spark.read.parquet(*folders)
-        # The first folder holds most rows. While the changes are few, it is not shuffled at all.
-        base = self.spark.read.parquet(folders[0])
-        changes = self.spark.read.schema(base.schema).parquet(*folders[1:])
-        return self.newest(changes).unionByName(base.join(changes, list(self.key), "left_anti"))
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
-
-    def _complete(self, parent: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{parent}/*/{_COMPLETE}")
-        return sorted(_number(marker.rpartition("/")[0]) for marker in markers)
-
-    def _folders(self, before: int | None = None) -> tuple[int, list[str]]:
-        """The number of the last snapshot (0 without one), and the folders that a reader needs."""
-        snapshots = self._complete("snapshots")[-1:]
-        start = max(snapshots, default=0)
-        batches = [number for number in self._complete(f"batches/{start}") if before is None or number < before]
-        return start, [
-            *(f"{self.path}/snapshots/{number}" for number in snapshots),
-            *(f"{self.path}/batches/{start}/{number}" for number in batches),
-        ]
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2])
+        markers = files.matching(self.spark, f"{self._folder('*')}/{_COMPLETE}")
+        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+
+    def require_no_later_batch(self, batch_no: int) -> None:
+        if (last := max(self.batch_numbers(), default=batch_no)) > batch_no:
+            raise JobError(f"batch {batch_no} comes too late: {self.path} already holds batch {last}")
+
+    def compact_into(self, path: str) -> "BatchTable":
+        """Copy a keyed table without its replaced rows, while its writer is stopped. That can go on in the copy.
+
+        The last batch is copied as it is, since the writer may repeat it.
+        """
+        if not self.key or files.exists(self.spark, path):
+            raise JobError("only a table with a key can be compacted, and only into a new folder")
+        *earlier, last = self.batch_numbers()
+        copy = replace(self, path=path)
+        if earlier:
+            copy.write(self.newest(self.batches(earlier)).drop(BATCH_NO), earlier[-1])
+        copy.write(self.batches([last]).drop(BATCH_NO), last)
+        return copy
+
+    def _folder(self, batch_no: int | str) -> str:
+        return f"{self.path}/{BATCH_NO}={batch_no}"
+
+    def _holds(self, batch_no: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch_no)}/{_COMPLETE}")

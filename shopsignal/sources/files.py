@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +24,11 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or bool(file_system.globStatus(visible))
 
 
+def are_read_by(rows: DataFrame) -> bool:
+    """Whether `rows` comes from any file. The list, which can be very long, stays in the JVM."""
+    return len(rows._jdf.inputFiles()) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     file_system, location = _locate(spark, path)

@@ -1,16 +1,18 @@
 """Tables addressed by path, and the folder in which a shop keeps its standard ones."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from shopsignal.errors import JobError, MissingSourceError
 from shopsignal.schemas import EVENT_SCHEMA, FEATURE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA, SCORE_SCHEMA
 from shopsignal.sources import files
+from shopsignal.sources.batch_tables import BatchTable
 
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
 
@@ -36,28 +38,40 @@ class Table:
         return self.format != "delta"
 
     def read(self) -> DataFrame:
-        return self._prepared(self.spark.read).load(self.path)
+        """The current rows, whichever job wrote them. Data that Spark would pass over is an error, not no rows."""
+        if batches := BatchTable.found_at(self.spark, self.path, self.schema):
+            return batches.read()
+        rows = self._prepared(self.spark.read).load(self.path)
+        if self.is_plain_folder() and not files.are_read_by(rows) and files.holds_data(self.spark, self.path):
+            raise JobError(f"{self.path} holds files, but none that belong to a table there")
+        return rows
+
+    def require_columns(self) -> None:
+        """Fail if stored files lack a column of `schema`, which `read` would fill with nulls."""
+        if self.schema and files.holds_data(self.spark, self.path):
+            if missing := set(StructType.fromDDL(self.schema).names) - set(self._stored_columns() or ()):
+                raise JobError(f"{self.path} cannot be read as a table with {', '.join(sorted(missing))}")
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows already stored, followed by those appended later."""
         reader = self._prepared(self.spark.readStream)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        if files.is_file(self.spark, self.path):
-            # This turns off the search for partition folders, which fails on a lone file.
+        if self.is_plain_folder():
+            # This turns off the search for partition columns, which fails on a lone file or once they appear later.
             reader = reader.option("recursiveFileLookup", True)
         return reader.load(self.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, and return them as stored. A mistyped path never costs other data."""
-        self._require_no_stream_log()
+        self._require_no_stream()
         if files.holds_data(self.spark, self.path) and self._stored_columns() != rows.columns:
             raise JobError(f"{self.path} holds something other than an earlier version of this table")
         rows.write.save(self.path, self.format, mode="overwrite")
-        return Table(self.spark, self.path, rows.schema.toDDL(), self.format).read()
+        return replace(self, schema=rows.schema.toDDL())._prepared(self.spark.read).load(self.path)
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._require_no_stream_log()
+        self._require_no_stream()
         rows.write.save(self.path, self.format, mode="append", partitionBy=partition_by)
 
     def require_apart_from(self, source: "Table") -> None:
@@ -72,9 +86,9 @@ class Table:
         except (PySparkException, Py4JJavaError):
             return None
 
-    def _require_no_stream_log(self) -> None:
-        # Readers of a folder that a stream fills see only the files in that stream's own log.
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+    def _require_no_stream(self) -> None:
+        # Readers of a folder that a stream fills see only the files of that stream's own batches.
+        if files.exists(self.spark, f"{self.path}/_spark_metadata") or BatchTable.found_at(self.spark, self.path):
             raise JobError(f"only the stream that fills {self.path} can write to it; work on a copy")
 
     def _prepared(self, reader: _Reader) -> _Reader:

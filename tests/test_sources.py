@@ -1,5 +1,6 @@
 """Tables, batch tables, topics and the shared work folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, patch
 
@@ -11,7 +12,7 @@ from shopsignal.session import overridden, session_settings
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import KafkaTopic
-from shopsignal.sources.workspace import literal_rows, materialize, shared_folder
+from shopsignal.sources.workspace import Scratch, literal_rows, materialize, shared_folder
 from tests.helpers import assert_same_rows, utc
 
 
@@ -64,18 +65,38 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(pairs(spark, ("a", 1)), 0)
     table.write(pairs(spark, ("b", 1)), 1)
-    (tmp_path / "batches/0/1/_SUCCESS").unlink()
+    (tmp_path / "batch_no=1/_SUCCESS").unlink()
     assert table.batch_numbers() == [0]
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_snapshots_bound_what_a_reader_opens(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), ["key"], max_batches=2)
-    for batch_no in (0, 1, 2, 3, 3, 4, 5):
+def test_an_append_only_table_writes_each_row_once_and_any_reader_sees_it(spark, tmp_path):
+    rows = [(f"row{batch_no}", batch_no) for batch_no in range(4)]
+    for batch_no in (0, 1, 2, 2, 3):
+        BatchTable(spark, str(tmp_path)).write(pairs(spark, rows[batch_no]), batch_no)
+    assert_same_rows(spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))), rows)
+    assert_same_rows(Table(spark, str(tmp_path), "key string, value int").read(), rows)
+    with pytest.raises(JobError, match="too late"):
+        BatchTable(spark, str(tmp_path)).write(pairs(spark), 0)
+
+
+def test_a_compacted_copy_drops_replaced_rows_and_takes_further_batches(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/live", ["key"])
+    for batch_no in range(4):
         table.write(pairs(spark, ("always", batch_no), (f"once{batch_no}", batch_no)), batch_no)
-    assert_same_rows(table.read(), [("always", 5), *((f"once{number}", number) for number in range(6))])
-    folders = {file.partition(f"{tmp_path}/")[2].rpartition("/")[0] for file in table.read().inputFiles()}
-    assert folders == {"snapshots/5", "batches/5/5"}
+    copy = BatchTable.found_at(spark, table.path).compact_into(f"{tmp_path}/copy")
+    assert copy.history().count() == 6
+    copy.write(pairs(spark, ("once3", 3)), 3)
+    assert_same_rows(Table(spark, copy.path).read(), [("always", 2), *((f"once{no}", no) for no in range(4))])
+
+
+def test_a_scratch_removes_what_it_stored_except_what_is_kept(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.store(spark.range(3)), scratch.store(spark.range(4))]
+        folders = [Path(table.inputFiles()[0].removeprefix("file:")).parent for table in tables]
+        result = scratch.keep(scratch.replace(tables[0], tables[0].union(tables[1])))
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists() and result.count() == 7
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
