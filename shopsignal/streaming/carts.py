@@ -1,53 +1,55 @@
 """Alerts for products that were put in the cart and not bought in time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.functions.events import CART, PURCHASE, SECOND, finite_price, has_session, is_type
-from shopsignal.functions.times import MINUTE
+from shopsignal.functions.times import MINUTE, period_no
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.topics import Topic
-from shopsignal.streaming.runner import Schedule, for_each_batch
-from shopsignal.streaming.timeliness import DEFAULT_DISORDER, on_time_events, with_watermark
+from shopsignal.streaming.runner import Schedule
+from shopsignal.streaming.settling import Frontier, Settlement, start_settling
 
 _ITEM = ("user_session", "product_id")
 
 
 def start_cart_alerts(
-    topic: Topic, alerts: BatchTable, schedule: Schedule, wait: int = 30 * MINUTE, disorder: int = DEFAULT_DISORDER
+    topic: Topic, alerts: BatchTable, schedule: Schedule, frontier: Frontier = Frontier(), wait: int = 30 * MINUTE
 ) -> list[StreamingQuery]:
-    """Append one alert per cart that no purchase of its product follows within `wait` seconds.
+    """Append one alert per cart that no purchase of its product follows within `wait` seconds."""
+    settlement = Settlement(_shopping_seconds, partial(_unanswered_carts, wait))
+    return [start_settling(topic, settlement, alerts, schedule, frontier)]
 
-    Joining the two streams would pair each of a robot's carts with each of its purchases. Instead, time
-    is covered by windows of twice the wait, half overlapping. A cart in a window's first half finds its
-    purchase in that same window, which holds one row per second at most and is emitted all at once.
-    """
-    is_relevant = has_session() & F.isnotnull("product_id") & (is_type(CART) | is_type(PURCHASE))
-    events = on_time_events(topic).where(is_relevant).select(*_ITEM, SECOND, "event_type", "price")
-    seconds = (
-        with_watermark(events, schedule, disorder)
-        .groupBy(F.window("event_at", f"{2 * wait} seconds", f"{wait} seconds"), *_ITEM, SECOND)
-        .agg(
-            F.bool_or(is_type(CART)).alias("carted"),
-            F.bool_or(is_type(PURCHASE)).alias("bought"),
-            F.max(F.when(is_type(CART), finite_price())).alias("price"),
-        )
-    )
 
-    def raise_alerts(closed_windows: DataFrame, batch_no: int) -> None:
-        alerts.write(_unanswered_carts(closed_windows, wait), batch_no)
+def _shopping_seconds(events: DataFrame) -> DataFrame:
+    shopping = events.where(has_session() & F.isnotnull("product_id") & (is_type(CART) | is_type(PURCHASE)))
+    deeds = {"carted": is_type(CART), "bought": is_type(PURCHASE), "price": F.when(is_type(CART), finite_price())}
+    return _by_second(shopping.withColumns(deeds))
 
-    return [for_each_batch(seconds, raise_alerts, schedule.part("carts"))]
 
+def _by_second(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_ITEM, SECOND).agg(*(F.max(name).alias(name) for name in ("carted", "bought", "price")))
 
-def _unanswered_carts(seconds: DataFrame, wait: int) -> DataFrame:
+
+def _unanswered_carts(wait: int, seconds: DataFrame, frontier: int) -> tuple[DataFrame, DataFrame]:
+    """The alerts for the carts whose wait is over, and the seconds that later carts still depend on.
+
+    Joining carts to purchases would pair each of a robot's carts with each of its purchases. Instead, time
+    is covered by windows of twice the wait, half overlapping. A cart in a window's first half finds its
+    purchase in that same window, which holds one row per second at most.
+    """
     second = F.col(SECOND)
+    slot, is_over = period_no(second, wait), second + wait < frontier
     from_here_on = Window.partitionBy("window", *_ITEM).orderBy(second.desc())
-    in_first_half = second < F.unix_seconds("window.start") + wait
-    return (
-        seconds.withColumn("next_purchase", F.min(F.when(F.col("bought"), second)).over(from_here_on))
-        .where(F.col("carted") & in_first_half)
+    alerts = (
+        _by_second(seconds)
+        .withColumn("window", F.explode(F.array(slot - 1, slot)))
+        .withColumn("next_purchase", F.min(F.when(F.col("bought"), second)).over(from_here_on))
+        .where(F.col("carted") & is_over & (F.col("window") == slot))
         .where(F.isnull("next_purchase") | (F.col("next_purchase") > second + wait))
         .select(*_ITEM, F.timestamp_seconds(second).alias("cart_time"), "price")
     )
+    return alerts, seconds.where(~is_over)

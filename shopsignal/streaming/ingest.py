@@ -1,19 +1,28 @@
 """From the topic into the event table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignal.functions.events import has_session
+from shopsignal.functions.columns import or_zero
+from shopsignal.functions.events import event_second, has_session
+from shopsignal.functions.times import WEEK, period_no
 from shopsignal.ingest.messages import decode_messages
+from shopsignal.operators.lookup import in_partitions, lookup_join
 from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import Topic
+from shopsignal.sources.workspace import Scratch
 from shopsignal.streaming.runner import Schedule, append_stream, for_each_batch
 
 TRACED_EVENT_SCHEMA = f"msg_partition bigint, msg_offset bigint, {EVENT_SCHEMA}, run_no int"
 
+# The batch that holds what a table began with; a stream counts from 0.
+_SEED_BATCH = -1
+
 
 def start_ingest(topic: Topic, events: Table, schedule: Schedule, run_no: int | None = None) -> list[StreamingQuery]:
     """Append one event row per message; an unreadable message becomes a row of nulls.
@@ -44,3 +53,36 @@ def start_deduplicating_ingest(topic: Topic, events: BatchTable, schedule: Sched
         events.write(changed.where("is_new").drop("is_new"), batch_no)
 
     return [for_each_batch(sightings, append_new, schedule, "update")]
+
+
+def seed_events(stored: Table, events: BatchTable) -> None:
+    """Begin a table for `start_missing_ingest` with each stored event once, unless it has begun already."""
+    if not events.batch_numbers():
+        stored.require_columns()
+        events.write(_distinct_by_week(stored.read()).hint("rebalance", "week"), _SEED_BATCH, partition_by="week")
+
+
+def start_missing_ingest(topic: Topic, events: BatchTable, schedule: Schedule) -> list[StreamingQuery]:
+    """Append, once each, the events that the table lacks. Equal nulls and NaN count as equal.
+
+    There is no state: a batch is looked up in the table itself, in just the weeks that it touches, and
+    only the stored rows that hash like one of its events are shuffled.
+    """
+    weekly = replace(events, schema=f"{EVENT_SCHEMA}, week bigint")
+    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
+
+    def append_missing(batch: DataFrame, batch_no: int) -> None:
+        with Scratch(events.spark) as scratch:
+            arrived, history = scratch.store(_distinct_by_week(batch)), weekly.history(before=batch_no)
+            if history is not None:
+                nearby = in_partitions(history, arrived.select("week")).select("*", fingerprint)
+                alike = lookup_join(nearby, arrived.select(fingerprint), ["fingerprint"], "left_semi")
+                arrived = arrived.exceptAll(alike.select(*arrived.columns))
+            weekly.write(arrived.hint("rebalance", "week"), batch_no, partition_by="week")
+
+    return [for_each_batch(decode_messages(topic.stream()), append_missing, schedule)]
+
+
+def _distinct_by_week(events: DataFrame) -> DataFrame:
+    """Events without a valid time go to week 0."""
+    return events.select(*EVENT_COLUMNS).distinct().withColumn("week", or_zero(period_no(event_second(), WEEK)))

@@ -1,22 +1,19 @@
 """Learning what became of each prediction request."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.evaluation.outcomes import timed_purchases, timed_requests, with_outcome
-from shopsignal.functions.columns import any_of
 from shopsignal.functions.events import SECOND
-from shopsignal.functions.times import HOUR, period_no
-from shopsignal.operators.lookup import lookup_join
+from shopsignal.functions.times import HOUR, WEEK, period_no
+from shopsignal.operators.lookup import in_partitions, lookup_join
 from shopsignal.sources.batch_tables import BATCH_NO, BatchTable
 from shopsignal.streaming.runner import Schedule, for_each_batch
 
 OUTCOME_KEY = ("request_id",)
 
-_SESSION_SLOT = ["user_session", "slot"]
-_SLOTS_PER_RANGE = 168
-_MAX_RANGES = 30
+_SEEN_SCHEMA = f"request_id bigint, user_session string, received_at timestamp, {SECOND} bigint, week bigint"
 
 
 def start_outcome_matching(
@@ -25,50 +22,40 @@ def start_outcome_matching(
     """Keep, for each request, the first purchase of its session within `horizon` seconds after it.
 
     Either stream may be late without limit, so nothing can ever be forgotten. Both are therefore logged
-    to a table beside the checkpoint, not held as state, and each batch settles only its own requests
-    and those that its purchases could answer.
+    by week in a table beside the checkpoint, not held as state. Each batch reads only the weeks that it
+    touches, and settles only its own requests and those that its purchases could answer.
     """
     asked = timed_requests(requests.select("request_id", "user_session", "received_at"))
     both = asked.unionByName(timed_purchases(events), allowMissingColumns=True)
-    seen = BatchTable(outcomes.spark, f"{schedule.checkpoint}/seen")
+    seen = BatchTable(outcomes.spark, f"{schedule.checkpoint}/seen", schema=_SEEN_SCHEMA)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        slotted = batch.distinct().withColumn("slot", period_no(F.col(SECOND), horizon))
-        seen.write(slotted.sortWithinPartitions("slot"), batch_no)
+        weekly = batch.distinct().withColumn("week", period_no(F.col(SECOND), WEEK))
+        seen.write(weekly.hint("rebalance", "week"), batch_no, partition_by="week")
         history = seen.history(before=batch_no + 1)
-        open_requests, purchases = _affected(history, batch_no) if batch_no else _by_kind(history)
-        outcomes.write(with_outcome(open_requests, purchases, horizon).drop(SECOND, "slot", BATCH_NO), batch_no)
+        open_requests, purchases = affected_by(history, batch_no, horizon) if batch_no else _by_kind(history)
+        outcomes.write(with_outcome(open_requests, purchases, horizon).drop(SECOND), batch_no)
 
     return [for_each_batch(both, match, schedule.part("matching"))]
 
 
-def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(F.isnotnull("request_id")), rows.where(F.isnull("request_id"))
-
-
-def _affected(history: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
+def affected_by(history: DataFrame, batch_no: int, horizon: int) -> tuple[DataFrame, DataFrame]:
     """The requests whose outcome a batch can change, and the purchases needed to settle them.
 
-    A request is answered from its own slot of time or the next.
+    A request is answered from its own slot of `horizon` seconds or the next.
     """
-    slot = F.col("slot")
+    slot = period_no(F.col(SECOND), horizon)
     fresh = history.where(F.col(BATCH_NO) == batch_no)
-    requests, purchases = _by_kind(history.where(_around(fresh)))
+    weeks = F.sequence(period_no((slot - 1) * horizon, WEEK), period_no((slot + 2) * horizon - 1, WEEK))
+    requests, purchases = _by_kind(in_partitions(history, fresh.select(F.explode(weeks).alias("week"))))
 
     def near_fresh(rows: DataFrame, slots_ahead: int) -> DataFrame:
         slots = fresh.select("user_session", F.explode(F.sequence(slot - 1, slot + slots_ahead)).alias("slot"))
-        return lookup_join(rows, slots.distinct(), _SESSION_SLOT, "left_semi")
+        return lookup_join(rows.withColumn("slot", slot), slots.distinct(), slots.columns, "left_semi")
 
-    return near_fresh(requests, 0).drop(BATCH_NO).distinct(), near_fresh(purchases, 1)
+    return near_fresh(requests, 0).select(*requests.columns).distinct(), near_fresh(purchases, 1)
 
 
-def _around(fresh: DataFrame) -> Column:
-    """A condition on `slot` that lets the scan skip the history far from all fresh rows.
-
-    Several ranges are needed, since one row from a wrong clock would stretch a single range over everything.
-    """
-    slot = F.col("slot")
-    ranges = fresh.groupBy(period_no(slot, _SLOTS_PER_RANGE)).agg(F.min(slot), F.max(slot)).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return F.lit(True)
-    return any_of(slot.between(first - 1, last + 1) for _, first, last in ranges)
+def _by_kind(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = history.drop(BATCH_NO, "week")
+    return rows.where(F.isnotnull("request_id")), rows.where(F.isnull("request_id"))

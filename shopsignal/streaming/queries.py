@@ -14,14 +14,8 @@ from shopsignal.streaming.ingest import start_deduplicating_ingest, start_ingest
 from shopsignal.streaming.outcomes import OUTCOME_KEY, start_outcome_matching
 from shopsignal.streaming.runner import Schedule, await_all
 from shopsignal.streaming.serving import ANSWER_SCHEMA, start_answering
-from shopsignal.streaming.sessions import (
-    CLOSED_SESSION_SCHEMA,
-    SESSION_KEY,
-    start_closing_sessions,
-    start_live_features,
-    start_live_scores,
-)
-from shopsignal.streaming.timeliness import mark_end
+from shopsignal.streaming.sessions import SESSION_KEY, start_closing_sessions, start_live_features, start_live_scores
+from shopsignal.streaming.settling import mark_end
 from shopsignal.streaming.traffic import HOUR_KEY, RANK_KEY, start_hourly_traffic, start_trending
 
 
@@ -71,7 +65,7 @@ def stream_live_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each session on the topic into a training row once it has been idle for half an hour."""
-    closed = new_table(spark, "closed-sessions", CLOSED_SESSION_SCHEMA)
+    closed = BatchTable(spark, new_folder(spark, "closed-sessions"))
     untimely = new_table(spark, "untimely-messages")
     await_all(start_closing_sessions(_topic(spark, data_dir), closed, untimely, _final_schedule(spark)))
     return closed.read()

@@ -3,27 +3,28 @@
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.errors import DataLossError, JobError
+from shopsignal.errors import JobError
 from shopsignal.session import is_single_machine, overridden
 from shopsignal.sources import files
 from shopsignal.sources.tables import Table
 
-# Used unless the session says otherwise. State lives on disk, since it can outgrow the heap, and a busy
-# session's windows are merged before the shuffle.
+# Used unless the session says otherwise. State lives on disk, since it can outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _POLL_SECONDS = 0.05
-_CHECK_SECONDS = 5
+
+# Why the handlers of batches gave up. Spark would pass on only the text of their errors.
+_refusals: WeakKeyDictionary[StreamingQuery, list[JobError]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,32 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], schedule: Schedule, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to `handle`, which must tolerate getting a batch again."""
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle).outputMode(mode), schedule)
+    refusals = []
+
+    def handle_or_refuse(batch: DataFrame, batch_no: int) -> None:
+        try:
+            handle(batch, batch_no)
+        except JobError as refusal:
+            refusals.append(refusal)
+            raise
+
+    query = _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_or_refuse).outputMode(mode), schedule)
+    _refusals[query] = refusals
+    return query
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, or loses rows to its watermark, stop the rest."""
+    """Wait until all queries have ended. If one fails, stop the rest."""
     running = list(queries)
     try:
         while running:
-            _pause_while_active(running)
-            ended = [query for query in running if not query.isActive]
-            for query in ended:
+            # Waiting in Python, not inside the JVM, lets an interrupt stop the queries in good order.
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                if refusals := _refusals.get(query):
+                    raise refusals[0]
                 query.awaitTermination()
-            for query in running:
-                _require_nothing_dropped(query)
-            running = [query for query in running if query not in ended]
+                running.remove(query)
     finally:
         for query in queries:
             query.stop()
@@ -87,19 +99,3 @@ def _start(spark: SparkSession, writer: DataStreamWriter, schedule: Schedule) ->
     # A query takes its own copy of the settings as it starts.
     with overridden(spark, unset):
         return writer.option("checkpointLocation", schedule.checkpoint).trigger(**trigger).start()
-
-
-def _pause_while_active(queries: Sequence[StreamingQuery]) -> None:
-    """Wait in Python, not inside the JVM, so that an interrupt can stop the queries in good order."""
-    deadline = time.monotonic() + _CHECK_SECONDS
-    while time.monotonic() < deadline and all(query.isActive for query in queries):
-        time.sleep(_POLL_SECONDS)
-
-
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise DataLossError(
-                f"batch {progress.batchId} read on-time messages whose windows had already closed; "
-                "rerun with a new checkpoint and output, allowing more disorder between partitions"
-            )

@@ -11,10 +11,13 @@ from shopsignal.model.training import ForestSettings, train_and_register
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
+from shopsignal.sources.workspace import literal_rows
 from shopsignal.streaming.runner import Schedule, append_stream, for_each_batch
 
 log = logging.getLogger(__name__)
 
+MIN_NEW_SESSIONS = 1_000
+
 ANSWER_SCHEMA = (
     "request_id bigint, received_at timestamp, model_version int, probability double, predicted_purchase int"
 )
@@ -49,17 +52,22 @@ def start_retraining(
     schedule: Schedule,
     settings: ForestSettings = ForestSettings(),
     name: str = PURCHASE_MODEL,
+    min_new_sessions: int = MIN_NEW_SESSIONS,
 ) -> list[StreamingQuery]:
-    """Whenever sessions were added to `closed`, train on all of them and `history`, and register the model.
+    """Whenever `closed` has gained `min_new_sessions`, train on all of it and `history`, and register the model.
 
-    The schedule's interval sets how often that can happen. A crash just after registering repeats the
-    training, which costs one more version of the same model and nothing else.
+    The count goes on across batches and restarts. A crash just after registering repeats the training,
+    which costs one more version of the same model and nothing else.
     """
+    waiting = BatchTable(closed.spark, f"{schedule.checkpoint}/waiting", schema="sessions bigint")
     columns = ("user_session", *FEATURE_COLUMNS, "label")
 
-    def retrain(newly_closed: DataFrame, _batch_no: int) -> None:
-        if not newly_closed.isEmpty():
+    def retrain(newly_closed: DataFrame, batch_no: int) -> None:
+        new_sessions = newly_closed.count() + (waiting.batches([batch_no - 1]).first().sessions if batch_no else 0)
+        if new_sessions >= max(1, min_new_sessions):
             sessions = history.read().select(*columns).union(closed.read().select(*columns))
             train_and_register(sessions, registry, settings, name)
+            new_sessions = 0
+        waiting.write(literal_rows(closed.spark, [(new_sessions,)], waiting.schema), batch_no)
 
-    return [for_each_batch(closed.stream(), retrain, schedule)]
+    return [for_each_batch(closed.stream(), retrain, schedule.part("training"))]

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopsignal.features.sessions import MAX_IDLE, features_by_session
+from shopsignal.features.sessions import MAX_IDLE, features_by_session, with_visit_no
 from shopsignal.functions.events import SECOND, has_session
-from shopsignal.functions.totals import event_totals, finished_features
+from shopsignal.functions.times import period_no
+from shopsignal.functions.totals import event_totals, finished_features, merged_totals
 from shopsignal.ingest.messages import decode_messages
 from shopsignal.model.scoring import Scorer
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import Topic
-from shopsignal.streaming.runner import Schedule, append_stream, for_each_batch
-from shopsignal.streaming.timeliness import DEFAULT_DISORDER, on_time_events, start_setting_aside, with_watermark
+from shopsignal.streaming.runner import Schedule, for_each_batch
+from shopsignal.streaming.settling import STEP, Frontier, Settlement, start_settling
+from shopsignal.streaming.timeliness import start_setting_aside
 
 SESSION_KEY = ("user_session",)
 CLOSED_SESSION_SCHEMA = (
@@ -42,16 +44,29 @@ def start_live_scores(topic: Topic, scorer: Scorer, scores: BatchTable, schedule
 
 
 def start_closing_sessions(
-    topic: Topic, closed: Table, untimely: Table, schedule: Schedule, disorder: int = DEFAULT_DISORDER
+    topic: Topic, closed: BatchTable, untimely: Table, schedule: Schedule, frontier: Frontier = Frontier()
 ) -> list[StreamingQuery]:
     """Append a labelled feature row, once, for each stretch of a session that half an idle hour ends."""
-    events = on_time_events(topic).where(has_session()).select("user_session", SECOND, "event_type", "price")
-    # Times are whole seconds, so the extra half second only makes a pause of exactly MAX_IDLE continue.
-    stretch = F.session_window("event_at", f"{MAX_IDLE}.5 seconds")
-    rows = (
-        with_watermark(events, schedule, disorder)
-        .groupBy("user_session", stretch)
-        .agg(*event_totals())
-        .select("user_session", F.col("session_window.start").alias("session_start"), *finished_features(), "label")
+    closing = start_settling(topic, Settlement(_step_totals, _finished_stretches), closed, schedule, frontier)
+    return [closing, start_setting_aside(topic, untimely, schedule)]
+
+
+def _step_totals(events: DataFrame) -> DataFrame:
+    """A step is too short to hold a pause, so even a session that never rests has few rows to put in order."""
+    steps = events.where(has_session()).groupBy("user_session", period_no(F.col(SECOND), STEP).alias("step"))
+    return steps.agg(*event_totals()).drop("step").withColumn(SECOND, F.col("first_second"))
+
+
+def _finished_stretches(totals: DataFrame, frontier: int) -> tuple[DataFrame, DataFrame]:
+    """The feature rows of the stretches that no event from `frontier` on can continue, and the others' totals."""
+    steps = totals.groupBy("user_session", period_no(F.col(SECOND), STEP).alias("step")).agg(*merged_totals())
+    stretches = (
+        with_visit_no(steps, "user_session")
+        .groupBy("user_session", "visit_no")
+        .agg(*merged_totals(), F.min("first_second").alias(SECOND))
+        .drop("visit_no")
     )
-    return [append_stream(rows, closed, schedule.part("sessions")), start_setting_aside(topic, untimely, schedule)]
+    is_over = F.col("last_second") + MAX_IDLE < frontier
+    start = F.timestamp_seconds(SECOND).alias("session_start")
+    finished = stretches.where(is_over).select("user_session", start, *finished_features(), "label")
+    return finished, stretches.where(~is_over)

@@ -1,32 +1,22 @@
-"""Which messages count for event-time results, and when such results are final.
+"""Which messages count for event-time results.
 
-Whether a message is on time depends only on the message, never on the batch that it falls in. The
-watermark merely frees state: it trails far enough that no on-time message can come after it.
+Whether a message is on time depends only on the message, never on the batch that it falls in.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.functions.columns import evaluated_once
 from shopsignal.functions.events import SECOND, event_second
-from shopsignal.functions.times import MINUTE
 from shopsignal.ingest.messages import decode_messages
 from shopsignal.ingest.topic_checks import MAX_DELAY, MAX_LEAD
-from shopsignal.sources import files
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import Topic
-from shopsignal.sources.workspace import literal_rows
 from shopsignal.streaming.runner import Schedule, append_stream
 
-# How far, in broker time, the reading of one partition or file may lag behind that of another.
-DEFAULT_DISORDER = 15 * MINUTE
-
 _MICROS = 1_000_000
 
-# In the year 11476, later than any time that an event can state.
-_END_OF_TIME = 300_000_000_000
-
 
 def _untimely_reason() -> Column:
     delay = F.unix_micros("broker_time") - F.col(SECOND) * _MICROS
@@ -37,44 +27,18 @@ def _untimely_reason() -> Column:
     )
 
 
-def _with_reason(topic: Topic) -> DataFrame:
-    timed = decode_messages(topic.stream()).withColumn(SECOND, evaluated_once(event_second()))
+def _with_reason(messages: DataFrame) -> DataFrame:
+    timed = decode_messages(messages).withColumn(SECOND, evaluated_once(event_second()))
     return timed.withColumn("reason", _untimely_reason())
 
 
-def on_time_events(topic: Topic) -> DataFrame:
-    """The stream of events that reached the broker at most two hours late and five minutes early."""
-    return _with_reason(topic).where(F.isnull("reason"))
+def on_time_events(messages: DataFrame) -> DataFrame:
+    """The events that reached the broker at most two hours late and five minutes early."""
+    return _with_reason(messages).where(F.isnull("reason"))
 
 
 def start_setting_aside(topic: Topic, untimely: Table, schedule: Schedule) -> StreamingQuery:
     """Append all other messages to a side table, unchanged and with the `reason`."""
-    messages = _with_reason(topic).where(F.isnotnull("reason"))
+    messages = _with_reason(topic.stream()).where(F.isnotnull("reason"))
     kept = messages.select("msg_partition", "msg_offset", "broker_time", "reason", "payload")
     return append_stream(kept, untimely, schedule.part("untimely"))
-
-
-def with_watermark(events: DataFrame, schedule: Schedule, disorder: int) -> DataFrame:
-    """Add `event_at` to on-time events, with a watermark that `mark_end` can push past all of them."""
-    markers = _end_markers(events.sparkSession, schedule)
-    files.make_folder(markers.spark, markers.path)
-    return (
-        events.unionByName(markers.stream(), allowMissingColumns=True)
-        .withColumn("event_at", F.timestamp_seconds(SECOND))
-        .withWatermark("event_at", f"{MAX_DELAY + MAX_LEAD + disorder + 1} seconds")
-    )
-
-
-def mark_end(spark: SparkSession, schedule: Schedule) -> None:
-    """Declare the job's next batch its last, after which everything that is still open closes.
-
-    That batch must take all remaining messages, so work off a backlog of bounded batches first. The
-    checkpoint cannot take further messages afterwards.
-    """
-    markers = _end_markers(spark, schedule)
-    markers.append(literal_rows(spark, [(_END_OF_TIME,)], markers.schema))
-
-
-def _end_markers(spark: SparkSession, schedule: Schedule) -> Table:
-    """A marker moves the watermark beyond every event. Its own window never closes, so it is never output."""
-    return Table(spark, f"{schedule.checkpoint}/end_of_stream", f"{SECOND} bigint")

@@ -23,7 +23,7 @@ RANK_KEY = ("window_start", "product_rank")
 def start_hourly_traffic(topic: Topic, totals: BatchTable, untimely: Table, schedule: Schedule) -> list[StreamingQuery]:
     """Upsert each hour's event counts and revenue from on-time messages. The state is one row per hour."""
     hours = (
-        on_time_events(topic)
+        on_time_events(topic.stream())
         .groupBy(utc_hour(F.col(SECOND)).alias("window_start"))
         .agg(F.count("*").alias("event_count"), *type_counts(), revenue().alias("revenue"))
     )

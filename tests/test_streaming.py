@@ -1,10 +1,13 @@
 """Streaming jobs give the batch result, however their input is cut up and wherever they crash."""
 
 import json
+import re
 from functools import partial
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +15,18 @@ from pyspark.errors import StreamingQueryException
 from shopsignal.errors import DataLossError, JobError
 from shopsignal.model.registry import Registry
 from shopsignal.model.scoring import Scorer
+from shopsignal.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FEATURE_SCHEMA
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import DataFolder, Table
 from shopsignal.sources.topics import ArchivedTopic
+from shopsignal.streaming import serving
 from shopsignal.streaming.carts import start_cart_alerts
-from shopsignal.streaming.ingest import start_deduplicating_ingest, start_ingest
-from shopsignal.streaming.outcomes import OUTCOME_KEY, start_outcome_matching
+from shopsignal.streaming.ingest import seed_events, start_deduplicating_ingest, start_ingest, start_missing_ingest
+from shopsignal.streaming.outcomes import OUTCOME_KEY, affected_by, start_outcome_matching
 from shopsignal.streaming.runner import Schedule, await_all, for_each_batch
-from shopsignal.streaming.serving import start_answering
+from shopsignal.streaming.serving import start_answering, start_answering_with_latest, start_retraining
 from shopsignal.streaming.sessions import SESSION_KEY, start_closing_sessions, start_live_features, start_live_scores
-from shopsignal.streaming.timeliness import mark_end
+from shopsignal.streaming.settling import Frontier, mark_end
 from shopsignal.streaming.traffic import HOUR_KEY, RANK_KEY, start_hourly_traffic, start_trending
 from tests.helpers import (
     NOVEMBER,
@@ -29,6 +34,7 @@ from tests.helpers import (
     assert_same_rows,
     assert_same_table,
     event,
+    plan_of,
     sql_result,
     stored_table,
     utc,
@@ -47,7 +53,7 @@ class Stage:
         self.untimely = Table(spark, f"{folder}/untimely")
 
     def batch_table(self, *key: str) -> BatchTable:
-        return BatchTable(self.spark, self.table.path, key, max_batches=1)
+        return BatchTable(self.spark, self.table.path, key)
 
     def deliver(self, name: str, rows: pa.Table) -> None:
         folder = self.folder / f"{name}.parquet"
@@ -89,10 +95,10 @@ def scorer(spark, rough_dir) -> Scorer:
     return Scorer.latest(Registry(spark, rough_dir))
 
 
-def sent(*events: tuple[int, dict]) -> pa.Table:
+def sent(*events: tuple[int, dict], partition: int = 0) -> pa.Table:
     """Messages from pairs of a broker time, in seconds into November, and an event."""
     rows = [{"broker_time": utc(NOVEMBER + at), "payload": json.dumps(fields).encode()} for at, fields in events]
-    return arrow_table("topic_messages", rows)
+    return arrow_table("topic_messages", [row | {"msg_partition": partition} for row in rows])
 
 
 def test_ingest(stage):
@@ -120,8 +126,18 @@ def test_live_scores(stage, scorer):
     stage.assert_gives(scores, "stream_live_session_scores")
 
 
+def test_an_ingest_of_missing_events_adds_each_once(stage):
+    events, stored = stage.batch_table(), DataFolder(stage.spark, stage.source_dir).events
+    for _ in range(2):
+        seed_events(stored, events)
+    stage.run_with_crashes(partial(start_missing_ingest, stage.topic, events), "topic_messages")
+    arrived = stage.spark.createDataFrame(sql_result("ingest_topic_stream", stage.source_dir))
+    rows = Table(stage.spark, events.path, EVENT_SCHEMA).read().select(*EVENT_COLUMNS)
+    assert_same_table(rows, stored.read().union(arrived).distinct().toArrow())
+
+
 def test_closed_sessions(stage):
-    start = partial(start_closing_sessions, stage.topic, stage.table, stage.untimely)
+    start = partial(start_closing_sessions, stage.topic, stage.batch_table(), stage.untimely, frontier=Frontier(3))
     stage.run_with_crashes(start, "topic_messages")
     closed_while_running = stage.table.read().count()
     mark_end(stage.spark, stage.schedule)
@@ -132,11 +148,55 @@ def test_closed_sessions(stage):
 
 
 def test_cart_alerts(stage):
-    start = partial(start_cart_alerts, stage.topic, stage.batch_table())
+    start = partial(start_cart_alerts, stage.topic, stage.batch_table(), frontier=Frontier(3))
     stage.run_with_crashes(start, "topic_messages")
+    assert not stage.table.read().isEmpty()
     mark_end(stage.spark, stage.schedule)
     await_all(start(stage.schedule))
-    stage.assert_gives(stage.batch_table(), "stream_cart_abandonment")
+    stage.assert_gives(stage.table, "stream_cart_abandonment")
+
+
+def closing_job(stage: Stage, statement: str, partitions: int):
+    """A function that runs the job once, after delivering some messages or else the end of the topic."""
+    is_sessions = statement == "stream_closed_sessions"
+    start = partial(start_closing_sessions, untimely=stage.untimely) if is_sessions else start_cart_alerts
+
+    def run(messages: pa.Table | None = None) -> None:
+        if messages is None:
+            mark_end(stage.spark, stage.schedule)
+        else:
+            stage.deliver("topic_messages", messages)
+        await_all(start(stage.topic, stage.batch_table(), schedule=stage.schedule, frontier=Frontier(partitions)))
+
+    return run
+
+
+@pytest.mark.parametrize("statement", ["stream_closed_sessions", "stream_cart_abandonment"])
+def test_partitions_read_days_apart_give_the_batch_result(stage, statement):
+    run, messages = closing_job(stage, statement, partitions=3), stored_table(stage.source_dir, "topic_messages")
+    for partition in range(3):
+        run(messages.filter(pc.field("msg_partition") == partition))
+    run()
+    stage.assert_gives(stage.table, statement)
+
+
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [("stream_closed_sessions", [("s", utc(NOVEMBER), 0, 1, 2.0, 1_000, 1)]), ("stream_cart_abandonment", [])],
+)
+def test_a_purchase_in_a_slow_partition_still_counts(stage, statement, expected):
+    run, far_ahead = closing_job(stage, statement, partitions=2), (20_000, event(20_000, user_session="other"))
+    run(sent((0, event(0, "cart")), far_ahead))
+    run(sent((1_000, event(1_000, "purchase")), far_ahead, partition=1))
+    assert_same_rows(stage.table.read(), expected)
+
+
+def test_a_message_behind_the_frontier_fails_every_restart_too(stage):
+    run = closing_job(stage, "stream_cart_abandonment", partitions=1)
+    run(sent((0, event(0, "cart")), (10_300, event(10_300))))
+    for messages in (sent((1_000, event(1_000, "purchase"))), sent()):
+        with pytest.raises(DataLossError, match="batch 1"):
+            run(messages)
 
 
 def test_hourly_traffic(stage):
@@ -207,10 +267,44 @@ def test_a_failing_query_stops_the_others_of_its_job(stage):
     assert not healthy.isActive
 
 
-def test_an_on_time_message_behind_the_watermark_fails_the_job(stage):
-    start = partial(start_closing_sessions, stage.topic, stage.table, stage.untimely, stage.schedule)
-    stage.deliver("topic_messages", sent((86_400, event(86_400))))
-    await_all(start())
-    stage.deliver("topic_messages", sent((0, event(0))))
-    with pytest.raises(DataLossError):
-        await_all(start())
+def test_outcome_matching_prunes_its_log_however_many_weeks_a_batch_touches(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path))
+    for batch_no, step in enumerate((2, 4)):
+        columns = "id AS request_id", "'s' AS user_session", "id * 604800 + 86400 AS event_time_sec", "id AS week"
+        log.write(spark.range(0, 160, step).selectExpr(*columns), batch_no, partition_by="week")
+    requests, _ = affected_by(log.history(), 1, 3_600)
+    assert re.search(r"PartitionFilters: \[week#\d+ INSET", plan_of(requests, "formatted"))
+    assert sorted(row.request_id for row in requests.collect()) == list(range(0, 160, 4))
+
+
+def test_a_trickle_of_sessions_waits_for_training_and_requests_are_answered_during_it(stage, monkeypatch):
+    is_training, may_finish, trained_on = Event(), Event(), []
+
+    def slow_training(sessions, *_):
+        trained_on.append(sessions.count())
+        is_training.set()
+        assert may_finish.wait(120)
+
+    monkeypatch.setattr(serving, "train_and_register", slow_training)
+    sessions, registry = stored_table(stage.source_dir, "labeled_sessions"), Registry(stage.spark, stage.source_dir)
+    closed = Table(stage.spark, f"{stage.folder}/closed.parquet", FEATURE_SCHEMA)
+    history = stage.data.labeled_sessions
+    retrain = partial(start_retraining, closed, history, registry, stage.schedule, min_new_sessions=5)
+    stage.deliver("labeled_sessions", sessions[:10])
+    for _ in range(2):
+        stage.deliver("closed", sessions[:2])
+        await_all(retrain())
+
+    stage.deliver("closed", sessions[:2])
+    training = retrain()
+    assert is_training.wait(120)
+    stage.deliver("scoring_requests", stored_table(stage.source_dir, "scoring_requests"))
+    answering = stage.schedule.part("answering")
+    await_all(start_answering_with_latest(stage.data.requests.stream(), registry, stage.batch_table(), answering))
+    may_finish.set()
+    await_all(training)
+    stage.assert_gives(stage.table, "score_request_stream")
+
+    stage.deliver("closed", sessions[:2])
+    await_all(retrain())
+    assert trained_on == [16]
