@@ -9,20 +9,11 @@ from pyspark.sql import functions as F
 
 from shopsignal.features.sessions import labelled_features
 from shopsignal.functions.columns import or_zero
-from shopsignal.functions.events import (
-    PURCHASE,
-    SECOND,
-    VIEW,
-    amount_paid,
-    has_session,
-    is_type,
-    one_if_type,
-    second_of,
-)
+from shopsignal.functions.events import PURCHASE, SECOND, has_session, is_type, revenue, second_of, type_counts
 from shopsignal.functions.times import WEEK
 from shopsignal.functions.totals import TOTAL_MERGERS, event_totals, finished_features, single_event_totals
 from shopsignal.operators.events import session_events, timed_events, timed_session_events
-from shopsignal.operators.lookup import lookup_join
+from shopsignal.operators.lookup import lookup_join, salted_join
 from shopsignal.operators.scan import Scan, Span, scan_at, scan_timeline
 from shopsignal.sources.workspace import materialize
 
@@ -93,7 +84,12 @@ def _totals_until(events: DataFrame, cutoffs: DataFrame, how: str = "left") -> D
 
 def user_history(events: DataFrame) -> DataFrame:
     """For each user and session, what the user had done strictly before joining the session."""
-    activity = timed_session_events(events.where(F.isnotnull("user_id")))
+    # The events are read and parsed once; all else works on these narrow rows.
+    activity = materialize(
+        timed_session_events(events.where(F.isnotnull("user_id")))
+        .groupBy("user_id", "user_session", SECOND)
+        .agg(*type_counts(), revenue().alias("revenue"))
+    )
     starts = materialize(activity.groupBy("user_id", "user_session").agg(F.min(SECOND).alias(SECOND)))
     session_marks = starts.select("user_id", SECOND, F.lit(1).alias("sessions"))
     facts = activity.withColumn("active_at", F.col(SECOND)).unionByName(session_marks, allowMissingColumns=True)
@@ -106,25 +102,21 @@ def user_history(events: DataFrame) -> DataFrame:
             facts,
             "user_id",
             sessions=Scan(F.sum, "sessions", Span.BEFORE),
-            purchases=Scan(F.sum, one_if_type(PURCHASE), Span.BEFORE),
-            spend=Scan(F.sum, amount_paid(), Span.BEFORE),
-            views=Scan(F.sum, one_if_type(VIEW), Span.BEFORE),
+            purchases=Scan(F.sum, "purchase_count", Span.BEFORE),
+            spend=Scan(F.sum, "revenue", Span.BEFORE),
+            views=Scan(F.sum, "view_count", Span.BEFORE),
             active_at=Scan(F.max, "active_at", Span.BEFORE),
         )
     )
     old_views = history.select("user_id", (F.col(SECOND) + WEEK).alias(SECOND), F.col("views").alias("old_views"))
     moment = ["user_id", SECOND]
-    return (
-        starts.join(history, moment)
-        .join(old_views, moment)
-        .select(
-            "user_id",
-            "user_session",
-            F.timestamp_seconds(SECOND).alias("session_start"),
-            or_zero("sessions").alias("prior_sessions"),
-            or_zero("purchases").alias("prior_purchases"),
-            or_zero("spend").alias("prior_spend"),
-            (or_zero("views") - or_zero("old_views")).alias("views_last_7_days"),
-            (F.col(SECOND) - F.col("active_at")).alias("seconds_since_last_event"),
-        )
+    return salted_join(starts, history.join(old_views, moment), moment).select(
+        "user_id",
+        "user_session",
+        F.timestamp_seconds(SECOND).alias("session_start"),
+        or_zero("sessions").alias("prior_sessions"),
+        or_zero("purchases").alias("prior_purchases"),
+        or_zero("spend").alias("prior_spend"),
+        (or_zero("views") - or_zero("old_views")).alias("views_last_7_days"),
+        (F.col(SECOND) - F.col("active_at")).alias("seconds_since_last_event"),
     )

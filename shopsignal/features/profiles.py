@@ -86,7 +86,7 @@ def correlations(features: DataFrame) -> DataFrame:
     ranked = rows
     for name in FEATURE_COLUMNS:
         own = ranks.where(F.col("feature") == name).select(F.col("value").alias(name), "rank")
-        ranked = lookup_join(ranked, own, [name]).drop(name).withColumnRenamed("rank", name)
+        ranked = lookup_join(ranked, own, [name], key_source=rows).drop(name).withColumnRenamed("rank", name)
     spearman = _pair_correlations(ranked.select(*columns), "spearman").drop("row_count")
     return _pair_correlations(rows, "pearson").join(spearman, ["column_a", "column_b"])
 

@@ -48,13 +48,18 @@ def features_by_visit(events: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:
         .groupBy("user_id", period_no(F.col(SECOND), max_idle).alias("slot"))
         .agg(F.count("*").alias("event_count"), *event_totals())
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_second") - F.lag("last_second").over(in_order)
     return (
-        slots.withColumn("opens_visit", F.when(pause <= max_idle, 0).otherwise(1))
-        .withColumn("visit_no", F.sum("opens_visit").over(in_order))
+        with_visit_no(slots, "user_id", max_idle)
         .groupBy("user_id", "visit_no")
         .agg(F.sum("event_count").alias("event_count"), *merged_totals())
         .withColumn("visit_start", F.timestamp_seconds("first_second"))
         .select("user_id", "visit_start", "visit_no", "event_count", *finished_features(), "label")
     )
+
+
+def with_visit_no(slots: DataFrame, key: str, max_idle: int = MAX_IDLE) -> DataFrame:
+    """Number each key's visits from 1, given the totals of its slots of time, which must not overlap."""
+    in_order = Window.partitionBy(key).orderBy("first_second")
+    pause = F.col("first_second") - F.lag("last_second").over(in_order)
+    opening = slots.withColumn("opens_visit", F.when(pause <= max_idle, 0).otherwise(1))
+    return opening.withColumn("visit_no", F.sum("opens_visit").over(in_order)).drop("opens_visit")

@@ -11,16 +11,22 @@ from shopsignal.functions.totals import merged_totals
 from shopsignal.operators.lookup import lookup_join
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
-from shopsignal.sources.workspace import materialize
+from shopsignal.sources.workspace import literal_rows, materialize
 
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5
+_HISTOGRAM_SCHEMA = "label int, label_count bigint, row_count bigint"
 
 
 def build_feature_table(events: Table, features: Table) -> DataFrame:
-    """Replace the feature table with one computed from all events; report and return it as read back."""
+    """Replace the feature table with one computed from all events; report and return it as read back.
+
+    An event table that cannot be read fails the job and leaves the earlier features as they were.
+    """
     features.require_apart_from(events)
+    if features.exists():
+        events.require_columns()
     features.overwrite(features_by_session(events.read()))
     stored = features.read()
     preview = "\n".join(map(str, stored.take(_PREVIEW_ROWS)))
@@ -32,30 +38,36 @@ def require_rows(features: Table) -> DataFrame:
     """The table's rows; fails if there are none."""
     rows = features.read()
     if rows.isEmpty():
-        raise EmptyTableError(f"validation failed: the feature table {features.path} is empty")
+        raise _empty(features)
     return rows
 
 
 def validate_features(features: Table) -> DataFrame:
-    """The label histogram, with the table's `row_count`. Fails if the table is empty."""
-    rows = require_rows(features)
-    row_count = rows.count()
+    """The label histogram, with the table's `row_count`, from one aggregation. Fails if the table is empty."""
+    histogram = features.read().groupBy("label").count().collect()
+    row_count = sum(count for _, count in histogram)
+    if not row_count:
+        raise _empty(features)
     log.info("Validation passed: %s holds %d rows", features.path, row_count)
-    return rows.groupBy("label").agg(
-        F.count("*").alias("label_count"), F.lit(row_count).cast("bigint").alias("row_count")
-    )
+    return literal_rows(features.spark, [(*counted, row_count) for counted in histogram], _HISTOGRAM_SCHEMA)
+
+
+def _empty(features: Table) -> EmptyTableError:
+    return EmptyTableError(f"validation failed: the feature table {features.path} is empty")
 
 
 def merge_events(table: BatchTable, events: DataFrame, batch_no: int) -> None:
-    """Fold a numbered batch of new events into a table of session totals, keyed by `user_session`.
+    """Fold a numbered batch of new events into a feature table, keyed by `user_session`.
 
-    Only the sessions that the batch touches are written. Numbers must rise, and a batch whose number
-    the table already holds is skipped, so applying it twice changes nothing.
+    Only the sessions that the batch touches are written, with the totals that the next merge needs beside
+    their features. Numbers must rise, and a batch whose number the table already holds is skipped, so
+    applying it twice changes nothing.
     """
     merged = table.batch_numbers()
     if batch_no in merged:
         log.info("Batch %d is already in %s", batch_no, table.path)
         return
+    table.require_no_later_batch(batch_no)
 
     this_batch = F.lit(batch_no).cast("bigint")
     totals = session_totals(events).withColumn("inserted_in", this_batch)
@@ -67,7 +79,8 @@ def merge_events(table: BatchTable, events: DataFrame, batch_no: int) -> None:
             .groupBy("user_session")
             .agg(*merged_totals(), F.min("inserted_in").alias("inserted_in"))
         )
-    table.write(totals.withColumn("updated_in", this_batch), batch_no)
+    mergeable = "price_sum", "first_second", "last_second", "inserted_in"
+    table.write(labelled_features(totals, *mergeable).withColumn("updated_in", this_batch), batch_no)
 
 
 def merged_features(table: BatchTable) -> DataFrame:

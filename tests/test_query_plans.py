@@ -1,15 +1,24 @@
 """The shape of the plans that matter most on large tables."""
 
+from types import SimpleNamespace
+from unittest.mock import patch
+
 import pytest
 
-from shopsignal.features.point_in_time import running_features
+from shopsignal.features.point_in_time import running_features, user_history
+from shopsignal.features.profiles import correlations
 from shopsignal.features.sessions import features_by_session
+from shopsignal.features.table import validate_features
 from shopsignal.ingest.messages import decode_messages
 from shopsignal.model.registry import Registry
 from shopsignal.model.scoring import Scorer
 from shopsignal.model.splits import hash_split, random_split
+from shopsignal.model.training import train_forest
+from shopsignal.operators import lookup
 from shopsignal.operators.events import timed_session_events
+from shopsignal.operators.lookup import BROADCAST_LIMIT_SETTING
 from shopsignal.reports.products import best_sellers
+from shopsignal.session import overridden
 from shopsignal.sources.tables import DataFolder
 from tests.helpers import plan_of
 
@@ -51,3 +60,37 @@ def test_splitting_and_scoring_need_no_shuffle_and_no_python(spark, data, shop_d
 
 def test_best_sellers_are_thinned_out_before_their_shuffle(data):
     assert "row_number(), 10, Partial" in plan_of(best_sellers(data.events.read()))
+
+
+def scans_by(job, rows) -> float:
+    """How many times a job and the evaluation of its result go through `rows`."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(count, rows.schema)).write.format("noop").mode("overwrite").save()
+    return seen.value / rows.count()
+
+
+def test_user_history_validation_and_training_scan_their_input_once(spark, data):
+    def validation(rows):
+        return validate_features(SimpleNamespace(spark=spark, path="", read=lambda: rows))
+
+    sessions = data.labeled_sessions.read()
+    assert scans_by(user_history, data.events.read()) == 1
+    assert scans_by(validation, sessions) == 1
+    assert scans_by(lambda rows: spark.range(train_forest(rows).test_rows), sessions) == 1
+
+
+def test_correlations_look_for_hot_values_in_their_input_and_not_in_earlier_joins(spark, data):
+    sessions = data.labeled_sessions.read()
+    assert scans_by(correlations, sessions) == 3
+    with (
+        overridden(spark, {BROADCAST_LIMIT_SETTING: "-1"}),
+        patch.object(lookup, "_salts_by_hash", side_effect=lookup._salts_by_hash) as searches,
+    ):
+        assert scans_by(correlations, sessions) == 3 + searches.call_count == 7
+    assert not any("Join" in plan_of(search.args[0]) for search in searches.call_args_list)
