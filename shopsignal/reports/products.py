@@ -1,12 +1,27 @@
-"""What sells, and what is left in the cart."""
+"""What sells and at which price, what is left in the cart, and what is looked at together."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import or_zero
-from shopsignal.functions.events import CART, PURCHASE, SECOND, finite_price, is_type, revenue, second_of, type_counts
-from shopsignal.operators.events import timed_session_events
-from shopsignal.operators.lookup import lookup_join
+from shopsignal.functions.events import (
+    CART,
+    FUNNEL_TYPES,
+    PURCHASE,
+    SECOND,
+    VIEW,
+    finite_price,
+    has_session,
+    is_type,
+    revenue,
+    second_of,
+    type_counts,
+)
+from shopsignal.functions.times import DAY, period_no
+from shopsignal.operators.events import timed_events, timed_session_events
+from shopsignal.operators.lookup import lookup_join, salted_join
+from shopsignal.operators.scan import Scan, Span, scan_groups
+from shopsignal.quality.audits import unlikely_sessions
 from shopsignal.sources.workspace import materialize
 
 
@@ -53,3 +68,59 @@ def carts_left_behind(events: DataFrame) -> DataFrame:
         "last_cart.price",
         (or_zero("products_bought") > was_bought.cast("int")).alias("bought_other"),
     )
+
+
+def price_periods(events: DataFrame) -> DataFrame:
+    """Each stretch of time in which a product had one price, with its views, carts and purchases.
+
+    Only events with a valid time and a finite price above 0 count. A second's price is its highest.
+    """
+    day = period_no(F.col(SECOND), DAY)
+    priced = timed_events(events.where(F.isnotnull("product_id") & (finite_price() > 0)))
+    seconds = materialize(priced.groupBy("product_id", SECOND).agg(F.max("price").alias("price"), *type_counts()))
+
+    # Counts run from a second to the product's last one, so a period's are its own less the next period's.
+    counts = [f"{name}_count" for name in FUNNEL_TYPES]
+    scans = {name: Scan(F.sum, name, Span.ONWARD) for name in counts}
+    scans["previous"] = Scan(F.max, F.struct(SECOND, "price"), Span.BEFORE)
+    scanned = scan_groups(seconds, ["product_id"], SECOND, day, **scans)
+    changes = materialize(scanned.where(~F.col("previous.price").eqNullSafe(F.col("price"))))
+
+    following = Scan(F.min, F.struct(SECOND, *counts), Span.AFTER)
+    return scan_groups(changes, ["product_id"], SECOND, day, following=following).select(
+        "product_id",
+        F.timestamp_seconds(SECOND).alias("valid_from"),
+        F.timestamp_seconds(f"following.{SECOND}").alias("valid_to"),
+        "price",
+        F.col("previous.price").alias("previous_price"),
+        *((F.col(name) - or_zero(f"following.{name}")).alias(name) for name in counts),
+    )
+
+
+def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:
+    """For each product, the `top` others that most sessions viewed with it; ties go to the rarer one.
+
+    Robots and shared ids are left out first. They would tie everything to everything, and their pairs would
+    outnumber all others. `similarity` is the cosine of two products' sets of sessions.
+    """
+    viewed = events.where(is_type(VIEW) & has_session() & F.isnotnull("product_id"))
+    views = viewed.select("user_session", "product_id").distinct()
+    views = materialize(views.join(unlikely_sessions(events), "user_session", "left_anti"))
+    reach = materialize(views.groupBy("product_id").agg(F.count("*").alias("product_sessions")))
+    views = materialize(lookup_join(views, reach, ["product_id"]).select("user_session", *reach.columns))
+
+    others = views.toDF("user_session", "other_product_id", "other_sessions")
+    pairs = (
+        salted_join(views, others, ["user_session"])
+        .where(F.col("product_id") != F.col("other_product_id"))
+        .groupBy("product_id", "other_product_id", "product_sessions", "other_sessions")
+        .agg(F.count("*").alias("shared_sessions"))
+    )
+    ranking = Window.partitionBy("product_id").orderBy(F.desc("shared_sessions"), "other_sessions", "other_product_id")
+    similarity = F.col("shared_sessions") / F.sqrt(F.col("product_sessions").cast("double") * F.col("other_sessions"))
+    return (
+        pairs.withColumn("other_rank", F.row_number().over(ranking))
+        .where(F.col("other_rank") <= top)
+        .select("product_id", "other_rank", "other_product_id", "shared_sessions", "product_sessions", "other_sessions")
+        .withColumn("similarity", similarity)
+    )

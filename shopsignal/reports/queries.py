@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.reports.conversion import category_rollup, daily_funnel, purchase_reach
-from shopsignal.reports.products import best_sellers, carts_left_behind
+from shopsignal.reports.products import best_sellers, carts_left_behind, price_periods, viewed_together
 from shopsignal.reports.shoppers import cohort_retention, shopper_summary, user_groups
 from shopsignal.reports.traffic import heavy_hitters, rolling_reach
 from shopsignal.sources.tables import DataFolder
@@ -29,6 +29,16 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_sellers(DataFolder(spark, data_dir).events.read())
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each product's prices as periods of validity, with the traffic at each price."""
+    return price_periods(DataFolder(spark, data_dir).events.read())
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every product the ten others that shoppers most often view in the same session."""
+    return viewed_together(DataFolder(spark, data_dir).events.read())
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what sessions put in the cart and never bought."""
     return carts_left_behind(DataFolder(spark, data_dir).events.read())
