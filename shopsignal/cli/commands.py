@@ -9,6 +9,7 @@ from shopsignal.errors import JobError
 from shopsignal.features.sessions import features_by_session
 from shopsignal.features.table import build_feature_table, merge_events, validate_features
 from shopsignal.ingest.replay import replay_export
+from shopsignal.model.promotion import promote_if_better
 from shopsignal.model.registry import latest_versions
 from shopsignal.model.scoring import answer_requests
 from shopsignal.model.selection import cross_validate
@@ -16,9 +17,10 @@ from shopsignal.model.training import train_and_register
 from shopsignal.plans import chains
 from shopsignal.quality import repairs
 from shopsignal.schemas import FEATURE_COLUMNS
+from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.workspace import literal_rows
 from shopsignal.streaming.carts import start_cart_alerts
-from shopsignal.streaming.ingest import start_deduplicating_ingest, start_ingest
+from shopsignal.streaming.ingest import seed_events, start_deduplicating_ingest, start_ingest, start_missing_ingest
 from shopsignal.streaming.outcomes import OUTCOME_KEY, start_outcome_matching
 from shopsignal.streaming.runner import await_all
 from shopsignal.streaming.serving import start_answering, start_answering_with_latest, start_retraining
@@ -33,7 +35,8 @@ COMMANDS: dict[Command, tuple[str, ...]] = {}
 _SCHEDULE = ("checkpoint", "interval", "max_per_batch")
 _TOPIC_STREAM = ("topic", "brokers", "archived", *_SCHEDULE)
 _MODEL = ("registry", "model_name")
-_TRAINING = (*_MODEL, "num_trees", "max_depth", "seed")
+_TRAINING = (*_MODEL, "experiment", "num_trees", "max_depth", "seed")
+_CLOSING = ("partitions", "disorder", "final")
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
@@ -47,7 +50,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 @_command("export", "topic", "brokers", "rejects", "strict")
 def replay(job: Job) -> None:
     """Publish CSV exports as JSON event messages."""
-    replay_export(job.export_lines(), job.topic(), job.table("rejects"), job.options.strict)
+    replay_export(job.export(), job.topic(), job.table("rejects"), job.options.strict)
 
 
 @_command(*_TOPIC_STREAM, "events")
@@ -85,7 +88,23 @@ def batch(job: Job) -> None:
 def export_to_features(job: Job) -> None:
     """Run replay, ingest, features and validate, stopping at the first failure."""
     tables = job.table("events"), job.table("features")
-    chains.export_to_features(job.export_lines(), job.table("rejects"), job.topic(), job.options.checkpoint, *tables)
+    chains.export_to_features(job.export(), job.table("rejects"), job.topic(), job.options.checkpoint, *tables)
+
+
+@_command("topic", "brokers", "archived", "checkpoint", "events", "distinct_events", "features", *_TRAINING)
+def topic_to_model(job: Job) -> None:
+    """Run ingest-missing, features, validate and train, stopping at the first failure."""
+    events, training = job.batch_output(option="distinct_events"), (job.forest_settings(), job.options.model_name)
+    seed_events(job.table("events"), events)
+    chains.topic_to_model(job.topic(), job.options.checkpoint, events, job.table("features"), job.registry(), *training)
+
+
+@_command("features", *_TRAINING)
+def promote(job: Job) -> None:
+    """Train a candidate, and register it only if it beats the latest version on held-out sessions."""
+    sessions = job.table("features").read()
+    compared = promote_if_better(sessions, job.registry(), job.forest_settings(), job.options.model_name)
+    compared.select("current_auc", "candidate_auc", "promoted", "serving_version").limit(1).show()
 
 
 @_command(*_MODEL, *FEATURE_COLUMNS)
@@ -131,17 +150,18 @@ def models(job: Job) -> None:
     latest_versions(job.registry().runs()).orderBy("model_name").show(truncate=False)
 
 
-@_command("features", *_MODEL)
+@_command("features", *_MODEL, "experiment")
 def tune(job: Job) -> None:
     """Choose the forest's size by cross-validation and register the best."""
     cross_validate(job.table("features").read(), job.registry(), name=job.options.model_name).show()
 
 
-@_command("closed", "features", *_TRAINING, "checkpoint", "interval")
+@_command("closed", "features", *_TRAINING, "min_new_sessions", "checkpoint", "interval")
 def retrain(job: Job) -> None:
-    """Register a new version whenever sessions have closed, trained on them and the feature table."""
+    """Register a new version whenever enough sessions have closed, trained on them and the feature table."""
     tables = job.table("closed"), job.table("features")
-    await_all(start_retraining(*tables, job.registry(), job.schedule(), job.forest_settings(), job.options.model_name))
+    training = job.forest_settings(), job.options.model_name, job.options.min_new_sessions
+    await_all(start_retraining(*tables, job.registry(), job.schedule(), *training))
 
 
 @_command("events", "output")
@@ -159,16 +179,33 @@ def compact(job: Job) -> None:
 @_command("export", "events", "rejects")
 def backfill(job: Job) -> None:
     """Add the exported events that a copy of the event table lacks."""
-    added = repairs.backfill(job.export_lines(), job.table("events"), job.table("rejects"))
+    added = repairs.backfill(job.export(), job.table("events"), job.table("rejects"))
     print(f"Added {added.count()} events")
 
 
 @_command("events", "output", "batch_no")
 def merge_features(job: Job) -> None:
-    """Fold a table of new events into a table of session totals."""
+    """Fold a table of new events into a feature table."""
     merge_events(job.batch_output(*SESSION_KEY), job.table("events").read(), job.options.batch_no)
 
 
+@_command("table", "output")
+def compact_upserts(job: Job) -> None:
+    """Copy an upserted table without its replaced rows. Its stopped job can go on in the copy."""
+    table = BatchTable.found_at(job.spark, job.options.table)
+    if table is None:
+        raise JobError(f"{job.options.table} holds no batches")
+    table.compact_into(job.batch_output().path)
+
+
+@_command(*_TOPIC_STREAM, "events", "distinct_events")
+def ingest_missing(job: Job) -> None:
+    """Stream into a copy of the event table, without repeats, the events that it lacks."""
+    events = job.batch_output(option="distinct_events")
+    seed_events(job.table("events"), events)
+    await_all(start_missing_ingest(job.topic(), events, job.schedule()))
+
+
 @_command(*_TOPIC_STREAM, "output")
 def ingest_distinct(job: Job) -> None:
     """Stream the topic into a table, leaving out resent events."""
@@ -187,17 +224,17 @@ def live_scores(job: Job) -> None:
     await_all(start_live_scores(job.topic(), job.scorer(), job.batch_output(*SESSION_KEY), job.schedule()))
 
 
-@_command(*_TOPIC_STREAM, "closed", "untimely", "disorder", "final")
+@_command(*_TOPIC_STREAM, "closed", "untimely", *_CLOSING)
 def close_sessions(job: Job) -> None:
     """Append a labelled feature row for each session that has been idle for half an hour."""
-    tables = job.table("closed"), job.table("untimely")
-    await_all(start_closing_sessions(job.topic(), *tables, job.closing_schedule(), job.options.disorder))
+    tables = job.batch_output(option="closed"), job.table("untimely")
+    await_all(start_closing_sessions(job.topic(), *tables, job.closing_schedule(), job.frontier()))
 
 
-@_command(*_TOPIC_STREAM, "output", "disorder", "final")
+@_command(*_TOPIC_STREAM, "output", *_CLOSING)
 def cart_alerts(job: Job) -> None:
     """Append an alert for each carted product that is not bought within half an hour."""
-    await_all(start_cart_alerts(job.topic(), job.batch_output(), job.closing_schedule(), disorder=job.options.disorder))
+    await_all(start_cart_alerts(job.topic(), job.batch_output(), job.closing_schedule(), job.frontier()))
 
 
 @_command(*_TOPIC_STREAM, "output", "untimely")

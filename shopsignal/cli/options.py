@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.catalog import all_queries
 from shopsignal.errors import JobError
-from shopsignal.model.registry import PURCHASE_MODEL, Registry
+from shopsignal.model.registry import DEFAULT_EXPERIMENT, PURCHASE_MODEL, Registry
 from shopsignal.model.scoring import Scorer
 from shopsignal.model.training import ForestSettings
 from shopsignal.schemas import EVENT_SCHEMA, FEATURE_COLUMNS, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from shopsignal.sources.batch_tables import BatchTable
-from shopsignal.sources.exports import read_export_lines
+from shopsignal.sources.exports import ExportFiles
 from shopsignal.sources.tables import Table
 from shopsignal.sources.topics import ArchivedTopic, KafkaTopic, MessageFolder, Topic
 from shopsignal.streaming.runner import Schedule
+from shopsignal.streaming.serving import MIN_NEW_SESSIONS
 from shopsignal.streaming.sessions import CLOSED_SESSION_SCHEMA
-from shopsignal.streaming.timeliness import DEFAULT_DISORDER, mark_end
+from shopsignal.streaming.settling import Frontier, mark_end
 
 # Options that name a local or object-store path. A command needs all that it lists.
 LOCATIONS = {
     "export": "CSV file, folder or glob pattern",
     "rejects": "table for the export lines that cannot be read",
     "events": "event table",
+    "distinct_events": "event table without repeats; if new, it starts as a copy of --events",
     "features": "feature table",
+    "table": "table that is kept current by upserts",
     "registry": "folder of training runs and registered models",
     "requests": "table of prediction requests",
     "closed": "table of closed sessions",
@@ -43,10 +46,13 @@ OPTIONS = {
     "archived": {"action": "store_true", "help": "the topic is a table of records with their positions"},
     "interval": {"help": 'run until stopped, with a batch this often, e.g. "10 seconds"; default: end when done'},
     "max_per_batch": {"type": int, "help": "most Kafka records, or files, that one batch takes"},
-    "disorder": {"type": int, "default": DEFAULT_DISORDER, "help": "seconds that partitions may be read apart"},
+    "partitions": {"type": int, "help": "number of the topic's partitions; the slowest decides what closes"},
+    "disorder": {"type": int, "default": Frontier.disorder, "help": "seconds that a partition's clock may fall back"},
+    "min_new_sessions": {"type": int, "default": MIN_NEW_SESSIONS, "help": "per version (default: %(default)s)"},
     "final": {"action": "store_true", "help": "the topic is complete: take the rest and close what is open"},
     "strict": {"action": "store_true", "help": "fail on a bad number instead of only setting its line aside"},
     "model_name": {"default": PURCHASE_MODEL, "help": "name in the registry (default: %(default)s)"},
+    "experiment": {"default": DEFAULT_EXPERIMENT, "help": "recorded with the run (default: %(default)s)"},
     "num_trees": {"type": int, "default": ForestSettings.num_trees, "help": "default: %(default)s"},
     "max_depth": {"type": int, "default": ForestSettings.max_depth, "help": "default: %(default)s"},
     "seed": {"type": int, "default": ForestSettings.seed, "help": "of split and forest (default: %(default)s)"},
@@ -70,11 +76,13 @@ class Job:
     def stream(self, option: str) -> DataFrame:
         return self.table(option).stream(self.options.max_per_batch)
 
-    def batch_output(self, *key: str) -> BatchTable:
-        return BatchTable(self.spark, self.options.output, key)
+    def batch_output(self, *key: str, option: str = "output") -> BatchTable:
+        if self.options.format != "parquet":
+            raise JobError(f"this command writes its output in batches of Parquet, not as {self.options.format}")
+        return BatchTable(self.spark, getattr(self.options, option), key)
 
-    def export_lines(self) -> DataFrame:
-        return read_export_lines(self.spark, self.options.export)
+    def export(self) -> ExportFiles:
+        return ExportFiles(self.spark, self.options.export)
 
     def topic(self) -> Topic:
         given = vars(self.options)
@@ -86,7 +94,7 @@ class Job:
         return MessageFolder(self.spark, given["topic"], limit)
 
     def registry(self) -> Registry:
-        return Registry(self.spark, self.options.registry)
+        return Registry(self.spark, self.options.registry, vars(self.options).get("experiment", DEFAULT_EXPERIMENT))
 
     def scorer(self) -> Scorer:
         return Scorer.latest(self.registry(), self.options.model_name)
@@ -97,8 +105,14 @@ class Job:
     def schedule(self) -> Schedule:
         return Schedule(self.options.checkpoint, self.options.interval)
 
+    def frontier(self) -> Frontier:
+        partitions = 1 if isinstance(self.topic(), MessageFolder) else self.options.partitions
+        if not (partitions or self.options.final):
+            raise JobError("give --partitions, or nothing could close before the final run")
+        return Frontier(partitions, self.options.disorder)
+
     def closing_schedule(self) -> Schedule:
-        """The schedule of a job with a watermark, marked as ending if this is its final run."""
+        """The schedule of a job that closes windows, marked as ending if this is its final run."""
         if self.options.final:
             if self.options.interval or self.options.max_per_batch:
                 raise JobError("a final run is a single batch, so it takes neither --interval nor --max-per-batch")

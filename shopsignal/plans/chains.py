@@ -9,10 +9,13 @@ from shopsignal.ingest.replay import replay_export
 from shopsignal.model.forest import predicted_purchase
 from shopsignal.model.registry import PURCHASE_MODEL, Registry
 from shopsignal.model.scoring import answer_with_pipelines
-from shopsignal.model.training import ForestSettings, train_and_register
+from shopsignal.model.training import ForestSettings, train_and_register, with_probability
+from shopsignal.schemas import EVENT_SCHEMA
+from shopsignal.sources.batch_tables import BatchTable
+from shopsignal.sources.exports import Export
 from shopsignal.sources.tables import Table
-from shopsignal.sources.topics import WritableTopic
-from shopsignal.streaming.ingest import start_ingest
+from shopsignal.sources.topics import Topic, WritableTopic
+from shopsignal.streaming.ingest import start_ingest, start_missing_ingest
 from shopsignal.streaming.runner import Schedule, await_all
 
 
@@ -46,16 +49,40 @@ def features_train_validate(
 
 
 def export_to_features(
-    lines: DataFrame, rejects: Table, topic: WritableTopic, checkpoint: str, events: Table, features: Table
+    export: Export, rejects: Table, topic: WritableTopic, checkpoint: str, events: Table, features: Table
 ) -> DataFrame:
     """Publish an export, ingest it from the topic, rebuild the feature table and validate it."""
-    replay_export(lines, topic, rejects)
+    replay_export(export, topic, rejects)
     await_all(start_ingest(topic, events, Schedule(checkpoint)))
     stored = build_feature_table(events, features)
     validate_features(features)
     return stored
 
 
+def topic_to_model(
+    topic: Topic,
+    checkpoint: str,
+    events: BatchTable,
+    features: Table,
+    registry: Registry,
+    settings: ForestSettings = ForestSettings(),
+    name: str = PURCHASE_MODEL,
+) -> DataFrame:
+    """Add the topic's missing events to the event table, rebuild and validate the features, and train.
+
+    One row per usable session, with its split, the new version's answer and the record of its run.
+    """
+    await_all(start_missing_ingest(topic, events, Schedule(checkpoint)))
+    stored = build_feature_table(Table(events.spark, events.path, EVENT_SCHEMA), features)
+    validate_features(features)
+    training = train_and_register(stored, registry, settings, name)
+
+    run = registry.latest(name)
+    record = {"experiment_name": run.experiment_name, "model_version": run.model_version, "roc_auc": run.logged_auc}
+    scored = with_probability(training.model.pipeline, training.split)
+    return scored.withColumns({column: F.lit(value) for column, value in record.items()})
+
+
 def retrain_and_answer(
     features: DataFrame, registry: Registry, requests: DataFrame, name: str = PURCHASE_MODEL
 ) -> DataFrame:

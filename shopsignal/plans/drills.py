@@ -18,7 +18,7 @@ from shopsignal.streaming.ingest import TRACED_EVENT_SCHEMA, start_ingest
 from shopsignal.streaming.runner import Schedule, await_all
 from shopsignal.streaming.serving import start_answering_with_latest, start_retraining
 from shopsignal.streaming.sessions import CLOSED_SESSION_SCHEMA, start_closing_sessions
-from shopsignal.streaming.timeliness import mark_end
+from shopsignal.streaming.settling import mark_end
 
 # A query runs its first batch at once; with this interval it never gets to a second one.
 _NEVER_AGAIN = "100000 days"
@@ -49,8 +49,8 @@ def rehearse_model_swap(
 ) -> DataFrame:
     """Retrain while one scoring query keeps running, and return its answers with their `model_version`.
 
-    The earlier half of the requests arrives first. Then the topic's sessions close and a model trained
-    on them and `history` is added to a fork of the registry. The later half gets that model's answers.
+    A first part of the requests is answered while the topic's sessions close. The next arrives while a model
+    is trained on them and `history`, for a fork of the registry. The later half gets that model's answers.
     """
     spark = requests.sparkSession
     registry = registry.fork(f"{folder}/registry")
@@ -58,17 +58,25 @@ def rehearse_model_swap(
     answers = BatchTable(spark, f"{folder}/answers")
     closed = Table(spark, f"{folder}/closed_sessions", CLOSED_SESSION_SCHEMA)
     closing = Schedule(f"{folder}/checkpoints/closing")
-    is_earlier = _earlier_half(requests, F.unix_micros("received_at"), F.col("request_id"))
+    by_arrival = F.unix_micros("received_at"), F.col("request_id")
+    is_earlier = _earlier_half(requests, *by_arrival)
+    is_first = _earlier_half(requests.where(is_earlier), *by_arrival).eqNullSafe(True)
 
-    inbox.append(requests.where(is_earlier))
+    inbox.append(requests.where(is_first))
     serving = Schedule(f"{folder}/checkpoints/serving", interval="200 milliseconds")
     (scoring,) = start_answering_with_latest(inbox.stream(), registry, answers, serving)
     try:
         mark_end(spark, closing)
-        whole_topic = replace(topic, max_per_batch=None)
-        await_all(start_closing_sessions(whole_topic, closed, Table(spark, f"{folder}/untimely_messages"), closing))
+        whole_topic, untimely = replace(topic, max_per_batch=None), Table(spark, f"{folder}/untimely_messages")
+        await_all(start_closing_sessions(whole_topic, BatchTable(spark, closed.path), untimely, closing))
         _catch_up(scoring)
-        await_all(start_retraining(closed, history, registry, Schedule(f"{folder}/checkpoints/training")))
+
+        training = start_retraining(closed, history, registry, Schedule(f"{folder}/checkpoints"), min_new_sessions=1)
+        try:
+            inbox.append(requests.where(is_earlier & ~is_first))
+            _catch_up(scoring)
+        finally:
+            await_all(training)
         inbox.append(requests.where(~is_earlier))
         _catch_up(scoring)
     finally:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.model.registry import Registry
-from shopsignal.plans.chains import export_to_features, features_train_validate, retrain_and_answer
+from shopsignal.plans.chains import export_to_features, features_train_validate, retrain_and_answer, topic_to_model
 from shopsignal.plans.drills import rehearse_model_swap, rehearse_restart
 from shopsignal.schemas import EVENT_SCHEMA
+from shopsignal.sources.batch_tables import BatchTable
+from shopsignal.sources.exports import LineTable
 from shopsignal.sources.tables import DataFolder
 from shopsignal.sources.topics import ArchivedTopic, MessageFolder
 from shopsignal.sources.workspace import new_folder, new_table
+from shopsignal.streaming.ingest import seed_events
 
 
 def batch_features_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +23,7 @@ def batch_features_train_validate(spark: SparkSession, data_dir: str) -> DataFra
 def export_to_features_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the CSV export, over messages and the streaming ingest, to a validated feature table."""
     return export_to_features(
-        DataFolder(spark, data_dir).export_lines.read(),
+        LineTable(DataFolder(spark, data_dir).export_lines.read()),
         rejects=new_table(spark, "rejected-lines"),
         topic=MessageFolder(spark, new_folder(spark, "messages")),
         checkpoint=new_folder(spark, "checkpoint"),
@@ -29,6 +32,19 @@ def export_to_features_end_to_end(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def topic_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from new messages, over an event table without repeats, to the next version in a copy of the registry."""
+    data, events = DataFolder(spark, data_dir), BatchTable(spark, new_folder(spark, "events"))
+    seed_events(data.events, events)
+    return topic_to_model(
+        ArchivedTopic(data.messages),
+        checkpoint=new_folder(spark, "checkpoint"),
+        events=events,
+        features=new_table(spark, "features"),
+        registry=Registry(spark, data_dir).fork(new_folder(spark, "registry")),
+    )
+
+
 def retrain_register_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a freshly trained version to a copy of the registry, and answer all requests with it."""
     data = DataFolder(spark, data_dir)

@@ -1,5 +1,8 @@
 """Jobs in sequence, and the rehearsals of a restart and a model swap."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from shopsignal.errors import EmptyTableError
@@ -8,7 +11,17 @@ from shopsignal.plans import queries
 from shopsignal.plans.chains import features_train_validate, retrain_and_answer
 from shopsignal.plans.drills import rehearse_restart
 from shopsignal.sources.tables import DataFolder, Table
-from tests.helpers import assert_same_rows, assert_same_table, event, frame, sql_result, stored_table, utc, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    assert_same_table,
+    event,
+    frame,
+    pairwise_auc,
+    sql_result,
+    stored_table,
+    utc,
+    write_tables,
+)
 
 
 def test_the_batch_chain_sums_up_its_stages(spark, shop_dir):
@@ -43,6 +56,20 @@ def test_a_retrained_model_is_the_next_version_and_survives_saving(spark, rough_
     assert_same_table(other_runs, stored_table(rough_dir, "model_runs"))
 
 
+def test_the_topic_reaches_the_next_version_without_repeats(spark, rough_dir, tmp_path):
+    rows = queries.topic_to_registered_model(spark, rough_dir).toArrow()
+    events = pa.concat_tables([stored_table(rough_dir, "events_raw"), sql_result("ingest_topic_stream", rough_dir)])
+    pq.write_table(events, tmp_path / "events_raw.parquet")
+    sessions = sql_result("session_features_replay_safe", str(tmp_path)).drop_columns("repeats_dropped")
+    usable = sessions.filter(pc.is_finite(sessions["total_session_value"]))
+    assert_same_table(rows.select(usable.column_names), usable)
+
+    test = rows.to_pandas().query("split_name == 'test'")
+    ((experiment, version, area),) = set(zip(test["experiment_name"], test["model_version"], test["roc_auc"]))
+    assert (experiment, version) == ("ecommerce_purchase_prediction", 11)
+    assert area == pytest.approx(pairwise_auc(test["probability"], test["label"]))
+
+
 def test_a_stopped_ingest_resumes_where_it_left_off(spark, rough_dir):
     stored = queries.ingest_restart_after_stop(spark, rough_dir).toArrow()
     events = stored.drop_columns("run_no")

@@ -6,6 +6,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopsignal.catalog import all_queries
@@ -14,7 +15,7 @@ from shopsignal.cli.commands import COMMANDS
 from shopsignal.cli.main import main
 from shopsignal.cli.options import LOCATIONS
 from shopsignal.model.registry import Registry
-from shopsignal.sources.batch_tables import BatchTable
+from shopsignal.sources.tables import Table
 from tests.helpers import assert_same_table, sql_result, stored_table
 
 
@@ -76,29 +77,64 @@ def run_on_rough_shop(spark, rough_dir, tmp_path):
         ("score-stream", "output", "score_request_stream"),
         ("deduplicate", "output", "deduplicate_replayed_events"),
         ("close-sessions --archived --final", "closed", "stream_closed_sessions"),
+        ("score-stream-latest", "output", "score_request_stream"),
+        ("ingest-distinct --archived", "output", "stream_deduplicate_events"),
+        ("live-features --archived", "output", "stream_session_features"),
+        ("live-scores --archived", "output", "stream_live_session_scores"),
+        ("cart-alerts --archived --final", "output", "stream_cart_abandonment"),
+        ("hourly-traffic --archived", "output", "stream_traffic_windows"),
+        ("trending", "output", "stream_trending_products"),
+        ("match-outcomes", "output", "stream_request_outcomes"),
     ],
 )
 def test_commands_that_write_a_table(spark, run_on_rough_shop, rough_dir, tmp_path, command, table, statement):
     run_on_rough_shop(command)
-    assert_same_table(spark.read.parquet(f"{tmp_path}/{table}"), sql_result(statement, rough_dir))
+    assert_same_table(Table(spark, f"{tmp_path}/{table}").read(), sql_result(statement, rough_dir))
 
 
-@pytest.mark.parametrize(
-    ("command", "key", "statement"),
-    [
-        ("score-stream-latest", [], "score_request_stream"),
-        ("ingest-distinct --archived", [], "stream_deduplicate_events"),
-        ("live-features --archived", ["user_session"], "stream_session_features"),
-        ("live-scores --archived", ["user_session"], "stream_live_session_scores"),
-        ("cart-alerts --archived --final", [], "stream_cart_abandonment"),
-        ("hourly-traffic --archived", ["window_start"], "stream_traffic_windows"),
-        ("trending", ["window_start", "product_rank"], "stream_trending_products"),
-        ("match-outcomes", ["request_id"], "stream_request_outcomes"),
-    ],
-)
-def test_commands_that_write_batches(spark, run_on_rough_shop, rough_dir, tmp_path, command, key, statement):
-    run_on_rough_shop(command)
-    assert_same_table(BatchTable(spark, f"{tmp_path}/output", key).read(), sql_result(statement, rough_dir))
+@pytest.fixture
+def topic_in_two_batches(rough_dir, tmp_path) -> str:
+    messages = stored_table(rough_dir, "topic_messages")
+    (tmp_path / "topic").mkdir()
+    for part, rows in enumerate((messages[: len(messages) // 2], messages[len(messages) // 2 :])):
+        pq.write_table(rows, tmp_path / f"topic/{part}.parquet")
+    return f"--topic {tmp_path}/topic --archived --checkpoint {tmp_path}/progress --max-per-batch 1"
+
+
+def test_deduplicated_events_feed_the_feature_job(spark, topic_in_two_batches, rough_dir, tmp_path):
+    assert shopsignal(f"ingest-distinct {topic_in_two_batches} --output {tmp_path}/events") == 0
+    assert shopsignal(f"features --events {tmp_path}/events --features {tmp_path}/features") == 0
+    pq.write_table(sql_result("stream_deduplicate_events", rough_dir), tmp_path / "events_raw.parquet")
+    assert_same_table(spark.read.parquet(f"{tmp_path}/features"), sql_result("session_features", str(tmp_path)))
+
+
+def test_live_features_feed_validation_and_training(spark, topic_in_two_batches, rough_dir, tmp_path, capsys):
+    assert shopsignal(f"live-features {topic_in_two_batches} --output {tmp_path}/live") == 0
+    assert shopsignal(f"validate --features {tmp_path}/live") == 0
+    assert f"{sql_result('stream_session_features', rough_dir).num_rows}|" in capsys.readouterr().out
+    assert shopsignal(f"train --features {tmp_path}/live --registry {tmp_path}/models --experiment live") == 0
+    assert Registry(spark, f"{tmp_path}/models").latest().experiment_name == "live"
+
+
+def test_merged_features_feed_training(spark, rough_dir, tmp_path):
+    for batch_no in range(2):
+        merge = f"--events {rough_dir}/events_raw.parquet --output {tmp_path}/merged --batch-no {batch_no}"
+        assert shopsignal(f"merge-features {merge}") == 0
+    assert Table(spark, f"{tmp_path}/merged").read().count() == sql_result("session_features", rough_dir).num_rows
+    assert shopsignal(f"train --features {tmp_path}/merged --registry {tmp_path}/models --num-trees 2") == 0
+
+
+@pytest.mark.parametrize("place", ["deeper/down/events.parquet", "other_columns.parquet", "damaged.parquet"])
+def test_events_that_cannot_be_read_leave_the_feature_table_alone(spark, rough_dir, tmp_path, place):
+    build = f"features --features {tmp_path}/features --events"
+    assert shopsignal(f"{build} {rough_dir}/events_raw.parquet") == 0
+    file = tmp_path / "events" / place
+    file.parent.mkdir(parents=True)
+    pq.write_table(stored_table(rough_dir, "model_runs" if "other" in place else "events_raw"), file)
+    if "damaged" in place:
+        file.write_bytes(file.read_bytes()[:100])
+    assert shopsignal(f"{build} {tmp_path}/events") == 1
+    assert_same_table(spark.read.parquet(f"{tmp_path}/features"), sql_result("session_features", rough_dir))
 
 
 def test_a_query_result_is_saved_to_a_new_table(spark, rough_dir, tmp_path):
@@ -113,6 +149,8 @@ def test_a_query_result_is_saved_to_a_new_table(spark, rough_dir, tmp_path):
         ("replay --export {0}/rejects/export --topic {0}/topic --rejects {0}/rejects", "overlap"),
         ("features --events {0}/absent --features {0}/features", "there is no table"),
         ("score-sessions --events {0}/events --registry {0}/empty --output {0}/scores", "no version"),
+        ("live-features --topic {0}/t --checkpoint {0}/c --output {0}/o --format orc", "not as orc"),
+        ("cart-alerts --topic {0}/t --archived --checkpoint {0}/c --output {0}/o", "give --partitions"),
     ],
 )
 def test_a_failure_is_explained_and_leaves_nothing_behind(spark, tmp_path, capsys, command, message):
