@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopsignal.errors import JobError
 from shopsignal.functions.columns import is_finite
+from shopsignal.llm.sampling import hash_sample
 from shopsignal.llm.texts import id_of, map_batches
 from shopsignal.llm.vector_blocks import BLOCK_ROWS, EDGES, exact_links, leaf_neighbours, tree_paths, visit_results
 from shopsignal.operators.components import component_roots
@@ -127,7 +128,7 @@ class _Descent:
         raise JobError(f"{planted} trees do not give a recall of {self.settings.min_recall}")
 
     def _true_links(self) -> DataFrame:
-        probes = self.nodes.orderBy(F.xxhash64("node")).limit(self.settings.audit_size).toArrow()
+        probes = hash_sample(self.nodes, self.settings.audit_size, "node").toArrow()
         compare = partial(exact_links, probes, self.settings.threshold + _ROUNDING)
         return self.scratch.store(map_batches(self.nodes, compare, EDGES))
 
@@ -153,8 +154,8 @@ class _Descent:
         is_due = F.bool_or(F.col("fresh") & (F.col("cosine") >= near)).over(by_node)
         is_drawn = F.row_number().over(draw) <= F.greatest(size * size / F.count("*").over(by_node), F.lit(2))
         bar = F.least(F.min("cosine").over(by_node), F.lit(threshold))
-        visits = lists.select("node", F.col("neighbour").alias("pivot"), bar.alias("bar"), (is_due & is_drawn).alias("go"))
-        visits = visits.where("go")
+        planned = lists.withColumns({"pivot": F.col("neighbour"), "bar": bar, "is_made": is_due & is_drawn})
+        visits = planned.where("is_made").select("node", "pivot", "bar")
 
         hosts = lists.select(F.col("node").alias("pivot"), F.col("neighbour").alias("node"))
         hosts = hosts.join(visits, "pivot", "left_semi")

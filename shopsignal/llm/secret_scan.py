@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.errors import MissingLabelError
 from shopsignal.functions.columns import evaluated_once
+from shopsignal.llm.sampling import hash_sample
 from shopsignal.llm.texts import id_of, text_of
 from shopsignal.model.forest import Forest, compiled_mean_rate
 from shopsignal.model.registry import unregistered_forest
@@ -77,7 +78,7 @@ class SecretClassifier:
         """
         spark, features = findings.sparkSession, finding_features(dictionary)
         labelled = findings.where(F.isnotnull("is_secret")).select(*FINDING_COLUMNS, "is_secret")
-        sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
+        sample = hash_sample(labelled, max_rows, *labelled.columns)
         with Scratch(spark) as scratch:
             rows = sample.withColumns(features).select(*features, F.col("is_secret").cast("int").alias("label"))
             rows = scratch.store(rows)
