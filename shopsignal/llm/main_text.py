@@ -7,7 +7,7 @@ See Wu et al., "Web news extraction via path ratios" (2013).
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ _OWN_WEIGHT = 0.4
 _MAX_LINK_SHARE = 0.6
 _LOOSE_TIE = 0.7
 _OUTSIDE_ARTICLE = 0.1
+_AWAY_FROM_HEADLINE = {"h1": 0.1, "h2": 0.5}
 
 _EXTRACTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
@@ -45,12 +46,16 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    blocks = [block for block in text_blocks(html) if not block.path.in_frame]
+    root, blocks = text_blocks(html)
     totals = defaultdict(_PathTotals)
     for block in blocks:
         totals[block.path].add(block)
-    prose = {path: total for path, total in totals.items() if path.tag == "h1" or not total.is_mostly_links()}
-    scores = _smoothed(_fused(prose), prose) if prose else {}
+    prose = {path: total for path, total in totals.items() if path.holds_headline or not total.is_mostly_links()}
+    frame = _page_frame(prose)
+    if not (prose := {path: total for path, total in prose.items() if path.frame is frame}):
+        return ""
+    tree = _PathTree(root.top_down(), prose)
+    scores = tree.smoothed(tree.fused())
     return " ".join(block.text for block in blocks if scores.get(block.path, 0) >= threshold)
 
 
@@ -83,44 +88,62 @@ class _PathTotals:
         return length * per_parent * math.sqrt(marks * per_parent)
 
 
-def _fused(totals: dict[TagPath, _PathTotals]) -> dict[TagPath, float]:
-    """Each path's strength as a share of the best. Paths that the page marks as its article come first."""
-    scores = {path: total.strength() * (1 if path.in_article else _OUTSIDE_ARTICLE) for path, total in totals.items()}
-    best = max(scores.values())
-    return {path: score / best for path, score in scores.items()}
-
-
-def _smoothed(scores: dict[TagPath, float], totals: dict[TagPath, _PathTotals]) -> dict[TagPath, float]:
-    """Blend each path's score with the best one that any of its ancestors holds as a container."""
-    held, articles = defaultdict(float), {}
-    paths = _top_down(next(iter(scores)))
-    for path in paths:
-        articles[path] = path if path.tag in ("article", "main") else articles.get(path.parent)
-    for path, score in scores.items():
-        is_paragraph = path.tag in PROSE_TAGS or totals[path].blocks > 1
-        container = (is_paragraph and path.parent) or path
-        for holder in (container, articles[path] or container):
-            held[holder] = max(held[holder], score)
-
-    around, beside = {None: 0.0}, {None: 0.0}
-    for path in paths:
-        around[path] = max(held[path], around[path.parent])
-        beside[path] = max((held[child] for child in path.children.values()), default=0.0)
-
-    def surroundings(path: TagPath) -> float:
-        if path.tag in HEADINGS and (path.tag == "h1" or path.parent.parent):
-            # A title often stands next to the element that holds the paragraphs.
-            return max(around[path], beside[path.parent])
-        return around[path] * (1 if path.tag in PROSE_TAGS else _LOOSE_TIE)
-
-    return {path: _OWN_WEIGHT * own + (1 - _OWN_WEIGHT) * max(own, surroundings(path)) for path, own in scores.items()}
-
-
-def _top_down(any_path: TagPath) -> list[TagPath]:
-    """All paths of a page, parents before their children."""
-    while any_path.parent:
-        any_path = any_path.parent
-    paths = [any_path]
-    for path in paths:
-        paths.extend(path.children.values())
-    return paths
+def _page_frame(totals: dict[TagPath, _PathTotals]) -> TagPath | None:
+    """Usually none. A form or a layout that holds the headline and most of the text is the page itself."""
+    chars = Counter()
+    for path, total in totals.items():
+        chars[path.frame] += 0 if path.tag in HEADINGS else total.chars
+    wide = (frame for frame in chars if frame and frame.holds_headline and 2 * chars[frame] > chars.total())
+    return next((frame for frame in wide if frame.tag in ("form", "div", "article")), None)
+
+
+class _PathTree:
+    """The scores of the paths that hold text. `paths` lists all paths, parents before their children."""
+
+    def __init__(self, paths: list[TagPath], totals: dict[TagPath, _PathTotals]):
+        self._paths, self._totals = paths, totals
+        self._blocks_below = Counter({path: total.blocks for path, total in totals.items()})
+        for path in reversed(paths):
+            self._blocks_below[path.parent] += self._blocks_below[path]
+
+    def fused(self) -> dict[TagPath, float]:
+        """Each path's strength as a share of the best. Those marked as article, or by the headline, come first."""
+        around = [path for path in self._paths if path.holds_headline]
+        home = next((path for path in reversed(around) if self._blocks_below[path] > 1), self._paths[0])
+        near, away = set(home.top_down()), _AWAY_FROM_HEADLINE[around[-1].tag] if around else 1
+        scores = {
+            path: total.strength() * (1 if path.in_article else _OUTSIDE_ARTICLE) * (1 if path in near else away)
+            for path, total in self._totals.items()
+        }
+        best = max(scores.values())
+        return {path: score / best for path, score in scores.items()}
+
+    def smoothed(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
+        """Blend each path's score with the best one that any of its ancestors holds."""
+        held, around, beside = self._held(scores), {None: 0.0}, {}
+        for path in self._paths:
+            around[path] = max(held[path], around[path.parent])
+            beside[path] = max((held[child] for child in path.children.values()), default=0.0)
+
+        def surroundings(path: TagPath) -> float:
+            if path.tag == "h1" and path.holds_headline:
+                return 1.0
+            if path.tag in HEADINGS and path.parent.parent:
+                # A heading often stands next to the element that holds the paragraphs.
+                return max(around[path], beside[path.parent])
+            return around[path] * (1 if path.tag in PROSE_TAGS else _LOOSE_TIE)
+
+        return {path: own + (1 - _OWN_WEIGHT) * max(0, surroundings(path) - own) for path, own in scores.items()}
+
+    def _held(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
+        """The best score in each container of paragraphs, and in each article. Mere wrappers are passed over."""
+        held, containers, articles = defaultdict(float), {}, {}
+        for path in self._paths:
+            is_wrapper = self._blocks_below[path] == 1 and path.parent and path.parent.parent
+            containers[path] = containers[path.parent] if is_wrapper else path
+            articles[path] = path if path.tag in ("article", "main") else articles.get(path.parent)
+        for path, score in scores.items():
+            container = containers[path.parent] if path.parent and not path.children else path
+            for holder in (container, articles[path] or container):
+                held[holder] = max(held[holder], score)
+        return held

@@ -9,11 +9,11 @@ from typing import NamedTuple
 # HTML elements by the part that they play in a page's layout. All others are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("p pre blockquote li dt dd td th caption figcaption summary".split())
-_FRAME_TAGS = frozenset("nav aside header footer form menu dialog search".split())
+_FRAME_TAGS = frozenset("nav aside footer form menu dialog search".split())
 _GROUP_TAGS = frozenset(
     "article main section div center ul ol dl table thead tbody tfoot tr figure details fieldset hgroup address".split()
 )
-_BLOCK_TAGS = PROSE_TAGS | _FRAME_TAGS | _GROUP_TAGS
+_BLOCK_TAGS = PROSE_TAGS | _FRAME_TAGS | _GROUP_TAGS | {"header"}
 _UNSEEN_TAGS = frozenset(
     "script style title noscript template svg iframe object canvas video audio select textarea button".split()
 )
@@ -37,31 +37,51 @@ _FRAME_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"\bheader\b")
 _ARTICLE_NAME = re.compile(r"\b(?:article|main|post|entry|story)\b")
-# A name such as `has-sidebar` tells what is near an element, not what it is.
-_ASIDE_REMARK = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+# A name such as `has-sidebar` tells what is near an element, and one such as `c3ad4` is made by a machine.
+_MEANINGLESS_NAME = re.compile(r"\b(?:(?:has|with|without|no)[-_]\S+|[A-Za-z]*\d+[A-Za-z]\w*)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class _Step(NamedTuple):
+    """What sets an element's path apart from its siblings': its tag, and its class, id and role."""
+
+    tag: str
+    names: str = ""
+    hidden: bool = False
+
+
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root, by tags and their names without digits. Like elements share one."""
+    """A path from the root. Like elements share one, except that those around the headline have their own.
 
-    tag: str = "body"
+    `frame` is the innermost menu, sidebar, form or the like that the path lies in.
+    """
+
+    tag: str
     parent: "TagPath | None" = None
+    holds_headline: bool = False
     in_article: bool = False
-    in_frame: bool = False
-    children: dict[tuple, "TagPath"] = field(default_factory=dict, repr=False)
-
-    def child(self, tag: str, names: str, hidden: bool) -> "TagPath":
-        key = tag, names, hidden
-        if key not in self.children:
-            is_header = tag == "header" or _HEADER_NAME.search(names)
-            is_frame = (tag in _FRAME_TAGS and tag != "header") or hidden or _FRAME_NAME.search(names)
-            in_article = self.in_article or tag in ("article", "main") or bool(_ARTICLE_NAME.search(names))
-            # The main element may lie in a form or a layout that spans the page. An article's header is its title.
-            in_frame = tag != "main" and bool(self.in_frame or is_frame or (is_header and not in_article))
-            self.children[key] = TagPath(tag, self, in_article, in_frame)
-        return self.children[key]
+    frame: "TagPath | None" = None
+    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+
+    def child(self, step: _Step, holds_headline: bool) -> "TagPath":
+        if (step, holds_headline) not in self.children:
+            tag, words = step.tag, " ".join(_NAME_WORD.findall(_MEANINGLESS_NAME.sub("", step.names))).lower()
+            in_article = self.in_article or tag in ("article", "main") or bool(_ARTICLE_NAME.search(words))
+            path = self.children[step, holds_headline] = TagPath(tag, self, holds_headline, in_article)
+            # An article's header is its title. The main element may lie in a form or a layout that spans the page.
+            is_page_header = not in_article and (tag == "header" or _HEADER_NAME.search(words))
+            if tag != "main":
+                is_frame = is_page_header or tag in _FRAME_TAGS or step.hidden or _FRAME_NAME.search(words)
+                path.frame = path if is_frame else self.frame
+        return self.children[step, holds_headline]
+
+    def top_down(self) -> list["TagPath"]:
+        """This path and all below it, parents before their children."""
+        paths = [self]
+        for path in paths:
+            paths.extend(path.children.values())
+        return paths
 
 
 class Block(NamedTuple):
@@ -73,21 +93,45 @@ class Block(NamedTuple):
     parent_no: int
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
+def text_blocks(html: str) -> tuple[TagPath, list[Block]]:
+    """The root path, and the visible blocks in page order, with references decoded and white space reduced."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
-    return reader.blocks
+
+    around_headline, number = set(), _headline(reader, _paths(reader, set()))
+    while number:
+        around_headline.add(number)
+        number = reader.parents[number]
+    paths = _paths(reader, around_headline)
+    return paths[0], [Block(paths[number], text, links, reader.parents[number]) for number, text, links in reader.texts]
+
+
+def _paths(reader: "_BlockReader", around_headline: set[int]) -> list[TagPath]:
+    paths = [TagPath("body", holds_headline=bool(around_headline))]
+    for number in range(1, len(reader.steps)):
+        paths.append(paths[reader.parents[number]].child(reader.steps[number], number in around_headline))
+    return paths
+
+
+def _headline(reader: "_BlockReader", paths: list[TagPath]) -> int:
+    """The element of the highest heading, best outside frames and no link, as a site's name is. 0 if none."""
+    headings = (
+        (paths[number].frame is not None, links > 0, paths[number].tag, not paths[number].in_article, number)
+        for number, _, links in reader.texts
+        if paths[number].tag in ("h1", "h2")
+    )
+    return min(headings, default=[0])[-1]
 
 
 class _BlockReader(HTMLParser):
-    """Missing end tags are implied and stray ones ignored, so any text can be read."""
+    """Numbers the block elements from 1. Missing end tags are implied and stray ones ignored."""
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._open_tags, self._elements = [(TagPath(), 0)], Counter(), 0
+        self.steps, self.parents = [_Step("body")], [0]
+        self.texts: list[tuple[int, str, int]] = []
+        self._open, self._open_tags = [0], Counter()
         self._unseen: str | None = None
         self._parts, self._link_chars, self._in_link = [], 0, False
 
@@ -97,8 +141,9 @@ class _BlockReader(HTMLParser):
         if tag in _BLOCK_TAGS:
             self._end_block()
             self._close_implied(tag)
-            self._elements += 1
-            self._open.append((self._open[-1][0].child(tag, *_naming(dict(attrs))), self._elements))
+            self.parents.append(self._open[-1])
+            self._open.append(len(self.steps))
+            self.steps.append(_step(tag, dict(attrs)))
             self._open_tags[tag] += 1
         elif tag in _UNSEEN_TAGS:
             self._unseen = tag
@@ -133,29 +178,28 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            parent_no = self._open[-2][1] if len(self._open) > 1 else 0
-            self.blocks.append(Block(self._open[-1][0], text, min(self._link_chars, len(text)), parent_no))
+            self.texts.append((self._open[-1], text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
     def _close_implied(self, tag: str) -> None:
-        if self._open[-1][0].tag == "p" or self._open[-1][0].tag in HEADINGS:
+        if self.steps[self._open[-1]].tag in ("p", *HEADINGS):
             self._pop()
         ended, scope = _ENDED_BY.get(tag, ((), ()))
         if any(self._open_tags[name] for name in ended):
-            nearest = next(path.tag for path, _ in reversed(self._open) if path.tag in ended | scope)
+            open_tags = (self.steps[number].tag for number in reversed(self._open))
+            nearest = next(name for name in open_tags if name in ended or name in scope)
             while nearest in ended and self._pop() != nearest:
                 pass
 
     def _pop(self) -> str:
-        tag = self._open.pop()[0].tag
+        tag = self.steps[self._open.pop()].tag
         self._open_tags[tag] -= 1
         return tag
 
 
-def _naming(attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _step(tag: str, attributes: dict[str, str | None]) -> _Step:
     if not attributes:
-        return "", False
-    names = _ASIDE_REMARK.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    return " ".join(_NAME_WORD.findall(names)).lower(), hidden
+        return _Step(tag)
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    style = (attributes.get("style") or "").replace(" ", "")
+    return _Step(tag, names, "hidden" in attributes or "display:none" in style)

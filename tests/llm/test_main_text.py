@@ -32,8 +32,13 @@ THREAD = f"<div><span>reader</span><p>{OTHER}</p></div>" * 5
         f'<form><main>{STORY}<p hidden>{OTHER}</p></main></form><div class="cookie-notice"><p>{OTHER * 9}</p></div>',
         f"<title>{OTHER}</title><style>p {{}}</style>{STORY}<script>'<p>{OTHER}</p>'</script><!-- {OTHER} -->",
         f"<div><h1>Flood</h1><p>{FIRST}</p><ul><li>Pumps ran all day.</ul><blockquote>{SECOND[19:]}</blockquote></div>",
+        f"<div><p>{OTHER}</p></div><div>{STORY}</div><div>{THREAD * 2}</div><div><p>{OTHER}</p></div>",
+        f'<div class="c1"><p>{OTHER * 5}</p></div><div class="c3ad4">{STORY}</div>',
+        f'<div><h1>Flood</h1><div id="a"><p>{FIRST}</div><div id="b"><p>{SECOND[:18]}</div><p>{SECOND[19:]}</div>',
+        f'<form><nav>{MENU}</nav><div>{STORY}</div><div class="footer"><p>{OTHER}</p></div></form>',
+        f"<div><div><h1>Flood</h1></div><div><p>{FIRST}<p>{SECOND}</div></div><div><h2>More</h2><p>{OTHER}</div>",
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"Flood {FIRST} {SECOND}"
@@ -44,7 +49,9 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "café &amp; €5 bold next a 1 < 2 last"
 
 
-@pytest.mark.parametrize("noise", ["<div>" * 20_000, "</div></p>" * 5_000, "<![x]>", "<li><td><dd>" * 3_000], ids=range(4))
+@pytest.mark.parametrize(
+    "noise", ["<div>" * 20_000, "</div></p>" * 5_000, "<![x]>", "<li><td><dd>" * 3_000], ids=range(4)
+)
 def test_broken_markup_is_read_as_far_as_it_goes(noise):
     assert main_text(f"{noise}<p>{FIRST}") == FIRST
 
