@@ -1,30 +1,30 @@
 """An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
-If two sets overlap in `o` tokens and both are sorted the same way, their first `m` common tokens lie
-within the first `size - o + m` of each. A longer prefix costs more postings, but a pair must then match
-`m` times before it is verified. See Wang, Li and Feng, "Can we beat the prefix filtering?" (2012).
-
 1. A long prefix in hash order shows which documents share too little with anything to have a link.
 2. Of the rest, one stands for all with the same set. Their shingles are sorted rarest first, and each
    lengthens its prefix as far as that lowers its estimated cost.
-3. Each is verified against the leaders of its prefix tokens, which ties up a group of near copies
-   with a number of links that is linear in its size.
-4. All candidates that still lie in different components are verified, so no link between two is lost.
-
+3. Linked sets share a token of their shortest prefixes. Each such token belongs to a *circle*, named
+   after a typical set near it, and a set takes part in the circles of its tokens, which are usually one.
+4. A task joins one block of a circle (`prefix_index`), and gives only the links that unite components.
+5. In a circle of several blocks, the sets that are still outside its largest component visit all blocks,
+   so no link between two components is lost.
+
+A group of near copies therefore costs work in proportion to its size, as far as its members link within
+their blocks. Those that stay outside must each be compared with all of it, as in any exact join.
 Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.llm.prefix_index import PrefixIndex, ceiling, choose_matches
 from shopsignal.llm.shared_tokens import count_shared_tokens
 from shopsignal.llm.texts import Words, batches_of, ids_and_texts, lists_of, map_batches, offsets_of, slices
 from shopsignal.operators.components import component_roots
@@ -34,16 +34,15 @@ from shopsignal.sources.workspace import Scratch
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 MAX_MATCHES = 64
+BLOCK_TOKENS = 100_000
 
 # The share of its required overlap that a linked document is sure to show in the screening prefix.
 _SCREENED_SHARE = Fraction(1, 12)
-_LEADERS_PER_SET = 2
-_POSTINGS_PER_BLOCK = 2_048
 
 _SETS = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "tokens": pa.list_(pa.int64())})
-_PREFIXES = pa.schema(
-    dict.fromkeys(("set_id", "doc_id", "size", "matches", "unique"), pa.int64())
-    | {"mean_frequency": pa.float32(), "tokens": pa.list_(pa.int64())}
+_ORDERED = pa.schema(
+    dict.fromkeys(("set_id", "doc_id", "size", "matches"), pa.int64())
+    | {"shortest_prefix": pa.int32(), "rarity": pa.float32(), "tokens": pa.list_(pa.int64())}
 )
 
 
@@ -52,13 +51,14 @@ def near_duplicate_classes(
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     max_matches: int = MAX_MATCHES,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set holds its
     distinct runs of `shingle_words` words, or all its words as one shingle if it has fewer. Two documents
     link if the Jaccard similarity of their sets is at least `threshold`. `max_matches` bounds how far a
-    prefix is lengthened, and has no effect on the result.
+    prefix is lengthened, and a block holds about `block_tokens` shingles; neither has an effect on the result.
 
     A null or blank text has no shingles and links with nothing. So does a row without an id, whose
     component is null. Rows with the same id share their links. An empty table gives an empty result.
@@ -74,12 +74,14 @@ def near_duplicate_classes(
 
         sets = _shingle_sets(texts.join(firsts, "doc_id", "left_semi"), shingle_words).where(F.col("size") > 0)
         sets = scratch.store(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        postings = scratch.store(_adaptive_postings(sets, similarity, max_matches))
+        sets = scratch.replace(sets, _rarest_first(sets, similarity, max_matches))
+        seats = _seats(sets, block_tokens, scratch)
 
-        links = _verified(_pairs_with_leaders(postings, similarity), sets, similarity, scratch)
+        links = _links(_with_founders(seats), sets, similarity, among_hosts=True)
         roots = component_roots(links.unionByName(_edges(copies, "doc_id", "first")))
-        links = _verified(_pairs_across_components(postings, roots, similarity, scratch), sets, similarity, scratch)
-        if not links.isEmpty():
+        if not (divided := seats.where(F.col("blocks") > 1)).isEmpty():
+            meetings = _with_outsiders(scratch.store(_with_component(divided, roots)), block_tokens)
+            links = _links(meetings, sets, similarity, among_hosts=False)
             roots = component_roots(links.unionByName(_edges(roots, "node", "root")))
         classes = _with_component(scratch.keep(members), roots)
     return classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
@@ -92,25 +94,6 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return kept.dropDuplicates(["doc_id"]).select(documents["*"])
 
 
-def choose_matches(frequencies: np.ndarray, size: int, similarity: Fraction, max_matches: int) -> int:
-    """The number of matches that makes a set cheapest to join.
-
-    `frequencies` are those of its tokens that other sets hold too, ascending. Filtering costs the postings
-    of the prefix. At most 1 / m of them can belong to candidates with m matches, and verifying one costs
-    the set's size.
-    """
-    least_overlap = _ceiling(size, similarity)
-    postings = offsets_of(np.concatenate([np.zeros(size - len(frequencies), np.int64), frequencies - 1]))
-    matches = np.arange(1, min(max_matches, least_overlap) + 1)
-    filtering = postings[size - least_overlap + matches]
-    candidates = np.minimum.accumulate(filtering // matches)
-    return int(matches[np.argmin(filtering + float(size) * candidates)])
-
-
-def _ceiling(count: int, share: Fraction) -> int:
-    return -(-count * share.numerator // share.denominator)
-
-
 def _shingle_sets(texts: DataFrame, shingle_words: int, omitted: Fraction = Fraction(0)) -> DataFrame:
     """Each text's set: its size, its digest, and its hashes in order but for the last share `omitted`."""
 
@@ -139,21 +122,23 @@ def _screened(texts: DataFrame, shingle_words: int, similarity: Fraction, scratc
     return scratch.replace(prefixes, members)
 
 
-def _adaptive_postings(sets: DataFrame, similarity: Fraction, max_matches: int) -> DataFrame:
-    """One row per `token` of a set's prefix, at its `position`. Tokens of one set alone are left out."""
+def _rarest_first(sets: DataFrame, similarity: Fraction, max_matches: int) -> DataFrame:
+    """The sets that share enough to link, with their shared `tokens` in order and the `matches` that they ask for.
 
-    def prefixes(batch: pa.RecordBatch) -> Iterator[tuple]:
+    `shortest_prefix` of these tokens lie in the prefix for one match. A low `rarity` marks a typical set.
+    """
+
+    def ordered(batch: pa.RecordBatch) -> Iterator[tuple]:
         for *ids, size, shared in zip(*(column.to_pylist() for column in batch.columns[:-1]), batch["shared"]):
-            frequencies, tokens = (field.to_numpy() for field in shared.values.flatten())
-            order, unique = np.lexsort((tokens, frequencies)), size - len(tokens)
-            matches = choose_matches(frequencies[order], size, similarity, max_matches)
-            listed = size - _ceiling(size, similarity) + matches - unique
-            if listed >= matches:
-                yield *ids, size, matches, unique, (unique + frequencies.sum()) / size, tokens[order[:listed]]
+            if (shortest_prefix := len(shared) - ceiling(size, similarity) + 1) > 0:
+                frequencies, tokens = (field.to_numpy() for field in shared.values.flatten())
+                order = np.lexsort((tokens, frequencies))
+                matches = choose_matches(frequencies[order], size, similarity, max_matches)
+                yield *ids, size, matches, shortest_prefix, size / frequencies.sum(), tokens[order]
 
-    def choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from batches_of(prefixes(batch), _PREFIXES)
+    def order_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shared"):
+            yield from batches_of(ordered(batch), _ORDERED)
 
     held = sets.select("set_id", F.explode("tokens").alias("token"))
     frequent = held.groupBy("token").count().where(F.col("count") > 1)
@@ -163,78 +148,77 @@ def _adaptive_postings(sets: DataFrame, similarity: Fraction, max_matches: int)
         .agg(F.collect_list(F.struct("count", "token")).alias("shared"))
         .join(sets, "set_id")
     )
-    chosen = map_batches(shared.select("set_id", "doc_id", "size", "shared"), choose_prefixes, _PREFIXES)
-    postings = chosen.select("*", F.posexplode("tokens").alias("position", "token"))
-    return postings.withColumn("position", F.col("unique") + F.col("position")).drop("unique", "tokens")
-
-
-def _posting(name: str, *more: str) -> Column:
-    return F.struct("set_id", "size", "matches", "position", *more).alias(name)
-
-
-def _candidates(meetings: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of sets whose postings `one` and `other` meet often enough, and early enough in both."""
-    required = F.least("one.matches", "other.matches")
-    share = similarity / (1 + similarity)
-    overlap = F.expr(f"((one.size + other.size) * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    room = F.least(F.col("one.size") - F.col("one.position"), F.col("other.size") - F.col("other.position"))
-    return (
-        meetings.where((overlap <= F.least("one.size", "other.size")) & (room + required > overlap))
-        .groupBy(F.col("one.set_id").alias("one"), F.col("other.set_id").alias("other"), required.alias("required"))
-        .count()
-        .where(F.col("count") >= F.col("required"))
-    )
+    return map_batches(shared.select("set_id", "doc_id", "size", "shared"), order_sets, _ORDERED)
 
 
-def _pairs_with_leaders(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each set with the leaders that it matches most. A token's leader is the most typical of its sets."""
-    rank = F.struct(-F.col("mean_frequency"), "doc_id")
-    leaders = postings.groupBy("token").agg(F.min_by(_posting("other"), rank).alias("other"))
-    meetings = salted_join(postings.select("token", _posting("one")), leaders, ["token"])
-    pairs = _candidates(meetings.where(F.col("one.set_id") != F.col("other.set_id")), similarity)
-    place = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("count"), "other"))
-    return pairs.withColumn("place", place).where(F.col("place") <= _LEADERS_PER_SET)
+def _seats(sets: DataFrame, block_tokens: int, scratch: Scratch) -> DataFrame:
+    """One row per set and `circle` that it takes part in, with its `block` among the circle's `blocks`.
 
+    A token's leader is the most typical of its sets, and its circle is that of the best leader that its own
+    leader has. This second step gathers the tokens that only a few members of a large group share.
+    """
+    member = F.struct("rarity", "set_id", "doc_id", F.size("tokens").alias("weight")).alias("member")
+    postings = sets.select(member, F.explode(F.slice("tokens", 1, "shortest_prefix")).alias("token"))
+    leaders = postings.groupBy("token").agg(F.min("member").alias("leader"), F.count("*").alias("sets"))
+    led = salted_join(postings, leaders.where(F.col("sets") > 1), ["token"])
+    led = scratch.store(led.select("member", "leader").distinct())
 
-def _pairs_across_components(
-    postings: DataFrame, roots: DataFrame, similarity: Fraction, scratch: Scratch
-) -> DataFrame:
-    """All candidates in different components. Those of a token's largest one never meet each other."""
-    postings = scratch.store(_with_component(postings, roots))
-    blocks = F.ceil(F.sum("count") / _POSTINGS_PER_BLOCK)
-    contested = (
-        postings.groupBy("token", "component_id")
-        .count()
-        .groupBy("token")
-        .agg(F.max_by("component_id", "count").alias("main"), blocks.alias("blocks"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-    )
-    postings = scratch.replace(postings, salted_join(postings, scratch.store(contested), ["token"]))
+    circles = led.groupBy("member").agg(F.min("leader")).toDF("leader", "circle")
+    seats = scratch.replace(led, salted_join(led, circles, ["leader"]).select("circle", "member.*").distinct())
+    sizes = seats.groupBy("circle").agg(_blocks_for(F.sum("weight"), block_tokens).alias("blocks"))
+    return scratch.replace(seats, salted_join(seats, sizes, ["circle"]).withColumn("block", _dealt_to("blocks")))
 
-    outsiders = postings.where(F.col("component_id") != F.col("main")).select(
-        "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), _posting("one", "component_id")
-    )
-    everyone = postings.select(
-        "token", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), _posting("other", "component_id"), "main"
+
+def _blocks_for(tokens: Column, block_tokens: int) -> Column:
+    return F.ceil(tokens / block_tokens)
+
+
+def _dealt_to(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
+
+
+def _each_of(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _meetings(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Who takes part in each task: a `block` of a circle, and a `party` of visitors."""
+    columns = F.col("circle.set_id").alias("circle"), "block", "party", "set_id", "component_id"
+    return hosts.select(*columns, F.lit(False).alias("visits")).union(visitors.select(*columns, F.lit(True)))
+
+
+def _with_founders(seats: DataFrame) -> DataFrame:
+    """Each block by itself. The set that a circle is named after visits all its blocks, to tie them together."""
+    founders = seats.where(F.col("blocks") > 1).select("circle", "block", "circle.*").distinct()
+    apart = {"party": F.lit(0), "component_id": F.col("doc_id")}
+    return _meetings(seats.withColumns(apart), founders.withColumns(apart))
+
+
+def _with_outsiders(seats: DataFrame, block_tokens: int) -> DataFrame:
+    """Each block with all sets of its circle that are not in the largest component, in parties of bounded size."""
+    components = seats.groupBy("circle", "component_id").agg(F.sum("weight").alias("weight"))
+    circles = components.groupBy("circle").agg(
+        F.max(F.struct("weight", "component_id")).component_id.alias("main"),
+        _blocks_for(F.sum("weight") - F.max("weight"), block_tokens).alias("parties"),
     )
-    one, other = F.col("one.component_id"), F.col("other.component_id")
-    meetings = outsiders.join(everyone, ["token", "block"]).where((other == F.col("main")) | (other < one))
-    # Which of two sets is the outsider varies by token, but their matches must be counted together.
-    ordered = meetings.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
-    return _candidates(ordered, similarity)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame:
-    """The edges between the documents of those pairs whose whole sets are similar enough."""
-    pairs = scratch.store(pairs.select("one", "other"))
-    whole = sets.select("set_id", F.struct("doc_id", "tokens"))
-    pairs = scratch.replace(pairs, salted_join(pairs, whole.toDF("one", "a"), ["one"]))
-    common = F.size(F.array_intersect("a.tokens", "b.tokens")).cast("bigint")
-    both = F.size("a.tokens").cast("bigint") + F.size("b.tokens")
-    share = similarity / (1 + similarity)
-    compared = salted_join(pairs, whole.toDF("other", "b"), ["other"])
-    similar = compared.where(common * share.denominator >= both * share.numerator)
-    return scratch.replace(pairs, _edges(similar, "a.doc_id", "b.doc_id"))
+    seats = salted_join(seats, circles.where(F.col("parties") > 0), ["circle"])
+    outsiders = seats.where(F.col("component_id") != F.col("main")).withColumn("party", _dealt_to("parties"))
+    return _meetings(seats.withColumn("party", _each_of("parties")), outsiders.withColumn("block", _each_of("blocks")))
+
+
+def _links(meetings: DataFrame, sets: DataFrame, similarity: Fraction, among_hosts: bool) -> DataFrame:
+    """Enough edges to connect every visitor with the hosts that it links with, and perhaps the hosts too."""
+
+    def join_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("visits", "ascending"), ("rarity", "ascending")])
+        hosts, index = len(rows) - pc.sum(rows["visits"]).as_py(), PrefixIndex(rows, similarity)
+        probes = [*range(hosts, len(rows)), *(range(1, hosts) if among_hosts else ())]
+        pairs = [(probe, other) for probe in probes for other in index.link(probe, min(probe, hosts))]
+        ends = rows["doc_id"].to_numpy()[np.array(pairs, np.intp).reshape(-1, 2)]
+        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
+
+    tasks = meetings.join(sets.hint("merge"), "set_id").groupBy("circle", "block", "party")
+    return _edges(tasks.applyInArrow(join_block, "one bigint, other bigint"), "one", "other")
 
 
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:

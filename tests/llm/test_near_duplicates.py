@@ -9,7 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shopsignal.llm.near_duplicates import choose_matches, drop_near_duplicates, near_duplicate_classes
+from shopsignal.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from shopsignal.llm.prefix_index import choose_matches
 from shopsignal.llm.shared_tokens import count_shared_tokens
 from tests.llm.helpers import ODD_TEXTS, corpus, edited, least_reachable, prose
 
@@ -28,7 +29,8 @@ def classes_by_all_pairs(texts: list, percent: int, width: int) -> list[tuple]:
     return [(doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in enumerate(sets)]
 
 
-def test_groups_chains_and_near_misses_get_the_classes_of_all_pairs(spark):
+@pytest.mark.parametrize("block_tokens", [100_000, 500])
+def test_groups_chains_and_near_misses_get_the_classes_of_all_pairs(spark, block_tokens):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, None, "X", "Two Words", "two\twords ", "two words more", "É", "é"]
     for _ in range(6):
@@ -37,7 +39,8 @@ def test_groups_chains_and_near_misses_get_the_classes_of_all_pairs(spark):
     for _ in range(30):
         texts.append(edited(rng, texts[-1], 2))
     rng.shuffle(texts)
-    assert sorted(near_duplicate_classes(corpus(spark, texts)).collect()) == classes_by_all_pairs(texts, 75, 5)
+    found = near_duplicate_classes(corpus(spark, texts), block_tokens=block_tokens)
+    assert sorted(found.collect()) == classes_by_all_pairs(texts, 75, 5)
 
 
 @pytest.mark.parametrize(("percent", "max_matches"), [(75, 64), (60, 1), (100, 3)])
