@@ -31,7 +31,9 @@ STEP = 5 * MINUTE
 
 _BEGINNING, _END = -(2**62), 2**62
 _NO_PARTITION = -1
-_PROGRESS_SCHEMA = "partitions array<bigint>, clocks array<bigint>, frontier bigint, first_open bigint, settled_in bigint"
+_PROGRESS_SCHEMA = (
+    "partitions array<bigint>, clocks array<bigint>, frontier bigint, first_open bigint, settled_in bigint"
+)
 
 
 @dataclass(frozen=True)
