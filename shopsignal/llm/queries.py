@@ -53,14 +53,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
     return find_personal_data(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(of_kinds(*BASE_KINDS), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
     )
 
 
@@ -86,14 +83,15 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Name the licenses in each document, with the coverage and place of the longest wording."""
+    """List the licenses in each document and where they stand, with the coverage of the longest wording."""
     longest_first = F.array_sort("findings", lambda one, other: other["matched_words"] - one["matched_words"])
     longest, names = F.get(longest_first, 0), F.sort_array(F.array_distinct("findings.license"))
     return scan_licenses(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
-        *(longest[name].alias(name) for name in ("license", "coverage", "start", "end")),
+        *(longest[name].alias(name) for name in ("license", "coverage")),
         F.size("findings").cast("bigint").alias("n_findings"),
         F.array_join(names, ",").alias("licenses"),
+        _listed(F.col("findings"), "license").alias("spans"),
     )
 
 
@@ -107,3 +105,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     verdicts = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "level")
+
+
+def _listed(spans: Column, name: str) -> Column:
+    """Spans as `name:start:end`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
