@@ -42,6 +42,8 @@ def slices(
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(first, end - first)
+            # Arrow would hold on to what the work on the slice has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
