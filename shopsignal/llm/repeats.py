@@ -14,6 +14,7 @@ document, whatever its `doc_id`, so a repeated row is a copy. Overlapping occurr
 Positions are byte offsets from 0, with the end left out. An empty table gives an empty result.
 """
 
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,7 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -159,7 +161,7 @@ def _with_spans(documents: DataFrame, min_length: int, max_bucket: int) -> DataF
 
 def _cut(anchoring: Anchoring, doc_key: int, text_hash: int, data: bytes) -> Iterator[tuple]:
     """One row per distinct piece of a text. A periodic text has few, each with many starts."""
-    starts = defaultdict(list)
+    starts = defaultdict(partial(array, "i"))
     for start, end, anchor in anchoring.cut(data):
         starts[data[start:end], anchor - start].append(start)
     size = anchoring.anchor_length
@@ -292,12 +294,17 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 def _placed_spans(findings: str) -> Column:
     """A document's spans, from those within its pieces and the places where each piece starts."""
 
-    def place(found: list[dict]) -> list[tuple[int, int]]:
-        return _merged((at + span["start"], at + span["end"]) for span in found for at in span["starts"])
+    def place(found: pa.StructArray) -> list[tuple[int, int]]:
+        # In arrays, since a periodic text has a piece start at nearly every byte.
+        start, end, piece_starts = found.flatten()
+        at, finding = piece_starts.flatten().to_numpy(), piece_starts.value_parent_indices().to_numpy()
+        starts, ends = np.sort(at + start.to_numpy()[finding]), np.sort(at + end.to_numpy()[finding])
+        is_gap = starts[1:] > ends[:-1]
+        return list(zip(starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()))
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
     def place_spans(documents: pa.Array) -> pa.Array:
-        return pa.array([place(found.as_py()) for found in documents], pa.list_(pa.struct(_SPAN)))
+        return pa.array([place(found.values) for found in documents], pa.list_(pa.struct(_SPAN)))
 
     return place_spans(findings)
 

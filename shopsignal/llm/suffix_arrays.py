@@ -41,15 +41,16 @@ class Anchoring:
 
     def cut(self, data: bytes) -> Iterator[tuple[int, int, int]]:
         """(start, end, anchor's start) of each piece: a longest run of windows with the same anchor."""
-        windows = len(data) - self.window + 1
-        starts, anchors = [], [-1]
-        for block in range(0, windows, _BLOCK_WINDOWS):
+        start, anchor = 0, -1
+        for block in range(0, len(data) - self.window + 1, _BLOCK_WINDOWS):
             chosen = block + self._anchor_starts(data[block : block + _BLOCK_WINDOWS + self.window - 1])
-            changes = np.flatnonzero(chosen != np.concatenate([anchors[-1:], chosen[:-1]]))
-            starts += (block + changes).tolist()
-            anchors += chosen[changes].tolist()
-        ends = (start + self.window - 1 for start in [*starts[1:], windows])
-        return zip(starts, ends, anchors[1:])
+            changes = np.flatnonzero(chosen != np.concatenate([[anchor], chosen[:-1]]))
+            for next_start, next_anchor in zip((block + changes).tolist(), chosen[changes].tolist()):
+                if next_start:
+                    yield start, next_start + self.window - 1, anchor
+                start, anchor = next_start, next_anchor
+        if anchor >= 0:
+            yield start, len(data), anchor
 
     def _anchor_starts(self, data: bytes) -> np.ndarray:
         """For each window, the leftmost of its places at which the next few bytes have the least hash."""

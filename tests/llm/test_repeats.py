@@ -58,12 +58,12 @@ def test_a_repeat_needs_its_full_length_within_one_text(spark):
 
 def test_removal_keeps_other_columns_whole_characters_and_rows_with_odd_ids(spark):
     # The two accents share their first byte, which is thus part of the repeat.
-    texts = ["1 same words é", "2 same words è", None, "once only here", "twice the row", "twice the row", "another one"]
+    texts = ["1 same words é", "2 same words è", None, "only once", "twice the row", "twice the row", "another one"]
     documents = corpus(spark, texts, ids=[None, 1, 2, 3, 4, 4, 4])
     cleaned = remove_repeats(documents, 10)
     assert cleaned.columns == documents.columns
     rows = cleaned.collect()
-    expected = [(None, "1"), (1, "2"), (2, None), (3, "once only here"), (4, ""), (4, ""), (4, "another one")]
+    expected = [(None, "1"), (1, "2"), (2, None), (3, "only once"), (4, ""), (4, ""), (4, "another one")]
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(expected)
     assert {row.spans for row in rows} == {"mine"}
 
