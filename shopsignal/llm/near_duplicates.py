@@ -16,6 +16,7 @@ Shingles are compared by 64-bit hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.prefix_index import PrefixIndex, ceiling, choose_matches
-from shopsignal.llm.shared_tokens import count_shared_tokens
+from shopsignal.llm.shared_tokens import count_shared_tokens, map_with_frequencies
 from shopsignal.llm.texts import Words, batches_of, ids_and_texts, lists_of, map_batches, offsets_of, slices
 from shopsignal.operators.components import component_roots
 from shopsignal.operators.lookup import salted_join
@@ -38,8 +39,11 @@ BLOCK_TOKENS = 100_000
 
 # The share of its required overlap that a linked document is sure to show in the screening prefix.
 _SCREENED_SHARE = Fraction(1, 12)
+_CHUNK_TOKENS = 250_000
 
-_SETS = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "tokens": pa.list_(pa.int64())})
+_SETS = pa.schema(
+    dict.fromkeys(("doc_id", "size", "chunk"), pa.int64()) | {"digest": pa.binary(), "tokens": pa.list_(pa.int64())}
+)
 _ORDERED = pa.schema(
     dict.fromkeys(("set_id", "doc_id", "size", "matches"), pa.int64())
     | {"shortest_prefix": pa.int32(), "rarity": pa.float32(), "tokens": pa.list_(pa.int64())}
@@ -73,7 +77,8 @@ def near_duplicate_classes(
         copies = salted_join(candidates, firsts.toDF("digest", "first"), ["digest"])
 
         sets = _shingle_sets(texts.join(firsts, "doc_id", "left_semi"), shingle_words).where(F.col("size") > 0)
-        sets = scratch.store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        names = {"set_id": F.monotonically_increasing_id(), "chunk": F.xxhash64(F.spark_partition_id(), "chunk")}
+        sets = scratch.store(sets.withColumns(names))
         sets = scratch.replace(sets, _rarest_first(sets, similarity, max_matches))
         seats = _seats(sets, block_tokens, scratch)
 
@@ -95,16 +100,21 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int, omitted: Fraction = Fraction(0)) -> DataFrame:
-    """Each text's set: its size, its digest, and its hashes in order but for the last share `omitted`."""
+    """Each text's set: its size, its digest, and its hashes in order but for the last share `omitted`.
+
+    `chunk` numbers the runs of a partition's sets that are small enough to be handled together.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = 0
         for batch in slices(batches):
             windows = map(np.sort, Words.split(pc.ascii_lower(batch["text"])).window_hashes(shingle_words))
             sets = [np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]) for hashes in windows]
             kept = [tokens[: len(tokens) - len(tokens) * omitted.numerator // omitted.denominator] for tokens in sets]
-            tokens = lists_of(np.concatenate(kept), offsets_of([*map(len, kept)]))
-            digests = [*map(xxhash.xxh3_128_digest, sets)]
-            yield pa.record_batch([batch["doc_id"], [*map(len, sets)], digests, tokens], _SETS)
+            offsets, digests = offsets_of([*map(len, kept)]), [*map(xxhash.xxh3_128_digest, sets)]
+            chunks, tokens = (earlier + offsets[:-1]) // _CHUNK_TOKENS, lists_of(np.concatenate(kept), offsets)
+            yield pa.record_batch([batch["doc_id"], [*map(len, sets)], chunks, digests, tokens], _SETS)
+            earlier += offsets[-1]
 
     return map_batches(texts, shingle, _SETS)
 
@@ -128,27 +138,22 @@ def _rarest_first(sets: DataFrame, similarity: Fraction, max_matches: int) -> Da
     `shortest_prefix` of these tokens lie in the prefix for one match. A low `rarity` marks a typical set.
     """
 
-    def ordered(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for *ids, size, shared in zip(*(column.to_pylist() for column in batch.columns[:-1]), batch["shared"]):
-            if (shortest_prefix := len(shared) - ceiling(size, similarity) + 1) > 0:
-                frequencies, tokens = (field.to_numpy() for field in shared.values.flatten())
-                order = np.lexsort((tokens, frequencies))
+    def ordered(rows: pa.Table, all_frequencies: np.ndarray) -> Iterator[tuple]:
+        sizes = rows["size"].to_numpy()
+        ids, bounds = zip(rows["set_id"].to_pylist(), rows["doc_id"].to_pylist()), pairwise(offsets_of(sizes))
+        for named, size, tokens, (first, end) in zip(ids, sizes, rows["tokens"], bounds):
+            frequencies = all_frequencies[first:end]
+            shared = np.count_nonzero(frequencies > 1)
+            if (shortest_prefix := shared - ceiling(size, similarity) + 1) > 0:
+                # Tokens come sorted by hash, which thus breaks the ties in the same way for all sets.
+                order = np.argsort(frequencies, kind="stable")[-shared:]
                 matches = choose_matches(frequencies[order], size, similarity, max_matches)
-                yield *ids, size, matches, shortest_prefix, size / frequencies.sum(), tokens[order]
-
-    def order_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "shared"):
-            yield from batches_of(ordered(batch), _ORDERED)
-
-    held = sets.select("set_id", F.explode("tokens").alias("token"))
-    frequent = held.groupBy("token").count().where(F.col("count") > 1)
-    shared = (
-        salted_join(held, frequent, ["token"])
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("count", "token")).alias("shared"))
-        .join(sets, "set_id")
-    )
-    return map_batches(shared.select("set_id", "doc_id", "size", "shared"), order_sets, _ORDERED)
+                yield *named, size, matches, shortest_prefix, size / frequencies.sum(), tokens.values.to_numpy()[order]
+
+    def order_chunk(rows: pa.Table, frequencies: np.ndarray) -> pa.Table:
+        return pa.Table.from_batches(batches_of(ordered(rows, frequencies), _ORDERED), _ORDERED)
+
+    return map_with_frequencies(sets.drop("digest"), order_chunk, _ORDERED)
 
 
 def _seats(sets: DataFrame, block_tokens: int, scratch: Scratch) -> DataFrame:

@@ -1,69 +1,119 @@
-"""Counting how many of each document's tokens some other document holds too.
+"""Which tokens of each set other sets hold too.
 
 Nearly all shingles of a corpus occur once, and a row for each would cost far more than their eight bytes.
-So tokens are shuffled in arrays, one per input batch and bucket, and matched by sorting.
+So tokens are shuffled in arrays, one per input batch and bucket, and matched by sorting. A batch sends
+each token once, so one that a third of all documents hold loads no bucket.
+
+Both functions take a stored table whose rows each have distinct `tokens`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopsignal.llm.texts import lists_of, map_batches
+from shopsignal.llm.texts import lists_of, map_batches, offsets_of, slices
 
 TOKENS_PER_BUCKET = 250_000
 
+_TOKENS_PER_BATCH = 2**20
+_BUCKETS_PER_TALLY = 16
+_NUMBERS = pa.list_(pa.int64())
+
 # `known` tokens repeat within their batch. They have no owners, as these have been `credited` already.
 _PARCELS = pa.schema(
-    {"bucket": pa.int64()} | dict.fromkeys(("tokens", "owners", "known", "credited", "credits"), pa.list_(pa.int64()))
+    {"bucket": pa.int64()} | dict.fromkeys(("tokens", "owners", "known", "credited", "credits"), _NUMBERS)
 )
+_CREDITS = pa.schema({"bucket": pa.int64(), "credited": _NUMBERS, "credits": _NUMBERS})
+_COUNTS = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "tokens": _NUMBERS, "counts": _NUMBERS})
 
 
 def count_shared_tokens(sets: DataFrame, tokens_per_bucket: int = TOKENS_PER_BUCKET) -> DataFrame:
-    """`doc_id` and `n_shared` for the rows of a stored table that share any of their distinct `tokens`.
-
-    A batch sends each token at most once, so one that a third of all documents hold loads no bucket.
-    """
+    """`doc_id` and `n_shared` for the sets that share any token. The sets themselves are not shuffled."""
+    buckets = _bucket_count(sets, tokens_per_bucket)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "tokens", _TOKENS_PER_BATCH):
+            tokens, owners = _flat(batch["tokens"]), np.repeat(batch["doc_id"].to_numpy(), _lengths(batch["tokens"]))
+            repeated = _is_repeated(tokens)
+            lone, known = (tokens[~repeated], owners[~repeated]), (np.unique(tokens[repeated]),)
+            credits = np.unique(owners[repeated], return_counts=True)
+            yield pa.record_batch(_dealt([lone, known, credits], buckets), _PARCELS)
+
+    def credit_owners(bucket: pa.Table) -> pa.Table:
+        tokens, owners, known, credited, credits = map(_flat, bucket.columns[1:])
+        matched = owners[_is_repeated(np.concatenate([tokens, known]))[: len(tokens)]]
+        totals = _summed(np.concatenate([matched, credited]), np.concatenate([np.ones_like(matched), credits]))
+        return pa.table(_dealt([totals], math.ceil(buckets / _BUCKETS_PER_TALLY)), _CREDITS)
+
+    def tally(bucket: pa.Table) -> pa.Table:
+        return pa.table([*_summed(_flat(bucket["credited"]), _flat(bucket["credits"]))], ["doc_id", "n_shared"])
+
+    parcels = map_batches(sets.select("doc_id", "tokens"), send, _PARCELS)
+    partial_counts = parcels.groupBy("bucket").applyInArrow(credit_owners, from_arrow_schema(_CREDITS))
+    return partial_counts.groupBy("bucket").applyInArrow(tally, "doc_id bigint, n_shared bigint")
+
+
+def map_with_frequencies(
+    sets: DataFrame,
+    transform: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: pa.Schema,
+    tokens_per_bucket: int = TOKENS_PER_BUCKET,
+) -> DataFrame:
+    """Give `transform` the rows of each `chunk`, and for all their tokens in a row how many sets hold each."""
+    buckets = _bucket_count(sets, tokens_per_bucket)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch["chunk"].unique():
+                tokens = _flat(batch["tokens"].filter(pc.equal(batch["chunk"], chunk)))
+                columns = _dealt([np.unique(tokens, return_counts=True)], buckets)
+                yield pa.record_batch([pa.repeat(chunk, len(columns[0])), *columns], _COUNTS)
+
+    def look_up(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        places = pc.index_in(_flat(rows["tokens"]), pa.array(_flat(totals["tokens"])))
+        return transform(rows, pc.take(_flat(totals["counts"]), places).fill_null(1).to_numpy())
+
+    counts = map_batches(sets.select("chunk", "tokens"), send, _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, from_arrow_schema(_COUNTS))
+    return sets.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(look_up, from_arrow_schema(schema))
+
+
+def _bucket_count(sets: DataFrame, tokens_per_bucket: int) -> int:
     total = sets.agg(F.sum(F.size("tokens"))).first()[0] or 0
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * tasks, math.ceil(total / tokens_per_bucket))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(batch, buckets) for batch in batches)
-
-    parcels = map_batches(sets.select("doc_id", "tokens"), deal, _PARCELS)
-    partial_counts = parcels.groupBy("bucket").applyInArrow(_match, "doc_id bigint, n_shared bigint")
-    return partial_counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
-
-
-def _parcels(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    tokens = batch["tokens"].flatten().to_numpy()
-    owners = np.repeat(batch["doc_id"].to_numpy(), pc.list_value_length(batch["tokens"]).to_numpy())
-    repeated = _is_repeated(tokens)
-    parts = [
-        (tokens[~repeated], owners[~repeated]),
-        (np.unique(tokens[repeated]),),
-        np.unique(owners[repeated], return_counts=True),
-    ]
-    homes = [part[0] % buckets for part in parts]
-    used = np.unique(np.concatenate(homes))
-    columns = []
-    for home, part in zip(homes, parts):
+    return max(4 * tasks, math.ceil(total / tokens_per_bucket))
+
+
+def _dealt(tables: Sequence[Sequence[np.ndarray]], buckets: int) -> list:
+    """The buckets in use, then every column as one list per bucket. A table's first column decides the bucket."""
+    homes = [table[0] % buckets for table in tables]
+    used, columns = np.unique(np.concatenate(homes)), []
+    for home, table in zip(homes, tables):
         order = np.argsort(home.astype(np.min_scalar_type(buckets)), kind="stable")
         offsets = np.append(np.searchsorted(home[order], used), len(home))
-        columns += [lists_of(values[order], offsets) for values in part]
-    return pa.record_batch([used, *columns], _PARCELS)
+        columns += [lists_of(values[order], offsets) for values in table]
+    return [used, *columns]
+
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, codes = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(codes, counts).astype(np.int64)
 
-def _match(bucket: pa.Table) -> pa.Table:
-    tokens, owners, known, credited, credits = (pc.list_flatten(column).to_numpy() for column in bucket.columns[1:])
-    shared = _is_repeated(np.concatenate([tokens, known]))[: len(tokens)]
-    matched, counts = np.unique(owners[shared], return_counts=True)
-    return pa.table({"doc_id": np.concatenate([matched, credited]), "n_shared": np.concatenate([counts, credits])})
+
+def _shared_totals(bucket: pa.Table) -> pa.Table:
+    """The same rows with the counts of all chunks added up, and without the tokens that occur once."""
+    tokens = _flat(bucket["tokens"])
+    _, codes = np.unique(tokens, return_inverse=True)
+    totals = np.bincount(codes, _flat(bucket["counts"])).astype(np.int64)[codes]
+    offsets = offsets_of(totals > 1)[offsets_of(_lengths(bucket["tokens"]))]
+    shared = (lists_of(values[totals > 1], offsets) for values in (tokens, totals))
+    return pa.table([bucket["chunk"], bucket["bucket"], *shared], _COUNTS)
 
 
 def _is_repeated(values: np.ndarray) -> np.ndarray:
@@ -73,3 +123,11 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
     repeated = np.zeros(len(values), bool)
     repeated[order[ties]] = repeated[order[ties + 1]] = True
     return repeated
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
