@@ -126,12 +126,14 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     )
     in_order = Window.partitionBy("document").orderBy("place")
     end = F.sum("length").over(in_order)
+    # A long name is a candidate itself, and must still count as a neighbour of its value.
+    earlier = F.lag(F.concat("before", "candidate"), default="").over(in_order)
     located = pieces.repartition("document").distinct().select(
         "document.doc_id",
         (end - F.length("candidate")).alias("start"),
         end.alias("end"),
         "document.path",
-        "before",
+        F.right(F.concat(earlier, "before"), F.lit(CONTEXT_CHARS)).alias("before"),
         "candidate",
         F.lead("opening").over(in_order).alias("after"),
     )

@@ -61,6 +61,12 @@ def test_candidates_have_their_places_and_surroundings(spark):
     assert (rows[0].before, rows[0].after, rows[2].after) == ("🙂 pwd='", "' then ", "")
 
 
+def test_a_name_that_is_itself_a_candidate_still_precedes_its_value(spark):
+    text = 'export STORAGE_SECRET_ACCESS_KEY="made-up-value"'
+    rows = sorted(find_candidates(corpus(spark, [text], source=["a"])).collect())
+    assert [row.before for row in rows] == ["export ", 'export STORAGE_SECRET_ACCESS_KEY="']
+
+
 def test_features_of_one_finding(spark):
     finding = spark.createDataFrame([("docs/a.md", 'md5 of token = "', "yourKEY12z", None, None)], FINDING_SCHEMA)
     features = finding_features()
