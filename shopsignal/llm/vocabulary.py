@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -94,13 +95,30 @@ def _with_marks_apart(words: pa.Array) -> pa.Array:
 
 
 def _encode_stems(tokenizer: Tokenizer, word_ends: np.ndarray, stems: pa.Array) -> pa.ListArray:
-    """Stems of letters are encoded many to a text, which is quicker, and told apart by their last tokens."""
-    plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
-    letters = stems.filter(plain)
-    texts = pc.binary_join(lists_of(letters, np.r_[0 : len(letters) : _WORDS_PER_TEXT, len(letters)]), " ")
+    """Each stem by the quickest way that suits it: any text, letters, or the letters a to z."""
+    is_letters = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    is_plain = pc.and_(pc.ascii_is_alpha(stems), pc.ascii_is_lower(stems)).to_numpy(zero_copy_only=False)
+    kinds = is_letters.astype(np.int8) + is_plain
+    encoded = [
+        _encode_texts(tokenizer, stems.filter(kinds == 0)),
+        _encode_together(tokenizer, word_ends, stems.filter(kinds == 1)),
+        _encode_by_model(tokenizer, stems.filter(kinds == 2)),
+    ]
+    return pa.concat_arrays(encoded).take(np.argsort(np.argsort(kinds, kind="stable")))
+
+
+def _encode_together(tokenizer: Tokenizer, word_ends: np.ndarray, stems: pa.Array) -> pa.ListArray:
+    """Many stems to a text, told apart again by their last tokens."""
+    texts = pc.binary_join(lists_of(stems, np.r_[0 : len(stems) : _WORDS_PER_TEXT, len(stems)]), " ")
     ids = _encode_texts(tokenizer, texts).flatten()
     ends = np.flatnonzero(np.isin(ids.to_numpy(), word_ends)) + 1
-    if len(ends) != len(letters):
-        return _encode_texts(tokenizer, stems)
-    both = pa.concat_arrays([lists_of(ids, np.append(0, ends)), _encode_texts(tokenizer, stems.filter(~plain))])
-    return both.take(np.where(plain, np.cumsum(plain), len(letters) + np.cumsum(~plain)) - 1)
+    return lists_of(ids, np.append(0, ends)) if len(ends) == len(stems) else _encode_texts(tokenizer, stems)
+
+
+def _encode_by_model(tokenizer: Tokenizer, stems: pa.Array) -> pa.ListArray:
+    """Normalising and splitting would leave these stems as they are, and take most of the time."""
+    ids, ends, id_of = [], [0], attrgetter("id")
+    for tokens in map(tokenizer.model.tokenize, stems.to_numpy(zero_copy_only=False)):
+        ids += map(id_of, tokens)
+        ends.append(len(ids))
+    return lists_of(np.array(ids, np.int32), np.array(ends))
