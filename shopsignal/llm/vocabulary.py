@@ -89,9 +89,12 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _with_marks_apart(words: pa.Array) -> pa.Array:
-    """`Word,` as `word ,`. Anything but letters followed by closing marks stays as it is."""
+    """`Word,` as `word ,`. Anything but Latin-1 letters followed by closing marks stays as it is.
+
+    Some other letters, such as `İ`, end in a combining sign once normalised, and that goes with the marks.
+    """
     spaced = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_CLOSING_MARKS}]+$", r" \0")
-    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _CLOSING_MARKS)), spaced, words)
+    return pc.if_else(pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING_MARKS}]*$"), spaced, words)
 
 
 def _encode_stems(tokenizer: Tokenizer, word_ends: np.ndarray, stems: pa.Array) -> pa.ListArray:

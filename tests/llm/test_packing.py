@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -64,6 +64,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
+    @example(["İ.", "\u0958!"])
     def agrees(texts):
         assert encode(pa.array(texts)).to_pylist() == [ids_of(tokenizer, text) for text in texts]
 
