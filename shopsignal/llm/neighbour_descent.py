@@ -3,14 +3,15 @@
 See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity
 measures" (2011).
 
-1. Equal vectors become one node with a weight.
+1. Equal vectors become one node with a weight, and so do large groups of near-equal ones (`crowds`).
 2. Random projection trees give each node a first short list of neighbours.
 3. In each round, nodes visit some of their neighbours and are compared with those neighbours' lists.
    A list that is full of links doubles in size, so no link is ever pushed out.
 4. When a round finds no new link, some nodes are compared with all others to measure the recall. If that
    falls short, more trees are planted and the descent goes on.
 
-Work grows with the number of vectors plus the number of links between different ones.
+Work grows with the number of vectors plus the number of links between different nodes. A node at the edge
+of a crowd is compared with all of it.
 """
 
 import logging
@@ -20,13 +21,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopsignal.errors import JobError
 from shopsignal.functions.columns import is_finite
+from shopsignal.llm.crowds import gather_crowds, settle_links
+from shopsignal.llm.projection_trees import map_leaves
 from shopsignal.llm.sampling import hash_sample
 from shopsignal.llm.texts import id_of, map_batches
-from shopsignal.llm.vector_blocks import BLOCK_ROWS, EDGES, exact_links, leaf_neighbours, tree_paths, visit_results
+from shopsignal.llm.vector_blocks import BLOCK_ROWS, EDGES, NODE_COLUMNS, exact_links, leaf_neighbours, visit_results
 from shopsignal.operators.components import component_roots
 from shopsignal.operators.lookup import salted_join
 from shopsignal.sources.workspace import Scratch
@@ -43,6 +45,7 @@ class DescentSettings:
 
     The audit compares `audit_size` nodes, drawn by hash, with all others. While they have on average less
     than `min_recall` of their links, the trees are doubled; after `max_audits` audits the job fails.
+    Near-equal vectors are held as one node from `crowd_size` rows on.
     """
 
     threshold: float = 0.95
@@ -51,15 +54,20 @@ class DescentSettings:
     audit_size: int = 1_000
     min_recall: float = 0.98
     max_audits: int = 5
+    crowd_size: int = 32
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.neighbours, self.trees, self.audit_size, self.max_audits) < 1:
+            raise ValueError("the threshold must lie in (0, 1], and neighbours, trees and audits must be at least 1")
 
 
 @dataclass(frozen=True)
 class SimilarityGraph:
-    """The links between different vectors, and which rows hold each vector.
+    """The links between nodes, and which rows each node stands for. The rows of a node all link with each other.
 
-    `members` has `vec_id`, its `node` and that node's `weight` in rows; both are null for a vector without
-    a direction. `links` has `node`, `neighbour` and `cosine`, both ways round. `recall` is what the audit
-    measured, or None if its nodes have no links.
+    `members` has `vec_id`, its `node`, which is the least id there, and `n_links`, the rows that it links with.
+    `links` has `node`, `neighbour` and the `cosine` of their closest vectors, both ways round. `recall` is what
+    the audit measured, or None if its nodes have no links.
     """
 
     members: DataFrame
@@ -75,33 +83,33 @@ def embedding_classes(embeddings: DataFrame, settings: DescentSettings = Descent
     the greatest of their usable vectors. An empty table gives an empty result.
     """
     graph = similarity_graph(embeddings, settings)
-    nodes = graph.members.where(F.col("vec_id") == F.col("node")).select("node", "weight")
-    linked = salted_join(graph.links, nodes.toDF("neighbour", "weight"), ["neighbour"]).select("node", "weight")
-    degrees = linked.unionByName(nodes).groupBy("node").agg((F.sum("weight") - 1).alias("n_links"))
     edges = graph.links.where(F.col("node") > F.col("neighbour")).select("node", "neighbour").toDF("high", "low")
-    classes = degrees.join(component_roots(edges), "node", "left")
-
-    members = graph.members.withColumn("node", F.coalesce("node", "vec_id"))
     component = F.coalesce("root", "node")
-    return salted_join(members, classes, ["node"], "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+    return salted_join(graph.members, component_roots(edges), ["node"], "left").select(
+        "vec_id", "n_links", component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )
 
 
 def similarity_graph(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> SimilarityGraph:
     """The links among the `embedding` of each `vec_id`. Cosines are computed in double precision."""
-    usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    usable = F.forall(embedding, is_finite) & F.exists(embedding, lambda value: value != 0)
     named = embeddings.where(F.isnotnull("vec_id")).groupBy(id_of("vec_id"))
     with Scratch(embeddings.sparkSession) as scratch:
-        vectors = scratch.store(named.agg(F.max(F.when(usable, F.col("embedding"))).alias("vector")))
-        copies = vectors.where(F.isnotnull("vector")).groupBy("vector")
-        nodes = scratch.store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
-        members = scratch.replace(vectors, salted_join(vectors, nodes, ["vector"], "left").drop("vector"))
-        links, recall = _Descent(nodes.select("node", "vector"), settings, scratch).run()
-        return SimilarityGraph(scratch.keep(members), links, recall)
+        rows = scratch.store(named.agg(F.max(F.when(usable, embedding)).alias("vector")))
+        copies = rows.where(F.isnotnull("vector")).groupBy("vector")
+        points = scratch.store(copies.agg(F.min("vec_id").alias("point"), F.count("*").alias("weight")))
+        point = F.coalesce("point", "vec_id").alias("point")
+        rows = scratch.replace(rows, salted_join(rows, points, ["vector"], "left").select("vec_id", point))
+
+        nodes, seats = gather_crowds(points, settings.threshold, settings.crowd_size, scratch)
+        candidates, recall = _Descent(nodes.select(*NODE_COLUMNS), settings, scratch).run()
+        links, degrees = settle_links(candidates, nodes, seats, settings.threshold, scratch)
+        members = salted_join(rows, degrees, ["point"], "left").select(
+            "vec_id", F.coalesce("node", "vec_id").alias("node"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        )
+        return SimilarityGraph(scratch.keep(scratch.store(members)), scratch.keep(scratch.store(links)), recall)
 
 
 @dataclass(frozen=True)
@@ -113,7 +121,7 @@ class _Descent:
     scratch: Scratch
 
     def run(self) -> tuple[DataFrame, float | None]:
-        """The links, and their audited recall."""
+        """The pairs of nodes that link, or may where one is a crowd, and their audited recall."""
         truth, lists, planted = self._true_links(), None, 0
         is_link = F.col("cosine") >= self.settings.threshold
         for _ in range(self.settings.max_audits):
@@ -124,7 +132,7 @@ class _Descent:
             recall = _recall(truth, lists)
             log.info("Recall is %s after %d trees and %d rounds of descent", recall, planted, round_no)
             if recall is None or recall >= self.settings.min_recall:
-                return self.scratch.keep(lists).where(is_link).select(*EDGES.names), recall
+                return lists.where(is_link).select(*EDGES.names), recall
         raise JobError(f"{planted} trees do not give a recall of {self.settings.min_recall}")
 
     def _true_links(self) -> DataFrame:
@@ -133,12 +141,7 @@ class _Descent:
         return self.scratch.store(map_batches(self.nodes, compare, EDGES))
 
     def _from_trees(self, trees: range) -> DataFrame:
-        """Leaves are runs of the sorted paths, so they are all small however the vectors crowd together."""
-        schema = to_arrow_schema(self.nodes.withColumns(dict.fromkeys(("tree", "path"), F.lit(0).cast("long"))).schema)
-        paths = map_batches(self.nodes, partial(tree_paths, trees), schema)
-        order = "tree", F.size("vector"), "path", "node"
-        in_order = paths.repartitionByRange(*order).sortWithinPartitions(*order)
-        return map_batches(in_order, partial(leaf_neighbours, self.settings.neighbours), EDGES)
+        return map_leaves(self.nodes, trees, partial(leaf_neighbours, self.settings.neighbours), EDGES)
 
     def _from_visits(self, lists: DataFrame, round_no: int) -> DataFrame:
         """The neighbours of neighbours that would enter a list.
@@ -166,7 +169,7 @@ class _Descent:
         """The nodes around each pivot with their vectors, as arrays of bounded size."""
         block = F.floor((F.row_number().over(Window.partitionBy("pivot").orderBy("node")) - 1) / BLOCK_ROWS)
         blocks = rows.join(self.nodes, "node").withColumn("block", block).groupBy("pivot", "block")
-        return blocks.agg(F.collect_list(F.struct("node", "vector", *more)).alias(name)).drop("block")
+        return blocks.agg(F.collect_list(F.struct(*NODE_COLUMNS, *more)).alias(name)).drop("block")
 
     def _updated(self, lists: DataFrame | None, proposals: DataFrame) -> DataFrame:
         """Offer each proposed pair to the lists of both its nodes, and cut every list to its capacity."""

@@ -1,7 +1,7 @@
 """The work of one task in the search for similar vectors: comparing two bounded blocks of them."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,39 @@ import pyarrow.compute as pc
 
 BLOCK_ROWS = 512
 
+# A node stands for vectors within the angle `radius` of its `vector`.
+NODE_COLUMNS = ("node", "vector", "radius")
 EDGES = pa.schema({"node": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
 
-_SIGNATURE_BITS = 62
+
+class Block(NamedTuple):
+    """Nodes whose vectors have one length."""
+
+    nodes: np.ndarray
+    units: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Block":
+        return cls(rows["node"].to_numpy(), unit_rows(rows["vector"]), rows["radius"].to_numpy())
+
+    def cosines(self, other: "Block") -> np.ndarray:
+        """The greatest cosine that vectors of two nodes can have. It is exact where neither has a radius."""
+        cosines = self.units @ other.units.T
+        if self.radii.any() or other.radii.any():
+            slack = self.radii[:, None] + other.radii
+            is_wide = slack > 0
+            cosines[is_wide] = np.cos((angles(cosines[is_wide]) - slack[is_wide]).clip(min=0))
+        return cosines
+
+    def edges(self, other: "Block", cosines: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+        """The columns of `EDGES` for the chosen pairs of different nodes."""
+        rows, columns = np.nonzero(chosen & (self.nodes[:, None] != other.nodes))
+        return [self.nodes[rows], other.nodes[columns], cosines[rows, columns]]
+
+
+def angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -21,65 +51,42 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def tree_paths(trees: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each `node` and `vector` once per tree, with the sides of that tree's random planes on which it lies."""
+def by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch, apart by the length of their `vector`."""
     for batch in batches:
-        for length, rows in _by_length(batch):
-            units = unit_rows(rows["vector"])
-            for tree in trees:
-                planes = np.random.default_rng([tree, length]).standard_normal((length, _SIGNATURE_BITS))
-                paths = (units @ planes > 0) @ 2 ** np.arange(_SIGNATURE_BITS)
-                yield rows.append_column("tree", np.full(len(rows), tree)).append_column("path", paths)
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        yield from ((int(length), batch.filter(lengths == length)) for length in np.unique(lengths))
 
 
-def leaf_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows in the order of tree and path, each one's `count` nearest within its block of that order."""
-    for batch in batches:
-        for _, rows in _by_length(batch):
-            tree_starts = np.flatnonzero(np.diff(rows["tree"].to_numpy(), prepend=-1, append=-1))
-            nodes, units = rows["node"].to_numpy(), unit_rows(rows["vector"])
-            for first, end in pairwise(tree_starts):
-                for leaf in np.array_split(np.arange(first, end), -(-(end - first) // BLOCK_ROWS)):
-                    cosines = units[leaf] @ units[leaf].T
-                    # A row's nearest is itself, which is left out below.
-                    nearest = np.argpartition(-cosines, min(count, len(leaf) - 1), axis=1)[:, : count + 1]
-                    chosen = np.zeros(cosines.shape, bool)
-                    np.put_along_axis(chosen, nearest, True, axis=1)
-                    yield pa.record_batch(_edges(nodes[leaf], nodes[leaf], cosines, chosen), EDGES)
+def leaf_neighbours(count: int, leaf: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each node's `count` nearest within its leaf."""
+    block = Block.of(leaf)
+    cosines = block.cosines(block)
+    # A row's nearest is itself, which gives no edge.
+    nearest = np.argpartition(-cosines, min(count, len(leaf) - 1), axis=1)[:, : count + 1]
+    chosen = np.zeros(cosines.shape, bool)
+    np.put_along_axis(chosen, nearest, True, axis=1)
+    yield pa.record_batch(block.edges(block, cosines, chosen), EDGES)
 
 
 def visit_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row's `visitors` with its `hosts`, and give the pairs that reach the visitor's `bar`."""
     for batch in batches:
         found = []
-        for visitors, hosts in zip(batch["visitors"], batch["hosts"]):
-            (visiting, vectors, bars), (hosting, host_vectors) = visitors.values.flatten(), hosts.values.flatten()
-            cosines = unit_rows(vectors) @ unit_rows(host_vectors).T
-            found.append(_edges(visiting.to_numpy(), hosting.to_numpy(), cosines, cosines >= bars.to_numpy()[:, None]))
+        for meeting in zip(batch["visitors"], batch["hosts"]):
+            visiting, hosting = (pa.RecordBatch.from_struct_array(side.values) for side in meeting)
+            visitors, hosts = Block.of(visiting), Block.of(hosting)
+            cosines = visitors.cosines(hosts)
+            found.append(visitors.edges(hosts, cosines, cosines >= visiting["bar"].to_numpy()[:, None]))
         if found:
             yield pa.record_batch([*map(np.concatenate, zip(*found))], EDGES)
 
 
 def exact_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every link between one of the probes and a row of the batches."""
-    known = {
-        length: (rows["node"].to_numpy(), unit_rows(rows["vector"]))
-        for whole in probes.combine_chunks().to_batches()
-        for length, rows in _by_length(whole)
-    }
-    for batch in batches:
-        for length, rows in _by_length(batch):
-            for first in range(0, len(rows) if length in known else 0, BLOCK_ROWS):
-                block, (nodes, units) = rows.slice(first, BLOCK_ROWS), known[length]
-                cosines = units @ unit_rows(block["vector"]).T
-                yield pa.record_batch(_edges(nodes, block["node"].to_numpy(), cosines, cosines >= threshold), EDGES)
-
-
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    lengths = pc.list_value_length(batch["vector"]).to_numpy()
-    return ((int(length), batch.filter(lengths == length)) for length in np.unique(lengths))
-
-
-def _edges(nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
-    rows, columns = np.nonzero(chosen & (nodes[:, None] != neighbours))
-    return [nodes[rows], neighbours[columns], cosines[rows, columns]]
+    known = {length: Block.of(rows) for length, rows in by_length(probes.combine_chunks().to_batches())}
+    for length, rows in by_length(batches):
+        for first in range(0, len(rows) if length in known else 0, BLOCK_ROWS):
+            block = Block.of(rows.slice(first, BLOCK_ROWS))
+            cosines = known[length].cosines(block)
+            yield pa.record_batch(known[length].edges(block, cosines, cosines >= threshold), EDGES)

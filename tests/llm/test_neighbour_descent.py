@@ -19,16 +19,49 @@ def linked(vectors: np.ndarray, threshold: float) -> np.ndarray:
     return (units @ units.T >= threshold) & ~np.eye(len(units), dtype=bool)
 
 
+def classes_of(vectors: np.ndarray) -> list[tuple]:
+    links = linked(vectors, 0.95)
+    roots = least_reachable(list(range(len(vectors))), np.argwhere(np.triu(links)).tolist())
+    return [(at, links[at].sum(), roots[at], roots[at] == at) for at in range(len(vectors))]
+
+
+def around(rng: np.random.Generator, centre: np.ndarray, angles: np.ndarray) -> np.ndarray:
+    """One unit vector at each of the angles from a unit vector, in a random direction."""
+    aside = rng.normal(size=(len(angles), len(centre)))
+    aside -= np.outer(aside @ centre, centre)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.outer(np.cos(angles), centre) + np.sin(angles)[:, None] * aside
+
+
 def test_groups_far_larger_than_a_list_get_all_their_links(spark):
     rng = np.random.default_rng(0)
     loners = rng.normal(size=(1_200, 32))
     crowd = loners[0] + 0.1 * rng.normal(size=(150, 32))
     partners = loners[1:101] + 0.28 * rng.normal(size=(100, 32))
     vectors = rng.permutation(np.concatenate([loners, crowd, partners, crowd[:5], 3 * loners[-5:], [loners[200]] * 40]))
-    links = linked(vectors, 0.95)
-    roots = least_reachable(list(range(len(vectors))), np.argwhere(links).tolist())
-    expected = [(at, links[at].sum(), roots[at], roots[at] == at) for at in range(len(vectors))]
-    assert sorted(embedding_classes(embeddings(spark, list(enumerate(vectors.tolist())))).collect()) == expected
+    rows, without_crowds = embeddings(spark, list(enumerate(vectors.tolist()))), DescentSettings(crowd_size=10_000)
+    assert sorted(embedding_classes(rows, without_crowds).collect()) == classes_of(vectors)
+
+
+def test_a_third_of_the_rows_as_near_copies_is_counted_without_listing_its_pairs(spark):
+    rng = np.random.default_rng(2)
+    crowd = around(rng, np.eye(32)[0], rng.uniform(0, 0.12, 2_000))
+    vectors = np.concatenate([crowd, rng.normal(size=(4_000, 32))])
+    graph = similarity_graph(embeddings(spark, list(enumerate(vectors.tolist()))))
+    assert sorted(graph.members.collect()) == [(at, 0, 1_999) if at < 2_000 else (at, at, 0) for at in range(6_000)]
+    assert graph.links.isEmpty()
+
+
+def test_links_at_the_edge_of_crowds_and_between_them_are_exact(spark):
+    rng, axes = np.random.default_rng(3), np.eye(32)
+    touching, just_apart = (np.cos(angle) * axes[0] + np.sin(angle) * axes[1] for angle in (0.33, -0.5))
+    crowds = [around(rng, centre, rng.uniform(0.05, 0.14, 600)) for centre in (axes[0], touching, just_apart)]
+    edge = around(rng, touching, rng.uniform(0.17, 0.45, 60))
+    groups = [*crowds, edge, edge[:10], crowds[0][:10], rng.normal(size=(300, 32))]
+    vectors = rng.permutation(np.concatenate(groups)).astype(np.float32).astype(np.float64)
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    in_single_precision = rows.withColumn("embedding", rows.embedding.cast("array<float>"))
+    assert sorted(embedding_classes(in_single_precision).collect()) == classes_of(vectors)
 
 
 def test_the_audit_measures_recall_and_fails_a_search_that_falls_short(spark):
@@ -57,3 +90,9 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_classes(embeddings(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("setting", [{"threshold": 0}, {"threshold": 1.5}, {"neighbours": 0}, {"trees": 0}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        DescentSettings(**setting)
