@@ -27,6 +27,8 @@ _MAX_LINK_SHARE = 0.6
 _LOOSE_TIE = 0.7
 _OUTSIDE_ARTICLE = 0.1
 _AWAY_FROM_HEADLINE = {"h1": 0.1, "h2": 0.5}
+_BYLINE_CHARS = 40
+_LEAST_ARTICLE_BLOCKS = 3
 
 _EXTRACTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
@@ -55,6 +57,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     if not (prose := {path: total for path, total in prose.items() if path.frame is frame}):
         return ""
     tree = _PathTree(root.top_down(), prose)
+    if threads := tree.threads():
+        tree = _PathTree(root.top_down(), {path: total for path, total in prose.items() if path not in threads})
     scores = tree.smoothed(tree.fused())
     return " ".join(block.text for block in blocks if scores.get(block.path, 0) >= threshold)
 
@@ -105,12 +109,37 @@ class _PathTree:
         self._blocks_below = Counter({path: total.blocks for path, total in totals.items()})
         for path in reversed(paths):
             self._blocks_below[path.parent] += self._blocks_below[path]
+        self._around = [path for path in paths if path.holds_headline]
+        self._home = next((path for path in reversed(self._around) if self._blocks_below[path] > 1), paths[0])
+        self._near = set(self._home.top_down())
+
+    def threads(self) -> set[TagPath]:
+        """The paths of reader comments and their heading. There are none unless an article is left without them."""
+        posts = {path.parent for path, total in self._totals.items() if self._is_in_posts(path, len(total.parents))}
+        if not posts:
+            return posts
+        titled = (post.parent for post in posts if self._blocks_below[post.parent] <= self._blocks_below[post] + 1)
+        found = posts | {path for path in titled if not path.holds_headline}
+        for path in self._paths:
+            if path.parent in found:
+                found.add(path)
+        left = sum(self._totals[path].blocks for path in (self._near - found) & self._totals.keys())
+        return found if left >= _LEAST_ARTICLE_BLOCKS else set()
+
+    def _is_in_posts(self, path: TagPath, parents: int) -> bool:
+        """Whether these paragraphs lie in articles within the article, or beside it under a byline each."""
+        if path.tag != "p" or parents < 2:
+            return False
+        post = path.parent
+        if post in self._near:
+            return post.tag == self._home.tag == "article"
+        others = (other for other in (post, *post.children.values()) if other is not path and other.tag not in HEADINGS)
+        lines = filter(None, map(self._totals.get, others))
+        return any(line.blocks >= parents and line.chars <= _BYLINE_CHARS * line.blocks for line in lines)
 
     def fused(self) -> dict[TagPath, float]:
         """Each path's strength as a share of the best. Those marked as article, or by the headline, come first."""
-        around = [path for path in self._paths if path.holds_headline]
-        home = next((path for path in reversed(around) if self._blocks_below[path] > 1), self._paths[0])
-        near, away = set(home.top_down()), _AWAY_FROM_HEADLINE[around[-1].tag] if around else 1
+        near, away = self._near, _AWAY_FROM_HEADLINE[self._around[-1].tag] if self._around else 1
         scores = {
             path: total.strength() * (1 if path.in_article else _OUTSIDE_ARTICLE) * (1 if path in near else away)
             for path, total in self._totals.items()

@@ -17,6 +17,7 @@ _BLOCK_TAGS = PROSE_TAGS | _FRAME_TAGS | _GROUP_TAGS | {"header"}
 _UNSEEN_TAGS = frozenset(
     "script style title noscript template svg iframe object canvas video audio select textarea button".split()
 )
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends, and those at which the search for them stops.
 _ENDED_BY = {
@@ -37,9 +38,10 @@ _FRAME_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"\bheader\b")
 _ARTICLE_NAME = re.compile(r"\b(?:article|main|post|entry|story)\b")
-# A name such as `has-sidebar` tells what is near an element, and one such as `c3ad4` is made by a machine.
-_MEANINGLESS_NAME = re.compile(r"\b(?:(?:has|with|without|no)[-_]\S+|[A-Za-z]*\d+[A-Za-z]\w*)")
+# `has-sidebar` tells what is near an element, `tag-social` what it is about, and `c3ad4` is made by a machine.
+_MEANINGLESS_NAME = re.compile(r"\b(?:(?:has|with|without|no|tag|category)[-_]\S+|[A-Za-z]*\d+[A-Za-z]\w*)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 class _Step(NamedTuple):
@@ -64,17 +66,18 @@ class TagPath:
     frame: "TagPath | None" = None
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
-    def child(self, step: _Step, holds_headline: bool) -> "TagPath":
-        if (step, holds_headline) not in self.children:
+    def child(self, step: _Step, headline: str | None) -> "TagPath":
+        """The path of an element within this one. `headline` is the headline's tag, if the element holds it."""
+        if (step, headline) not in self.children:
             tag, words = step.tag, " ".join(_NAME_WORD.findall(_MEANINGLESS_NAME.sub("", step.names))).lower()
             in_article = self.in_article or tag in ("article", "main") or bool(_ARTICLE_NAME.search(words))
-            path = self.children[step, holds_headline] = TagPath(tag, self, holds_headline, in_article)
-            # An article's header is its title. The main element may lie in a form or a layout that spans the page.
+            path = self.children[step, headline] = TagPath(tag, self, bool(headline), in_article)
+            # An article's header is its title. The article may lie in a form or a layout that spans the page.
             is_page_header = not in_article and (tag == "header" or _HEADER_NAME.search(words))
-            if tag != "main":
+            if tag != "main" and (tag, headline) != ("article", "h1"):
                 is_frame = is_page_header or tag in _FRAME_TAGS or step.hidden or _FRAME_NAME.search(words)
                 path.frame = path if is_frame else self.frame
-        return self.children[step, holds_headline]
+        return self.children[step, headline]
 
     def top_down(self) -> list["TagPath"]:
         """This path and all below it, parents before their children."""
@@ -99,18 +102,18 @@ def text_blocks(html: str) -> tuple[TagPath, list[Block]]:
     reader.feed(html)
     reader.close()
 
-    around_headline, number = set(), _headline(reader, _paths(reader, set()))
-    while number:
-        around_headline.add(number)
-        number = reader.parents[number]
-    paths = _paths(reader, around_headline)
+    paths = _paths(reader, _headline(reader, _paths(reader, 0)))
     return paths[0], [Block(paths[number], text, links, reader.parents[number]) for number, text, links in reader.texts]
 
 
-def _paths(reader: "_BlockReader", around_headline: set[int]) -> list[TagPath]:
-    paths = [TagPath("body", holds_headline=bool(around_headline))]
+def _paths(reader: "_BlockReader", headline: int) -> list[TagPath]:
+    """The path of each element by its number."""
+    held, number = {}, headline
+    while number:
+        held[number], number = reader.steps[headline].tag, reader.parents[number]
+    paths = [TagPath("body", holds_headline=bool(headline))]
     for number in range(1, len(reader.steps)):
-        paths.append(paths[reader.parents[number]].child(reader.steps[number], number in around_headline))
+        paths.append(paths[reader.parents[number]].child(reader.steps[number], held.get(number)))
     return paths
 
 
@@ -133,31 +136,32 @@ class _BlockReader(HTMLParser):
         self.texts: list[tuple[int, str, int]] = []
         self._open, self._open_tags = [0], Counter()
         self._unseen: str | None = None
+        self._unseen_tags = Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            return
-        if tag in _BLOCK_TAGS:
+            self._unseen_tags[tag] += 1
+        elif _is_block(tag):
             self._end_block()
             self._close_implied(tag)
             self.parents.append(self._open[-1])
             self._open.append(len(self.steps))
             self.steps.append(_step(tag, dict(attrs)))
             self._open_tags[tag] += 1
-        elif tag in _UNSEEN_TAGS:
-            self._unseen = tag
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in ("br", "hr"):
             self._parts.append(" ")
+        elif tag in _UNSEEN_TAGS or (attrs and _is_hidden_inline(tag, dict(attrs))):
+            self._unseen, self._unseen_tags = tag, Counter([tag])
+        elif tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
-        elif tag == "a":
+        if self._unseen and self._stays_unseen(tag):
+            return
+        if tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        elif _is_block(tag):
             self._end_block()
             self._in_link = False
             while self._open_tags[tag] and self._pop() != tag:
@@ -176,6 +180,16 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_block()
 
+    def _stays_unseen(self, end_tag: str) -> bool:
+        """An unseen element lasts until its own end tag, or else that of a block around it."""
+        if self._unseen_tags[end_tag]:
+            self._unseen_tags[end_tag] -= 1
+        elif self._open_tags[end_tag]:
+            self._unseen_tags.clear()
+        if not self._unseen_tags[self._unseen]:
+            self._unseen = None
+        return self._unseen is not None
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.texts.append((self._open[-1], text, min(self._link_chars, len(text))))
@@ -197,9 +211,25 @@ class _BlockReader(HTMLParser):
         return tag
 
 
+def _is_block(tag: str) -> bool:
+    """A site's own element, such as `cookie-banner`, is one if it is named like a frame."""
+    return tag in _BLOCK_TAGS or ("-" in tag and bool(_FRAME_NAME.search(tag)))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
+
+
+def _is_hidden_inline(tag: str, attributes: dict[str, str | None]) -> bool:
+    """A whole page is hidden only until its scripts have run."""
+    return _is_hidden(attributes) and tag not in _VOID_TAGS and tag not in ("html", "body")
+
+
 def _step(tag: str, attributes: dict[str, str | None]) -> _Step:
+    own_name = tag if "-" in tag else ""
     if not attributes:
-        return _Step(tag)
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    style = (attributes.get("style") or "").replace(" ", "")
-    return _Step(tag, names, "hidden" in attributes or "display:none" in style)
+        return _Step(tag, own_name)
+    # A heading's id repeats its text, and says nothing about its part in the page.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    return _Step(tag, " ".join(filter(None, (own_name, *map(attributes.get, naming)))), _is_hidden(attributes))

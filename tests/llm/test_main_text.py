@@ -44,6 +44,56 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == f"Flood {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="menu"><button>Open</div><article>{STORY}</article>',
+        f"<form><select><option>a<option>b</form><article>{STORY}</article>",
+        f'<article class="post comments-open">{STORY}</article><div id="comments">{THREAD * 9}</div>',
+        f'<div class="post tag-social category-menu">{STORY}</div><div id="comments">{THREAD * 9}</div>',
+        f'<div class="sidebar-right"><article>{STORY}</article><div class="sidebar"><p>{OTHER * 9}</p></div></div>',
+        f'<div><h1 id="social-notice">Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>',
+        f'<body style="display: none"><img hidden><input hidden>{STORY}</body>',
+    ],
+    ids=range(7),
+)
+def test_open_elements_and_misleading_names_do_not_swallow_the_article(page):
+    assert main_text(page) == f"Flood {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        f"<template><template></template><p>{OTHER}</p></template>",
+        f'<span style="display: none"><span>x</span> {OTHER}</span>',
+        f"<span hidden>{OTHER}</span>",
+        f'<p style="DISPLAY: NONE">{OTHER}</p><p style="visibility:hidden">{OTHER}</p>',
+        f"<cookie-banner><p>{OTHER}</p></cookie-banner>",
+    ],
+    ids=range(5),
+)
+def test_hidden_parts_and_banners_within_the_article_go(unseen):
+    assert main_text(f"<article><h1>Flood</h1><p>{FIRST}{unseen}<p>{SECOND}</article>") == f"Flood {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><div>{STORY}</div><div><h3>Readers</h3>{THREAD.replace(OTHER, OTHER * 9) * 3}</div></div>",
+        f"<main><div>{STORY}</div><div><h3>Readers</h3>{THREAD}</div></main>",
+        f"<article>{STORY}<section><h2>Readers</h2>{THREAD.replace('div', 'article')}</section></article>",
+    ],
+    ids=range(3),
+)
+def test_reader_comments_go_even_without_a_telling_name(page):
+    assert main_text(page) == f"Flood {FIRST} {SECOND}"
+
+
+def test_interviews_and_live_reports_are_no_comments():
+    assert main_text(f"<article>{STORY}{THREAD}</article>").count(OTHER) == 5
+    assert main_text(f"<article><h1>Flood</h1>{THREAD.replace('div', 'article')}</article>").count(OTHER) == 5
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> caf&eacute; &amp;amp;\n\t&#8364;5 <b>bo</b>ld<br>next <a href=x>a</a> 1 < 2<p>last"
     assert main_text(page) == "café &amp; €5 bold next a 1 < 2 last"
