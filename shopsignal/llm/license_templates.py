@@ -1,4 +1,4 @@
-"""The wordings that a license scan looks for: standard notices, and the grants of the short licenses."""
+"""The wordings that a license scan looks for: standard notices, SPDX tags, and the grants of short licenses."""
 
 from typing import NamedTuple
 
@@ -59,12 +59,15 @@ _CREATIVE_COMMONS = {
 }
 
 # Licenses go by their SPDX identifiers.
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "sublicense hereby", _MIT),
     Template("MIT", "mit license", "MIT License"),
     Template("ISC", "fee hereby", _ISC),
+    Template("ISC", "isc license", "ISC License"),
     Template("BSD-2-Clause", "reproduce retain", _BSD),
+    Template("BSD-2-Clause", "bsd 2 clause", "BSD 2-Clause License"),
     Template("BSD-3-Clause", "endorse retain", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    Template("BSD-3-Clause", "bsd 3 clause", "BSD 3-Clause License"),
     Template("Apache-2.0", "apache 2.0", _APACHE),
     Template("Apache-2.0", "apache license 2.0", "Apache License, Version 2.0"),
     Template("MPL-2.0", "mozilla license 2.0", "terms of the Mozilla Public License, v. 2.0"),
@@ -83,3 +86,7 @@ TEMPLATES = (
         for wording in (f"CC {code}", f"Creative Commons {terms}")
     ),
 )
+
+_TAGGED = sorted({notice.name for notice in _NOTICES} - {"All-Rights-Reserved"})
+
+TEMPLATES = (*_NOTICES, *(Template(name, f"spdx {name}", f"SPDX-License-Identifier: {name}") for name in _TAGGED))

@@ -56,6 +56,19 @@ def test_an_edited_wording_has_less_coverage_and_each_copy_is_found():
     assert findings[0].matched_words == findings[1].matched_words - 5 and findings[1].coverage == 1
 
 
+@pytest.mark.parametrize(
+    ("line", "name"),
+    [
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("/* SPDX-License-Identifier: LGPL-2.1-only */", "LGPL-2.1"),
+        ("# spdx-license-identifier: cc-by-nc-sa-4.0", "CC-BY-NC-SA-4.0"),
+        ('Released under the BSD 3-Clause "New" License.', "BSD-3-Clause"),
+    ],
+)
+def test_tags_and_short_names_are_found(line, name):
+    assert [finding.license for finding in SCANNER.scan(f"{line}\nint main() {{}}")] == [name]
+
+
 def test_keywords_alone_are_no_license():
     assert SCANNER.scan("Er kam mit der Bahn. A gnu needs no license in 3 parks; rights to all seats reserved.") == []
 
