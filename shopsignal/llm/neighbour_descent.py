@@ -4,14 +4,16 @@ See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for
 measures" (2011).
 
 1. Equal vectors become one node with a weight, and so do large groups of near-equal ones (`crowds`).
-2. Random projection trees give each node a first short list of neighbours.
+2. Random projection trees give each node a first short list of neighbours. Larger tables get more trees.
 3. In each round, nodes visit some of their neighbours and are compared with those neighbours' lists.
    A list that is full of links doubles in size, so no link is ever pushed out.
 4. When a round finds no new link, some nodes are compared with all others to measure the recall. If that
-   falls short, more trees are planted and the descent goes on.
+   falls short, more trees are planted and the descent goes on. This audit takes in further nodes until enough
+   of them have links, or none is left. The links that it finds are part of the result.
 
 Work grows with the number of vectors plus the number of links between different nodes. A node at the edge
-of a crowd is compared with all of it.
+of a crowd is compared with all of it. The rarer links are, the larger the audit: in a table with hardly any,
+it compares all pairs, as nothing less can show that none was missed.
 """
 
 import logging
@@ -26,7 +28,6 @@ from shopsignal.errors import JobError
 from shopsignal.functions.columns import is_finite
 from shopsignal.llm.crowds import gather_crowds, settle_links
 from shopsignal.llm.projection_trees import map_leaves
-from shopsignal.llm.sampling import hash_sample
 from shopsignal.llm.texts import id_of, map_batches
 from shopsignal.llm.vector_blocks import BLOCK_ROWS, EDGES, NODE_COLUMNS, exact_links, leaf_neighbours, visit_results
 from shopsignal.operators.components import component_roots
@@ -37,14 +38,20 @@ log = logging.getLogger(__name__)
 
 # Pairs this close to the threshold may fall on either side of it, depending on the order of a sum.
 _ROUNDING = 1e-12
+# The number of nodes up to which the trees of the settings are planted as given.
+_SMALL_TABLE = 64 * BLOCK_ROWS
+# About as many audited nodes as are held in memory at once.
+_AUDIT_BLOCK = 8_192
 
 
 @dataclass(frozen=True)
 class DescentSettings:
     """Vectors link from a cosine of `threshold`. Lists start with `neighbours` entries, from `trees` trees.
 
-    The audit compares `audit_size` nodes, drawn by hash, with all others. While they have on average less
-    than `min_recall` of their links, the trees are doubled; after `max_audits` audits the job fails.
+    The audit compares about `audit_size` nodes, drawn by hash, with all others, and then more until
+    `linked_probes` of them have links. While these have on average less than `min_recall` of their links, the
+    trees are doubled; after `max_audits` audits the job fails. With the defaults, Chernoff's bound gives a
+    search with a recall under 0.9 less than a 1% chance to pass any of its audits.
     Near-equal vectors are held as one node from `crowd_size` rows on.
     """
 
@@ -55,11 +62,18 @@ class DescentSettings:
     min_recall: float = 0.98
     max_audits: int = 5
     crowd_size: int = 32
+    linked_probes: int = 128
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.neighbours, self.trees, self.audit_size, self.max_audits) < 1:
+        counts = self.neighbours, self.trees, self.audit_size, self.max_audits, self.linked_probes
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("the threshold must lie in (0, 1], and neighbours, trees and audits must be at least 1")
 
+    def first_trees(self, nodes: int) -> int:
+        """Each doubling of a table adds a plane that may part a linked pair, which more trees make up for."""
+        same_side = 1 - math.acos(self.threshold) / math.pi
+        return math.ceil(self.trees / same_side ** math.log2(max(1, nodes / _SMALL_TABLE)))
+
 
 @dataclass(frozen=True)
 class SimilarityGraph:
@@ -67,7 +81,7 @@ class SimilarityGraph:
 
     `members` has `vec_id`, its `node`, which is the least id there, and `n_links`, the rows that it links with.
     `links` has `node`, `neighbour` and the `cosine` of their closest vectors, both ways round. `recall` is what
-    the audit measured, or None if its nodes have no links.
+    the audit measured, 1 if it took in all nodes, or None if no two nodes link.
     """
 
     members: DataFrame
@@ -122,23 +136,35 @@ class _Descent:
 
     def run(self) -> tuple[DataFrame, float | None]:
         """The pairs of nodes that link, or may where one is a crowd, and their audited recall."""
-        truth, lists, planted = self._true_links(), None, 0
+        count, lists, planted = self.nodes.count(), None, 0
+        truth, is_complete = self._true_links(count)
         is_link = F.col("cosine") >= self.settings.threshold
         for _ in range(self.settings.max_audits):
-            trees = range(planted, max(self.settings.trees, 2 * planted))
+            trees = range(planted, max(self.settings.first_trees(count), 2 * planted))
             lists, planted, round_no = self._updated(lists, self._from_trees(trees)), trees.stop, 0
             while not (round_no and lists.where(F.col("fresh") & is_link).isEmpty()):
                 lists, round_no = self._updated(lists, self._from_visits(lists, round_no)), round_no + 1
             recall = _recall(truth, lists)
             log.info("Recall is %s after %d trees and %d rounds of descent", recall, planted, round_no)
-            if recall is None or recall >= self.settings.min_recall:
+            has_passed = is_complete if recall is None else recall >= self.settings.min_recall
+            if has_passed:
+                if recall is not None and recall < 1:
+                    lists, recall = self._updated(lists, truth), 1.0 if is_complete else recall
                 return lists.where(is_link).select(*EDGES.names), recall
         raise JobError(f"{planted} trees do not give a recall of {self.settings.min_recall}")
 
-    def _true_links(self) -> DataFrame:
-        probes = hash_sample(self.nodes, self.settings.audit_size, "node").toArrow()
-        compare = partial(exact_links, probes, self.settings.threshold + _ROUNDING)
-        return self.scratch.store(map_batches(self.nodes, compare, EDGES))
+    def _true_links(self, count: int) -> tuple[DataFrame, bool]:
+        """All links of the audited nodes, and whether these are all `count` nodes."""
+        draw = F.pmod(F.xxhash64("node"), F.lit(max(1, count)))
+        truth, first = None, 0
+        while True:
+            end = first + min(max(first, self.settings.audit_size), _AUDIT_BLOCK)
+            probes = self.nodes.where(draw.between(first, end - 1)).toArrow()
+            found = map_batches(self.nodes, partial(exact_links, probes, self.settings.threshold + _ROUNDING), EDGES)
+            truth = self.scratch.store(found) if truth is None else self.scratch.replace(truth, truth.union(found))
+            if end >= count or truth.select("node").distinct().count() >= self.settings.linked_probes:
+                return truth, end >= count
+            first = end
 
     def _from_trees(self, trees: range) -> DataFrame:
         return map_leaves(self.nodes, trees, partial(leaf_neighbours, self.settings.neighbours), EDGES)

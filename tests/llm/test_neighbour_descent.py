@@ -7,6 +7,7 @@ import pytest
 
 from shopsignal.errors import JobError
 from shopsignal.llm.neighbour_descent import DescentSettings, embedding_classes, similarity_graph
+from shopsignal.llm.vector_blocks import BLOCK_ROWS
 from tests.llm.helpers import least_reachable, with_clashes
 
 
@@ -80,6 +81,24 @@ def test_the_audit_measures_recall_and_fails_a_search_that_falls_short(spark):
     assert graph.recall >= 0.9
 
 
+def test_rare_pairs_are_not_lost_when_the_first_audited_nodes_have_no_links(spark):
+    rng = np.random.default_rng(4)
+    loners = rng.normal(size=(3_000, 32))
+    loners /= np.linalg.norm(loners, axis=1, keepdims=True)
+    vectors = np.concatenate([loners, *(around(rng, loner, np.arccos([0.951])) for loner in loners[:20])])
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    graph = similarity_graph(rows, DescentSettings(neighbours=2, trees=2, audit_size=10))
+    found = sorted([link.node, link.neighbour] for link in graph.links.collect())
+    assert len(found) == 40 and found == np.argwhere(linked(vectors, 0.95)).tolist()
+
+
+@pytest.mark.parametrize("nodes", [50_000, 3_000_000, 15_000_000, 10**9])
+def test_the_first_trees_bring_a_barely_linked_pair_together_at_any_size(nodes):
+    settings = DescentSettings()
+    in_one_leaf = (1 - math.acos(settings.threshold) / math.pi) ** math.log2(nodes / BLOCK_ROWS)
+    assert 1 - (1 - in_one_leaf) ** settings.first_trees(nodes) >= settings.min_recall
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     usable = [[1.0, 0.0], [1e300, 1e299], [1e-300, -0.0], [1.0, 0.0, 0.0]]
