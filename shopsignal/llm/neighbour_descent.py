@@ -5,11 +5,11 @@ measures" (2011).
 
 1. Equal vectors become one node with a weight, and so do large groups of near-equal ones (`crowds`).
 2. Random projection trees give each node a first short list of neighbours. Larger tables get more trees.
-3. In each round, nodes visit some of their neighbours and are compared with those neighbours' lists.
-   A list that is full of links doubles in size, so no link is ever pushed out.
-4. When a round finds no new link, some nodes are compared with all others to measure the recall. If that
-   falls short, more trees are planted and the descent goes on. This audit takes in further nodes until enough
-   of them have links, or none is left. The links that it finds are part of the result.
+3. In each round, every node with a new neighbour visits some of its neighbours and is compared with their
+   lists. A list that is full of links doubles in size, so no link is ever pushed out.
+4. When a round finds no new link and hardly changes the lists, some nodes are compared with all others to
+   measure the recall. If that falls short, more trees are planted and the descent goes on. This audit takes in
+   further nodes until enough of them have links, or none is left. The links that it finds are part of the result.
 
 Work grows with the number of vectors plus the number of links between different nodes. A node at the edge
 of a crowd is compared with all of it. The rarer links are, the larger the audit: in a table with hardly any,
@@ -42,6 +42,8 @@ _ROUNDING = 1e-12
 _SMALL_TABLE = 64 * BLOCK_ROWS
 # About as many audited nodes as are held in memory at once.
 _AUDIT_BLOCK = 8_192
+# The lists have converged once a round changes at most this share of their entries, as in Dong et al.
+_SETTLED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ class _Descent:
         for _ in range(self.settings.max_audits):
             trees = range(planted, max(self.settings.first_trees(count), 2 * planted))
             lists, planted, round_no = self._updated(lists, self._from_trees(trees)), trees.stop, 0
-            while not (round_no and lists.where(F.col("fresh") & is_link).isEmpty()):
+            while not (round_no and self._has_settled(lists)):
                 lists, round_no = self._updated(lists, self._from_visits(lists, round_no)), round_no + 1
             recall = _recall(truth, lists)
             log.info("Recall is %s after %d trees and %d rounds of descent", recall, planted, round_no)
@@ -166,21 +168,23 @@ class _Descent:
                 return truth, end >= count
             first = end
 
+    def _has_settled(self, lists: DataFrame) -> bool:
+        is_new_link = F.col("fresh") & (F.col("cosine") >= self.settings.threshold)
+        new_links, changed, entries = lists.agg(F.count_if(is_new_link), F.count_if("fresh"), F.count("*")).first()
+        return not new_links and changed <= _SETTLED_SHARE * entries
+
     def _from_trees(self, trees: range) -> DataFrame:
         return map_leaves(self.nodes, trees, partial(leaf_neighbours, self.settings.neighbours), EDGES)
 
     def _from_visits(self, lists: DataFrame, round_no: int) -> DataFrame:
         """The neighbours of neighbours that would enter a list.
 
-        In the first round all nodes with a fresh entry visit. Later only those do whose fresh entry is
-        within twice the angle of a link, as no other neighbour can share a link with them. The longer a
-        list, the more each visit brings and the fewer are made.
+        All nodes with a fresh entry visit. The longer a list, the more each visit brings and the fewer are made.
         """
         threshold, size = self.settings.threshold, self.settings.neighbours
-        near = math.cos(min(math.pi, 2 * math.acos(threshold))) if round_no else -2.0
         by_node = Window.partitionBy("node")
         draw = by_node.orderBy(F.col("cosine") < threshold, F.xxhash64("node", "neighbour", F.lit(round_no)))
-        is_due = F.bool_or(F.col("fresh") & (F.col("cosine") >= near)).over(by_node)
+        is_due = F.bool_or("fresh").over(by_node)
         is_drawn = F.row_number().over(draw) <= F.greatest(size * size / F.count("*").over(by_node), F.lit(2))
         bar = F.least(F.min("cosine").over(by_node), F.lit(threshold))
         planned = lists.withColumns({"pivot": F.col("neighbour"), "bar": bar, "is_made": is_due & is_drawn})

@@ -99,6 +99,15 @@ def test_the_first_trees_bring_a_barely_linked_pair_together_at_any_size(nodes):
     assert 1 - (1 - in_one_leaf) ** settings.first_trees(nodes) >= settings.min_recall
 
 
+def test_the_descent_follows_distant_neighbours_to_a_pair_that_the_trees_missed(spark, monkeypatch):
+    vectors = np.eye(9)
+    vectors[8] = 0.96 * vectors[0] + 0.28 * vectors[8]
+    path = spark.createDataFrame([(at, at + 1, 0.0) for at in range(8)], "node bigint, neighbour bigint, cosine double")
+    monkeypatch.setattr("shopsignal.llm.neighbour_descent.map_leaves", lambda *_: path)
+    graph = similarity_graph(embeddings(spark, list(enumerate(vectors.tolist()))), DescentSettings(max_audits=1))
+    assert sorted((link.node, link.neighbour) for link in graph.links.collect()) == [(0, 8), (8, 0)]
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     usable = [[1.0, 0.0], [1e300, 1e299], [1e-300, -0.0], [1.0, 0.0, 0.0]]
