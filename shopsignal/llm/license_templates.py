@@ -4,11 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of the license `name`. A match must align all `keywords`; the first should be the rarest."""
+    """A wording of the license `name`, with the words that tell it from other licenses and versions.
+
+    A match must align all `keywords`, of which the first should be the rarest, and one of `any_of` if there
+    are any. Coverage alone decides on a wording that has neither.
+    """
 
     name: str
     keywords: str
     text: str
+    any_of: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -60,13 +65,13 @@ _CREATIVE_COMMONS = {
 
 # Licenses go by their SPDX identifiers.
 _NOTICES = (
-    Template("MIT", "sublicense hereby", _MIT),
+    Template("MIT", "", _MIT),
     Template("MIT", "mit license", "MIT License"),
-    Template("ISC", "fee hereby", _ISC),
+    Template("ISC", "", _ISC),
     Template("ISC", "isc license", "ISC License"),
-    Template("BSD-2-Clause", "reproduce retain", _BSD),
+    Template("BSD-2-Clause", "", _BSD),
     Template("BSD-2-Clause", "bsd 2 clause", "BSD 2-Clause License"),
-    Template("BSD-3-Clause", "endorse retain", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    Template("BSD-3-Clause", "", f"{_BSD} {_BSD_THIRD_CLAUSE}", any_of="endorse promote"),
     Template("BSD-3-Clause", "bsd 3 clause", "BSD 3-Clause License"),
     Template("Apache-2.0", "apache 2.0", _APACHE),
     Template("Apache-2.0", "apache license 2.0", "Apache License, Version 2.0"),
@@ -75,9 +80,9 @@ _NOTICES = (
     Template("CC0-1.0", "cc0 1.0", "CC0 1.0"),
     Template("All-Rights-Reserved", "reserved rights all", "All rights reserved"),
     *(
-        Template(name, f"gnu license {kind} {version}", text.format(kind=kind, version=version))
+        Template(name, f"{title} {kind} {version}", text.format(kind=kind, version=version))
         for name, (kind, version) in _GNU_LICENSES.items()
-        for text in (_GNU, "GNU {kind} General Public License, version {version}")
+        for title, text in (("gnu", _GNU), ("gnu license", "GNU {kind} General Public License, version {version}"))
     ),
     *(
         Template(f"CC-{code}-{version}", f"{wording} {version}", f"{wording} {version}")

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -40,7 +40,7 @@ def scan_licenses(
     """`doc_id` and `findings` for every row, in the order of the text; a null or empty text has none.
 
     Case, punctuation, comment marks and line breaks play no part. Where findings overlap, the one with the
-    most aligned words stays, then the better covered one, then the first by name.
+    most aligned words stays, then the better covered one, then the first by name, then the shortest.
     """
     if not templates or not 0 < min_coverage <= 1:
         raise ValueError("a scan needs a template, and a coverage in (0, 1]")
@@ -48,52 +48,97 @@ def scan_licenses(
     return map_rows(ids_and_texts(documents), lambda doc_id, text: [(doc_id, scanner.scan(text))], _FINDINGS)
 
 
+class _Wording(NamedTuple):
+    """A template in words. A match aligns at least `needed` of them, and among these one at a place in `seeds`."""
+
+    name: str
+    words: list[str]
+    keywords: list[str]
+    any_of: list[str]
+    needed: int
+    seeds: list[int]
+
+    @classmethod
+    def of(cls, template: Template, min_coverage: float) -> "_Wording":
+        """Without a keyword, the seeds are the longest words: one more of them than a match may lack."""
+        words, keywords = _words(template.text), _words(template.keywords)
+        needed = next(count for count in range(1, len(words) + 1) if count / len(words) >= min_coverage)
+        longest_first = sorted(range(len(words)), key=lambda at: -len(words[at]))
+        seeds = [words.index(keywords[0])] if keywords else longest_first[: len(words) - needed + 1]
+        return cls(template.name, words, keywords, _words(template.any_of), needed, seeds)
+
+    def is_told_by(self, present: Container[str]) -> bool:
+        has_one = not self.any_of or any(word in present for word in self.any_of)
+        return has_one and all(word in present for word in self.keywords)
+
+    def may_match(self, present: Container[str]) -> bool:
+        """Whether the words would be enough if they all stood in the right order."""
+        return self.is_told_by(present) and sum(word in present for word in self.words) >= self.needed
+
+
 class LicenseScanner:
-    """Aligns each template with the words around every use of its first keyword."""
+    """Aligns each template with the words around every use of one of its seeds."""
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE):
-        self._min_coverage = min_coverage
-        self._templates = [(name, _words(keywords), _words(text)) for name, keywords, text in templates]
-        self._first_keywords = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for _, keywords, _ in self._templates:
-            self._first_keywords.add_word(keywords[0])
-        self._first_keywords.make_automaton()
+        self._wordings = [_Wording.of(template, min_coverage) for template in templates]
+        self._seeds = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for wording in self._wordings:
+            for key in wording.seeds:
+                for spelling in _spellings(wording.words[key]):
+                    self._seeds.add_word(spelling)
+        self._seeds.make_automaton()
 
     def scan(self, text: str) -> list[Finding]:
         chosen, taken = [], bytearray(len(text))
-        for finding in sorted(self._matches(text), key=lambda found: (-found.matched_words, -found.coverage, found)):
+        for finding in sorted(self._matches(text), key=_precedence):
             if not any(taken[finding.start : finding.end]):
                 taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 chosen.append(finding)
         return sorted(chosen, key=lambda finding: finding.start)
 
-    def _has_keyword(self, text: str) -> bool:
+    def _has_seed(self, text: str) -> bool:
         """A quick test that spares most texts the split into words."""
         lowered = f" {text.lower()} "
-        hits = self._first_keywords.iter(lowered)
+        hits = self._seeds.iter(lowered)
         return any(not (lowered[last - size].isalpha() or lowered[last + 1].isalpha()) for last, size in hits)
 
     def _matches(self, text: str) -> Iterator[Finding]:
-        if not self._has_keyword(text):
+        if not self._has_seed(text):
             return
         tokens = list(_WORD.finditer(text))
         words, places = [_normal(token[0]) for token in tokens], defaultdict(list)
         for place, word in enumerate(words):
             places[word].append(place)
-        for name, keywords, template in self._templates:
-            if not all(keyword in places for keyword in keywords):
-                continue
-            for place in places[keywords[0]]:
-                pairs = _align_around(words, place, template, template.index(keywords[0]))
-                coverage = len(pairs) / len(template)
-                if coverage >= self._min_coverage and {template[at] for _, at in pairs}.issuperset(keywords):
-                    yield Finding(name, coverage, len(pairs), tokens[pairs[0][0]].start(), tokens[pairs[-1][0]].end())
-
-
-def _align_around(words: list[str], place: int, template: list[str], key: int) -> list[tuple[int, int]]:
-    """Align each side of a keyword, at `place` in the words and at `key` in the template, with room for edits."""
+        for wording in self._wordings:
+            if wording.may_match(places):
+                for pairs in _alignments(words, places, wording):
+                    start, end = tokens[pairs[0][0]].start(), tokens[pairs[-1][0]].end()
+                    yield Finding(wording.name, len(pairs) / len(wording.words), len(pairs), start, end)
+
+
+def _precedence(found: Finding) -> tuple:
+    return -found.matched_words, -found.coverage, found.license, found.end - found.start, found.start
+
+
+def _alignments(words: list[str], places: dict[str, list[int]], wording: _Wording) -> Iterator[list[tuple[int, int]]]:
+    """The alignments that are matches. A seed that one of them has aligned starts no other."""
+    aligned = set()
+    for key in wording.seeds:
+        for place in places.get(wording.words[key], ()):
+            if (place, key) not in aligned:
+                pairs = _align_around(words, place, wording, key)
+                if len(pairs) >= wording.needed and wording.is_told_by({wording.words[at] for _, at in pairs}):
+                    aligned.update(pairs)
+                    yield pairs
+
+
+def _align_around(words: list[str], place: int, wording: _Wording, key: int) -> list[tuple[int, int]]:
+    """Align each side of a seed, at `place` in the words and at `key` in the template, with room for edits."""
+    template = wording.words
     slack = 2 + len(template) // 4
     first, end = max(0, place - key - slack), place - key + len(template) + slack
+    if not wording.may_match(set(words[first:end])):
+        return []
     before, after = align(words[first:place], template[:key]), align(words[place + 1 : end], template[key + 1 :])
     return [
         *((first + here, there) for here, there in before),
@@ -106,6 +151,10 @@ def _words(text: str) -> list[str]:
     return [_normal(word) for word in _WORD.findall(text)]
 
 
+def _spellings(word: str) -> list[str]:
+    return [word, *(spelling for spelling, same in _SAME_WORDS.items() if same == word)]
+
+
 def _normal(word: str) -> str:
     word = word.lower().removesuffix(".0")
     return _SAME_WORDS.get(word, word)

@@ -19,6 +19,10 @@ SCANNER = LicenseScanner()
 WORDS = st.lists(st.sampled_from("abcdef"), max_size=14)
 
 
+def grant_of(name: str) -> str:
+    return next(template.text for template in TEMPLATES if template.name == name)
+
+
 @given(st.lists(st.integers(0, 20), unique=True, max_size=9))
 def test_the_rising_run_is_a_longest_one(values):
     pairs = list(enumerate(values))
@@ -69,6 +73,27 @@ def test_tags_and_short_names_are_found(line, name):
     assert [finding.license for finding in SCANNER.scan(f"{line}\nint main() {{}}")] == [name]
 
 
+@pytest.mark.parametrize("spelling", ["sub license", "sub-license", "sublicence"])
+def test_an_untitled_grant_is_found_in_another_spelling(spelling):
+    (finding,) = SCANNER.scan(grant_of("MIT").replace("sublicense", spelling))
+    assert finding.license == "MIT" and finding.coverage > 0.98
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])
+def test_no_single_word_hides_a_grant(name):
+    words = grant_of(name).split()
+    for at in range(len(words)):
+        # The damage to the wording is made up for the test.
+        damaged = " ".join([*words[:at], "xyz", *words[at + 1 :]])
+        assert [finding.license for finding in SCANNER.scan(damaged)] == [name]
+
+
+def test_common_words_after_two_clauses_are_no_third_clause():
+    # The closing sentence is made up for the test.
+    text = f"{grant_of('BSD-2-Clause')} The name of the copyright holder and the names of its contributors follow."
+    assert [finding.license for finding in SCANNER.scan(text)] == ["BSD-2-Clause"]
+
+
 def test_keywords_alone_are_no_license():
     assert SCANNER.scan("Er kam mit der Bahn. A gnu needs no license in 3 parks; rights to all seats reserved.") == []
 
