@@ -9,6 +9,8 @@
 4. Each bucket's suffixes are sorted, and a stack scan over their common prefixes gives its maximal
    repeats with all their occurrences (`suffix_arrays`).
 
+Passages that count by their words but have too few bytes for this search are matched by hash (`_short_passages`).
+
 Texts are UTF-8 bytes, and no match crosses from one into the next. A null text is empty. Every row is a
 document, whatever its `doc_id`, so a repeated row is a copy. Overlapping occurrences in one text count.
 Positions are byte offsets from 0, with the end left out. An empty table gives an empty result.
@@ -38,6 +40,7 @@ MAX_BUCKET = 1_000
 
 _FAN_OUT = 16
 _NO_ID = -(2**63)
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 # The hash tells apart different texts that were given the same id.
 _DOCUMENT = {"doc_key": pa.int64(), "text_hash": pa.int32()}
@@ -45,6 +48,11 @@ _PIECE = {"anchor": pa.int64(), "digest": pa.int64()}
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 
 _CUTS = pa.schema(_DOCUMENT | _PIECE | {"lead": pa.int32(), "length": pa.int32(), "starts": pa.list_(pa.int32())})
+_CORES = pa.schema(
+    _DOCUMENT
+    | {"core": pa.int64(), "length": pa.int32(), "before": pa.binary(), "after": pa.binary()}
+    | {"starts": pa.list_(pa.int32())}
+)
 _VARIANTS = pa.schema(_PIECE | {"data": pa.binary(), "lead": pa.int32(), "copies": pa.int64()})
 _FINDINGS = pa.schema(_PIECE | _SPAN | {"repeat": pa.binary()})
 _MARGINS = pa.schema({"repeat": pa.binary(), "left": pa.int32(), "right": pa.int32()})
@@ -70,14 +78,19 @@ def repeated_spans(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucke
     )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET, min_words: int | None = None
+) -> DataFrame:
     """The documents, with the spans of `repeated_spans` cut out of `text` and all else as it was.
 
-    A character that a span covers in part goes altogether, so what is left is valid UTF-8.
+    A character that a span covers in part goes altogether, so what is left is valid UTF-8. With `min_words`,
+    a repeated string that ASCII white space parts into so many words goes too, however few bytes it has.
     """
+    if min_words is not None and min_words < 2:
+        raise ValueError("a passage must be at least two words long")
     remainder = _remainder(_bytes_of("row.text"), whole_characters=True).cast("string")
     shortened = F.col("row").withField("text", F.coalesce(remainder, "row.text"))
-    return _with_spans(documents, min_length, max_bucket).select(F.inline(F.array(shortened)))
+    return _with_spans(documents, min_length, max_bucket, min_words).select(F.inline(F.array(shortened)))
 
 
 def repeat_groups(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -112,8 +125,7 @@ class _Search:
     def in_texts(self, texts: DataFrame) -> DataFrame:
         """Each finding within a piece, for every document that holds the piece, with its `starts` there."""
         cuts = self.scratch.store(map_rows(texts, partial(_cut, self.anchoring), _CUTS, "data"))
-        shared = cuts.groupBy("anchor").agg(F.sum(F.size("starts")).alias("uses")).where(F.col("uses") > 1)
-        cuts = self.scratch.replace(cuts, salted_join(cuts, shared.select("anchor"), ["anchor"], "left_semi"))
+        cuts = self.scratch.replace(cuts, _shared(cuts, "anchor"))
         return salted_join(cuts, self.in_pieces(_distinct_pieces(cuts, texts)), [*_PIECE])
 
     def in_pieces(self, pieces: DataFrame) -> DataFrame:
@@ -149,16 +161,54 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(*_document_key(), _bytes_of("text").alias("data"))
 
 
-def _with_spans(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
+def _with_spans(documents: DataFrame, min_length: int, max_bucket: int, min_words: int | None = None) -> DataFrame:
     """Each document as the struct `row`, beside its `spans`, which are null if it has none."""
     with Scratch(documents.sparkSession) as scratch:
         search = _Search(Anchoring.for_window(min_length), max_bucket, _covered_spans, scratch)
-        found = search.in_texts(_texts(documents))
+        found = search.in_texts(_texts(documents)).select(*_DOCUMENT, *_SPAN, "starts")
+        if min_words:
+            found = found.unionByName(_short_passages(_texts(documents), min_words, min_length, scratch))
         by_document = found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*_SPAN, "starts")).alias("found"))
         spans = scratch.keep(scratch.store(by_document.select(*_DOCUMENT, _placed_spans("found").alias("spans"))))
     return documents.select(*_document_key(), F.struct("*").alias("row")).join(spans, [*_DOCUMENT], "left")
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` has more than one start in the corpus."""
+    shared = rows.groupBy(key).agg(F.sum(F.size("starts")).alias("uses")).where(F.col("uses") > 1)
+    return salted_join(rows, shared.select(key), [key], "left_semi")
+
+
+def _short_passages(texts: DataFrame, words: int, limit: int, scratch: Scratch) -> DataFrame:
+    """Spans, counted from their `starts`, that cover the repeats of `words` words and under `limit` bytes.
+
+    Each such repeat has a *core*, from the last byte of its first word to the first byte of its last one.
+    A core that occurs twice is widened to either side, as far as another of its occurrences agrees.
+    """
+    cores = scratch.store(map_rows(texts, partial(_cores, words, limit), _CORES, "data"))
+    step = F.explode(F.sequence(-F.length("before"), F.length("after")))
+    left, right = F.greatest(-F.col("step"), F.lit(0)), F.greatest("step", F.lit(0))
+    passage = F.xxhash64("core", "step", F.substring("before", 1, left), F.substring("after", 1, right))
+    spans = {"passage": passage, "start": -left, "end": F.col("length") + right}
+    widened = _shared(cores, "core").withColumn("step", step).withColumns(spans).select(*_DOCUMENT, *spans, "starts")
+    return _shared(scratch.replace(cores, widened), "passage").drop("passage")
+
+
+def _cores(words: int, limit: int, doc_key: int, text_hash: int, data: bytes) -> Iterator[tuple]:
+    """One row per distinct core of under `limit` bytes, with the bytes that lead from it to the words around it."""
+    is_space = np.frombuffer(b"\1" + data.translate(_IS_SPACE) + b"\1", bool)
+    edges = np.concatenate([[0], np.flatnonzero(is_space[1:] != is_space[:-1]), [len(data)]])
+    ends = edges[2 * words - 1 : -1 : 2] + 1
+    firsts = edges[2::2][: len(ends)] - 1
+    starts = defaultdict(partial(array, "i"))
+    for word in np.flatnonzero(ends - firsts < limit).tolist():
+        first, end = int(firsts[word]), int(ends[word])
+        before = data[max(edges[2 * word], end - limit) : first]
+        after = data[end : min(edges[2 * (word + words) + 1], first + limit)]
+        starts[_hash(data[first:end]), end - first, before[::-1], after].append(first)
+    return ((doc_key, text_hash, *core, places) for core, places in starts.items())
+
+
 def _cut(anchoring: Anchoring, doc_key: int, text_hash: int, data: bytes) -> Iterator[tuple]:
     """One row per distinct piece of a text. A periodic text has few, each with many starts."""
     starts = defaultdict(partial(array, "i"))
