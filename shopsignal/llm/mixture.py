@@ -75,6 +75,16 @@ class Schedule:
                         position += taken
 
 
+def split_turn(turn: Turn, queues: Sequence[int], totals: Sequence[int]) -> Iterator[Turn]:
+    """Deal a turn of a pool out to the `queues` in it, by their `totals`. No other turn needs to be known."""
+    deficits, offset = [0] * len(queues), turn.offset
+    served = _round(turn.first, totals, deficits)
+    for queue, first, taken in zip(queues, served, _round(turn.length, totals, deficits)):
+        if taken:
+            yield Turn(queue, first, taken, turn.sequence_id, offset)
+            offset += taken
+
+
 def _round(room: int, weights: Sequence[int], deficits: list[int]) -> list[int]:
     """The tokens that each queue takes of `room`. `deficits` are updated, as numerators of their fractions."""
     takes, waiting = [], sum(weights)

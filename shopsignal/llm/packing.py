@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopsignal.llm.mixture import Schedule, Turn
-from shopsignal.llm.texts import batches_of, id_of, map_batches, offsets_of, slices, text_of
+from shopsignal.llm.mixture import Schedule, Turn, split_turn
+from shopsignal.llm.texts import batches_of, id_of, map_batches, offsets_of, rows_of, slices, text_of
 from shopsignal.llm.vocabulary import text_encoder
+from shopsignal.operators.lookup import salted_join
 from shopsignal.operators.scan import Scan, scan_groups
 from shopsignal.sources.workspace import materialize
 
@@ -32,6 +33,7 @@ MAX_QUEUES = 256
 
 _WINDOWS_PER_BLOCK = 64
 _DOCUMENTS_PER_BLOCK = 4_096
+_POOL_SIZE = 16
 
 _ORIGIN = {"doc_id": pa.int64(), "source": pa.string(), "doc_tokens": pa.int64()}
 _PLACE = dict.fromkeys(("start", "length", "sequence_id", "offset"), pa.int64())
@@ -55,7 +57,8 @@ def pack_documents(
 
     `weights` are the target proportions by source, which hold until a source runs dry. Null and unnamed
     sources share a queue, with the weight of the key None, or else the least one. Without `weights`,
-    every sequence mirrors the corpus, and the `max_queues` largest sources have a queue to themselves.
+    every sequence mirrors the corpus, and every source, null too, has a queue and a deficit of its own. The
+    `max_queues` largest are scheduled directly; the others are scheduled as a pool, whose turns tasks deal out.
     """
     if window < 1 or not all(0 < weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("the window and all weights must be positive")
@@ -72,8 +75,10 @@ def pack_documents(
     totals = [tokens.get(queue, 0) for queue in range(len(sources) + 1)]
     schedule = Schedule(totals, _whole_weights(weights, sources) if weights else totals, window)
 
-    lined_up = _lined_up(queued, sum(size.rows for size in sizes))
-    places = _places(lined_up, _turns(documents.sparkSession, schedule), window)
+    turns, rows = _turns(documents.sparkSession, schedule), sum(size.rows for size in sizes)
+    if not weights and len(sources) == max_queues and totals[0]:
+        queued, turns = _unpooled(tokenized.withColumn("queue", _queue_of(sources)), turns, rows)
+    places = _places(_lined_up(queued, rows), turns, window)
     planned = tokenized.withColumn("row", F.col("order.row")).join(places, "row").select(*_TOKENIZED.names, "places")
     return map_batches(planned, partial(_cut, id_type), _PIECES)
 
@@ -142,6 +147,42 @@ def _turns(spark: SparkSession, schedule: Schedule) -> DataFrame:
     return map_batches(spark.range(0, schedule.windows, _WINDOWS_PER_BLOCK, tasks), run_rounds, _TURNS)
 
 
+def _unpooled(tokenized: DataFrame, turns: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queued documents and the turns, with queue 0 dealt out to one queue per source, counted from -1 down.
+
+    The sources are the leaves of a tree of small pools, and each level is one deficit round within the turns
+    of the level above. So neither a task nor the session ever holds all sources.
+    """
+    # The prefix sets null apart from every name.
+    named = tokenized.withColumn("name", F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")))
+    sizes = named.where(F.col("queue") == 0).groupBy("queue", "name").agg(F.sum("doc_tokens").alias("tokens"))
+    in_line = {"order": F.struct(F.xxhash64("name").alias("draw"), "name"), "doc_tokens": F.lit(1)}
+    numbered = _lined_up(sizes.withColumns(in_line), rows)
+    members = materialize(numbered.select("name", "tokens", (F.col("end") - 1).alias("member")))
+
+    dealt, count, width = turns.where(F.col("queue") == 0), members.count(), 1
+    while width < count:
+        width *= _POOL_SIZE
+    while width := width // _POOL_SIZE:
+        parts = members.groupBy(F.expr(f"member div {width}").alias("part")).agg(F.sum("tokens").alias("tokens"))
+        pools = parts.groupBy(F.expr(f"part div {_POOL_SIZE}").alias("queue"))
+        pools = pools.agg(F.sort_array(F.collect_list(F.struct("tokens", "part"))).alias("parts"))
+        offered = salted_join(materialize(dealt), pools, ["queue"])
+        dealt = map_batches(offered.select(*_TURNS.names, "parts.part", "parts.tokens"), _split_turns, _TURNS)
+
+    queued = salted_join(named.select("name", "queue", "order", "doc_tokens"), members, ["name"], "left")
+    return (
+        queued.select(F.coalesce(-1 - F.col("member"), "queue").alias("queue"), "order", "doc_tokens"),
+        turns.where(F.col("queue") > 0).unionByName(dealt.withColumn("queue", -1 - F.col("queue"))),
+    )
+
+
+def _split_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(map(rows_of, batches))
+    dealt = (split_turn(Turn(*turn), queues, totals) for *turn, queues, totals in rows)
+    return batches_of(chain.from_iterable(dealt), _TURNS)
+
+
 def _places(lined_up: DataFrame, turns: DataFrame, window: int) -> DataFrame:
     """For each document, its overlaps with the turns of its queue. They meet in stretches of one window."""
 

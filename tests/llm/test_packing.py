@@ -118,6 +118,22 @@ def test_repeated_rows_null_ids_and_more_sources_than_queues_are_all_packed(spar
     assert pack_documents(corpus(spark, [], source=[]), tokenizer).collect() == []
 
 
+def test_each_of_hundreds_of_sources_keeps_its_share_in_every_sequence(spark, tokenizer):
+    rng = random.Random(1)
+    names = [None, "", *(f"site-{number}" for number in range(598))]
+    texts = [prose(rng, rng.randint(5, 30)) for _ in range(2 * len(names))]
+    pieces = pack_documents(corpus(spark, texts, source=names * 2), tokenizer).collect()
+
+    assert_gapless(pieces, 4_096)
+    rebuilt, held = defaultdict(list), np.zeros((1 + max(piece.sequence_id for piece in pieces), len(names)))
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        held[piece.sequence_id, names.index(piece.source)] += piece.length
+    assert rebuilt == {doc_id: [*ids_of(tokenizer, text), 2] for doc_id, text in enumerate(texts)}
+    errors = held - np.outer(held.sum(axis=1), held.sum(axis=0)) / held.sum()
+    assert np.abs(errors).max() < 3 and np.abs(errors.cumsum(axis=0)).max() < 3
+
+
 def test_the_query_gives_a_checksum_of_each_piece(spark, tokenizer):
     folder = data_set("sf0.001")
     ids = {row["doc_id"]: [*ids_of(tokenizer, row["text"]), 2] for row in stored_table(folder, "documents").to_pylist()}
