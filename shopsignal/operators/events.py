@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.columns import evaluated_once
 from shopsignal.functions.events import SECOND, event_second, has_session
+from shopsignal.operators.sizing import aggregate_small_groups
 from shopsignal.schemas import EVENT_COLUMNS
 
 
@@ -26,6 +27,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, with its number of `copies`.
 
     Events have no id, so rows are the same event when all seven columns are equal, nulls and NaN
-    included. Copies are counted before the shuffle, so a much-repeated row does not load one task.
+    included. A larger table gets more tasks, and a much-repeated row does not load any one of them.
     """
-    return events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    return aggregate_small_groups(events, EVENT_COLUMNS, F.count("*").alias("copies"))
