@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.session import overridden
+
 TASK_ROWS_SETTING = "spark.shopsignal.rowsPerTask"
 _DEFAULT_TASK_ROWS = 500_000
 _MAX_HOT_KEYS = 500
@@ -15,6 +18,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def sized_shuffles(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """A block whose shuffles have enough tasks for so many `rows`. It affects only what is computed inside it."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(_tasks_for(spark, rows)),
+        # Spark would merge the tasks again by the compressed bytes that they read, whatever these expand to.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overridden(spark, settings if rows > rows_per_task(spark) else {})
+
+
 def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """`rows.groupBy(*keys).agg(*aggregates)` for keys of which most occur about once.
 

@@ -21,6 +21,7 @@ from shopsignal.functions.times import DAY, period_no
 from shopsignal.operators.events import timed_events, timed_session_events
 from shopsignal.operators.lookup import lookup_join, salted_join
 from shopsignal.operators.scan import Scan, Span, scan_groups
+from shopsignal.operators.sizing import rows_per_task, sized_shuffles
 from shopsignal.quality.audits import unlikely_sessions
 from shopsignal.sources.workspace import materialize
 
@@ -102,25 +103,47 @@ def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:
 
     Robots and shared ids are left out first. They would tie everything to everything, and their pairs would
     outnumber all others. `similarity` is the cosine of two products' sets of sessions.
+
+    Pairs are counted before they are listed, and get as many tasks as their number calls for.
     """
-    viewed = events.where(is_type(VIEW) & has_session() & F.isnotnull("product_id"))
-    views = viewed.select("user_session", "product_id").distinct()
-    views = materialize(views.join(unlikely_sessions(events), "user_session", "left_anti"))
-    reach = materialize(views.groupBy("product_id").agg(F.count("*").alias("product_sessions")))
-    views = materialize(lookup_join(views, reach, ["product_id"]).select("user_session", *reach.columns))
+    spark = events.sparkSession
+    with sized_shuffles(spark, events.count()):
+        viewed = events.where(is_type(VIEW) & has_session() & F.isnotnull("product_id"))
+        views = viewed.select("user_session", "product_id").distinct()
+        views = materialize(views.join(unlikely_sessions(events), "user_session", "left_anti"))
+        reach = materialize(views.groupBy("product_id").agg(F.count("*").alias("product_sessions")))
+        views = materialize(lookup_join(views, reach, ["product_id"]).select("user_session", *reach.columns))
+        sessions = materialize(views.groupBy("user_session").agg(F.expr("count(*) * (count(*) - 1) div 2 AS pairs")))
 
-    others = views.toDF("user_session", "other_product_id", "other_sessions")
-    pairs = (
-        salted_join(views, others, ["user_session"])
-        .where(F.col("product_id") != F.col("other_product_id"))
-        .groupBy("product_id", "other_product_id", "product_sessions", "other_sessions")
-        .agg(F.count("*").alias("shared_sessions"))
-    )
     ranking = Window.partitionBy("product_id").orderBy(F.desc("shared_sessions"), "other_sessions", "other_product_id")
     similarity = F.col("shared_sessions") / F.sqrt(F.col("product_sessions").cast("double") * F.col("other_sessions"))
-    return (
-        pairs.withColumn("other_rank", F.row_number().over(ranking))
-        .where(F.col("other_rank") <= top)
-        .select("product_id", "other_rank", "other_product_id", "shared_sessions", "product_sessions", "other_sessions")
-        .withColumn("similarity", similarity)
+    counts = "shared_sessions", "product_sessions", "other_sessions"
+    with sized_shuffles(spark, sessions.agg(or_zero(F.sum("pairs"))).first()[0]):
+        return materialize(
+            _product_pairs(views, sessions)
+            .withColumn("other_rank", F.row_number().over(ranking))
+            .where(F.col("other_rank") <= top)
+            .select("product_id", "other_rank", "other_product_id", *counts, similarity.alias("similarity"))
+        )
+
+
+def _product_pairs(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every two products that a session viewed, with their `shared_sessions`: counted once, and given in both orders.
+
+    A session with more `pairs` than suit one task is cut into parts. Each pairs some of its products with all.
+    """
+    parts = F.ceil(F.col("pairs") / rows_per_task(views.sparkSession))
+    long_sessions = sessions.where(parts > 1).select("user_session", parts.alias("parts"))
+    views = lookup_join(views, long_sessions, ["user_session"], "left").fillna(1, "parts")
+
+    one, other = ("product_id", "product_sessions"), ("other_product_id", "other_sessions")
+    ones = views.select("user_session", F.pmod(F.xxhash64("product_id"), F.col("parts")).alias("part"), *one)
+    others = views.select("user_session", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), *one)
+    pairs = (
+        salted_join(ones, others.toDF("user_session", "part", *other), ["user_session", "part"])
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .groupBy(*one, *other)
+        .agg(F.count("*").alias("shared_sessions"))
     )
+    mirrored = (F.col(source).alias(name) for source, name in zip(other + one, one + other))
+    return pairs.select(F.inline(F.array(F.struct(*one, *other), F.struct(*mirrored))), "shared_sessions")

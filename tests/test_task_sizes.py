@@ -1,6 +1,7 @@
 """Jobs whose tasks grow in number with their input, and not in size."""
 
 import math
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shopsignal.catalog import all_queries
 from shopsignal.operators.events import distinct_events
+from shopsignal.operators.lookup import salted_join
 from shopsignal.operators.sizing import TASK_ROWS_SETTING
+from shopsignal.reports import products
 from shopsignal.session import overridden
 from tests.helpers import assert_same_rows, assert_same_table, event, frame, plan_of, sql_result
 
@@ -37,7 +40,26 @@ def test_much_repeated_events_are_counted_before_the_shuffle(spark):
     assert "partial_count" in plan_of(distinct).split("Exchange")[-1]
 
 
-@pytest.mark.parametrize("name", ["deduplicate_replayed_events", "session_features_replay_safe"])
+@pytest.mark.parametrize(("sessions", "length"), [(300, 20), (1, 340)])
+def test_pairs_of_viewed_products_are_spread_over_tasks_even_within_one_session(spark, sessions, length):
+    viewed = range(sessions * length)
+    views, loads = [event(10 * no, product_id=no, user_session=str(no // length)) for no in viewed], []
+
+    def measured_join(*arguments) -> DataFrame:
+        pairs = salted_join(*arguments)
+        loads.append(largest_task(pairs))
+        return pairs
+
+    with overridden(spark, {TASK_ROWS_SETTING: "1000"}), patch.object(products, "salted_join", measured_join):
+        result = products.viewed_together(frame(spark, "events_raw", views), top=1)
+    assert max(loads) <= sessions * length**2 / 10
+    assert_same_rows(result, [(no, 1, no - no % length + (no % length == 0), 1, 1, 1, 1.0) for no in viewed])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    "name", ["deduplicate_replayed_events", "session_features_replay_safe", "products_viewed_together"]
+)
 def test_small_tasks_give_the_same_rows(spark, rough_dir, name):
     with overridden(spark, {TASK_ROWS_SETTING: "200"}):
         assert_same_table(all_queries()[name](spark, rough_dir), sql_result(name, rough_dir))
