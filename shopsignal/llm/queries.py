@@ -18,6 +18,7 @@ from shopsignal.llm.vocabulary import vocabulary_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,13 +63,17 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every byte under a 400-byte string that occurs twice, and describe what each document keeps."""
-    return repeated_spans(read_table(spark, sf_dir, "documents")).select(
+    """Remove every byte under a 400-byte string that occurs twice, and describe what each document keeps.
+
+    Passages of over fifty words can be shorter than that. They stay, but count if another document holds them too.
+    """
+    return repeated_spans(read_table(spark, sf_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared_passages",
     )
 
 

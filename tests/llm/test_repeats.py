@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from os.path import commonprefix
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shopsignal.llm.queries import repeated_passages
 from shopsignal.llm.repeats import remove_repeats, repeat_groups, repeated_spans
 from shopsignal.llm.suffix_arrays import Anchoring, lcp_intervals
 from tests.llm.helpers import ODD_TEXTS, corpus, edited, prose
@@ -56,6 +58,31 @@ def test_a_repeat_needs_its_full_length_within_one_text(spark):
     assert [row.kept.decode() for row in rows] == ["xy", "z", *texts[2:]]
 
 
+def test_a_shared_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    rng = random.Random(0)
+    passage, phrase, refrain = prose(rng, 51), prose(rng, 50), prose(rng, 51)
+    middles = [passage, passage, phrase, phrase, f"{refrain} {refrain}", ""]
+    texts = [f"{prose(rng, 60)} {middle} {prose(rng, 60)}" for middle in middles]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, len(text.encode()), 0, 0, sha256(text.encode()).hexdigest(), int(passage in text))
+        for doc_id, text in enumerate(texts)
+    ]
+    assert sorted(repeated_passages(spark, str(tmp_path)).collect()) == expected
+
+
+def test_shared_passages_are_the_runs_of_words_that_another_row_holds(spark):
+    texts = tangled_texts(2)
+    ids = [7, 7, None, None, *range(4, len(texts))]
+    words = [(text or "").encode().split() for text in texts]
+    runs = [{tuple(found[at : at + 51]) for at in range(len(found) - 50)} for found in words]
+    holders = Counter(run for found in runs for run in found)
+    expected = [(doc_id, sum(holders[run] > 1 for run in found)) for doc_id, found in zip(ids, runs)]
+    rows = repeated_spans(corpus(spark, texts, ids), passage_words=51).collect()
+    assert Counter((row.doc_id, row.n_shared_passages) for row in rows) == Counter(expected)
+    assert repeated_spans(corpus(spark, []), passage_words=51).collect() == []
+
+
 def test_removal_keeps_other_columns_whole_characters_and_rows_with_odd_ids(spark):
     # The two accents share their first byte, which is thus part of the repeat.
     texts = ["1 same words é", "2 same words è", None, "only once", "twice the row", "twice the row", "another one"]
