@@ -110,37 +110,43 @@ def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:
     with sized_shuffles(spark, events.count()):
         viewed = events.where(is_type(VIEW) & has_session() & F.isnotnull("product_id"))
         views = viewed.select("user_session", "product_id").distinct()
-        views = materialize(views.join(unlikely_sessions(events), "user_session", "left_anti"))
-        reach = materialize(views.groupBy("product_id").agg(F.count("*").alias("product_sessions")))
-        views = materialize(lookup_join(views, reach, ["product_id"]).select("user_session", *reach.columns))
-        sessions = materialize(views.groupBy("user_session").agg(F.expr("count(*) * (count(*) - 1) div 2 AS pairs")))
+        views = views.join(unlikely_sessions(events), "user_session", "left_anti")
+        # The join has brought each session's views together, so counting them here needs no pass of its own.
+        views = materialize(views.withColumn("session_products", F.count("*").over(Window.partitionBy("user_session"))))
+        partners = F.sum(F.col("session_products") - 1).alias("partners")
+        reach = materialize(views.groupBy("product_id").agg(F.count("*").alias("product_sessions"), partners))
 
     ranking = Window.partitionBy("product_id").orderBy(F.desc("shared_sessions"), "other_sessions", "other_product_id")
     similarity = F.col("shared_sessions") / F.sqrt(F.col("product_sessions").cast("double") * F.col("other_sessions"))
     counts = "shared_sessions", "product_sessions", "other_sessions"
-    with sized_shuffles(spark, sessions.agg(or_zero(F.sum("pairs"))).first()[0]):
+    # Both products of a pair count it among their partners.
+    with sized_shuffles(spark, reach.agg(or_zero(F.sum("partners"))).first()[0] // 2):
         return materialize(
-            _product_pairs(views, sessions)
+            _product_pairs(views, reach.drop("partners"))
             .withColumn("other_rank", F.row_number().over(ranking))
             .where(F.col("other_rank") <= top)
             .select("product_id", "other_rank", "other_product_id", *counts, similarity.alias("similarity"))
         )
 
 
-def _product_pairs(views: DataFrame, sessions: DataFrame) -> DataFrame:
+def _product_pairs(views: DataFrame, reach: DataFrame) -> DataFrame:
     """Every two products that a session viewed, with their `shared_sessions`: counted once, and given in both orders.
 
-    A session with more `pairs` than suit one task is cut into parts. Each pairs some of its products with all.
+    A session with more pairs than suit one task is cut into parts. Each pairs some of its products with all.
     """
-    parts = F.ceil(F.col("pairs") / rows_per_task(views.sparkSession))
-    long_sessions = sessions.where(parts > 1).select("user_session", parts.alias("parts"))
-    views = lookup_join(views, long_sessions, ["user_session"], "left").fillna(1, "parts")
+    size = F.col("session_products")
+    parts = F.ceil(size * (size - 1) / 2 / rows_per_task(views.sparkSession))
+    part = F.pmod(F.xxhash64("product_id"), parts).alias("part")
+    # Spark would add the null check to one side of the pairing only, and the two could not share the lookup's shuffle.
+    views = views.where((size > 1) & F.isnotnull("user_session"))
+    keys = views.select("user_session", part)
+    views = lookup_join(views, reach, ["product_id"])
 
     one, other = ("product_id", "product_sessions"), ("other_product_id", "other_sessions")
-    ones = views.select("user_session", F.pmod(F.xxhash64("product_id"), F.col("parts")).alias("part"), *one)
-    others = views.select("user_session", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), *one)
+    ones = views.select("user_session", part, *one)
+    others = views.select("user_session", F.explode(F.sequence(F.lit(0), parts - 1)), *one)
     pairs = (
-        salted_join(ones, others.toDF("user_session", "part", *other), ["user_session", "part"])
+        salted_join(ones, others.toDF(*keys.columns, *other), keys.columns, "inner", keys)
         .where(F.col("product_id") < F.col("other_product_id"))
         .groupBy(*one, *other)
         .agg(F.count("*").alias("shared_sessions"))

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -117,6 +118,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The `rows_read` from files and the `rows_shuffled` by an action, as Spark's tasks count them."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    for stage_no in range(first_stage, context.dagScheduler().nextStageId()):
+        # In a long session Spark soon forgets the stages that it skipped.
+        if (known := spark.sparkContext.statusTracker().getStageInfo(stage_no)) and known.numCompletedTasks:
+            stage = context.statusStore().lastStageAttempt(stage_no)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+    assert work["rows_read"] > 0
+    return work
+
+
 def utc(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, timezone.utc)
 

@@ -185,6 +185,18 @@ def test_products_are_paired_once_per_unsuspicious_session(run):
     assert_same_rows(result, [(1, 1, 3, 1, 1, 1, 1.0), (1, 2, 2, 1, 1, 2, math.sqrt(0.5))])
 
 
+def test_a_lone_view_adds_to_a_products_sessions_and_views_without_keys_do_not(run):
+    views = [("a", 1), ("a", 2), ("a", None), ("lone", 1), (None, 1), (None, 2), ("", 1), ("", 2)]
+    events = [event(user_session=name, product_id=product, event_time=None, user_id=None) for name, product in views]
+    expected = [(1, 1, 2, 1, 2, 1, math.sqrt(0.5)), (2, 1, 1, 1, 1, 2, math.sqrt(0.5))]
+    assert_same_rows(run("products_viewed_together", events_raw=[*events, *events, {}]), expected)
+
+
+@pytest.mark.parametrize("events", [[], [{}], [event()]])
+def test_without_two_products_in_a_session_nothing_is_paired(run, events):
+    assert_same_rows(run("products_viewed_together", events_raw=events), [])
+
+
 def test_a_session_in_two_categories_counts_once_in_the_total(run):
     events = [event(0, "purchase", price=2.5), event(1, "purchase", price=NAN), event(2, category_id=None)]
     bought, viewed, both = (0, 0, 2, 2.5, 1, 1, 1.0), (1, 0, 0, 0.0, 1, 0, 0.0), (1, 0, 2, 2.5, 1, 1, 1.0)

@@ -17,10 +17,10 @@ from shopsignal.model.training import train_forest
 from shopsignal.operators import lookup
 from shopsignal.operators.events import timed_session_events
 from shopsignal.operators.lookup import BROADCAST_LIMIT_SETTING
-from shopsignal.reports.products import best_sellers
+from shopsignal.reports.products import best_sellers, viewed_together
 from shopsignal.session import overridden
 from shopsignal.sources.tables import DataFolder
-from tests.helpers import plan_of
+from tests.helpers import event, plan_of, work_of, write_tables
 
 
 @pytest.fixture
@@ -94,3 +94,10 @@ def test_correlations_look_for_hot_values_in_their_input_and_not_in_earlier_join
     ):
         assert scans_by(correlations, sessions) == 3 + searches.call_count == 7
     assert not any("Join" in plan_of(search.args[0]) for search in searches.call_args_list)
+
+
+def test_pairing_products_makes_no_pass_of_its_own_to_size_up_the_sessions(spark, tmp_path):
+    views = [event(no, product_id=no % 4, user_session=str(no // 2)) for no in range(2_000)]
+    events = DataFolder(spark, write_tables(tmp_path, events_raw=views)).events.read()
+    # Four passes over the events and four over their distinct views. All else has a few rows per product.
+    assert work_of(spark, lambda: viewed_together(events).collect())["rows_read"] <= 8 * len(views) + 100
