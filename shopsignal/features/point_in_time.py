@@ -4,7 +4,7 @@ The whole-session features contain the purchase that they are meant to predict:
 value and its time in the duration. These variants do not.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.features.sessions import labelled_features
@@ -95,22 +95,22 @@ def user_history(events: DataFrame) -> DataFrame:
     facts = activity.withColumn("active_at", F.col(SECOND)).unionByName(session_marks, allowMissingColumns=True)
 
     # The views of a week are the running count at its end less the one at its beginning.
-    week_earlier = starts.withColumn(SECOND, F.col(SECOND) - WEEK)
-    history = materialize(
-        scan_at(
-            starts.union(week_earlier),
-            facts,
-            "user_id",
-            sessions=Scan(F.sum, "sessions", Span.BEFORE),
-            purchases=Scan(F.sum, "purchase_count", Span.BEFORE),
-            spend=Scan(F.sum, "revenue", Span.BEFORE),
-            views=Scan(F.sum, "view_count", Span.BEFORE),
-            active_at=Scan(F.max, "active_at", Span.BEFORE),
-        )
+    week_earlier = F.col(SECOND) - WEEK
+    history = scan_at(
+        starts.withColumn(SECOND, F.explode(F.array(F.col(SECOND), week_earlier))),
+        facts,
+        "user_id",
+        one_pass=True,
+        sessions=Scan(F.sum, "sessions", Span.BEFORE),
+        purchases=Scan(F.sum, "purchase_count", Span.BEFORE),
+        spend=Scan(F.sum, "revenue", Span.BEFORE),
+        views=Scan(F.sum, "view_count", Span.BEFORE),
+        active_at=Scan(F.max, "active_at", Span.BEFORE),
     )
-    old_views = history.select("user_id", (F.col(SECOND) + WEEK).alias(SECOND), F.col("views").alias("old_views"))
-    moment = ["user_id", SECOND]
-    return salted_join(starts, history.join(old_views, moment), moment).select(
+    # Among a user's moments at the same time of the week, each start comes right after the beginning of its week.
+    weekly = Window.partitionBy("user_id", F.pmod(SECOND, WEEK)).orderBy(SECOND)
+    weeks = history.withColumns({"since": F.lag(SECOND).over(weekly), "old_views": F.lag("views").over(weekly)})
+    return salted_join(starts, weeks.where(F.col("since") == week_earlier), ["user_id", SECOND]).select(
         "user_id",
         "user_session",
         F.timestamp_seconds(SECOND).alias("session_start"),

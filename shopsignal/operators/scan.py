@@ -17,7 +17,7 @@ from shopsignal.functions.events import SECOND
 from shopsignal.functions.times import DAY, period_no
 
 _BLOCK = "_scan_block"
-_IS_PROBE = "_is_probe"
+_PROBED_AT = "_probed_at"
 
 # How the results of an aggregate over two sets of rows combine; null stands for no rows.
 _COMBINERS = {
@@ -70,29 +70,38 @@ def scan_groups(
     return parts.select(*kept, *(_combined(name, scan).alias(name) for name, scan in scans.items()))
 
 
-def scan_timeline(events: DataFrame, key: str, **scans: Scan) -> DataFrame:
-    """One row per key and second of `events`, with the scans. A block is a day: 86,400 rows at most."""
-    values = events.select(key, SECOND, period_no(F.col(SECOND), DAY).alias(_BLOCK), *_values(scans))
+def scan_timeline(events: DataFrame, key: str, one_pass: bool = False, **scans: Scan) -> DataFrame:
+    """One row per key and second of `events`, with the scans. A block is a day: 86,400 rows at most.
 
-    # Session windows this short each hold one second. Like any group they are combined on the map side,
-    # but they are shuffled by the other keys alone, so the scan needs no second shuffle.
-    instant = F.session_window(F.timestamp_seconds(SECOND), "1 microsecond")
-    seconds = values.groupBy(key, _BLOCK, instant).agg(
-        F.min(SECOND).alias(SECOND), *(scan.aggregate(name).alias(name) for name, scan in scans.items())
-    )
+    The days' totals take a second pass over `events`, which is cheap while the rows of a key's day lie together.
+    For scattered rows, `one_pass` adds them up from the shuffled seconds instead. Spark reuses that shuffle as long
+    as the days need all its rows and columns, so null keys are left out, and no span should be `HERE`.
+    """
+    day = period_no(F.col(SECOND), DAY)
+    values = events.select(key, SECOND, day.alias(_BLOCK), *_values(scans))
+    totals = [scan.aggregate(name).alias(name) for name, scan in scans.items()]
+    if one_pass:
+        seconds = values.where(F.isnotnull(key)).groupBy(key, SECOND).agg(*totals)
+        seconds = source = seconds.repartition(key, day).withColumn(_BLOCK, day)
+    else:
+        # Session windows this short each hold one second. Like any group they are combined on the map side,
+        # but they are shuffled by the other keys alone, so the scan needs no second shuffle.
+        instant = F.session_window(F.timestamp_seconds(SECOND), "1 microsecond")
+        seconds, source = values.groupBy(key, _BLOCK, instant).agg(F.min(SECOND).alias(SECOND), *totals), values
     spanning = {name: scan for name, scan in _by_name(scans).items() if scan.span is not Span.HERE}
-    return scan_groups(seconds, [key], SECOND, F.col(_BLOCK), values, **spanning).select(key, SECOND, *scans)
+    return scan_groups(seconds, [key], SECOND, F.col(_BLOCK), source, **spanning).select(key, SECOND, *scans)
 
 
-def scan_at(probes: DataFrame, events: DataFrame, key: str, **scans: Scan) -> DataFrame:
+def scan_at(probes: DataFrame, events: DataFrame, key: str, one_pass: bool = False, **scans: Scan) -> DataFrame:
     """An as-of join: one row per distinct key and second of `probes`, with scans over `events`.
 
     Probes join the events on one timeline, so no probe is ever paired with single events.
     """
-    marks = probes.select(key, SECOND, F.lit(True).alias(_IS_PROBE))
+    marks = probes.select(key, SECOND, F.col(SECOND).alias(_PROBED_AT))
     both = events.select(key, SECOND, *_values(scans)).unionByName(marks, allowMissingColumns=True)
-    marked = {**_by_name(scans), _IS_PROBE: Scan(F.max, _IS_PROBE, Span.HERE)}
-    return scan_timeline(both, key, **marked).where(_IS_PROBE).drop(_IS_PROBE)
+    # One pass rules out `HERE`, but a probe is just as well known by being the latest probe so far.
+    marked = {**_by_name(scans), _PROBED_AT: Scan(F.max, _PROBED_AT, Span.THROUGH if one_pass else Span.HERE)}
+    return scan_timeline(both, key, one_pass, **marked).where(F.col(_PROBED_AT) == F.col(SECOND)).drop(_PROBED_AT)
 
 
 def _values(scans: dict[str, Scan]) -> list[Column]:

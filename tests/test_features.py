@@ -13,6 +13,7 @@ from shopsignal.features.profiles import correlations
 from shopsignal.features.queries import approx_feature_quantiles
 from shopsignal.features.sessions import features_by_session, features_by_visit
 from shopsignal.features.table import build_feature_table, merge_events, merged_features, validate_features
+from shopsignal.functions.times import WEEK
 from shopsignal.schemas import FEATURE_COLUMNS
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
@@ -112,6 +113,25 @@ def test_a_users_history_ends_just_before_the_session_and_reaches_back_a_whole_w
     assert_same_rows(own, [(1, 1, 7.0, 1, 5)])
 
 
+def test_sessions_that_start_together_or_whole_weeks_apart_each_get_their_own_week(spark):
+    starts = {"first": 0, "twin": 0, "next": WEEK, "after a gap": 3 * WEEK, "before 1970": -3_000 * WEEK}
+    views = [event(second, user_session=name) for name, second in starts.items()]
+    ignored = [{}, event(-1, user_id=None), event(-1, user_session=None), event(-1, user_session="")]
+    history = user_history(events(spark, *views, *views, *ignored, event(event_time="soon")))
+    expected = [
+        ("before 1970", 0, 0, 0.0, 0, None),
+        ("first", 1, 0, 0.0, 0, 3_000 * WEEK),
+        ("twin", 1, 0, 0.0, 0, 3_000 * WEEK),
+        ("next", 3, 0, 0.0, 4, WEEK),
+        ("after a gap", 4, 0, 0.0, 0, 2 * WEEK),
+    ]
+    assert_same_rows(history.drop("user_id", "session_start"), expected)
+
+
+def test_no_events_leave_no_history(spark):
+    assert_same_rows(user_history(events(spark)), [])
+
+
 def test_a_constant_column_has_no_correlation(spark):
     rows = [dict(zip((*FEATURE_COLUMNS, "label"), (n, 7, 0.1, n**3, n % 2))) for n in range(6)]
     pairs = {row[:2]: row[3:] for row in correlations(frame(spark, "labeled_sessions", rows)).collect()}

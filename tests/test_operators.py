@@ -40,7 +40,8 @@ def table(spark, rows, *names):
     return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))))
 
 
-def test_timeline_scans_cover_their_spans_across_days(spark):
+@pytest.mark.parametrize("one_pass", [False, True])
+def test_timeline_scans_cover_their_spans_across_days(spark, one_pass):
     random = Random(1)
     events = [
         (random.choice("aaab"), 86_400 * random.randrange(-2, 3) - random.randrange(3), random.choice([None, -4, 1, 9]))
@@ -57,14 +58,15 @@ def test_timeline_scans_cover_their_spans_across_days(spark):
         (key, second, *(brute_force(key, second, combine, span) for _, combine, span in cases))
         for key, second in {event[:2] for event in events}
     ]
-    assert_same_rows(scan_timeline(table(spark, events, "key", SECOND, "value"), "key", **scans), expected)
+    assert_same_rows(scan_timeline(table(spark, events, "key", SECOND, "value"), "key", one_pass, **scans), expected)
 
 
-def test_probes_see_earlier_days_and_need_no_events(spark):
+@pytest.mark.parametrize("one_pass", [False, True])
+def test_probes_see_earlier_days_and_need_no_events(spark, one_pass):
     events = table(spark, [("a", 0, 1), ("a", 10, 2), ("a", 900_000, 4)], "key", SECOND, "value")
     probes = table(spark, [("a", -1), ("a", 10), ("a", 10), ("a", 500_000), ("b", 10)], "key", SECOND)
     expected = [("a", -1, None), ("a", 10, 3), ("a", 500_000, 3), ("b", 10, None)]
-    assert_same_rows(scan_at(probes, events, "key", total=Scan(F.sum, "value")), expected)
+    assert_same_rows(scan_at(probes, events, "key", one_pass, total=Scan(F.sum, "value")), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

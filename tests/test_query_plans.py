@@ -101,3 +101,13 @@ def test_pairing_products_makes_no_pass_of_its_own_to_size_up_the_sessions(spark
     events = DataFolder(spark, write_tables(tmp_path, events_raw=views)).events.read()
     # Four passes over the events and four over their distinct views. All else has a few rows per product.
     assert work_of(spark, lambda: viewed_together(events).collect())["rows_read"] <= 8 * len(views) + 100
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_user_history_builds_its_timeline_once(spark, tmp_path, broadcast_limit):
+    rows = [event(1_000 * no, user_id=no // 100, user_session=str(no // 10)) for no in range(2_000)]
+    events = DataFolder(spark, write_tables(tmp_path, events_raw=rows)).events.read()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        work = work_of(spark, lambda: user_history(events).collect())
+    # One pass over the events, two over their seconds, and four over the 200 sessions.
+    assert work["rows_read"] <= 3 * len(rows) + 4 * 200
