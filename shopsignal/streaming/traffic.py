stream_trending_products: count neighbouring windows in one row

Symptom: Every view was copied into its four windows before the shuffle, and few of the copies combined.
Evidence: 3.9 M events (0.06 GB) became 8.3 M rows on their way to the state store, 84 of the job's 87 MB of shuffle.
Fix: Group by product and two-hour block with a count per window, and unpivot after the state store. Only rankings that changed are written. The state's layout differs, so a running job needs a new checkpoint and output.
Effect: at 1 GB of input CPU 1155 -> 584 s, shuffle 0.97 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 6245 -> 2453 s, shuffle 4.78 -> 2.87 GB, spill 3.26 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 1275 -> 570 MB; with hot keys, at 1 GB of input CPU 1013 -> 543 s, shuffle 0.85 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopsignal.functions.columns import or_zero
 from shopsignal.functions.events import SECOND, VIEW, is_type, revenue, type_counts
-from shopsignal.functions.times import utc_hour
+from shopsignal.functions.times import HOUR, MINUTE, period_no, utc_hour
 from shopsignal.operators.events import timed_events
 from shopsignal.sources.batch_tables import BatchTable
 from shopsignal.sources.tables import Table
@@ -19,6 +20,10 @@ from shopsignal.streaming.timeliness import on_time_events, start_setting_aside
 HOUR_KEY = ("window_start",)
 RANK_KEY = ("window_start", "product_rank")
 
+_SLIDE_SECONDS = 15 * MINUTE
+# Longer blocks make fewer rows of state, but wider ones. A checkpoint holds for one length only.
+_BLOCK_SECONDS = 2 * HOUR
+
 
 def start_hourly_traffic(topic: Topic, totals: BatchTable, untimely: Table, schedule: Schedule) -> list[StreamingQuery]:
     """Upsert each hour's event counts and revenue from on-time messages. The state is one row per hour."""
@@ -39,34 +44,62 @@ def start_trending(events: DataFrame, rankings: BatchTable, schedule: Schedule,
     Counts only grow, so a window's new leaders are among its old leaders and the products that the
     batch changed. No other product is ever read back.
     """
-    counts = (
-        timed_events(events.where(is_type(VIEW) & F.isnotnull("product_id")))
-        .groupBy(F.window(F.timestamp_seconds(SECOND), "1 hour", "15 minutes"), "product_id")
-        .agg(F.count("*").alias("view_count"))
-        .select(F.col("window.start").alias("window_start"), "product_id", "view_count")
-    )
+    counts = _window_counts(timed_events(events.where(is_type(VIEW) & F.isnotnull("product_id"))))
 
     def refresh(changed: DataFrame, batch_no: int) -> None:
         leaders, earlier = _leaders(changed, top), rankings.history(before=batch_no)
         if earlier is not None:
-            leaders = _leaders(_with_earlier_leaders(leaders, earlier), top)
-        rankings.write(leaders, batch_no)
+            # A changed count brings the others of its block along. Rankings that still hold are not written again.
+            leaders = _in_changed_windows(_leaders(_with_earlier_leaders(leaders, earlier), top))
+        rankings.write(leaders.select(*RANK_KEY, "product_id", "view_count"), batch_no)
 
     return [for_each_batch(counts, refresh, schedule, "update")]
 
 
+def _window_counts(views: DataFrame) -> DataFrame:
+    """A product's `view_count` in each window that holds a view of it.
+
+    A view lies in four windows, but these start in one block of time, or in two at most. So a block's windows are
+    shuffled and kept as the columns of one row, and get rows of their own only afterwards.
+    """
+    second, block_start = F.col(SECOND), F.col("block") * _BLOCK_SECONDS
+    blocks = F.sequence(period_no(second - (HOUR - _SLIDE_SECONDS), _BLOCK_SECONDS), period_no(second, _BLOCK_SECONDS))
+    counts = [
+        F.count_if((second - block_start).between(offset, offset + HOUR - 1)).alias(str(offset))
+        for offset in range(0, _BLOCK_SECONDS, _SLIDE_SECONDS)
+    ]
+    window_start = F.timestamp_seconds(block_start + F.col("offset").cast("int"))
+    return (
+        views.withColumn("block", F.explode(blocks))
+        .groupBy("block", "product_id")
+        .agg(*counts)
+        .unpivot(["block", "product_id"], None, "offset", "view_count")
+        .where(F.col("view_count") > 0)
+        .select(window_start.alias("window_start"), "product_id", "view_count")
+    )
+
+
 def _with_earlier_leaders(leaders: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The newest count of every new and earlier leader, in just the windows that have new ones."""
+    """The newest count of every new and earlier leader, in just the windows that have new ones.
+
+    A count `is_new` unless it is stored already.
+    """
+    both = earlier.unionByName(leaders.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    newest, stored = F.max("view_count"), F.max(F.when(F.isnull("is_new"), F.col("view_count")))
     return (
-        earlier.unionByName(leaders.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        .withColumn("has_changed", F.max("is_new").over(Window.partitionBy("window_start")))
-        .where("has_changed")
+        _in_changed_windows(both)
         .groupBy("window_start", "product_id")
-        .agg(F.max("view_count").alias("view_count"))
+        .agg(newest.alias("view_count"), (newest > or_zero(stored)).alias("is_new"))
     )
 
 
+def _in_changed_windows(counts: DataFrame) -> DataFrame:
+    """All rows of the windows in which some row `is_new`."""
+    has_changed = F.max("is_new").over(Window.partitionBy("window_start"))
+    return counts.withColumn("has_changed", has_changed).where("has_changed")
+
+
 def _leaders(counts: DataFrame, top: int) -> DataFrame:
     ranking = Window.partitionBy("window_start").orderBy(F.desc("view_count"), "product_id")
     ranked = counts.withColumn("product_rank", F.row_number().over(ranking))
-    return ranked.where(F.col("product_rank") <= top).select(*RANK_KEY, "product_id", "view_count")
+    return ranked.where(F.col("product_rank") <= top)

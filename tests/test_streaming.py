@@ -38,6 +38,7 @@ from tests.helpers import (
     sql_result,
     stored_table,
     utc,
+    work_of,
 )
 
 
@@ -216,6 +217,41 @@ def test_trending_products(stage):
     stage.assert_gives(rankings, "stream_trending_products")
 
 
+def trend(stage, events: list[dict], top: int = 5) -> BatchTable:
+    """The rankings after one more batch of events."""
+    rankings = stage.batch_table(*RANK_KEY)
+    stage.deliver("events_raw", arrow_table("events_raw", events))
+    await_all(start_trending(stage.data.events.stream(), rankings, stage.schedule, top))
+    return rankings
+
+
+def test_trending_does_not_shuffle_a_view_once_for_each_of_its_windows(spark, stage):
+    views = [event(second, product_id=second) for second in range(7_200)]
+    assert work_of(spark, lambda: trend(stage, views))["rows_shuffled"] < 1.5 * len(views)
+
+
+def test_trending_counts_repeats_at_the_edges_of_windows_and_passes_over_odd_rows(stage):
+    odd = [{}, event(product_id=None), event(event_time="soon"), event(0, "VIEW")]
+    for rows in ([], odd):
+        assert_same_rows(trend(stage, rows).read(), [])
+
+    seconds = [origin + 900 * quarter - back for origin in (0, NOVEMBER) for quarter in range(-4, 5) for back in (0, 1)]
+    views = [event(second - NOVEMBER, product_id=second) for second in seconds]
+    expected = [(utc((second // 900 - back) * 900), second, 2) for second in seconds for back in range(4)]
+    assert_same_rows(trend(stage, views * 2, top=len(views)).read().drop("product_rank"), expected)
+
+
+def test_trending_writes_only_the_rankings_that_a_late_view_changes(stage):
+    trend(stage, [event(second, product_id=product) for second in (2_700, 6_300) for product in (1, 1, 2)], top=1)
+    assert trend(stage, [event(2_700, product_id=2)], top=1).batches([1]).isEmpty()
+
+    rankings = trend(stage, [event(2_700, product_id=2)], top=1)
+    overtaken = [(utc(NOVEMBER + 900 * quarter), 1, 2, 3) for quarter in range(4)]
+    untouched = [(utc(NOVEMBER + 900 * quarter), 1, 1, 2) for quarter in range(4, 8)]
+    assert_same_rows(rankings.batches([2]).drop("batch_no"), overtaken)
+    assert_same_rows(rankings.read(), overtaken + untouched)
+
+
 def test_request_outcomes(stage):
     outcomes = stage.batch_table(*OUTCOME_KEY)
 
